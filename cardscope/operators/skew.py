@@ -1,0 +1,224 @@
+"""Per-key aggregates, windows and joins that stay parallel when a few keys hold most rows.
+
+A small sample shows which keys are *hot*, that is, larger than the share of rows that one task
+should get. Ordinary keys are shuffled once and processed in place. A hot key is never gathered:
+for aggregates its rows are combined where they lie, and for windows and joins they are cut into
+consecutive *pieces* whose edges are repaired from a summary with one row per piece.
+
+The sample only decides how work is divided. Results are exact whichever keys it picks.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from cardscope.operators.relational import named
+
+MIN_PIECE_ROWS_SETTING = "spark.cardscope.minPieceRows"
+_MIN_PIECE_ROWS = 50_000
+_PIECES_PER_PARTITION = 2
+_SAMPLES_PER_PIECE = 64
+_PIECE, _CUTS = "_piece", "_cuts"
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """The hot keys, each with the ascending positions at which its rows are cut.
+
+    There are about two cuts per shuffle partition in all, however large the data. That bounds
+    this table and every per-piece summary, which is why they can be broadcast.
+    """
+
+    table: DataFrame
+    most_cuts: int
+
+
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _HotKeys | None:
+    spark = rows.sparkSession
+    total = rows.count()
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    piece_rows = max(int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))), total // pieces)
+    if total <= piece_rows:
+        return None
+    stride = min(_SAMPLES_PER_PIECE, piece_rows)
+    cuts = (
+        rows.select(*keys, F.struct(*order).alias("_position"))
+        .sample(stride / piece_rows, seed=0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_position")).alias(_CUTS))
+        .where(F.size(_CUTS) > stride)
+        .withColumn(_CUTS, F.expr(f"filter({_CUTS}, (position, i) -> i > 0 AND i % {stride} = 0)"))
+    )
+    # Fixed here, so that a retried task cuts its rows exactly as the first attempt did.
+    found = cuts.toArrow()
+    if found.num_rows == 0:
+        return None
+    return _HotKeys(spark.createDataFrame(found, cuts.schema), max(map(len, found[_CUTS])))
+
+
+def _join_small(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Broadcast join in which null is a key like any other, since null is often the hottest."""
+    aliases = {column: f"_small_{column}" for column in on}
+    matches = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
+    return rows.join(F.broadcast(small.withColumnsRenamed(aliases)), matches, how).drop(*aliases.values())
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class KeyedRows:
+    """Rows grouped by ``keys`` and ordered within each key by ``order``. Methods can be chained."""
+
+    _rows: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    _hot: _HotKeys | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "KeyedRows":
+        """Find the hot keys. This counts and samples ``rows``, so they should be cheap to scan."""
+        return cls(rows, tuple(keys), tuple(order), _find_hot_keys(rows, keys, order))
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop(_PIECE)
+
+    def transform(self, change: Transform) -> "KeyedRows":
+        """Filter the rows or add columns, keeping what is known about the keys."""
+        return replace(self, _rows=change(self._rows))
+
+    def where(self, condition: Column) -> "KeyedRows":
+        return self.transform(lambda rows: rows.where(condition))
+
+    def with_columns(self, columns: Mapping[str, Column]) -> "KeyedRows":
+        return self.transform(lambda rows: rows.withColumns(dict(columns)))
+
+    def aggregate(
+        self,
+        build: Transform,
+        *,
+        within: Sequence[str] = (),
+        only: DataFrame | None = None,
+        build_hot: Transform | None = None,
+    ) -> DataFrame:
+        """Run ``build``, a chain of groupings that all include the keys and the ``within`` columns.
+
+        Ordinary keys are partitioned first, after which no grouping in the chain needs another
+        shuffle. Hot keys go through ``build_hot``, by default the same chain, from where they
+        lie, so only their partial aggregates move. ``only`` is a table with one row for each
+        key to keep; its other columns are added to that key's rows.
+        """
+        keys = list(self.keys)
+        ordinary = self.rows if self._hot is None else _join_small(self.rows, self._hot.table.drop(_CUTS), keys, "left_anti")
+        ordinary = ordinary.repartition(*keys, *within)
+        result = build(ordinary if only is None else ordinary.join(only, keys))
+        if self._hot is None:
+            return result
+        hot = self._only_hot(self.rows) if only is None else self.rows.join(F.broadcast(self._only_hot(only)), keys)
+        return result.unionByName((build_hot or build)(hot))
+
+    def lookup(self, dimension: DataFrame, how: str = "left") -> "KeyedRows":
+        """Join a table with one row per key. A hot key's row is copied to each of its pieces."""
+        if self._hot is not None:
+            pieces = F.sequence(F.lit(0), F.coalesce(F.array_size(_CUTS), F.lit(0)))
+            dimension = _join_small(dimension, self._hot.table, self.keys)
+            dimension = dimension.withColumn(_PIECE, F.explode(pieces)).drop(_CUTS)
+        return replace(self, _rows=self._in_pieces().join(dimension, self._piece_keys(), how))
+
+    def with_aggregates(self, **aggregates: Column) -> "KeyedRows":
+        """Add aggregates over all rows of the key to each of them."""
+        return self._with_windows(
+            {name: value.over(self._piece_window()) for name, value in aggregates.items()},
+            summarize=lambda hot: hot.groupBy(*self.keys).agg(*named(aggregates)),
+            repair=lambda of_piece, of_key: F.coalesce(of_key, of_piece),
+        )
+
+    def with_previous(self, **values: Column) -> "KeyedRows":
+        """Add the latest non-null value among the key's earlier rows."""
+        earlier_rows = _earlier(self._piece_window().orderBy(*self.order))
+
+        def values_before_each_piece(hot: DataFrame) -> DataFrame:
+            position = F.struct(*self.order)
+            closing = {name: F.max_by(value, F.when(value.isNotNull(), position)) for name, value in values.items()}
+            carried = {name: F.last(name, ignorenulls=True).over(self._earlier_pieces()) for name in values}
+            return hot.groupBy(*self._piece_keys()).agg(*named(closing)).withColumns(carried)
+
+        return self._with_windows(
+            {name: F.last(value, ignorenulls=True).over(earlier_rows) for name, value in values.items()},
+            summarize=values_before_each_piece,
+            repair=F.coalesce,
+        )
+
+    def with_running_totals(self, **weights: Column) -> "KeyedRows":
+        """Add sums over the key's rows up to and including each row."""
+        so_far = self._piece_window().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+        def totals_before_each_piece(hot: DataFrame) -> DataFrame:
+            totals = {name: F.sum(weight) for name, weight in weights.items()}
+            carried = {name: F.sum(name).over(self._earlier_pieces()) for name in weights}
+            return hot.groupBy(*self._piece_keys()).agg(*named(totals)).withColumns(carried)
+
+        return self._with_windows(
+            {name: F.sum(weight).over(so_far) for name, weight in weights.items()},
+            summarize=totals_before_each_piece,
+            repair=lambda in_piece, before: F.coalesce(in_piece + before, in_piece, before),
+        )
+
+    def concatenate(self, columns: Sequence[str], separator: str, count: str) -> DataFrame:
+        """One row per key, with each text column joined in order and the number of rows as ``count``.
+
+        A hot key's pieces are sorted and joined in parallel, and only the finished strings meet.
+        """
+
+        def joined(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: Column) -> DataFrame:
+            parts = F.sort_array(F.collect_list(F.struct(*order, *columns)))
+            texts = {column: F.array_join(F.col("_parts")[column], separator) for column in columns}
+            return rows.groupBy(*keys).agg(parts.alias("_parts"), size.alias(count)).select(*keys, *named(texts), count)
+
+        pieces = joined(self._in_pieces().repartition(*self._piece_keys()), self._piece_keys(), self.order, F.count("*"))
+        return pieces if self._hot is None else joined(pieces, self.keys, [_PIECE], F.sum(count))
+
+    def _with_windows(
+        self, in_piece: dict[str, Column], summarize: Transform, repair: Callable[[Column, Column], Column]
+    ) -> "KeyedRows":
+        """Evaluate windows piece by piece, then correct the hot keys from their summary."""
+        pieces = self._in_pieces()
+        rows = pieces.withColumns(in_piece)
+        if self._hot is not None:
+            aliases = {name: f"_summary_{name}" for name in in_piece}
+            summary = summarize(self._only_hot(pieces)).withColumnsRenamed(aliases)
+            rows = (
+                _join_small(rows, summary, [key for key in self._piece_keys() if key in summary.columns])
+                .withColumns({name: repair(F.col(name), F.col(alias)) for name, alias in aliases.items()})
+                .drop(*aliases.values())
+            )
+        return replace(self, _rows=rows)
+
+    def _in_pieces(self) -> DataFrame:
+        """The rows with their piece: the number of cuts at or before them, by binary search."""
+        if self._hot is None or _PIECE in self._rows.columns:
+            return self._rows
+        rows = _join_small(self._rows, self._hot.table, self.keys).withColumn(_PIECE, F.lit(0))
+        for bit in reversed(range(self._hot.most_cuts.bit_length())):
+            step = 1 << bit
+            passed = F.get(_CUTS, F.col(_PIECE) + (step - 1)) <= F.struct(*self.order)
+            rows = rows.withColumn(_PIECE, F.col(_PIECE) + F.when(passed, step).otherwise(0))
+        return rows.drop(_CUTS)
+
+    def _only_hot(self, rows: DataFrame) -> DataFrame:
+        return _join_small(rows, self._hot.table.drop(_CUTS), self.keys, "left_semi")
+
+    def _piece_keys(self) -> list[str]:
+        return [*self.keys] if self._hot is None else [*self.keys, _PIECE]
+
+    def _piece_window(self) -> WindowSpec:
+        return Window.partitionBy(*self._piece_keys())
+
+    def _earlier_pieces(self) -> WindowSpec:
+        return _earlier(Window.partitionBy(*self.keys).orderBy(_PIECE))

@@ -1,0 +1,40 @@
+"""Session set-up, and running independent Spark actions side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS_SETTING = "spark.cardscope.concurrentJobs"
+
+
+def build_session(app_name: str = "cardscope", settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+        # Recording a Python call site for each expression dominates the time to build wide plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``action`` to every item from its own thread, so that the jobs share the cluster.
+
+    Results keep the order of ``items``. The threads inherit the caller's job group and
+    scheduler pool, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8"))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
