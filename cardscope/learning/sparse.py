@@ -1,0 +1,38 @@
+"""Making very wide sparse vectors fit MLlib's trees, which store and scan every slot of every row."""
+
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardscope.functions.arithmetic import constant_array
+from cardscope.learning.learners import FEATURES
+from cardscope.learning.validation import vector_width
+from cardscope.sources.files import materialize
+
+MAX_TREE_FEATURES_SETTING = "spark.cardscope.maxTreeFeatures"
+_MAX_TREE_FEATURES = 1024
+
+
+def narrowed(rows: DataFrame) -> DataFrame:
+    """The rows with ``features`` no wider than trees can afford; unchanged if it already is.
+
+    Otherwise the slots that most rows fill take three quarters of the width and keep their values.
+    The rarer slots are hashed into the last quarter, which counts those that a row fills, so none
+    is ignored. Labels play no part, so the result is safe to cross-validate.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_TREE_FEATURES_SETTING, str(_MAX_TREE_FEATURES)))
+    width = vector_width(rows)
+    if width <= limit:
+        return rows
+    filled = F.coalesce(F.unwrap_udt(FEATURES)["indices"], F.expr("sequence(0, array_size(_stored) - 1)"))
+    listed = rows.withColumn("_stored", F.unwrap_udt(FEATURES)["values"]).withColumn("_filled", filled)
+    support = listed.select(F.explode("_filled").alias("slot")).groupBy("slot").count()
+    common = sorted(row.slot for row in support.orderBy(F.desc("count"), "slot").limit(limit * 3 // 4).collect()) or [0]
+    parts = listed.withColumn("_rare", F.array_except("_filled", constant_array(common, "int")))
+    for step in (
+        VectorSlicer(inputCol=FEATURES, outputCol="_own", indices=common),
+        HashingTF(inputCol="_rare", outputCol="_shared", numFeatures=limit // 4),
+        VectorAssembler(inputCols=["_own", "_shared"], outputCol="_narrow"),
+    ):
+        parts = step.transform(parts)
+    return materialize(parts.select(*rows.drop(FEATURES).columns, F.col("_narrow").alias(FEATURES, metadata={"narrowed": True})))

@@ -18,6 +18,7 @@ from cardscope.operators.relational import union_all
 from cardscope.sources.files import materialize
 
 VALUES, START, SLOT = "values", "start", "slot"
+_RUNS = "_runs"
 
 # Values this close to 0 are the rounding noise of sums and moments, and count as 0.
 NEGLIGIBLE = 1e-9
@@ -84,30 +85,35 @@ class FeatureBlock:
             raise ValueError("feature blocks share names; give them distinct name patterns")
         return cls(union_all(shifted), tuple(names))
 
+    def stored(self) -> "FeatureBlock":
+        return replace(self, runs=materialize(self.runs))
+
     def zero_filled(self, key: str) -> "FeatureBlock":
         """One run over all slots for each key that has any, with 0 in its gaps."""
-        gathered = self.runs.repartition(key).groupBy(key).agg(collect_runs().alias("_runs"))
-        dense = fill_between("_runs", len(self.names), 0.0)
-        return replace(self, runs=gathered.select(key, F.lit(0).alias(START), dense.alias(VALUES)))
+        dense = _fill_between(len(self.names), 0.0)
+        return replace(self, runs=self._per_key(key).select(key, F.lit(0).alias(START), dense.alias(VALUES)))
 
-    def stored(self) -> "FeatureBlock":
-        return replace(self, runs=materialize(self.runs))
+    def gathered(self, entities: DataFrame, key: str) -> DataFrame:
+        """Every row of ``entities`` with its runs: a compact form for storage, as gaps take no room.
 
+        This equals one left join per original block, but takes a single shuffle.
+        """
+        return entities.join(self._per_key(key).hint("merge"), key, "left")
 
-def collect_runs() -> Column:
-    """A key's runs in slot order. Runs never overlap, so there are no more of them than features."""
-    return F.sort_array(F.collect_list(F.struct(START, VALUES)))
+    def _per_key(self, key: str) -> DataFrame:
+        """A key's runs in slot order. Runs never overlap, so there are no more of them than features."""
+        return self.runs.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list(F.struct(START, VALUES))).alias(_RUNS))
 
 
-def fill_between(runs: str, width: int | str, fill: float | None) -> Column:
-    """The dense array of ``width`` slots that holds the collected ``runs`` and ``fill`` elsewhere."""
+def _fill_between(width: int, fill: float | None) -> Column:
+    """The dense array of ``width`` slots that holds a key's runs, and ``fill`` elsewhere."""
     filler = f"CAST({'NULL' if fill is None else fill} AS double)"
 
     def end_of(index: str) -> str:
-        return f"coalesce(get({runs}, {index}).{START} + array_size(get({runs}, {index}).{VALUES}), 0)"
+        return f"coalesce(get({_RUNS}, {index}).{START} + array_size(get({_RUNS}, {index}).{VALUES}), 0)"
 
-    padded = f"transform({runs}, (run, i) -> concat(array_repeat({filler}, run.{START} - {end_of('i - 1')}), run.{VALUES}))"
-    tail = f"array_repeat({filler}, {width} - {end_of(f'array_size({runs}) - 1')})"
+    padded = f"transform({_RUNS}, (run, i) -> concat(array_repeat({filler}, run.{START} - {end_of('i - 1')}), run.{VALUES}))"
+    tail = f"array_repeat({filler}, {width} - {end_of(f'array_size({_RUNS}) - 1')})"
     return F.expr(f"concat(coalesce(flatten({padded}), array()), {tail})")
 
 
@@ -127,17 +133,15 @@ class FeatureMatrix:
         return cls(table.select(*keep, _packed(names)), tuple(names))
 
     @classmethod
-    def assemble(
-        cls, entities: DataFrame, key: str, blocks: Sequence[FeatureBlock], fill: float | None = None
-    ) -> "FeatureMatrix":
-        """Lay the blocks side by side for every row of ``entities``, with ``fill`` in the gaps.
+    def from_gathered(cls, gathered: DataFrame, names: Sequence[str], fill: float | None = None) -> "FeatureMatrix":
+        """The matrix behind the result of ``FeatureBlock.gathered``, with ``fill`` in the gaps."""
+        return cls(gathered.withColumn(VALUES, _fill_between(len(names), fill)).drop(_RUNS), tuple(names))
 
-        This equals one left join per block, but takes a single shuffle. The result is stored.
-        """
+    @classmethod
+    def assemble(cls, entities: DataFrame, key: str, blocks: Sequence[FeatureBlock]) -> "FeatureMatrix":
+        """Lay the blocks side by side for every row of ``entities``, with null in the gaps. The result is stored."""
         whole = FeatureBlock.side_by_side(blocks)
-        gathered = whole.runs.repartition(key).groupBy(key).agg(collect_runs().alias("_runs"))
-        stored = materialize(entities.join(gathered.hint("merge"), key, "left"))
-        return cls(stored.withColumn(VALUES, fill_between("_runs", len(whole.names), fill)).drop("_runs"), whole.names)
+        return cls.from_gathered(materialize(whole.gathered(entities, key)), whole.names)
 
     @property
     def id_columns(self) -> list[str]:

@@ -1,7 +1,5 @@
 """The combinatorial feature tables: sums for every category level, and statistics per time segment."""
 
-from operator import call
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +15,13 @@ from cardscope.plans.encoded_tables import (
     stage_encoded_purchases,
     stage_enriched_purchases,
 )
-from cardscope.session import map_concurrently
+from cardscope.session import run_concurrently
 from cardscope.sources.feature_tables import cells_with_labels, read_feature_tables, write_feature_tables
 from cardscope.sources.schemas import CARD_COLUMNS, MERCHANT_BANDS
 from cardscope.sources.tables import read_cards, read_purchases
 from cardscope.sources.workspace import Workspace
 
-COMBINATORIAL = "combinatorial"
+_PACKED, _WIDE = "combinatorial_features", "combinatorial"
 
 # Segments split both logs together at the card's last historical month, which counts as new.
 SEGMENTS = {"new": "month_lag >= 0", "hist": "month_lag < 0", "all": "true"}
@@ -116,11 +114,10 @@ def segment_stats(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return statistics_per_segment(stage_enriched_purchases(Workspace(spark, output_dir), data_dir, encoded))
 
 
-def combinatorial_features(workspace: Workspace, data_dir: str) -> FeatureMatrix:
-    """The encoded card columns, cross sums and segment statistics of every card, with 0 in all gaps."""
+def _write_combinatorial_features(workspace: Workspace, data_dir: str) -> None:
     spark = workspace.spark
-    cards, encoded = map_concurrently(
-        spark, lambda stage: stage(workspace, data_dir), [stage_encoded_cards, stage_encoded_purchases]
+    cards, encoded = run_concurrently(
+        spark, lambda: stage_encoded_cards(workspace, data_dir), lambda: stage_encoded_purchases(workspace, data_dir)
     )
 
     def cross_block() -> FeatureBlock:
@@ -138,16 +135,18 @@ def combinatorial_features(workspace: Workspace, data_dir: str) -> FeatureMatrix
         return FeatureBlock.from_subsets(stats.fillna(0), "card_id", "segment", _SEGMENT_NAMES)
 
     own_columns = FeatureBlock.from_table(cards.select("card_id", *CARD_COLUMNS).fillna(0), "card_id")
-    blocks = [own_columns, *map_concurrently(spark, call, [cross_block, segment_block])]
-    return FeatureMatrix.assemble(cards.select("card_id", "split", "target"), "card_id", blocks, fill=0.0)
+    whole = FeatureBlock.side_by_side([own_columns, *run_concurrently(spark, cross_block, segment_block)])
+    workspace.write(_PACKED, whole.gathered(cards.select("card_id", "split", "target"), "card_id"))
+    workspace.report(_PACKED, whole.names)
 
 
-def stage_combinatorial_tables(workspace: Workspace, data_dir: str) -> FeatureMatrix:
-    """The stored wide train and test tables, written first unless the workspace has them."""
-    workspace.run_once(
-        COMBINATORIAL, lambda: write_feature_tables(workspace, COMBINATORIAL, combinatorial_features(workspace, data_dir))
-    )
-    return read_feature_tables(workspace, COMBINATORIAL)
+def combinatorial_features(workspace: Workspace, data_dir: str) -> FeatureMatrix:
+    """The encoded card columns, cross sums and segment statistics of every card, with 0 in all gaps.
+
+    They are read from a packed stage, which is written first unless the workspace has it.
+    """
+    workspace.run_once(_PACKED, lambda: _write_combinatorial_features(workspace, data_dir))
+    return FeatureMatrix.from_gathered(workspace.read(_PACKED), workspace.read_report(_PACKED), fill=0.0)
 
 
 def combinatorial_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,8 +154,9 @@ def combinatorial_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Returns the written tables as one row per card and non-zero cell.
     """
-    features = stage_combinatorial_tables(Workspace(spark, output_dir), data_dir)
-    return cells_with_labels(features).where(F.abs("value") > NEGLIGIBLE)
+    workspace = Workspace(spark, output_dir)
+    write_feature_tables(workspace, _WIDE, combinatorial_features(workspace, data_dir))
+    return cells_with_labels(read_feature_tables(workspace, _WIDE)).where(F.abs("value") > NEGLIGIBLE)
 
 
 def feature_sparsity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session set-up, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -26,15 +27,23 @@ def build_session(app_name: str = "cardscope", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], jobs_each: int = 1
+) -> list[Result]:
     """Apply ``action`` to every item from its own thread, so that the jobs share the cluster.
 
     Results keep the order of ``items``. The threads inherit the caller's job group and
-    scheduler pool, so cancelling the caller cancels them too.
+    scheduler pool, so cancelling the caller cancels them too. If one action itself runs
+    ``jobs_each`` jobs at a time, fewer actions are started at once.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8"))) as pool:
+    with ThreadPoolExecutor(math.ceil(int(spark.conf.get(CONCURRENT_JOBS_SETTING, "12")) / jobs_each)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -21,9 +21,9 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def read_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test cards, told apart by ``split``; ``target`` is null for test cards."""
-    return union_labelled("split", {split: read_table(spark, data_dir, table) for split, table in SPLITS.items()})
+def read_cards(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    """The cards of the named splits, by default both, told apart by ``split``; test cards have a null ``target``."""
+    return union_labelled("split", {split: read_table(spark, data_dir, SPLITS[split]) for split in splits or SPLITS})
 
 
 def read_purchases(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:

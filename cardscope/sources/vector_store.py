@@ -11,18 +11,28 @@ VECTOR = "vector"
 _MAX_WIDTH = 2**31 - 1
 
 
-def sparse_vector(entries: Column, width: int) -> Column:
-    """A sparse vector in MLlib's stored layout, from an array of ``(slot, value)`` in slot order or from null."""
-    if width > _MAX_WIDTH:
-        raise ValueError(f"a vector holds at most {_MAX_WIDTH} slots, not {width}")
+def sparse_vector(width: Column, slots: Column, values: Column) -> Column:
+    """A sparse vector in MLlib's stored layout, from ascending slots and their values; empty if these are null."""
+    too_wide = F.raise_error(f"an MLlib vector holds at most {_MAX_WIDTH} slots")
     return F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(width).alias("size"),
-        F.coalesce(entries["slot"], F.array()).cast("array<int>").alias("indices"),
-        F.coalesce(entries["value"], F.array()).alias("values"),
+        F.when(width <= _MAX_WIDTH, width).otherwise(too_wide).cast("int").alias("size"),
+        F.coalesce(slots, F.array()).cast("array<int>").alias("indices"),
+        F.coalesce(values, F.array()).alias("values"),
     ).alias(VECTOR)
 
 
+def followed_by(dense: str) -> Column:
+    """A stored ``sparse_vector`` column, extended by the slots of an array column."""
+    vector = F.col(VECTOR)
+    filled = F.expr(f"filter(transform({dense}, (v, i) -> IF(v = 0, NULL, {VECTOR}.size + bigint(i))), slot -> slot IS NOT NULL)")
+    return sparse_vector(
+        vector["size"].cast("bigint") + F.array_size(dense),
+        F.concat(vector["indices"], filled),
+        F.concat(vector["values"], F.array_remove(dense, 0.0)),
+    )
+
+
 def read_vectors(workspace: Workspace, name: str) -> DataFrame:
     """A stored table whose ``sparse_vector`` column is read as an MLlib vector."""
     fields = [StructField(VECTOR, VectorUDT()) if field.name == VECTOR else field for field in workspace.read(name).schema]

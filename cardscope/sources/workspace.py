@@ -1,6 +1,5 @@
 """The output folder of a job: stage tables, score files and reports."""
 
-import hashlib
 import json
 import logging
 import uuid
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardscope.session import map_concurrently
 from cardscope.sources import files
 from cardscope.sources.csv_tables import write_csv
 from cardscope.sources.tables import table_path
@@ -21,7 +21,7 @@ _SCHEMA_FILE = "_schema.json"
 
 
 class Workspace:
-    """Lays out ``tables/``, ``scores/``, ``reports/`` and ``progress/`` under one root.
+    """Lays out ``tables/``, ``scores/``, ``models/``, ``reports/`` and ``progress/`` under one root.
 
     A step counts as done once its marker in ``progress/`` holds this run's signature. The
     marker is written last, so a step that was stopped half-way is simply run again.
@@ -34,12 +34,10 @@ class Workspace:
         log.info("writing to %s", self.root)
 
     @classmethod
-    def resumable(
-        cls, spark: SparkSession, root: str | None, data_dir: str, tables: Iterable[str], settings: object
-    ) -> "Workspace":
-        """A workspace that keeps what earlier runs finished with the same inputs and settings."""
+    def resumable(cls, spark: SparkSession, root: str | None, data_dir: str, tables: Iterable[str]) -> "Workspace":
+        """A workspace that keeps the steps that earlier runs finished on the same input tables."""
         inputs = [files.fingerprint(spark, table_path(data_dir, table)) for table in tables]
-        return cls(spark, root, hashlib.sha256(repr((inputs, settings)).encode()).hexdigest())
+        return cls(spark, root, "\n".join(inputs))
 
     def path(self, *names: str) -> str:
         return files.join(self.root, *names)
@@ -57,28 +55,41 @@ class Workspace:
         schema = StructType.fromJson(json.loads(files.read_text(self.spark, files.join(path, _SCHEMA_FILE))))
         return self.spark.read.schema(schema).parquet(path)
 
-    def run_once(self, step: str, action: Callable[[], object]) -> None:
-        """Run ``action`` unless the step is done."""
+    def is_done(self, step: str, settings: object = ()) -> bool:
         marker = self.path("progress", step)
-        if files.exists(self.spark, marker) and files.read_text(self.spark, marker) == self._signature:
+        return files.exists(self.spark, marker) and files.read_text(self.spark, marker) == self._stamp(settings)
+
+    def run_once(self, step: str, action: Callable[[], object], settings: object = ()) -> None:
+        """Run ``action`` unless the step is done. ``settings`` is all that its result depends on, besides the inputs."""
+        if self.is_done(step, settings):
             log.info("keeping finished step %s", step)
             return
-        files.write_text(self.spark, marker, "started")
+        files.write_text(self.spark, self.path("progress", step), "started")
         action()
-        files.write_text(self.spark, marker, self._signature)
+        files.write_text(self.spark, self.path("progress", step), self._stamp(settings))
+        log.info("finished step %s", step)
+
+    def _stamp(self, settings: object) -> str:
+        return f"{self._signature}\n{settings!r}"
 
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         """The stored table ``name``, built first unless it was written in full."""
         self.run_once(name, lambda: self.write(name, build(), partition_by))
         return self.read(name)
 
-    def write_scores(self, name: str, scores: DataFrame, column: str) -> None:
-        """Write ``column`` as the CSV score file ``(card_id, target)``."""
-        write_csv(scores.select("card_id", F.col(column).alias("target")), self.path("scores", name))
+    def write_scores(self, scores: DataFrame, **columns: str) -> None:
+        """Write one CSV score file ``(card_id, target)`` per keyword, from the column that it names."""
+
+        def write(name: str) -> None:
+            write_csv(scores.select("card_id", F.col(columns[name]).alias("target")), self.path("scores", name))
+
+        map_concurrently(self.spark, write, columns)
 
     def report(self, name: str, content: Any) -> None:
-        """Log a small summary and keep it as JSON."""
-        log.info("%s: %s", name, content)
+        """Log a small summary, which may be a DataFrame of a few rows, and keep it as JSON."""
+        if isinstance(content, DataFrame):
+            content = [row.asDict() for row in sorted(content.collect(), key=str)]
+        log.info("%s: %.2000s", name, content)
         files.write_text(self.spark, self.path("reports", f"{name}.json"), json.dumps(content, indent=2))
 
     def read_report(self, name: str) -> Any:
