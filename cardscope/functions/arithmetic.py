@@ -25,6 +25,7 @@ def clip(value: Column, lower: Column | float, upper: Column | float) -> Column:
 
 
 def is_finite(value: Column) -> Column:
+    """False for the infinities and NaN; null stays null."""
     return F.abs(value) < math.inf
 
 

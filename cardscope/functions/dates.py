@@ -8,6 +8,9 @@ from cardscope.functions.arithmetic import floor_divide
 DAYS_PER_WEEK = 7
 DAYS_PER_MONTH = 30
 
+# The values that some of the `calendar_parts` can take.
+CALENDAR_RANGES = {"month": range(1, 13), "hour": range(24), "weekofyear": range(1, 54), "dayofweek": range(7)}
+
 
 def first_of_month(year_month: str) -> Column:
     """Day one of a ``yyyy-MM`` text column."""

@@ -1,4 +1,8 @@
-"""Statistical expressions. The aggregates skip nulls, and all can be combined before a shuffle."""
+"""Statistical expressions. The aggregates skip nulls, and all can be combined before a shuffle.
+
+Aggregates that are used by the hundred are written as SQL text, which reaches the JVM in one
+call where a tree of ``Column`` objects needs one per node.
+"""
 
 from collections.abc import Sequence
 
@@ -8,32 +12,83 @@ from pyspark.sql import functions as F
 from cardscope.functions.arithmetic import clip
 from cardscope.functions.text import quoted
 
-# `std` and `var` are sample statistics. `skew` is the adjusted Fisher-Pearson coefficient:
-# null under three values, and 0 for constant ones.
-_STATISTICS = {
-    "size": "count(*)",
-    "count": "count({x})",
-    "sum": "coalesce(sum({x}), 0)",
-    "mean": "avg({x})",
-    "min": "min({x})",
-    "max": "max({x})",
-    "std": "stddev_samp({x})",
-    "var": "var_samp({x})",
-    "skew": """CASE WHEN count({x}) < 3 THEN NULL WHEN min({x}) = max({x}) THEN 0D
-               ELSE skewness({x}) * sqrt(count({x}) * (count({x}) - 1D)) / (count({x}) - 2) END""",
-}
+# How many different values the bits of one positive bigint can stand for.
+VALUES_PER_MASK = 63
+
 _LEAST_PROBABILITY = 1e-15
 
 
-def statistic(name: str, column: str) -> Column:
-    """The aggregate called ``name`` over ``column``."""
-    if name not in _STATISTICS:
-        raise ValueError(f"unknown statistic {name!r}; choose from {sorted(_STATISTICS)}")
-    return F.expr(_STATISTICS[name].format(x=quoted(column)))
+def _adjusted_skew(count: str, is_constant: str, skewness: str) -> str:
+    adjusted = f"{skewness} * sqrt({count} * ({count} - 1D)) / ({count} - 2)"
+    return f"CASE WHEN {count} < 3 THEN NULL WHEN {is_constant} THEN 0D ELSE {adjusted} END"
+
+
+def _of_any_values(x: str) -> dict[str, str]:
+    return {
+        "size": "count(*)",
+        "count": f"count({x})",
+        "sum": f"coalesce(sum({x}), 0)",
+        "mean": f"avg({x})",
+        "min": f"min({x})",
+        "max": f"max({x})",
+        "std": f"stddev_samp({x})",
+        "var": f"var_samp({x})",
+        "skew": _adjusted_skew(f"count({x})", f"min({x}) = max({x})", f"skewness({x})"),
+    }
+
+
+def _of_few_integers(x: str, low: int) -> dict[str, str]:
+    """The same statistics from five integers: a count, three sums of powers and a bit per value.
+
+    That is a third of the state of Spark's own aggregates, and takes no division per row.
+    """
+    offset, n = f"({x} - {low})", f"count({x})"
+    s1, s2, s3 = (f"sum({' * '.join([offset] * power)})" for power in (1, 2, 3))
+    mask = f"bit_or(shiftleft(1L, {offset}))"
+    second_moment = f"(1D * {n} * {s2} - 1D * {s1} * {s1})"
+    third_moment = f"(1D * {n} * {n} * {s3} - 3D * {n} * {s1} * {s2} + 2D * {s1} * {s1} * {s1})"
+    variance = f"try_divide({second_moment}, {n} * ({n} - 1D))"
+    return {
+        "nunique": f"bigint(coalesce(bit_count({mask}), 0))",
+        "sum": f"coalesce({s1} + {n} * {low}, 0)",
+        "mean": f"try_divide({s1} + {n} * {low}, {n})",
+        "min": f"bit_count({mask} ^ ({mask} - 1)) - 1 + {low}",
+        "max": f"length(bin({mask})) - 1 + {low}",
+        "std": f"sqrt({variance})",
+        "var": variance,
+        "skew": _adjusted_skew(n, f"bit_count({mask}) = 1", f"try_divide({third_moment}, pow({second_moment}, 1.5))"),
+    }
+
+
+def _distinct_integers(x: str, values: range) -> str:
+    masks = (
+        f"bit_or(IF({x} >= {low} AND {x} < {low + VALUES_PER_MASK}, shiftleft(1L, {x} - {low}), 0L))"
+        for low in values[::VALUES_PER_MASK]
+    )
+    return f"bigint(coalesce({' + '.join(f'bit_count({mask})' for mask in masks)}, 0))"
+
+
+def statistic(name: str, column: str, values: range | None = None) -> Column:
+    """The aggregate called ``name`` over ``column``.
+
+    ``size`` counts rows and ``count`` values. ``sum`` is 0 without values. ``std`` and ``var`` are
+    sample statistics. ``skew`` is the adjusted Fisher-Pearson coefficient: null under three values,
+    and 0 for constant ones. If the column is known to lie in the integer range ``values``, these
+    are cheaper and the exact distinct count ``nunique`` is available too.
+    """
+    x = quoted(column)
+    formulas = _of_any_values(x)
+    if values is not None and len(values) <= VALUES_PER_MASK:
+        formulas |= _of_few_integers(x, values.start)
+    elif values is not None:
+        formulas["nunique"] = _distinct_integers(x, values)
+    if name not in formulas:
+        raise ValueError(f"unknown statistic {name!r}; choose from {sorted(formulas)}")
+    return F.expr(formulas[name])
 
 
 def value_mask(column: str) -> Column:
-    """One bit per distinct value of an integer column whose values span fewer than 64 steps."""
+    """One bit per distinct value of an integer column, for groups whose values span fewer than 64 steps."""
     return F.expr(f"coalesce(bit_or(shiftleft(1L, int({quoted(column)} & 63))), 0L)")
 
 
@@ -42,7 +97,8 @@ def std_across(columns: Sequence[str]) -> Column:
     values = [F.col(column).cast("double") for column in columns]
     present = sum(value.isNotNull().cast("int") for value in values)
     mean = F.try_divide(sum(map(F.zeroifnull, values)), present)
-    return F.when(present > 1, F.sqrt(sum(F.zeroifnull((value - mean) ** 2) for value in values) / (present - 1)))
+    squares = sum(F.zeroifnull((value - mean) ** 2) for value in values)
+    return F.when(present > 1, F.sqrt(squares / (present - 1)))
 
 
 def correlation(left: Column, right: Column) -> Column:
@@ -63,4 +119,5 @@ def cross_entropy(label: Column, probability: Column) -> Column:
 
 
 def rmse(label: Column, prediction: Column) -> Column:
+    """Root mean squared error over the rows that have a label."""
     return F.sqrt(F.avg(squared_error(label, prediction)))

@@ -12,25 +12,36 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardscope.functions.arithmetic import clip
 from cardscope.operators.matrix import VALUES, FeatureMatrix
 
 FEATURES, LABEL = "features", "label"
+_PREDICTION, _HELD_OUT = "_prediction", "_held_out"
 
 # Every tree level is a Spark job, so the default limit is sized for a first run. Raise it for accuracy.
 DEFAULT_ROUNDS = 10
 
 # MLlib trees reject nulls and infinities. They only compare values, so finite stand-ins keep
 # the order: infinities at the two ends, and nulls below everything, where a split can isolate them.
-_EXTREME, _MISSING = "1e30", "-1e31"
+_EXTREME, _MISSING = 1e30, -1e31
 
 
 def as_vectors(features: FeatureMatrix) -> DataFrame:
     """The matrix's rows with ``features`` as an MLlib vector."""
-    usable = F.expr(f"transform({VALUES}, v -> IF(v IS NULL OR isnan(v), {_MISSING}, greatest(-{_EXTREME}, least(v, {_EXTREME}))))")
-    return features.rows.withColumn(FEATURES, array_to_vector(usable)).drop(VALUES)
+
+    def usable(value: Column) -> Column:
+        return F.when(value.isNull() | F.isnan(value), _MISSING).otherwise(clip(value, -_EXTREME, _EXTREME))
+
+    return features.rows.withColumn(FEATURES, array_to_vector(F.transform(VALUES, usable))).drop(VALUES)
+
+
+def vector_width(rows: DataFrame) -> int:
+    """The length of the rows' ``features``; 0 without rows."""
+    first = rows.select(FEATURES).first()
+    return len(first[FEATURES]) if first else 0
 
 
 def depth_for_leaves(leaves: int) -> int:
@@ -40,23 +51,31 @@ def depth_for_leaves(leaves: int) -> int:
 
 @dataclass(frozen=True)
 class ConstantModel:
+    """Stands in where there were no rows to fit on."""
+
     value: float
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, F.lit(self.value))
 
+    def split_counts(self) -> Counter[int]:
+        return Counter()
+
 
 @dataclass(frozen=True)
 class TreeModel:
+    """A fitted MLlib ensemble, with one way to predict for regressions and classifiers alike."""
+
     fitted: GBTRegressionModel | GBTClassificationModel | RandomForestRegressionModel
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted value, or for a classifier the probability of label 1."""
         is_classifier = isinstance(self.fitted, GBTClassificationModel)
-        value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("_prediction")
+        value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col(_PREDICTION)
         return self.fitted.transform(rows).select(*rows.columns, value.alias(name))
 
     def save(self, path: str) -> None:
+        """Write the model in MLlib's own format."""
         self.fitted.write().overwrite().save(path)
 
     def split_counts(self) -> Counter[int]:
@@ -64,19 +83,19 @@ class TreeModel:
         return Counter(map(int, re.findall(r"If \(feature (\d+) ", self.fitted.toDebugString)))
 
     def rmse_by_round(self, rows: DataFrame) -> list[float]:
-        """For a boosted regression, the error on ``rows`` after each round."""
+        """For a boosted regression, the error on ``rows`` after each boosting round."""
         return [math.sqrt(error) for error in self.fitted.evaluateEachIteration(rows, "squared")]
 
     def predict_with_first(self, rows: DataFrame, sizes: Sequence[int], name_pattern: str) -> DataFrame:
         """For a forest, add the predictions of the smaller forests made of its first trees."""
         trees = self.fitted.trees
         scored, total = self.predict(rows, "_all"), F.col("_all") * len(trees)
-        smaller = {len(trees): F.col("_all")}
-        for size in range(len(trees) - 1, min(sizes) - 1, -1):
+        by_size = {len(trees): F.col("_all")}
+        for size in reversed(range(min(sizes), len(trees))):
             scored = trees[size].setPredictionCol(f"_tree_{size}").transform(scored)
             total -= F.col(f"_tree_{size}")
-            smaller[size] = total / size
-        return scored.select(*rows.columns, *(smaller[size].alias(name_pattern.format(size)) for size in sizes))
+            by_size[size] = total / size
+        return scored.select(*rows.columns, *(by_size[size].alias(name_pattern.format(size)) for size in sizes))
 
 
 Model = TreeModel | ConstantModel
@@ -84,7 +103,7 @@ Model = TreeModel | ConstantModel
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees. ``rounds`` is the limit; with held-out rows a fit stops once they stop improving."""
+    """Gradient-boosted trees, with at most ``rounds`` trees."""
 
     learning_rate: float = 0.1
     max_depth: int = 3
@@ -96,9 +115,10 @@ class Boosting:
     seed: int = 0
     classify: bool = False
 
-    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> TreeModel:
+    def fit(self, rows: DataFrame, held_out: Column | None = None) -> TreeModel:
+        """Fit on the rows that are not ``held_out``, and stop once the error on those that are stops falling."""
         estimator = (GBTClassifier if self.classify else GBTRegressor)(
-            predictionCol="_prediction",
+            predictionCol=_PREDICTION,
             # MLlib fits regression trees to twice the residual.
             stepSize=self.learning_rate if self.classify else self.learning_rate / 2,
             maxDepth=self.max_depth,
@@ -111,14 +131,14 @@ class Boosting:
             seed=self.seed,
         )
         if held_out is not None:
-            estimator.setValidationIndicatorCol("_held_out")
-            train = train.withColumn("_held_out", F.lit(False)).union(held_out.withColumn("_held_out", F.lit(True)))
-        return TreeModel(estimator.fit(train))
+            estimator.setValidationIndicatorCol(_HELD_OUT)
+            rows = rows.withColumn(_HELD_OUT, held_out)
+        return TreeModel(estimator.fit(rows))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A regression forest; ``max_features`` is ``"all"`` or the number of candidates per split."""
+    """A regression forest; ``max_features`` is ``"all"``, ``"onethird"`` or the number of candidates per split."""
 
     trees: int = 81
     min_leaf: int = 31
@@ -127,9 +147,10 @@ class Forest:
     max_bins: int = 32
     seed: int = 22
 
-    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> TreeModel:
+    def fit(self, rows: DataFrame, held_out: Column | None = None) -> TreeModel:
+        """Fit on the rows that are not ``held_out``."""
         estimator = RandomForestRegressor(
-            predictionCol="_prediction",
+            predictionCol=_PREDICTION,
             numTrees=self.trees,
             minInstancesPerNode=self.min_leaf,
             maxDepth=self.max_depth,
@@ -137,7 +158,7 @@ class Forest:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return TreeModel(estimator.fit(train))
+        return TreeModel(estimator.fit(rows if held_out is None else rows.where(~held_out)))
 
 
 Learner = Boosting | Forest

@@ -1,38 +1,53 @@
 """Making very wide sparse vectors fit MLlib's trees, which store and scan every slot of every row."""
 
+import logging
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.functions.arithmetic import constant_array
-from cardscope.learning.learners import FEATURES
-from cardscope.learning.validation import vector_width
-from cardscope.sources.files import materialize
+from cardscope.learning.learners import FEATURES, vector_width
+from cardscope.runtime.scratch import materialize
+from cardscope.runtime.settings import MAX_TREE_FEATURES
+
+log = logging.getLogger(__name__)
 
-MAX_TREE_FEATURES_SETTING = "spark.cardscope.maxTreeFeatures"
-_MAX_TREE_FEATURES = 1024
 
+def _stored_slots() -> Column:
+    """The slots that a sparse vector lists, or all slots of a dense one."""
+    vector = F.unwrap_udt(FEATURES)
+    return F.coalesce(vector["indices"], F.sequence(F.lit(0), F.array_size(vector["values"]) - 1))
 
-def narrowed(rows: DataFrame) -> DataFrame:
-    """The rows with ``features`` no wider than trees can afford; unchanged if it already is.
 
-    Otherwise the slots that most rows fill take three quarters of the width and keep their values.
-    The rarer slots are hashed into the last quarter, which counts those that a row fills, so none
-    is ignored. Labels play no part, so the result is safe to cross-validate.
+def narrowed(rows: DataFrame, min_leaf: int = 1) -> DataFrame:
+    """The rows with ``features`` no wider than ``MAX_TREE_FEATURES``; unchanged if it already is.
+
+    A slot that fewer than ``min_leaf`` rows fill can never be split on, so dropping it loses nothing.
+    If too many slots remain, the best filled keep their values in three quarters of the width, and all
+    others are hashed into the last quarter, which counts those that a row fills. Labels play no
+    part, so the result is safe to cross-validate.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_TREE_FEATURES_SETTING, str(_MAX_TREE_FEATURES)))
-    width = vector_width(rows)
-    if width <= limit:
+    limit = MAX_TREE_FEATURES.of(rows.sparkSession)
+    if vector_width(rows) <= limit:
         return rows
-    filled = F.coalesce(F.unwrap_udt(FEATURES)["indices"], F.expr("sequence(0, array_size(_stored) - 1)"))
-    listed = rows.withColumn("_stored", F.unwrap_udt(FEATURES)["values"]).withColumn("_filled", filled)
-    support = listed.select(F.explode("_filled").alias("slot")).groupBy("slot").count()
-    common = sorted(row.slot for row in support.orderBy(F.desc("count"), "slot").limit(limit * 3 // 4).collect()) or [0]
-    parts = listed.withColumn("_rare", F.array_except("_filled", constant_array(common, "int")))
-    for step in (
-        VectorSlicer(inputCol=FEATURES, outputCol="_own", indices=common),
-        HashingTF(inputCol="_rare", outputCol="_shared", numFeatures=limit // 4),
-        VectorAssembler(inputCols=["_own", "_shared"], outputCol="_narrow"),
-    ):
-        parts = step.transform(parts)
-    return materialize(parts.select(*rows.drop(FEATURES).columns, F.col("_narrow").alias(FEATURES, metadata={"narrowed": True})))
+    support = rows.select(F.explode(_stored_slots()).alias("slot")).groupBy("slot").count()
+    best_filled = support.where(F.col("count") >= min_leaf).orderBy(F.desc("count"), "slot").limit(limit + 1)
+    usable = [row.slot for row in best_filled.collect()] or [0]
+
+    if len(usable) <= limit:
+        narrow = VectorSlicer(inputCol=FEATURES, outputCol="_narrow", indices=sorted(usable)).transform(rows)
+    else:
+        log.warning("over %d slots could be split on, so the rarer ones share hashed slots", limit)
+        own = sorted(usable[: limit * 3 // 4])
+        steps = [
+            VectorSlicer(inputCol=FEATURES, outputCol="_own", indices=own),
+            HashingTF(inputCol="_rare", outputCol="_shared", numFeatures=limit - len(own)),
+            VectorAssembler(inputCols=["_own", "_shared"], outputCol="_narrow"),
+        ]
+        rare = F.array_except(_stored_slots(), constant_array(own, "int"))
+        narrow = PipelineModel(steps).transform(rows.withColumn("_rare", rare))
+    # New metadata replaces the transformers' list of attributes, which every task of a fit would carry along.
+    features = F.col("_narrow").alias(FEATURES, metadata={"narrowed": True})
+    return materialize(narrow.select(*rows.drop(FEATURES).columns, features))

@@ -8,7 +8,7 @@ number of models.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -48,6 +48,8 @@ def bayesian_ridge_weights(count: int, scatter: np.ndarray) -> np.ndarray:
 
 
 class LinearFit(NamedTuple):
+    """The fit of one task on the ``cards`` outside one fold of one repeat."""
+
     task: str
     repeat_no: int
     fold: int
@@ -62,7 +64,8 @@ def _fit_pooled(parts: Sequence[Row], width: int) -> tuple[int, float | None, li
         return 0, None, [0.0] * width
     count = sum(part.cards for part in parts)
     mean = sum(part.cards * np.array(part.means) for part in parts) / count
-    scatter = sum(part.cards * (part.covariances + np.outer(part.means - mean, part.means - mean)) for part in parts)
+    within = sum(part.cards * np.array(part.covariances) for part in parts)
+    scatter = within + sum(part.cards * np.outer(part.means - mean, part.means - mean) for part in parts)
     label_varies = min(part.least for part in parts) < max(part.greatest for part in parts)
     weights = bayesian_ridge_weights(count, scatter) if label_varies else np.zeros(width)
     return count, float(mean[-1] - weights @ mean[:-1]), weights.tolist()
@@ -70,7 +73,7 @@ def _fit_pooled(parts: Sequence[Row], width: int) -> tuple[int, float | None, li
 
 @dataclass(frozen=True)
 class Stack:
-    """The fits of a repeated k-fold stack. Its input has a row per ``task`` and ``card_id`` and a column per model."""
+    """The fits of a repeated k-fold stack. Its input has a row per ``task`` and card, and a column per model."""
 
     models: tuple[str, ...]
     fits: list[LinearFit]
@@ -79,10 +82,12 @@ class Stack:
     repeats: int
 
     @classmethod
-    def fit(cls, aligned: DataFrame, models: Sequence[str], seed: int = 2020, folds: int = 5, repeats: int = 2) -> "Stack":
+    def fit(cls, aligned: DataFrame, models: Sequence[str], seed: int = 2020, folds: int = 5, repeats: int = 2) -> Self:
         """Fit on the rows that have a ``label`` and all predictions."""
         columns = [*models, "label"]
-        splits = ({"repeat_no": repeat, "fold": hashed_fold("card_id", folds, seed, repeat)} for repeat in range(repeats))
+        splits = [
+            {"repeat_no": repeat, "fold": hashed_fold("card_id", folds, seed, repeat)} for repeat in range(repeats)
+        ]
         moments = (
             aligned.where(F.col("task").isin(*TASKS))
             .dropna(subset=columns)
@@ -119,7 +124,9 @@ class Stack:
         return self._apply(aligned, means, F.lit(0))
 
     def _apply(self, aligned: DataFrame, fits: Sequence[tuple], choice: Column) -> DataFrame:
-        table = local_table(aligned.sparkSession, fits, "task string, _fit int, _intercept double, _weights array<double>")
+        """Predict each row with the one of ``fits`` that has its task and the number ``choice``."""
+        schema = "task string, _fit int, _intercept double, _weights array<double>"
+        table = local_table(aligned.sparkSession, fits, schema)
         terms = (F.col("_weights")[place] * F.col(model) for place, model in enumerate(self.models))
         matched = aligned.withColumn("_fit", choice).join(F.broadcast(table), ["task", "_fit"], "left")
         return matched.select(*aligned.columns, sum(terms, F.col("_intercept")).alias("prediction"))

@@ -29,3 +29,8 @@ def with_label(cards: DataFrame, task: Column) -> DataFrame:
     """Add ``label``, and drop the train cards that take no part in the task."""
     labelled = cards.withColumn("label", task_label(task))
     return labelled.where(F.col("label").isNotNull() | (F.col("split") == "test"))
+
+
+def join_labels(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    """The rows of those ``cards`` that take part in the row's ``task``, with ``split`` and ``label``."""
+    return with_label(rows.join(cards.select("card_id", "split", "target"), "card_id"), F.col("task"))

@@ -3,15 +3,16 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.learning.learners import FEATURES, LABEL, ConstantModel, Learner, Model
+from cardscope.learning.learners import FEATURES, LABEL, ConstantModel, Learner, Model, vector_width
 from cardscope.operators.ordering import balanced_folds
 from cardscope.operators.relational import union_all, union_labelled
-from cardscope.session import map_concurrently
-from cardscope.sources.files import shared_folder
+from cardscope.runtime.concurrency import map_concurrently
+from cardscope.runtime.scratch import checkpoint
 
 # Each partition sends a full histogram per tree node, so partitions are made only as small as
 # is needed to occupy the cluster, and never so large that their binned rows crowd out a task.
@@ -24,22 +25,23 @@ def train_rows(vectors: DataFrame) -> DataFrame:
 
 
 def rows_to_score(vectors: DataFrame) -> DataFrame:
+    """The test cards' vectors."""
     return vectors.where(F.col("split") == "test").select("card_id", FEATURES)
 
 
-def vector_width(rows: DataFrame) -> int:
-    first = rows.select(FEATURES).first()
-    return len(first[0]) if first else 0
+def _partitions_for(rows: DataFrame) -> int:
+    cells = rows.count() * vector_width(rows)
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(cells / _FEWEST_CELLS_PER_TASK))
+    return max(1, busy, math.ceil(cells / _MOST_CELLS_PER_TASK))
+
+
+def _stored_in_order(rows: DataFrame, partitions: int) -> DataFrame:
+    return checkpoint(rows.repartition(partitions, "card_id").sortWithinPartitions("card_id"))
 
 
 def laid_out_for_fitting(rows: DataFrame) -> DataFrame:
-    """The rows in suitably few partitions and a fixed order, checkpointed for the many scans of tree fitting."""
-    spark = rows.sparkSession
-    cells = rows.count() * vector_width(rows)
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(cells / _FEWEST_CELLS_PER_TASK))
-    partitions = max(1, busy, math.ceil(cells / _MOST_CELLS_PER_TASK))
-    shared_folder(spark)
-    return rows.repartition(partitions, "card_id").sortWithinPartitions("card_id").checkpoint()
+    """The rows checkpointed in a fixed order, so that a fit draws the same samples when a task is retried."""
+    return _stored_in_order(rows, _partitions_for(rows))
 
 
 @dataclass(frozen=True)
@@ -50,22 +52,20 @@ class Folds:
     sizes: tuple[int, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, count: int, seed: int) -> "Folds":
-        return cls._counted(laid_out_for_fitting(rows.join(balanced_folds(rows, "card_id", count, seed), "card_id")), count)
+    def of(cls, rows: DataFrame, count: int, seed: int) -> Self:
+        """Deal the rows into ``count`` random folds of equal size, and lay them out for fitting."""
+        dealt = rows.join(balanced_folds(rows, "card_id", count, seed).hint("merge"), "card_id")
+        return cls._counted(_stored_in_order(dealt, _partitions_for(rows)), count)
 
     @classmethod
-    def _counted(cls, rows: DataFrame, count: int) -> "Folds":
+    def _counted(cls, rows: DataFrame, count: int) -> Self:
         sizes = dict(rows.groupBy("fold").count().collect())
         return cls(rows, tuple(sizes.get(fold, 0) for fold in range(count)))
 
-    def relabelled(self, label: Column) -> "Folds":
+    def relabelled(self, label: Column) -> Self:
         """The same folds with another label, and without the rows for which it is null."""
         return self._counted(self.rows.withColumn(LABEL, label).dropna(subset=LABEL), len(self.sizes))
 
-    @property
-    def numbers(self) -> range:
-        return range(len(self.sizes))
-
     def held_out(self, fold: int) -> DataFrame:
         return self.rows.where(F.col("fold") == fold)
 
@@ -78,9 +78,9 @@ class Folds:
         def leaving_out(fold: int) -> Model:
             if sum(self.sizes) == self.sizes[fold]:
                 return ConstantModel(without_rows)
-            return learner.fit(self.rows.where(F.col("fold") != fold), self.held_out(fold) if self.sizes[fold] else None)
+            return learner.fit(self.rows, F.col("fold") == fold if self.sizes[fold] else None)
 
-        return map_concurrently(self.rows.sparkSession, leaving_out, self.numbers)
+        return map_concurrently(self.rows.sparkSession, leaving_out, range(len(self.sizes)))
 
     def out_of_fold(self, models: Sequence[Model]) -> DataFrame:
         """Each row's ``prediction`` from the model that was fitted without it."""
@@ -89,7 +89,7 @@ class Folds:
 
     def predictions(self, models: Sequence[Model], test: DataFrame) -> DataFrame:
         """``(card_id, split, fold, label, prediction)``: out-of-fold for these rows, the models' mean for ``test``."""
-        names = [f"_fold_{fold}" for fold in self.numbers]
+        names = [f"_fold_{fold}" for fold in range(len(models))]
         for name, model in zip(names, models):
             test = model.predict(test, name)
         averaged = test.select("card_id", (sum(map(F.col, names)) / len(names)).alias("prediction"))
@@ -97,4 +97,5 @@ class Folds:
         return both.select("card_id", "split", "fold", LABEL, "prediction")
 
     def cross_validate(self, learner: Learner, test: DataFrame) -> DataFrame:
+        """Fit one model per fold and return their ``predictions``."""
         return self.predictions(self.fit(learner), test)

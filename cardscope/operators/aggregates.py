@@ -1,94 +1,69 @@
 """Many statistics per key in few passes. Nothing here holds a key's values in memory."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.functions.statistics import statistic, value_mask
+from cardscope.functions.statistics import VALUES_PER_MASK, statistic
 from cardscope.functions.text import quoted
+from cardscope.operators.melting import ITEM, has_value, melt, melt_tuples
 
-ITEM = "_item"
-_INTEGERS = ("tinyint", "smallint", "int", "bigint")
 _SPREAD = ("mean", "max", "std")
 
 
-def melt(rows: DataFrame, keep: Sequence[str], items: Sequence[Sequence[str]]) -> tuple[DataFrame, list[list[str]]]:
-    """One row per input row and item, where an item is a tuple of columns; ``ITEM`` is its index.
-
-    Columns of different types keep their exact values: each place in the tuple gets one slot
-    column per type, of which an item fills one. The slots of each place are returned as well.
-    """
-    types = dict(rows.dtypes)
-
-    def typed(column: str) -> tuple[str, str]:
-        value = f"unix_date({quoted(column)})" if types[column] == "date" else quoted(column)
-        return ("bigint", f"bigint({value})") if types[column] in (*_INTEGERS, "date") else (types[column], value)
-
-    records: list[list[str]] = [[str(index)] for index in range(len(items))]
-    slots = []
-    for place, columns in enumerate(zip(*items)):
-        values = [typed(column) for column in columns]
-        slot_types = list(dict.fromkeys(value_type for value_type, _ in values))
-        slots.append([f"_slot_{place}_{number}" for number in range(len(slot_types))])
-        for record, (value_type, value) in zip(records, values):
-            record += [value if value_type == slot_type else f"CAST(NULL AS {slot_type})" for slot_type in slot_types]
-    names = [ITEM, *(slot for place in slots for slot in place)]
-    structs = [", ".join(f"{value} AS {name}" for name, value in zip(names, record)) for record in records]
-    generator = f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
-    return rows.selectExpr(*map(quoted, keep), generator), slots
-
-
-def has_value(slots: Sequence[str]) -> Column:
-    """Whether the melted column in these slots is non-null."""
-    return F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-
-
-def compact_columns(rows: DataFrame, columns: Sequence[str]) -> set[str]:
-    """The integer columns among ``columns`` whose values span fewer than 64 steps, found in one scan."""
-    integers = [name for name, data_type in rows.dtypes if name in columns and data_type in _INTEGERS]
+def value_ranges(rows: DataFrame, columns: Sequence[str], widest: int = VALUES_PER_MASK) -> dict[str, range]:
+    """The range of each int column among ``columns`` that spans at most ``widest`` values, from one scan."""
+    integers = [name for name, data_type in rows.dtypes if name in columns and data_type == "int"]
     if not integers:
-        return set()
-    checks = [f"try_subtract(max({quoted(name)}), min({quoted(name)})) < 64" for name in integers]
-    return {name for name, fits in zip(integers, rows.selectExpr(*checks).first()) if fits}
+        return {}
+    extremes = rows.selectExpr(*(f"array(min({quoted(name)}), max({quoted(name)}))" for name in integers)).first()
+    ranges = {name: range(low or 0, (high or 0) + 1) for name, (low, high) in zip(integers, extremes)}
+    return {name: values for name, values in ranges.items() if len(values) <= widest}
 
 
 def distinct_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The exact number of distinct non-null values per key, as ``{column}_nunique``."""
-    melted, (slots,) = melt(rows, keys, [(column,) for column in columns])
+    """The exact number of distinct non-null values per key, as ``{column}_nunique``.
+
+    Unlike several ``count_distinct`` in one aggregation, this keeps a partitioning by key.
+    """
+    melted, slots = melt(rows, keys, columns)
     values = melted.distinct().withColumn(ITEM, F.when(has_value(slots), F.col(ITEM)))
-    counts = [f"count_if({ITEM} = {index}) AS {quoted(f'{column}_nunique')}" for index, column in enumerate(columns)]
-    return values.groupBy(*keys).agg(*map(F.expr, counts))
+    counts = [F.count_if(F.col(ITEM) == index).alias(f"{column}_nunique") for index, column in enumerate(columns)]
+    return values.groupBy(*keys).agg(*counts)
 
 
 def summarize(
-    rows: DataFrame, keys: Sequence[str], spec: Mapping[str, Sequence[str]], compact: Collection[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    spec: Mapping[str, Sequence[str]],
+    ranges: Mapping[str, range] | None = None,
 ) -> DataFrame:
-    """One row per non-null key, with a column ``{column}_{statistic}`` for each entry of ``spec``.
+    """One row per key, with a column ``{column}_{statistic}`` for each entry of ``spec``. Keys must not be null.
 
-    The statistics are those of ``functions.statistics``, and ``nunique``. For the ``compact``
-    columns (see ``compact_columns``) that is a bit count in the same pass as all the rest.
+    The statistics are those of ``functions.statistics.statistic``. All come from one grouping,
+    except ``nunique`` of the columns that have no known range in ``ranges``, which share a second.
     """
-    names, aggregates, counted_apart = [], [], []
-    for column, statistics in spec.items():
-        for name in statistics:
-            names.append(f"{column}_{name}")
-            if name != "nunique":
-                aggregates.append(statistic(name, column).alias(names[-1]))
-            elif column in compact:
-                aggregates.append(F.bit_count(value_mask(column)).cast("bigint").alias(names[-1]))
-            else:
-                counted_apart.append(column)
+    ranges = ranges or {}
+    wanted = {f"{column}_{name}": (column, name) for column, statistics in spec.items() for name in statistics}
+    aggregates, counted_apart = [], []
+    for alias, (column, name) in wanted.items():
+        if name == "nunique" and column not in ranges:
+            counted_apart.append(column)
+        else:
+            aggregates.append(statistic(name, column, ranges.get(column)).alias(alias))
     if not aggregates:
         return distinct_counts(rows, keys, counted_apart)
     summary = rows.groupBy(*keys).agg(*aggregates)
     if counted_apart:
         summary = summary.join(distinct_counts(rows, keys, counted_apart).hint("merge"), list(keys))
-    return summary.selectExpr(*map(quoted, [*keys, *names]))
+    return summary.selectExpr(*map(quoted, [*keys, *wanted]))
 
 
-def _spread_over_levels(levels: DataFrame, keys: Sequence[str], items: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """From one row per key, item and level to columns ``{item}_{measure}_{mean,max,std}``."""
+def _spread_over_levels(
+    levels: DataFrame, keys: Sequence[str], items: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """From one row per key, item and level to one row per key with ``{item}_{measure}_{mean,max,std}``."""
     per_item = summarize(levels, [*keys, ITEM], dict.fromkeys(measures, _SPREAD))
     columns = [
         f"max(IF({ITEM} = {index}, {quoted(f'{measure}_{name}')}, NULL)) AS {quoted(f'{item}_{measure}_{name}')}"
@@ -101,7 +76,7 @@ def _spread_over_levels(levels: DataFrame, keys: Sequence[str], items: Sequence[
 
 def totals_per_level(rows: DataFrame, keys: Sequence[str], dimensions: Sequence[str], measure: str) -> DataFrame:
     """How a key's row count and its sum of ``measure`` are spread over each dimension's non-null levels."""
-    melted, (level,) = melt(rows, [*keys, measure], [(dimension,) for dimension in dimensions])
+    melted, level = melt(rows, [*keys, measure], dimensions)
     levels = melted.groupBy(*keys, ITEM, *level).agg(
         F.when(has_value(level), F.count("*")).alias("count"),
         F.when(has_value(level), statistic("sum", measure)).alias(f"{measure}_sum"),
@@ -111,7 +86,7 @@ def totals_per_level(rows: DataFrame, keys: Sequence[str], dimensions: Sequence[
 
 def variety_per_level(rows: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """For each pair ``(a, b)``, how the number of distinct b is spread over a key's non-null levels of a."""
-    melted, (level, counted) = melt(rows, keys, pairs)
+    melted, (level, counted) = melt_tuples(rows, keys, pairs)
     levels = (
         melted.distinct()
         .groupBy(*keys, ITEM, *level)

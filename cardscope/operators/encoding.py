@@ -1,18 +1,23 @@
-"""Turning categories into numbers: ordinal codes, one-hot slots, bins and target means."""
+"""Turning categories into numbers: ordinal codes, one-hot slots, bins and means per level.
+
+What is learned from the data is held as constants while it is small, and as a table beyond that.
+Where a ``row_id`` is asked for, it tells rows apart so that a join can spread a very common value.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.functions.arithmetic import constant_array
-from cardscope.operators.aggregates import ITEM, has_value, melt
 from cardscope.operators.bounded import collect_if_small, localize_if_small
+from cardscope.operators.hot_keys import HotKeys, lookup
+from cardscope.operators.melting import ITEM, has_value, melt
 from cardscope.operators.ordering import number_rows
 from cardscope.operators.relational import one_row_each
-from cardscope.operators.skew import KeyedRows
-from cardscope.sources.files import materialize
+from cardscope.runtime.scratch import materialize
 
 MAX_INLINE_VALUES = 1024
 _CODE = "_code"
@@ -27,20 +32,18 @@ class Dictionary:
     values: list | DataFrame
 
     def encode(self, rows: DataFrame, row_id: Sequence[str], name: str | None = None) -> DataFrame:
-        """Replace the column by, or add as ``name``, each value's zero-based rank; null if it has none.
-
-        ``row_id`` tells rows apart, so that a join can spread a very common value over many tasks.
-        """
+        """Replace the column by, or add as ``name``, each value's zero-based rank; null if it has none."""
+        name = name or self.column
         if isinstance(self.values, DataFrame):
-            coded = KeyedRows.of(rows, [self.column], row_id).lookup(self.values).rows.select(*rows.columns, _CODE)
-            return coded.withColumn(name or self.column, F.col(_CODE)).drop(_CODE)
+            coded = lookup(rows, self.values, HotKeys.find(rows, [self.column]), row_id)
+            return coded.select(*rows.columns, _CODE).withColumn(name, F.col(_CODE)).drop(_CODE)
         place = F.array_position(constant_array(self.values, dict(rows.dtypes)[self.column]), F.col(self.column))
-        return rows.withColumn(name or self.column, (F.nullif(place, F.lit(0)) - 1).cast("int"))
+        return rows.withColumn(name, (F.nullif(place, F.lit(0)) - 1).cast("int"))
 
 
 def fit_dictionaries(rows: DataFrame, columns: Sequence[str]) -> list[Dictionary]:
     """One dictionary per text or numeric column, all from a single scan unless the values are many."""
-    melted, (slots,) = melt(rows, [], [(column,) for column in columns])
+    melted, slots = melt(rows, [], columns)
     found = collect_if_small(melted.where(has_value(slots)).distinct(), MAX_INLINE_VALUES)
     if found is None:
         return [_fit_large_dictionary(rows, column) for column in columns]
@@ -84,27 +87,35 @@ def bin_columns(value: Column, edges: Sequence[float]) -> dict[str, Column]:
     return {"bin": index, "lower_edge": F.get(bounds, index - 1), "upper_edge": F.get(bounds, index)}
 
 
-def with_level_means(
-    rows: DataFrame,
-    dimensions: Sequence[str],
-    measure: str,
-    name_pattern: str,
-    row_id: Sequence[str],
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """For each dimension, add the mean of ``measure`` over all rows at the same non-null level.
+@dataclass(frozen=True)
+class LevelMeans:
+    """The mean of a measure at every level of several dimensions, apart for each value of ``within``.
 
     Levels are usually few and huge, so their means are aggregated and sent to the rows, where
     a window would gather each level in one task.
     """
-    groupings = [[*within, dimension] for dimension in dimensions]
-    means = rows.groupingSets(groupings, *within, *dimensions).agg(F.avg(measure).alias("_mean"))
-    few = localize_if_small(means, MAX_INLINE_VALUES)
-    means = materialize(means) if few is None else few
-    for dimension, keys in zip(dimensions, groupings):
-        own = means.dropna(subset=dimension).select(*keys, F.col("_mean").alias(name_pattern.format(dimension)))
-        if few is None:
-            rows = KeyedRows.of(rows, keys, row_id).lookup(own).rows
-        else:
-            rows = rows.join(F.broadcast(own), keys, "left")
-    return rows
+
+    means: DataFrame
+    dimensions: Sequence[str]
+    within: Sequence[str]
+    are_few: bool
+
+    @classmethod
+    def fit(cls, rows: DataFrame, dimensions: Sequence[str], measure: str, within: Sequence[str] = ()) -> Self:
+        groupings = [[*within, dimension] for dimension in dimensions]
+        means = rows.groupingSets(groupings, *within, *dimensions).agg(F.avg(measure).alias("_mean"))
+        few = localize_if_small(means, MAX_INLINE_VALUES)
+        return cls(materialize(means) if few is None else few, dimensions, within, are_few=few is not None)
+
+    def attach(self, rows: DataFrame, name_pattern: str, row_id: Sequence[str]) -> DataFrame:
+        """Add a column per dimension with the mean at the row's level; null for a null or unseen level."""
+        attached = rows
+        for dimension in self.dimensions:
+            keys = [*self.within, dimension]
+            mean = F.col("_mean").alias(name_pattern.format(dimension))
+            levels = self.means.dropna(subset=dimension).select(*keys, mean)
+            if self.are_few:
+                attached = attached.join(F.broadcast(levels), keys, "left")
+            else:
+                attached = lookup(attached, levels, HotKeys.find(rows, keys), row_id)
+        return attached

@@ -4,8 +4,9 @@ Planning time and generated code grow with the number of columns, so tables with
 features are assembled, filtered and scored in this packed form and only unpacked to be stored.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ from pyspark.sql.types import NumericType
 
 from cardscope.functions.arithmetic import constant_array
 from cardscope.functions.text import quoted
-from cardscope.operators.bounded import collect_layout, local_table
+from cardscope.operators.bounded import local_table
 from cardscope.operators.relational import union_all
-from cardscope.sources.files import materialize
+from cardscope.runtime.scratch import materialize
 
-VALUES, START, SLOT = "values", "start", "slot"
-_RUNS = "_runs"
+VALUES, SLOT = "values", "slot"
+_START, _RUNS = "start", "runs"
 
 # Values this close to 0 are the rounding noise of sums and moments, and count as 0.
 NEGLIGIBLE = 1e-9
@@ -28,27 +29,42 @@ def _packed(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(column)})' for column in columns)})").alias(VALUES)
 
 
+def _fill_between(width: int, fill: float | None) -> Column:
+    """The dense array of ``width`` slots that holds a key's sorted runs, and ``fill`` elsewhere."""
+    filler = f"CAST({'NULL' if fill is None else fill} AS double)"
+
+    def gap(run_index: str, until: str | int) -> str:
+        """SQL for the filler from the end of one run, or from slot 0 if there is no such run."""
+        run = f"get({_RUNS}, {run_index})"
+        return f"array_repeat({filler}, {until} - coalesce({run}.{_START} + array_size({run}.{VALUES}), 0))"
+
+    padded = f"transform({_RUNS}, (run, i) -> concat({gap('i - 1', f'run.{_START}')}, run.{VALUES}))"
+    return F.expr(f"concat(coalesce(flatten({padded}), array()), {gap(f'array_size({_RUNS}) - 1', width)})")
+
+
 @dataclass(frozen=True)
 class FeatureBlock:
     """Features scattered over ``runs``: rows ``(key, start, values)`` that fill the slots from ``start`` on."""
 
     runs: DataFrame
+    key: str
     names: tuple[str, ...]
 
     @classmethod
-    def from_table(cls, table: DataFrame, key: str, name_pattern: str = "{}") -> "FeatureBlock":
+    def from_table(cls, table: DataFrame, key: str, name_pattern: str = "{}") -> Self:
         """All other columns of a table with one row per key, renamed by ``name_pattern``."""
         columns = [column for column in table.columns if column != key]
-        runs = table.select(key, F.lit(0).alias(START), _packed(columns))
-        return cls(runs, tuple(map(name_pattern.format, columns)))
+        runs = table.select(key, F.lit(0).alias(_START), _packed(columns))
+        return cls(runs, key, tuple(map(name_pattern.format, columns)))
 
     @classmethod
-    def from_subsets(cls, table: DataFrame, key: str, label: str, name_patterns: Mapping[str, str]) -> "FeatureBlock":
-        """The same for one row per key and label; each label gets its own copy of the columns."""
+    def from_subsets(cls, table: DataFrame, key: str, label: str, name_patterns: Mapping[str, str]) -> Self:
+        """The same for one row per key and label; each label that has a pattern gets its own copy of the columns."""
         columns = [column for column in table.columns if column not in (key, label)]
-        place = F.array_position(constant_array(list(name_patterns), "string"), F.col(label)) - 1
-        runs = table.select(key, (place * len(columns)).cast("int").alias(START), _packed(columns))
-        return cls(runs, tuple(pattern.format(column) for pattern in name_patterns.values() for column in columns))
+        place = F.array_position(constant_array(list(name_patterns), "string"), F.col(label)).cast("int") - 1
+        wanted = table.where(F.col(label).isin(*name_patterns))
+        runs = wanted.select(key, (place * len(columns)).alias(_START), _packed(columns))
+        return cls(runs, key, tuple(pattern.format(name) for pattern in name_patterns.values() for name in columns))
 
     @classmethod
     def from_levels(
@@ -57,64 +73,54 @@ class FeatureBlock:
         key: str,
         level: Sequence[str],
         measures: Sequence[str],
-        names_of: Callable[..., Sequence[str]],
-    ) -> "FeatureBlock":
-        """Pivot one row per key and level into features for every level that the table holds.
+        names_by_level: Mapping[tuple, Sequence[str]],
+    ) -> Self:
+        """Pivot one row per key and value of the ``level`` columns.
 
-        ``names_of(*level)`` names a level's measures in order; those it leaves unnamed are dropped.
+        ``names_by_level`` names each level's measures in order; those it leaves unnamed are dropped.
         """
-        levels = table.select(*level)
         names: list[str] = []
         places = []
-        for found in collect_layout(levels, f"a pivot by {', '.join(level)}"):
-            own = names_of(*found)
-            places.append((*found, len(names), len(own)))
-            names += own
-        layout = local_table(table.sparkSession, places, f"{levels.schema.toDDL()}, {START} int, _width int")
-        runs = table.join(F.broadcast(layout), list(level))
-        return cls(runs.select(key, START, F.slice(_packed(measures), 1, F.col("_width")).alias(VALUES)), tuple(names))
+        for values, own_names in names_by_level.items():
+            places.append((*values, len(names), len(own_names)))
+            names += own_names
+        schema = f"{table.select(*level).schema.toDDL()}, {_START} int, _width int"
+        placed = table.join(F.broadcast(local_table(table.sparkSession, places, schema)), list(level))
+        runs = placed.select(key, _START, F.slice(_packed(measures), 1, F.col("_width")).alias(VALUES))
+        return cls(runs, key, tuple(names))
+
+    @classmethod
+    def from_matrix(cls, matrix: "FeatureMatrix", key: str, name_pattern: str = "{}") -> Self:
+        runs = matrix.rows.select(key, F.lit(0).alias(_START), VALUES)
+        return cls(runs, key, tuple(map(name_pattern.format, matrix.names)))
 
     @classmethod
-    def side_by_side(cls, blocks: Sequence["FeatureBlock"]) -> "FeatureBlock":
+    def side_by_side(cls, blocks: Sequence["FeatureBlock"]) -> Self:
+        """One block whose slots are those of all ``blocks`` in order."""
         names: list[str] = []
         shifted = []
         for block in blocks:
-            shifted.append(block.runs.withColumn(START, F.col(START) + len(names)))
+            shifted.append(block.runs.withColumn(_START, F.col(_START) + len(names)))
             names += block.names
         if len(set(names)) < len(names):
             raise ValueError("feature blocks share names; give them distinct name patterns")
-        return cls(union_all(shifted), tuple(names))
+        return cls(union_all(shifted), blocks[0].key, tuple(names))
 
-    def stored(self) -> "FeatureBlock":
-        return replace(self, runs=materialize(self.runs))
+    def zero_filled(self) -> "FeatureMatrix":
+        """The matrix of the keys that have any run, with 0 in the gaps."""
+        return FeatureMatrix.from_gathered(self._per_key(), self.names, fill=0.0)
 
-    def zero_filled(self, key: str) -> "FeatureBlock":
-        """One run over all slots for each key that has any, with 0 in its gaps."""
-        dense = _fill_between(len(self.names), 0.0)
-        return replace(self, runs=self._per_key(key).select(key, F.lit(0).alias(START), dense.alias(VALUES)))
-
-    def gathered(self, entities: DataFrame, key: str) -> DataFrame:
+    def gathered(self, entities: DataFrame) -> DataFrame:
         """Every row of ``entities`` with its runs: a compact form for storage, as gaps take no room.
 
         This equals one left join per original block, but takes a single shuffle.
         """
-        return entities.join(self._per_key(key).hint("merge"), key, "left")
+        return entities.join(self._per_key().hint("merge"), self.key, "left")
 
-    def _per_key(self, key: str) -> DataFrame:
+    def _per_key(self) -> DataFrame:
         """A key's runs in slot order. Runs never overlap, so there are no more of them than features."""
-        return self.runs.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list(F.struct(START, VALUES))).alias(_RUNS))
-
-
-def _fill_between(width: int, fill: float | None) -> Column:
-    """The dense array of ``width`` slots that holds a key's runs, and ``fill`` elsewhere."""
-    filler = f"CAST({'NULL' if fill is None else fill} AS double)"
-
-    def end_of(index: str) -> str:
-        return f"coalesce(get({_RUNS}, {index}).{START} + array_size(get({_RUNS}, {index}).{VALUES}), 0)"
-
-    padded = f"transform({_RUNS}, (run, i) -> concat(array_repeat({filler}, run.{START} - {end_of('i - 1')}), run.{VALUES}))"
-    tail = f"array_repeat({filler}, {width} - {end_of(f'array_size({_RUNS}) - 1')})"
-    return F.expr(f"concat(coalesce(flatten({padded}), array()), {tail})")
+        in_order = F.sort_array(F.collect_list(F.struct(_START, VALUES)))
+        return self.runs.repartition(self.key).groupBy(self.key).agg(in_order.alias(_RUNS))
 
 
 @dataclass(frozen=True)
@@ -125,7 +131,7 @@ class FeatureMatrix:
     names: tuple[str, ...]
 
     @classmethod
-    def from_table(cls, table: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None) -> "FeatureMatrix":
+    def from_table(cls, table: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None) -> Self:
         """Pack a wide table, with ``keep`` left beside the features: ``names``, or else all other numeric columns."""
         if names is None:
             numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
@@ -133,37 +139,37 @@ class FeatureMatrix:
         return cls(table.select(*keep, _packed(names)), tuple(names))
 
     @classmethod
-    def from_gathered(cls, gathered: DataFrame, names: Sequence[str], fill: float | None = None) -> "FeatureMatrix":
+    def from_gathered(cls, gathered: DataFrame, names: Sequence[str], fill: float | None = None) -> Self:
         """The matrix behind the result of ``FeatureBlock.gathered``, with ``fill`` in the gaps."""
         return cls(gathered.withColumn(VALUES, _fill_between(len(names), fill)).drop(_RUNS), tuple(names))
 
     @classmethod
-    def assemble(cls, entities: DataFrame, key: str, blocks: Sequence[FeatureBlock]) -> "FeatureMatrix":
+    def assemble(cls, entities: DataFrame, blocks: Sequence[FeatureBlock]) -> Self:
         """Lay the blocks side by side for every row of ``entities``, with null in the gaps. The result is stored."""
         whole = FeatureBlock.side_by_side(blocks)
-        return cls.from_gathered(materialize(whole.gathered(entities, key)), whole.names)
+        return cls.from_gathered(materialize(whole.gathered(entities)), whole.names)
 
     @property
     def id_columns(self) -> list[str]:
         return [column for column in self.rows.columns if column != VALUES]
 
-    def where(self, condition: Column) -> "FeatureMatrix":
+    def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
-    def including(self, columns: Sequence[str]) -> "FeatureMatrix":
+    def including(self, columns: Sequence[str]) -> Self:
         """The matrix with some of its other columns appended as features."""
-        return FeatureMatrix(self.rows.withColumn(VALUES, F.concat(VALUES, _packed(columns))), (*self.names, *columns))
+        rows = self.rows.withColumn(VALUES, F.concat(VALUES, _packed(columns)))
+        return replace(self, rows=rows, names=(*self.names, *columns))
 
-    def select(self, names: Sequence[str]) -> "FeatureMatrix":
+    def select(self, names: Sequence[str]) -> Self:
         """Only the named features, in the given order."""
-        slots = {name: slot for slot, name in enumerate(self.names)}
-        picked = F.expr(f"array({', '.join(f'{VALUES}[{slots[name]}]' for name in names)})")
-        return FeatureMatrix(self.rows.withColumn(VALUES, picked), tuple(names))
+        picked = F.expr(f"array({', '.join(self._values_of(names))})")
+        return replace(self, rows=self.rows.withColumn(VALUES, picked), names=tuple(names))
 
     def wide(self, names: Sequence[str] | None = None) -> DataFrame:
         """An ordinary table with one column per feature, or per one of ``names``."""
-        slots = {name: slot for slot, name in enumerate(self.names)}
-        features = [f"{VALUES}[{slots[name]}] AS {quoted(name)}" for name in (self.names if names is None else names)]
+        names = self.names if names is None else names
+        features = [f"{value} AS {quoted(name)}" for name, value in zip(names, self._values_of(names))]
         return self.rows.selectExpr(*map(quoted, self.id_columns), *features)
 
     def cells(self) -> DataFrame:
@@ -176,5 +182,8 @@ class FeatureMatrix:
 
     def layout(self) -> DataFrame:
         """One row ``(slot, feature)`` per feature."""
-        slots = self.rows.sparkSession.range(len(self.names), numPartitions=1).select(F.col("id").cast("int").alias(SLOT))
-        return slots.withColumn("feature", self.name_of(F.col(SLOT)))
+        return local_table(self.rows.sparkSession, enumerate(self.names), f"{SLOT} int, feature string")
+
+    def _values_of(self, names: Sequence[str]) -> list[str]:
+        slots = {name: slot for slot, name in enumerate(self.names)}
+        return [f"{VALUES}[{slots[name]}]" for name in names]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.functions.arithmetic import constant_array
-from cardscope.sources.files import shared_folder
+from cardscope.runtime.scratch import checkpoint
 
 # `monotonically_increasing_id` keeps the row's index in its low bits and the partition above them.
 _INDEX_BITS = 33
@@ -19,9 +19,8 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> tu
     Every range partition numbers its own rows and adds the sizes of the partitions before it,
     so no task sees more than its share. The result is still in order when written.
     """
-    shared_folder(rows.sparkSession)
     # The checkpoint fixes the sampled range bounds, which the partition sizes depend on.
-    ordered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    ordered = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _INDEX_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]

@@ -5,12 +5,13 @@ A quantile's share is given as a fraction, so that its index comes from integer
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardscope.operators.groups import Groups, WholeGroups
+from cardscope.operators.keyed import KeyedRows
 from cardscope.operators.relational import named
-from cardscope.operators.skew import KeyedRows
-from cardscope.sources.files import materialize
+from cardscope.runtime.scratch import materialize
 
 
 def _value_at(index: str) -> str:
@@ -40,31 +41,28 @@ def distribution(
 ) -> DataFrame:
     """Per key with a value: ``count``, ``sum``, ``mean``, ``std``, ``min``, ``max`` and the named quantiles.
 
-    Equal values are counted before anything is shuffled, and a key with very many distinct
-    values is ranked in pieces. ``few_values`` skips the search for such keys, which costs a
-    stored copy of the counts, where the caller knows that there are none.
+    Equal values are counted first, and a key with very many distinct values is ranked in pieces.
+    Looking for such keys costs a stored copy of the counts; ``few_values`` says that there are none.
     """
     counts = (
         rows.where(F.col(column).isNotNull())
         .groupBy(*keys, F.col(column).cast("double").alias("_value"))
         .agg(F.count("*").alias("_count"))
     )
-    totals = {"_n": F.sum("_count"), "_sum": F.expr("sum(_value * _count)")}
+
+    def describe(values: Groups) -> DataFrame:
+        ranked = values.with_running_totals(["_value"], _up_to=F.col("_count"))
+        ranked = ranked.with_aggregates(_n=F.sum("_count"), _sum=F.expr("sum(_value * _count)"))
+        return ranked.rows.groupBy(*keys).agg(
+            F.expr("max(_n) AS count"),
+            F.expr("max(_sum) AS sum"),
+            F.expr("max(_sum) / max(_n) AS mean"),
+            F.expr("sqrt(try_divide(sum(_count * pow(_value - _sum / _n, 2)), max(_n) - 1)) AS std"),
+            F.expr("min(_value) AS min"),
+            F.expr("max(_value) AS max"),
+            *named(quantiles),
+        )
+
     if few_values:
-        ascending = Window.partitionBy(*keys).orderBy("_value")
-        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        windows = {name: total.over(whole) for name, total in totals.items()}
-        ranked = counts.withColumns(windows | {"_up_to": F.sum("_count").over(so_far)})
-    else:
-        by_key = KeyedRows.of(materialize(counts), keys, ["_value"])
-        ranked = by_key.with_running_totals(_up_to=F.col("_count")).with_aggregates(**totals).rows
-    return ranked.groupBy(*keys).agg(
-        F.expr("max(_n) AS count"),
-        F.expr("max(_sum) AS sum"),
-        F.expr("max(_sum) / max(_n) AS mean"),
-        F.expr("sqrt(try_divide(sum(_count * pow(_value - _sum / _n, 2)), max(_n) - 1)) AS std"),
-        F.expr("min(_value) AS min"),
-        F.expr("max(_value) AS max"),
-        *named(quantiles),
-    )
+        return describe(WholeGroups(counts, keys))
+    return KeyedRows.of(materialize(counts), keys).per_part(describe)

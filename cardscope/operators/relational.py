@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each aliased to its key."""
     return [column.alias(name) for name, column in columns.items()]
 
 

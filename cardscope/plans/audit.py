@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.operators.bounded import local_table
+from cardscope.operators.hot_keys import HotKeys, lookup
 from cardscope.operators.relational import one_row_each, union_all
-from cardscope.operators.skew import KeyedRows
 from cardscope.plans.encoded_tables import merchant_bands
 from cardscope.sources.schemas import LOGS, PURCHASE, SOURCE_TABLES, SPLITS
 from cardscope.sources.tables import read_as_stored, read_purchases, read_table
@@ -25,14 +25,18 @@ def _rows_per_key(tables: Mapping[str, DataFrame], keys: list[str]) -> DataFrame
 def _checks(counts: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per check, given as the SQL for how much one row of ``counts`` adds to checked and to failed."""
 
-    def total(amount: str):
+    def total(amount: str) -> Column:
         return F.expr(f"coalesce(sum(bigint({amount})), 0)")
 
-    results = ({"check_name": name, "checked": total(checked), "failed": total(failed)} for name, (checked, failed) in checks.items())
+    results = (
+        {"check_name": name, "checked": total(checked), "failed": total(failed)}
+        for name, (checked, failed) in checks.items()
+    )
     return counts.select(one_row_each(results))
 
 
 def _repeats(table: str) -> tuple[str, str]:
+    """The check in which every row of a key but one fails."""
     return table, f"greatest({table} - 1, 0)"
 
 
@@ -76,10 +80,11 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     partner = {"merchants": stored[LOGS["new"]], LOGS["new"]: stored["merchants"]}
     existing = local_table(
         spark,
-        [(table, column, column in partner.get(table, ())) for table, columns in stored.items() for column in columns],
+        [(table, name, name in partner.get(table, ())) for table, names in stored.items() for name in names],
         "table_name string, column_name string, shared boolean",
     )
-    listed = read_table(spark, data_dir, "data_dictionary").groupBy("table_name", "column_name").agg(
+    dictionary = read_table(spark, data_dir, "data_dictionary")
+    listed = dictionary.groupBy("table_name", "column_name").agg(
         F.count("*").alias("entries"),
         F.expr("IF(min(column_role) = max(column_role), min(column_role), NULL) AS column_role"),
     )
@@ -94,31 +99,48 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and merchant: how many ways its purchases describe it, and how many differ from its first listing."""
     description = F.struct(*MERCHANT_DESCRIPTION)
-    listed = read_table(spark, data_dir, "merchants").groupBy("merchant_id").agg(
-        F.count("*").alias("listings"), F.min_by(description, "row_order").alias("listed")
+    merchants = read_table(spark, data_dir, "merchants")
+    listed = merchants.groupBy("merchant_id").agg(
+        F.count("*").alias("listings"), F.min_by(description, "row_order").alias("description")
     )
-    described = (
+    # The description is part of the join key, which spreads a merchant that is described in many ways.
+    per_merchant = (
         read_purchases(spark, data_dir)
         .dropna(subset="merchant_id")
         .groupBy("source", "merchant_id", *MERCHANT_DESCRIPTION)
         .count()
+        .withColumn("description", description)
+        .join(listed, ["merchant_id", "description"], "left")
+        .groupBy("source", "merchant_id")
+        .agg(
+            F.sum("count").alias("purchases"),
+            F.count("*").alias("descriptions"),
+            F.expr("sum(IF(listings IS NULL, count, 0)) AS unmatched"),
+        )
     )
-    differing = F.when(F.col("listed").isNotNull(), F.when(description == F.col("listed"), 0).otherwise(F.col("count")))
-    return described.join(listed, "merchant_id", "left").groupBy("source", "merchant_id").agg(
-        F.sum("count").alias("purchases"),
-        F.count("*").alias("descriptions"),
-        F.zeroifnull(F.max("listings")).alias("listings"),
-        F.sum(differing).alias("disagreeing"),
+    return per_merchant.join(listed, "merchant_id", "left").select(
+        "source",
+        "merchant_id",
+        "purchases",
+        "descriptions",
+        F.zeroifnull("listings").alias("listings"),
+        F.when(F.col("listings") > 0, F.col("unmatched")).alias("disagreeing"),
     )
 
 
+def _of_first_purchase(spark: SparkSession, data_dir: str, column: str) -> str | None:
+    """The first non-null value of a column in the historical log."""
+    history = read_purchases(spark, data_dir, "historical").dropna(subset=column)
+    return history.agg(F.min_by(column, "txn_id")).first()[0]
+
+
 def lookup_card_history(spark: SparkSession, data_dir: str, card_id: str | None = None) -> DataFrame:
-    """One card's raw purchases in both logs with its merchants' size bands; by default the first card of the history."""
+    """One card's raw purchases in both logs with its merchants' size bands; by default the history's first card."""
     if card_id is None:
-        (card_id,) = read_purchases(spark, data_dir, "historical").agg(F.min_by("card_id", "txn_id")).first()
+        card_id = _of_first_purchase(spark, data_dir, "card_id")
     purchases = read_purchases(spark, data_dir).where(F.col("card_id") == card_id)
     bands = merchant_bands(read_table(spark, data_dir, "merchants"))
-    return KeyedRows.of(purchases, ["merchant_id"], ["txn_id"]).lookup(bands).rows.select(
+    return lookup(purchases, bands, HotKeys.find(purchases, ["merchant_id"]), ["txn_id"]).select(
         "source",
         "txn_id",
         "card_id",
@@ -129,3 +151,10 @@ def lookup_card_history(spark: SparkSession, data_dir: str, card_id: str | None
         "most_recent_sales_range",
         "most_recent_purchases_range",
     )
+
+
+def lookup_merchant_listings(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Every listing of one merchant, repeats included; by default the history's first merchant."""
+    if merchant_id is None:
+        merchant_id = _of_first_purchase(spark, data_dir, "merchant_id")
+    return read_table(spark, data_dir, "merchants").where(F.col("merchant_id") == merchant_id)

@@ -10,9 +10,14 @@ _PER_LOG = f"""
     SELECT '{{0}}_merchant_known', count(*), count(*) FILTER (merchant_id NOT IN (SELECT merchant_id FROM merchants))
     FROM {{1}} WHERE merchant_id IS NOT NULL
     UNION ALL
-    SELECT '{{0}}_no_repeats', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (txn_id) FROM {{1}}))
+    SELECT '{{0}}_no_repeats', count(*),
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (txn_id) FROM {{1}}))
     FROM {{1}}"""
-_KEYED = [("train", "train_cards", "card_id"), ("test", "test_cards", "card_id"), ("merchant", "merchants", "merchant_id")]
+_KEYED = [
+    ("train", "train_cards", "card_id"),
+    ("test", "test_cards", "card_id"),
+    ("merchant", "merchants", "merchant_id"),
+]
 
 INPUT_CHECKS = f"""
 SELECT *, failed = 0 AS passed FROM (
@@ -60,3 +65,9 @@ SELECT source, txn_id, card_id, authorized_flag, merchant_id, purchase_date, pur
 FROM {PURCHASES} LEFT JOIN {FIRST_LISTINGS} USING (merchant_id)
 WHERE card_id = (SELECT card_id FROM historical_transactions ORDER BY txn_id LIMIT 1)
 """
+
+FIRST_MERCHANT_LISTINGS = """
+SELECT * FROM merchants WHERE merchant_id = (
+    SELECT merchant_id FROM historical_transactions WHERE merchant_id IS NOT NULL ORDER BY txn_id LIMIT 1
+)
+"""

@@ -1,8 +1,7 @@
 """The card behaviour features in DuckDB SQL."""
 
-from cardscope.plans.purchases_sql import DECAY_TAGS, each, subsets, union
+from cardscope.plans.purchases_sql import DAY, DECAY_TAGS, each, subsets
 
-_DAY = "purchase_date_floorday"
 _MAIN = subsets("historical", "authorized", "new")
 
 # Adjusted skewness of column {0}, from its deviations {0}_dev, since DuckDB's own loses precision.
@@ -12,6 +11,7 @@ SKEW = """CASE WHEN count({0}) < 3 THEN NULL WHEN min({0}) = max({0}) THEN 0
 _SPREAD = "avg({0}) AS {0}_mean, max({0}) AS {0}_max, min({0}) AS {0}_min, stddev_samp({0}) AS {0}_std"
 _SHAPE = f"""avg({{0}}) AS {{0}}_mean, min({{0}}) AS {{0}}_min, max({{0}}) AS {{0}}_max,
     stddev_samp({{0}}) AS {{0}}_std, {SKEW} AS {{0}}_skew"""
+_DEVIATION = "{0} - avg({0}) OVER (PARTITION BY subset, card_id) AS {0}_dev"
 _CLASS_MEAN = "CASE WHEN {0} IS NOT NULL THEN avg(purchase_amount) OVER (PARTITION BY subset, {0}) END AS {0}_amount"
 
 BASE_STATS = f"""
@@ -24,7 +24,7 @@ WITH parts AS (
         {each(_CLASS_MEAN, ["category_2", "category_3"])}
     FROM {subsets("authorized", "declined", "new")}
 ), centred AS (
-    SELECT *, {each("{0} - avg({0}) OVER (PARTITION BY subset, card_id) AS {0}_dev", ["duration", "amount_month_ratio"])}
+    SELECT *, {each(_DEVIATION, ["duration", "amount_month_ratio"])}
     FROM parts
 )
 SELECT subset, card_id,
@@ -49,7 +49,7 @@ _VARIED = ("state_id", "city_id", "installments", "merchant_id", "merchant_categ
 ACTIVITY_DIVERSITY = f"""
 SELECT subset, card_id, count(*) AS card_id_cnt,
     avg(month_diff) AS month_diff_mean, median(month_diff) AS month_diff_median,
-    {each(_VARIETY, ["category_1", "category_2", "category_3", *_VARIED, "subsector_id", "month_lag", _DAY])}
+    {each(_VARIETY, ["category_1", "category_2", "category_3", *_VARIED, "subsector_id", "month_lag", DAY])}
 FROM {_MAIN} GROUP BY subset, card_id
 """
 
@@ -85,53 +85,8 @@ RECENT_FEATURES = f"""
 SELECT card_id, count(*) AS card_id_cnt,
     avg(authorized_flag) AS card_id_isau_mean, CAST(sum(authorized_flag) AS BIGINT) AS card_id_isau_sum,
     avg(month_diff) AS month_diff_mean,
-    {each(_VARIETY, [*_VARIED, _DAY])},
+    {each(_VARIETY, [*_VARIED, DAY])},
     {_AMOUNT_MOMENTS},
     {_decayed_sums("ddgd_98", "wdgd_96", "mdgd_90", "mdgd_80")}
 FROM {subsets("recent")} GROUP BY card_id
 """
-
-_DIMENSIONS = ("category_1", "category_2", "category_3", "month_lag", "subsector_id", "weekend")
-
-CATEGORY_LEVELS = f"""
-WITH dated AS (
-    SELECT *, CAST(isodow(purchase_date) >= 6 AS INTEGER) AS weekend,
-        count(DISTINCT {_DAY}) OVER (PARTITION BY subset, card_id) AS all_days
-    FROM {subsets("historical", "authorized", "recent", "new")}
-)
-SELECT subset, card_id, dimension, level, count(*) AS purchases,
-    CASE WHEN dimension <> 'weekend' THEN count(DISTINCT {_DAY}) / max(all_days) END AS day_share
-FROM ({union("SELECT *, '{0}' AS dimension, {0} AS level FROM dated", _DIMENSIONS)})
-WHERE level IS NOT NULL GROUP BY subset, card_id, dimension, level
-"""
-
-
-def _spread_over_levels(features: list[tuple[str, str, str]]) -> str:
-    """One row per card, from ``(dimension, name, aggregate)`` for each feature."""
-    template = """LEFT JOIN (
-        SELECT card_id, avg(x) AS {0}_{1}_mean, max(x) AS {0}_{1}_max, stddev_samp(x) AS {0}_{1}_std
-        FROM (SELECT card_id, {2} AS x FROM history WHERE {0} IS NOT NULL GROUP BY card_id, {0}) GROUP BY card_id
-    ) USING (card_id)"""
-    return f"""
-    WITH history AS {subsets("historical")}
-    SELECT * FROM (SELECT DISTINCT card_id FROM history) {each(template, features, " ")}"""
-
-
-_COUNTED_WITHIN = {
-    "month_lag": f"state_id city_id subsector_id merchant_category_id merchant_id {_DAY}",
-    "subsector_id": f"merchant_category_id merchant_id {_DAY} month_lag",
-    "merchant_category_id": f"merchant_id {_DAY} month_lag",
-    _DAY: "merchant_id merchant_category_id subsector_id",
-}
-
-SPREAD_OF_VARIETY = _spread_over_levels(
-    [(a, f"{b}_nunique", f"count(DISTINCT {b})") for a, counted in _COUNTED_WITHIN.items() for b in counted.split()]
-)
-
-SPREAD_OF_TOTALS = _spread_over_levels(
-    [
-        (dimension, name, aggregate)
-        for name, aggregate in [("count", "count(*)"), ("purchase_amount_sum", "sum(purchase_amount)")]
-        for dimension in ["month_lag", *_COUNTED_WITHIN["month_lag"].split()]
-    ]
-)

@@ -1,24 +1,22 @@
 """The combinatorial feature tables: sums for every category level, and statistics per time segment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.functions.arithmetic import constant_array
 from cardscope.functions.statistics import statistic
-from cardscope.operators.aggregates import ITEM, compact_columns, melt, summarize
-from cardscope.operators.matrix import NEGLIGIBLE, FeatureBlock, FeatureMatrix
+from cardscope.operators.aggregates import summarize, value_ranges
+from cardscope.operators.bounded import collect_layout
+from cardscope.operators.groups import Groups
+from cardscope.operators.keyed import KeyedRows
+from cardscope.operators.matrix import NEGLIGIBLE, VALUES, FeatureBlock, FeatureMatrix
 from cardscope.operators.relational import in_subsets
-from cardscope.operators.skew import KeyedRows
-from cardscope.plans.encoded_tables import (
-    encode_purchases,
-    stage_encoded_cards,
-    stage_encoded_purchases,
-    stage_enriched_purchases,
-)
-from cardscope.session import run_concurrently
+from cardscope.plans.encoded_tables import read_encoded_by_card, stage_encoded_cards, stage_enriched_purchases
+from cardscope.plans.purchases import by_card
+from cardscope.runtime.concurrency import run_concurrently
 from cardscope.sources.feature_tables import cells_with_labels, read_feature_tables, write_feature_tables
-from cardscope.sources.schemas import CARD_COLUMNS, MERCHANT_BANDS
-from cardscope.sources.tables import read_cards, read_purchases
+from cardscope.sources.schemas import CARD_COLUMNS, MERCHANT_BANDS, SOURCE_TABLES
+from cardscope.sources.tables import read_cards
 from cardscope.sources.workspace import Workspace
 
 _PACKED, _WIDE = "combinatorial_features", "combinatorial"
@@ -68,28 +66,29 @@ SEGMENT_STATISTICS = {
 }
 
 
-def with_segment(purchases: DataFrame) -> DataFrame:
-    """Each purchase twice: in ``segment`` all, and in the one that its month lag falls in."""
-    return in_subsets(purchases, "segment", {name: F.expr(condition) for name, condition in SEGMENTS.items()})
+def segment_conditions() -> dict[str, Column]:
+    """Whether a purchase belongs to each of the ``SEGMENTS``."""
+    return {name: F.expr(condition) for name, condition in SEGMENTS.items()}
 
 
-def sums_per_level(encoded: DataFrame, cards: DataFrame) -> DataFrame:
-    def per_card(rows: DataFrame) -> DataFrame:
-        melted, ((level,),) = melt(rows, ["card_id", "split", *CROSS_MEASURES], [(name,) for name in CROSS_CATEGORIES])
-        sums = melted.groupBy("card_id", "split", ITEM, level).agg(*(statistic("sum", name).alias(name) for name in CROSS_MEASURES))
-        return sums.select(
-            "card_id",
-            constant_array(CROSS_CATEGORIES, "string")[F.col(ITEM)].alias("category"),
-            F.col(level).cast("int").alias("level"),
-            *CROSS_MEASURES,
-            "split",
-        )
+def open_workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
+    """A workspace in which all jobs on the combinatorial features share the stages that any of them has written."""
+    return Workspace.resumable(spark, output_dir, data_dir, SOURCE_TABLES)
 
-    return KeyedRows.of(encoded, ["card_id"], ["txn_id"]).aggregate(per_card, only=cards.select("card_id", "split"))
 
+def sums_per_level(encoded: KeyedRows, cards: DataFrame) -> DataFrame:
+    """The ``CROSS_MEASURES`` of every one of ``cards``, summed per category and level, beside the card's ``split``."""
 
-def _stage_cross_sums(workspace: Workspace, encoded: DataFrame, cards: DataFrame) -> DataFrame:
-    return workspace.stage("cross_sums", lambda: sums_per_level(encoded, cards), partition_by="split")
+    def per_card(purchases: Groups) -> DataFrame:
+        listed = purchases.join(cards.select("card_id", "split")).rows
+        return (
+            listed.select("*", F.posexplode(F.array(*CROSS_CATEGORIES)).alias("index", "level"))
+            .groupBy("card_id", "split", "index", "level")
+            .agg(*(statistic("sum", name).alias(name) for name in CROSS_MEASURES))
+        )
+
+    category = constant_array(CROSS_CATEGORIES, "string")[F.col("index")]
+    return encoded.per_part(per_card).select("card_id", category.alias("category"), "level", *CROSS_MEASURES, "split")
 
 
 def cross_sums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,47 +96,50 @@ def cross_sums(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     The sums are stored as ``cross_sums/split=train`` and ``cross_sums/split=test``.
     """
-    encoded = encode_purchases(read_purchases(spark, data_dir))
-    return _stage_cross_sums(Workspace(spark, output_dir), encoded, read_cards(spark, data_dir)).drop("split")
+    sums = sums_per_level(read_encoded_by_card(spark, data_dir), read_cards(spark, data_dir))
+    return Workspace(spark, output_dir).write("cross_sums", sums, partition_by="split").drop("split")
 
 
-def statistics_per_segment(enriched: DataFrame) -> DataFrame:
-    compact = compact_columns(enriched, list(SEGMENT_STATISTICS))
-    return KeyedRows.of(enriched, ["card_id"], ["txn_id"]).aggregate(
-        lambda rows: summarize(with_segment(rows), ["card_id", "segment"], SEGMENT_STATISTICS, compact)
-    )
+def statistics_per_segment(enriched: KeyedRows) -> DataFrame:
+    """The ``SEGMENT_STATISTICS`` of every card in every segment in which it has purchases."""
+    ranges = value_ranges(enriched.rows, list(SEGMENT_STATISTICS))
+
+    def per_card(rows: DataFrame) -> DataFrame:
+        segmented = in_subsets(rows, "segment", segment_conditions())
+        return summarize(segmented, ["card_id", "segment"], SEGMENT_STATISTICS, ranges)
+
+    return enriched.aggregate(per_card)
 
 
 def segment_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """112 statistics of each card's enriched purchases before its last month, from then on, and in all."""
-    encoded = encode_purchases(read_purchases(spark, data_dir))
-    return statistics_per_segment(stage_enriched_purchases(Workspace(spark, output_dir), data_dir, encoded))
+    workspace = open_workspace(spark, data_dir, output_dir)
+    return statistics_per_segment(by_card(stage_enriched_purchases(workspace, data_dir)))
 
 
-def _write_combinatorial_features(workspace: Workspace, data_dir: str) -> None:
+def _stage_blocks(workspace: Workspace, data_dir: str) -> tuple[DataFrame, FeatureBlock]:
+    """The encoded cards, and all combinatorial features from their stage tables, with 0 for null."""
     spark = workspace.spark
-    cards, encoded = run_concurrently(
-        spark, lambda: stage_encoded_cards(workspace, data_dir), lambda: stage_encoded_purchases(workspace, data_dir)
+    cards, enriched = run_concurrently(
+        spark,
+        lambda: stage_encoded_cards(workspace, data_dir),
+        lambda: by_card(stage_enriched_purchases(workspace, data_dir)),
     )
 
     def cross_block() -> FeatureBlock:
-        return FeatureBlock.from_levels(
-            _stage_cross_sums(workspace, encoded, cards),
-            "card_id",
-            ["category", "level"],
-            CROSS_MEASURES,
-            lambda category, level: [f"{category}&{level}&{measure}" for measure in CROSS_MEASURES],
-        )
+        sums = workspace.stage("cross_sums", lambda: sums_per_level(enriched, cards), partition_by="split")
+        names = {
+            (category, level): [f"{category}&{level}&{measure}" for measure in CROSS_MEASURES]
+            for category, level in collect_layout(sums.select("category", "level"), "the cross sums")
+        }
+        return FeatureBlock.from_levels(sums, "card_id", ["category", "level"], CROSS_MEASURES, names)
 
     def segment_block() -> FeatureBlock:
-        enriched = stage_enriched_purchases(workspace, data_dir, encoded)
         stats = workspace.stage("segment_stats", lambda: statistics_per_segment(enriched))
         return FeatureBlock.from_subsets(stats.fillna(0), "card_id", "segment", _SEGMENT_NAMES)
 
     own_columns = FeatureBlock.from_table(cards.select("card_id", *CARD_COLUMNS).fillna(0), "card_id")
-    whole = FeatureBlock.side_by_side([own_columns, *run_concurrently(spark, cross_block, segment_block)])
-    workspace.write(_PACKED, whole.gathered(cards.select("card_id", "split", "target"), "card_id"))
-    workspace.report(_PACKED, whole.names)
+    return cards, FeatureBlock.side_by_side([own_columns, *run_concurrently(spark, cross_block, segment_block)])
 
 
 def combinatorial_features(workspace: Workspace, data_dir: str) -> FeatureMatrix:
@@ -145,7 +147,13 @@ def combinatorial_features(workspace: Workspace, data_dir: str) -> FeatureMatrix
 
     They are read from a packed stage, which is written first unless the workspace has it.
     """
-    workspace.run_once(_PACKED, lambda: _write_combinatorial_features(workspace, data_dir))
+
+    def build() -> None:
+        cards, features = _stage_blocks(workspace, data_dir)
+        workspace.write(_PACKED, features.gathered(cards.select("card_id", "split", "target")))
+        workspace.report(_PACKED, features.names)
+
+    workspace.run_once(_PACKED, build)
     return FeatureMatrix.from_gathered(workspace.read(_PACKED), workspace.read_report(_PACKED), fill=0.0)
 
 
@@ -154,18 +162,24 @@ def combinatorial_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Returns the written tables as one row per card and non-zero cell.
     """
-    workspace = Workspace(spark, output_dir)
+    workspace = open_workspace(spark, data_dir, output_dir)
     write_feature_tables(workspace, _WIDE, combinatorial_features(workspace, data_dir))
     return cells_with_labels(read_feature_tables(workspace, _WIDE)).where(F.abs("value") > NEGLIGIBLE)
 
 
 def feature_sparsity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The share of cells that are 0 in the wide combinatorial train table, ``card_id`` and ``target`` included."""
-    train = combinatorial_features(Workspace(spark, output_dir), data_dir).where(F.col("split") == "train")
-    numbers = train.including(["target"])
-    counts = numbers.cells().agg(
-        F.count_if(F.col("slot") == 0).alias("row_count"),
+    """The share of cells that are 0 in the wide combinatorial train table, ``card_id`` and ``target`` included.
+
+    Only the filled cells are counted, so the wide table is never built.
+    """
+    cards, features = _stage_blocks(open_workspace(spark, data_dir, output_dir), data_dir)
+    train = cards.where(F.col("split") == "train").select("card_id", "target")
+    numbers = FeatureBlock.side_by_side([features, FeatureBlock.from_table(train, "card_id")])
+    values = numbers.runs.join(train, "card_id", "left_semi").select(F.explode_outer(VALUES).alias("value"))
+    rows = F.lit(train.count()).cast("bigint")
+    counts = values.agg(
+        rows.alias("row_count"),
         F.lit(len(numbers.names) + 1).cast("bigint").alias("column_count"),
-        F.count_if(F.abs("value") <= NEGLIGIBLE).alias("zero_cells"),
+        (rows * len(numbers.names) - F.count_if(F.abs("value") > NEGLIGIBLE)).alias("zero_cells"),
     )
     return counts.withColumn("sparsity", F.expr("try_divide(zero_cells, row_count * column_count)"))

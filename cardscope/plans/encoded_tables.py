@@ -3,15 +3,18 @@
 Unlike ``purchases.clean_purchases``, these keep amounts and installments raw and mark gaps with -1.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.functions.arithmetic import floor_divide
 from cardscope.functions.dates import is_weekend, month_number
 from cardscope.operators.cleaning import cap_infinity, impute_mean
 from cardscope.operators.encoding import fit_dictionaries, ordinal_encode
+from cardscope.operators.groups import Groups
+from cardscope.operators.hot_keys import HotKeys, lookup
+from cardscope.operators.keyed import KeyedRows
 from cardscope.operators.relational import keep_first, union_labelled
-from cardscope.operators.skew import KeyedRows
+from cardscope.runtime.concurrency import run_concurrently
 from cardscope.sources.schemas import MERCHANT_BANDS, MERCHANT_MEASURES, SPLITS
 from cardscope.sources.tables import read_cards, read_purchases, read_table
 from cardscope.sources.workspace import Workspace
@@ -20,10 +23,13 @@ MISSING = -1
 _PLACES_AND_TRADES = ("city_id", "state_id", "subsector_id", "merchant_category_id")
 _HOURS_PER_SECTION = 6
 
+# The order of both logs together: the new log first, each as delivered. See `with_log_number`.
+FILE_ORDER = ("log_number", "txn_id")
 
-def in_file_order(purchases: DataFrame, keys: list[str]) -> KeyedRows:
-    """Purchases of both logs keyed for windows in delivery order: the new log first, each by ``txn_id``."""
-    return KeyedRows.of(purchases.withColumn("is_historical", F.col("source") != "new"), keys, ["is_historical", "txn_id"])
+
+def with_log_number(purchases: DataFrame) -> DataFrame:
+    """Add the column that ``FILE_ORDER`` starts with."""
+    return purchases.withColumn("log_number", (F.col("source") != "new").cast("int"))
 
 
 def first_listings(merchants: DataFrame) -> DataFrame:
@@ -37,6 +43,8 @@ def merchant_bands(merchants: DataFrame) -> DataFrame:
 
 
 def stage_encoded_cards(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The stored train and test cards with encoded months, written first unless the workspace has them."""
+
     def build() -> None:
         cards = read_cards(workspace.spark, data_dir)
         (months,) = fit_dictionaries(cards, ["first_active_month"])
@@ -45,8 +53,8 @@ def stage_encoded_cards(workspace: Workspace, data_dir: str) -> DataFrame:
         workspace.write("encoded_cards_test", encoded.where(F.col("split") == "test").drop("split", "target"))
 
     workspace.run_once("encoded_cards", build)
-    cards = union_labelled("split", {split: workspace.read(f"encoded_cards_{split}") for split in SPLITS})
-    return cards.select("card_id", *cards.drop("card_id").columns)
+    stored = union_labelled("split", {split: workspace.read(f"encoded_cards_{split}") for split in SPLITS})
+    return stored.select("card_id", *stored.drop("card_id").columns)
 
 
 def encode_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +76,9 @@ def clean_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_purchases(purchases: DataFrame) -> DataFrame:
-    def filled(column: str, data_type: str):
+    """Raw purchases with gaps filled, letters as codes, and the time as month code, section of the day and weekend."""
+
+    def filled(column: str, data_type: str) -> Column:
         return F.coalesce(F.col(column).cast(data_type), F.lit(MISSING).cast(data_type)).alias(column)
 
     time = F.col("purchase_date")
@@ -90,8 +100,13 @@ def encode_purchases(purchases: DataFrame) -> DataFrame:
     return ordinal_encode(prepared, ["authorized_flag", "category_1", "category_3", "purchase_month"], ["txn_id"])
 
 
-def stage_encoded_purchases(workspace: Workspace, data_dir: str) -> DataFrame:
-    return workspace.stage("encoded_purchases", lambda: encode_purchases(read_purchases(workspace.spark, data_dir)))
+def read_encoded_by_card(spark: SparkSession, data_dir: str) -> KeyedRows:
+    """Both logs, encoded and keyed by card."""
+    purchases = read_purchases(spark, data_dir)
+    encoded, hot_cards = run_concurrently(
+        spark, lambda: encode_purchases(purchases), lambda: HotKeys.find(purchases, ["card_id"])
+    )
+    return KeyedRows.divided(encoded, hot_cards)
 
 
 def encode_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,25 +114,34 @@ def encode_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
 
     ``purchase_day`` is the weekend flag.
     """
-    return stage_encoded_purchases(Workspace(spark, output_dir), data_dir)
+    return Workspace(spark, output_dir).write("encoded_purchases", encode_purchases(read_purchases(spark, data_dir)))
 
 
-def enrich_purchases(encoded: DataFrame, merchants: DataFrame) -> DataFrame:
-    bands = merchant_bands(ordinal_encode(merchants, MERCHANT_BANDS, ["row_order"]))
-    changing = ("purchase_month", "purchase_day")
-    rows = (
-        in_file_order(encoded, ["card_id"])
-        .transform(lambda purchases: KeyedRows.of(purchases, ["merchant_id"], ["txn_id"]).lookup(bands).rows)
-        .with_previous(**{f"previous_{column}": F.col(column) for column in changing})
-        .rows
+def enrich_purchases(encoded: KeyedRows, merchants: DataFrame) -> DataFrame:
+    """Add the merchant's encoded bands, and the change in month and weekend flag since the card's previous row."""
+    bands, hot_merchants = run_concurrently(
+        merchants.sparkSession,
+        lambda: merchant_bands(ordinal_encode(merchants, MERCHANT_BANDS, ["row_order"])),
+        lambda: HotKeys.find(encoded.rows, ["merchant_id"]),
     )
+    changing = ("purchase_month", "purchase_day")
+
+    def with_previous(purchases: Groups) -> DataFrame:
+        previous = {f"previous_{column}": F.col(column) for column in changing}
+        return purchases.with_rows(with_log_number(purchases.rows)).with_previous(FILE_ORDER, **previous).rows
+
+    rows = lookup(encoded.per_part(with_previous), bands, hot_merchants, ["txn_id"])
     changes = [f"{column} - previous_{column} AS {column}_diff" for column in changing]
-    return rows.selectExpr(*encoded.columns, *MERCHANT_BANDS, *changes)
+    return rows.selectExpr(*encoded.rows.columns, *MERCHANT_BANDS, *changes)
 
 
-def stage_enriched_purchases(workspace: Workspace, data_dir: str, encoded: DataFrame) -> DataFrame:
-    merchants = read_table(workspace.spark, data_dir, "merchants")
-    return workspace.stage("enriched_purchases", lambda: enrich_purchases(encoded, merchants))
+def stage_enriched_purchases(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The stored encoded and enriched purchases, written first unless the workspace has them."""
+    spark = workspace.spark
+    return workspace.stage(
+        "enriched_purchases",
+        lambda: enrich_purchases(read_encoded_by_card(spark, data_dir), read_table(spark, data_dir, "merchants")),
+    )
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,8 +149,7 @@ def enrich_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Returns the keys and the added columns; the stored table has the other encoded columns too.
     """
-    encoded = encode_purchases(read_purchases(spark, data_dir))
-    return stage_enriched_purchases(Workspace(spark, output_dir), data_dir, encoded).select(
+    return stage_enriched_purchases(Workspace(spark, output_dir), data_dir).select(
         "source",
         "txn_id",
         "card_id",

@@ -8,7 +8,8 @@ _TEXT_CODE = _CODE.format("coalesce({0}, '-1')") + " AS {0}"
 _CAPPED = ("avg_purchases_lag3", "avg_purchases_lag6", "avg_purchases_lag12")
 
 ENCODED_CARDS = f"""
-SELECT card_id, split, {_CODE.format("first_active_month")} AS first_active_month, feature_1, feature_2, feature_3, target
+SELECT card_id, split, {_CODE.format("first_active_month")} AS first_active_month,
+    feature_1, feature_2, feature_3, target
 FROM {CARDS}
 """
 

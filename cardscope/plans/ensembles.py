@@ -1,22 +1,20 @@
 """Jobs over saved predictions: scoring them, comparing them, and combining them by vote, blend or stack."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.functions.statistics import correlation
 from cardscope.learning import blending
 from cardscope.learning.metrics import fold_scores, overall_scores
 from cardscope.learning.stacking import Stack
-from cardscope.learning.tasks import ALL, NORMAL, TASKS, with_label
+from cardscope.learning.tasks import ALL, NORMAL, TASKS, join_labels
 from cardscope.operators.bounded import collect_layout, local_table
-from cardscope.operators.relational import named, one_row_each, union_all
-from cardscope.session import map_concurrently
-from cardscope.sources.files import materialize
+from cardscope.operators.relational import named, union_all
+from cardscope.runtime.concurrency import map_concurrently, run_concurrently
+from cardscope.runtime.scratch import materialize
 from cardscope.sources.prediction_store import load_predictions, save_predictions
-from cardscope.sources.tables import read_cards, read_table
+from cardscope.sources.tables import read_cards, read_table, read_template
 from cardscope.sources.workspace import Workspace
 
 MODELS = ("m1", "m2", "m3")
@@ -26,39 +24,16 @@ def _read_predictions(spark: SparkSession, data_dir: str, tasks: Sequence[str] =
     return read_table(spark, data_dir, "base_predictions").where(F.col("task").isin(*tasks))
 
 
-def _read_labelled(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
-    return with_labels(_read_predictions(spark, data_dir, tasks).distinct(), read_cards(spark, data_dir, "train"))
-
-
-def read_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards that a score file must list."""
-    return read_table(spark, data_dir, "score_template").select("card_id")
+def _read_aligned(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
+    return blending.side_by_side(_read_predictions(spark, data_dir, tasks), MODELS)
 
 
-def side_by_side(predictions: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
-    """One row per task and card, with a column per model."""
-    return blending.line_up(predictions, ["task", "card_id"], "model", models)
-
+def _read_labelled(spark: SparkSession, data_dir: str, tasks: Sequence[str] = TASKS) -> DataFrame:
+    return join_labels(_read_predictions(spark, data_dir, tasks).distinct(), read_cards(spark, data_dir, "train"))
 
-def with_labels(rows: DataFrame, cards: DataFrame) -> DataFrame:
-    """The rows of the cards that take part in their ``task``, with ``split`` and ``label``."""
-    return with_label(rows.join(cards.select("card_id", "split", "target"), "card_id"), F.col("task"))
 
-
-def pairwise_correlations(aligned: DataFrame, models: Sequence[str], tasks: Sequence[str]) -> DataFrame:
-    """Per task and ordered pair of models: the cards that both predict, and the correlation over those."""
-    pairs = (
-        {
-            "model_a": a,
-            "model_b": b,
-            "cards": F.count(F.col(a) + F.col(b)),
-            "correlation": correlation(*map(F.col, sorted((a, b)))),
-        }
-        for a, b in product(models, repeat=2)
-    )
-    # A row without predictions for each task makes every task appear.
-    every_task = local_table(aligned.sparkSession, zip(tasks), "task string")
-    return union_all([aligned, every_task]).groupBy("task").agg(one_row_each(pairs))
+def _read_for_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_template(spark, data_dir).join(_read_aligned(spark, data_dir, [ALL]).drop("task"), "card_id", "left")
 
 
 def prediction_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,15 +44,17 @@ def prediction_store(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace = Workspace(spark, output_dir)
     delivered = read_table(spark, data_dir, "base_predictions")
 
-    def save(part: Sequence[str]) -> None:
-        model, task = part
-        save_predictions(workspace, model, task, delivered.where((F.col("model") == model) & (F.col("task") == task)).distinct())
+    def save(model_and_task: Sequence[str]) -> None:
+        model, task = model_and_task
+        rows = delivered.where((F.col("model") == model) & (F.col("task") == task))
+        save_predictions(workspace, model, task, rows.distinct())
 
     map_concurrently(spark, save, collect_layout(delivered.select("model", "task"), "the prediction store"))
     save((MODELS[0], ALL))
-    complete = blending.mean_of(MODELS).isNotNull().alias("complete")
-    stored = side_by_side(load_predictions(workspace)).join(read_cards(spark, data_dir), "card_id", "left")
-    return stored.select("task", "card_id", "split", *MODELS, complete)
+    stored = blending.side_by_side(load_predictions(workspace), MODELS)
+    return stored.join(read_cards(spark, data_dir), "card_id", "left").select(
+        "task", "card_id", "split", *MODELS, blending.mean_of(MODELS).isNotNull().alias("complete")
+    )
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +64,8 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the models' test predictions are; the less alike, the more a blend can gain."""
-    aligned = side_by_side(_read_predictions(spark, data_dir)).join(read_cards(spark, data_dir, "test"), "card_id", "left_semi")
-    return pairwise_correlations(aligned, MODELS, TASKS)
-
-
-def _template_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    aligned = side_by_side(_read_predictions(spark, data_dir, [ALL]))
-    return read_template(spark, data_dir).join(aligned.drop("task"), "card_id", "left")
+    aligned = _read_aligned(spark, data_dir).join(read_cards(spark, data_dir, "test"), "card_id", "left_semi")
+    return blending.pairwise_correlations(aligned, MODELS, TASKS)
 
 
 def vote_scores(
@@ -101,16 +73,17 @@ def vote_scores(
 ) -> DataFrame:
     """Write the plain and the weighted vote of the three models for every card to be scored."""
     workspace = Workspace(spark, output_dir)
-    scores = workspace.write("votes", _template_predictions(spark, data_dir).withColumns(blending.votes(MODELS, weights)))
+    scores = workspace.write("votes", _read_for_template(spark, data_dir).withColumns(blending.votes(MODELS, weights)))
     workspace.write_scores(scores, vote_mean="mean_score", vote_weighted="weighted_score")
     return scores
 
 
 def blend_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the models with weights inversely proportional to their out-of-fold RMSE."""
-    scored = overall_scores(_read_labelled(spark, data_dir, [ALL]).where(F.col("model").isin(*MODELS)), ["model", "task"])
-    weights = blending.inverse_error_weights(dict.fromkeys(MODELS) | {row.model: row.score for row in scored.collect()})
-    return _template_predictions(spark, data_dir).select(
+    labelled = _read_labelled(spark, data_dir, [ALL]).where(F.col("model").isin(*MODELS))
+    errors = {row.model: row.score for row in overall_scores(labelled, ["model", "task"]).collect()}
+    weights = blending.inverse_error_weights({model: errors.get(model) for model in MODELS})
+    return _read_for_template(spark, data_dir).select(
         "card_id",
         *(F.lit(weight).cast("double").alias(f"weight_{model}") for model, weight in weights.items()),
         blending.weighted_sum(weights).alias("target"),
@@ -119,49 +92,49 @@ def blend_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_outlier_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, mix the outlier mark into the normal score by its probability, then average with the direct score."""
+    keys = ["card_id", "model"]
     wanted = read_template(spark, data_dir).withColumn("model", F.explode(F.lit(list(MODELS))))
-    per_task = blending.line_up(_read_predictions(spark, data_dir), ["card_id", "model"], "task", TASKS)
-    return wanted.join(per_task, ["card_id", "model"], "left").select("card_id", "model", *named(blending.outlier_mixture()))
+    per_task = blending.line_up(_read_predictions(spark, data_dir), keys, "task", TASKS)
+    return wanted.join(per_task, keys, "left").select(*keys, *named(blending.outlier_mixture()))
 
 
 def stack_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and model weights of the stacker for every task, repeat and left-out fold."""
-    labelled = with_labels(side_by_side(_read_predictions(spark, data_dir)), read_cards(spark, data_dir, "train"))
+    labelled = join_labels(_read_aligned(spark, data_dir), read_cards(spark, data_dir, "train"))
     fits = [(*description, *weights) for *description, weights in Stack.fit(labelled, MODELS).fits]
     weight_columns = ", ".join(f"weight_{model} double" for model in MODELS)
-    return local_table(spark, fits, f"task string, repeat_no int, fold int, cards bigint, intercept double, {weight_columns}")
+    schema = f"task string, repeat_no int, fold int, cards bigint, intercept double, {weight_columns}"
+    return local_table(spark, fits, schema)
 
 
-def fit_stack(workspace: Workspace, labelled: DataFrame, models: Sequence[str]) -> tuple[Stack, float | None]:
-    """Fit the stack and report each task's out-of-fold error; also return the RMSE on the main task."""
-    stack = Stack.fit(labelled, models)
+def report_stack_errors(workspace: Workspace, stack: Stack, labelled: DataFrame) -> float | None:
+    """Report each task's out-of-fold error, and return the RMSE on the main task."""
     errors = {row.task: row.asDict() for row in overall_scores(stack.out_of_fold(labelled), ["task"]).collect()}
     workspace.report("stack_errors", errors)
-    return stack, errors.get(ALL, {}).get("score")
+    return errors[ALL]["score"] if ALL in errors else None
 
 
 def stack_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each task's stacked prediction, unclipped: out-of-fold for train cards, the mean of all fits for test cards."""
     workspace = Workspace(spark, output_dir)
-    complete = side_by_side(_read_predictions(spark, data_dir)).dropna()
-    labelled = materialize(with_labels(complete, read_cards(spark, data_dir)))
-    stack, _ = fit_stack(workspace, labelled, MODELS)
-    is_test = F.col("split") == "test"
-    test = stack.averaged(labelled.where(is_test))
-    workspace.write_scores(test.where(F.col("task") == ALL), stack="prediction")
-    return union_all([stack.out_of_fold(labelled.where(~is_test)), test]).select("task", "card_id", "split", "label", "prediction")
+    labelled = materialize(join_labels(_read_aligned(spark, data_dir).dropna(), read_cards(spark, data_dir)))
+    train, test = (labelled.where(F.col("split") == split) for split in ("train", "test"))
+    stack = Stack.fit(train, MODELS)
+    report_stack_errors(workspace, stack, train)
+    workspace.write_scores(stack.averaged(test.where(F.col("task") == ALL)), stack="prediction")
+    stacked = union_all([stack.out_of_fold(train), stack.averaged(test)])
+    return stacked.select("task", "card_id", "split", "label", "prediction")
 
 
 def write_final_scores(workspace: Workspace, stack: Stack, aligned: DataFrame, template: DataFrame) -> DataFrame:
     """Store the mean, stack, mixture and final score of every template card, and write each as a score file."""
-    stacked = stack.averaged(aligned.join(template, "card_id"))
-    # The plain mean rides along as a fourth task, so that one grouping lines everything up.
-    means = aligned.where(F.col("task") == ALL).select(
-        "card_id", F.lit("mean_score").alias("task"), blending.mean_of(stack.models).alias("prediction")
+    predictions = stack.averaged(template.join(aligned, "card_id", "left"))
+    per_task = predictions.groupBy("card_id").agg(
+        F.max(F.when(F.col("task") == ALL, blending.mean_of(stack.models))).alias("mean_score"),
+        *(F.max(F.when(F.col("task") == task, F.col("prediction"))).alias(task) for task in TASKS),
     )
-    per_task = blending.line_up(union_all([stacked, means]), ["card_id"], "task", [*TASKS, "mean_score"])
     columns = {"stack_score": F.col(ALL), "normal_score": F.col(NORMAL)} | blending.outlier_mixture()
-    scores = workspace.write("final_scores", template.join(per_task, "card_id", "left").select("card_id", "mean_score", *named(columns)))
+    scores = workspace.write("final_scores", per_task.select("card_id", "mean_score", *named(columns)))
     workspace.write_scores(scores, mean="mean_score", stack="stack_score", mixture="mixture_score", final="final_score")
     return scores
 
@@ -169,7 +142,12 @@ def write_final_scores(workspace: Workspace, stack: Stack, aligned: DataFrame, t
 def ensemble_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine saved predictions into four score files: plain mean, stack, outlier mixture, and their final blend."""
     workspace = Workspace(spark, output_dir)
-    aligned = materialize(side_by_side(_read_predictions(spark, data_dir)))
-    stack, _ = fit_stack(workspace, with_labels(aligned, read_cards(spark, data_dir, "train")), MODELS)
-    scores = write_final_scores(workspace, stack, aligned, read_template(spark, data_dir))
+    aligned = materialize(_read_aligned(spark, data_dir))
+    labelled = join_labels(aligned, read_cards(spark, data_dir, "train"))
+    stack = Stack.fit(labelled, MODELS)
+    scores, _ = run_concurrently(
+        spark,
+        lambda: write_final_scores(workspace, stack, aligned, read_template(spark, data_dir)),
+        lambda: report_stack_errors(workspace, stack, labelled),
+    )
     return scores.select("card_id", "mean_score", "stack_score", "mixture_score", "final_score")

@@ -44,7 +44,8 @@ paired AS (
     SELECT *, unnest({_MODELS}) AS model_b
     FROM (SELECT *, unnest({_MODELS}) AS model_a FROM (SELECT unnest({_TASKS}) AS task))
 )
-SELECT task, model_a, model_b, count(x) AS cards, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
+SELECT task, model_a, model_b, count(x) AS cards,
+    if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
 FROM wanted LEFT JOIN paired USING (task, model_a, model_b) GROUP BY task, model_a, model_b
 """
 
@@ -70,7 +71,8 @@ SELECT card_id, model,
     0.5 * mixture_score + 0.5 * of_all AS final_score
 FROM (
     SELECT card_id, model, {each("any_value(prediction) FILTER (task = '{0}') AS of_{0}", _TASKS)}
-    FROM (SELECT card_id, unnest({_MODELS}) AS model FROM score_template) LEFT JOIN base_predictions USING (card_id, model)
+    FROM (SELECT card_id, unnest({_MODELS}) AS model FROM score_template)
+    LEFT JOIN base_predictions USING (card_id, model)
     GROUP BY card_id, model
 )
 """

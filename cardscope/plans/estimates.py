@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.operators.profiling import distinct_sketch
-from cardscope.operators.relational import one_row_each, union_labelled
+from cardscope.operators.relational import named, one_row_each, union_labelled
 from cardscope.plans.purchases import DAY, money
 from cardscope.sources.schemas import LOGS, PURCHASE
 from cardscope.sources.tables import read_purchases, read_table
@@ -48,6 +48,6 @@ def approx_card_quantiles(spark: SparkSession, data_dir: str, rank_error: float
 
 def approx_card_diversity(spark: SparkSession, data_dir: str, precision_bits: int = 13) -> DataFrame:
     """Estimated merchants, categories, cities and days of each card over both logs; nearly exact for small cards."""
-    counts = [F.hll_sketch_estimate(distinct_sketch(column, precision_bits)).alias(name) for name, column in _DIVERSITY.items()]
+    counts = {name: F.hll_sketch_estimate(distinct_sketch(of, precision_bits)) for name, of in _DIVERSITY.items()}
     purchases = read_purchases(spark, data_dir).withColumn(DAY, F.col("purchase_date").cast("date"))
-    return purchases.groupBy("card_id").agg(F.count("*").alias("purchases"), *counts)
+    return purchases.groupBy("card_id").agg(F.count("*").alias("purchases"), *named(counts))

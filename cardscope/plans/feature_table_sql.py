@@ -3,7 +3,9 @@
 from cardscope.plans import card_behaviour_sql as behaviour
 from cardscope.plans import card_lifecycle_sql as lifecycle
 from cardscope.plans import card_profiles_sql as profiles
+from cardscope.plans.card_pivots_sql import CATEGORY_LEVELS
 from cardscope.plans.purchases_sql import CARDS, subsets
+from cardscope.plans.second_order_sql import SPREAD_OF_TOTALS, SPREAD_OF_VARIETY
 
 
 def cells(query: str, name: str = "name", keys: str = "card_id") -> str:
@@ -27,8 +29,8 @@ _FAMILIES = [
     cells(lifecycle.NEW_LIFECYCLE, "'new_cardf_' || name"),
     cells(lifecycle.PRE_ACTIVATION_SPEND, "'new_cardf_' || name"),
     cells(behaviour.RECENT_FEATURES, "'hist_last2_' || name"),
-    cells(behaviour.SPREAD_OF_VARIETY, "'hist_levelAB_' || name"),
-    cells(behaviour.SPREAD_OF_TOTALS, "'hist_levelAB_' || name"),
+    cells(SPREAD_OF_VARIETY, "'hist_levelAB_' || name"),
+    cells(SPREAD_OF_TOTALS, "'hist_levelAB_' || name"),
     cells(profiles.PROFILE_FEATURES),
     cells(profiles.OUTLIER_RATES),
     cells(lifecycle.LIFETIME_VALUE),
@@ -36,7 +38,7 @@ _FAMILIES = [
 ]
 
 FEATURE_CELLS = f"""
-WITH levels AS ({behaviour.CATEGORY_LEVELS}),
+WITH levels AS ({CATEGORY_LEVELS}),
 pivots AS (
     SELECT card_id, {_PREFIX} || dimension AS stem, replace(CAST(level AS VARCHAR), '-', 'm') AS label, dimension,
         coalesce(purchases, 0) AS purchases, coalesce(day_share, 0) AS day_share
@@ -65,7 +67,8 @@ WITH ratios AS (
     SELECT subset, card_id, coalesce(count(*) / nullif(count(DISTINCT installments), 0), 'inf') AS ratio
     FROM {subsets("new", "recent")} GROUP BY subset, card_id
 ), capped AS (
-    SELECT subset, card_id, if(isinf(ratio), max(if(isinf(ratio), -99, ratio)) OVER (PARTITION BY split), ratio) AS ratio
+    SELECT subset, card_id,
+        if(isinf(ratio), max(if(isinf(ratio), -99, ratio)) OVER (PARTITION BY split), ratio) AS ratio
     FROM ratios JOIN {CARDS} USING (card_id)
 )
 SELECT task, l.card_id, split, n.ratio AS new_ratio, r.ratio AS recent_ratio, label

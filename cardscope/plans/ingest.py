@@ -8,7 +8,9 @@ from cardscope.functions.csv_fields import parse_value, split_record, unquote
 from cardscope.operators.bounded import local_table
 from cardscope.operators.ordering import number_rows
 from cardscope.operators.relational import named, union_all
-from cardscope.sources import files
+from cardscope.runtime import files
+from cardscope.runtime.concurrency import map_concurrently
+from cardscope.runtime.scratch import materialize, new_folder
 from cardscope.sources.csv_tables import read_csv
 from cardscope.sources.schemas import PLACE_COLUMNS, PURCHASE, REQUIRED_PURCHASE_COLUMNS, TABLES
 from cardscope.sources.tables import read_table, table_path
@@ -47,7 +49,7 @@ def ingest_purchase_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     workspace = Workspace(spark, output_dir)
     # Stored first, or the status filters would be pushed below the parsing and repeat it per field.
-    parsed = files.materialize(parse_purchase_lines(read_table(spark, data_dir, "purchase_feed")))
+    parsed = materialize(parse_purchase_lines(read_table(spark, data_dir, "purchase_feed")))
     is_ok = F.col("status") == "ok"
     accepted = workspace.write("accepted_purchases", parsed.where(is_ok).drop("raw_line"))
     rejected = workspace.write("quarantine", parsed.where(~is_ok).drop(*PURCHASE.names))
@@ -55,6 +57,7 @@ def ingest_purchase_csv(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _read_in_file_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV table under ``schema``. If that starts with a place column, it is numbered here rather than read."""
     place, *fields = schema.fields
     if place.name not in PLACE_COLUMNS:
         return read_csv(spark, path, schema, line_breaks=False)
@@ -70,11 +73,12 @@ def import_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     CSV files have no row keys, so ``txn_id`` and ``row_order`` are numbered in file order.
     An existing table is never replaced. Returns the path and row count of each new one.
     """
-    folder = output_dir or files.new_folder(spark, "imported")
-    imported = []
-    for table, schema in TABLES.items():
-        source = files.join(data_dir, f"{table}.csv")
-        if files.exists(spark, source):
-            _read_in_file_order(spark, source, schema).write.parquet(table_path(folder, table))
-            imported.append((table, table_path(folder, table), read_table(spark, folder, table).count()))
+    folder = output_dir or new_folder(spark, "imported")
+    sources = {table: files.join(data_dir, f"{table}.csv") for table in TABLES}
+
+    def convert(table: str) -> tuple[str, str, int]:
+        _read_in_file_order(spark, sources[table], TABLES[table]).write.parquet(table_path(folder, table))
+        return table, table_path(folder, table), read_table(spark, folder, table).count()
+
+    imported = map_concurrently(spark, convert, [table for table in TABLES if files.exists(spark, sources[table])])
     return local_table(spark, imported, "table_name string, path string, row_count bigint")

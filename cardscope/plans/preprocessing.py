@@ -25,7 +25,8 @@ def _read_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_merchant_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric value of each merchant listing, min-max normalised and standardised within its column."""
-    return scale(numeric_values(read_table(spark, data_dir, "merchants"), MERCHANT_MEASURES, ["row_order"])).drop("value")
+    measures = numeric_values(read_table(spark, data_dir, "merchants"), MERCHANT_MEASURES, keep=["row_order"])
+    return scale(measures).drop("value")
 
 
 def bin_purchase_amounts(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:

@@ -53,6 +53,7 @@ WITH fences AS (
         q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi
     FROM {_AMOUNTS} GROUP BY source
 )
-SELECT source, txn_id, amount, amount < lo OR amount > hi AS is_outlier, least(greatest(amount, lo), hi) AS capped_amount
+SELECT source, txn_id, amount, amount < lo OR amount > hi AS is_outlier,
+    least(greatest(amount, lo), hi) AS capped_amount
 FROM {_AMOUNTS} JOIN fences USING (source)
 """

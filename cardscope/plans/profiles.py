@@ -15,7 +15,11 @@ from cardscope.sources.tables import read_as_stored, read_table
 
 _PURCHASE_MEASURES = ("installments", "month_lag", "purchase_amount")
 PURCHASE_CATEGORIES = tuple(name for name in PURCHASE.names if name not in (*_PURCHASE_MEASURES, "purchase_date"))
-MEASURES = {"train_cards": ("target",), "merchants": MERCHANT_MEASURES, **dict.fromkeys(LOGS.values(), _PURCHASE_MEASURES)}
+MEASURES = {
+    "train_cards": ("target",),
+    "merchants": MERCHANT_MEASURES,
+    **dict.fromkeys(LOGS.values(), _PURCHASE_MEASURES),
+}
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments, exact quartiles and the count of infinities for the target and all raw measures."""
     keys = ["table_name", "column_name"]
-    values = {table: profiling.numeric_values(read_table(spark, data_dir, table), MEASURES[table]) for table in MEASURES}
+    values = {name: profiling.numeric_values(read_table(spark, data_dir, name), MEASURES[name]) for name in MEASURES}
     summaries = profiling.describe(union_labelled("table_name", values), keys)
     listed = [(table, column) for table, columns in MEASURES.items() for column in columns]
     every_column = local_table(spark, listed, "table_name string, column_name string")
@@ -47,7 +51,8 @@ def purchase_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The loyalty score in equal-width bins, which shows the spike of outliers."""
-    return profiling.histogram(read_table(spark, data_dir, "train_cards"), "target", bins).withColumnRenamed("count", "cards")
+    histogram = profiling.histogram(read_table(spark, data_dir, "train_cards"), "target", bins)
+    return histogram.withColumnRenamed("count", "cards")
 
 
 def target_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:

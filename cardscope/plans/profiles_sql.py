@@ -32,7 +32,8 @@ VALUE_FREQUENCIES = f"""
 SELECT source, column_name, level, count(*) AS purchases, count(*) / max(total) AS share
 FROM (
     SELECT count(*) OVER (PARTITION BY source) AS total, CAST(CAST(category_2 AS BIGINT) AS VARCHAR) AS category_2,
-        CAST(COLUMNS(* EXCLUDE (txn_id, installments, month_lag, purchase_amount, purchase_date, category_2)) AS VARCHAR)
+        CAST(COLUMNS(* EXCLUDE (txn_id, installments, month_lag, purchase_amount, purchase_date, category_2))
+            AS VARCHAR)
     FROM {PURCHASES}
 ) UNPIVOT (level FOR column_name IN (COLUMNS(* EXCLUDE (source, total))))
 GROUP BY source, column_name, level
@@ -56,7 +57,8 @@ WITH targets AS (
         if(lo < hi, stddev_samp(target) OVER () * pow(count(*) OVER (), -0.2), NULL) AS h
     FROM train_cards
 )
-SELECT CAST(point AS INTEGER) AS grid_point, x, avg(exp(-pow((x - target) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
+SELECT CAST(point AS INTEGER) AS grid_point, x,
+    avg(exp(-pow((x - target) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
 FROM (SELECT *, lo + point * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200)) AS point FROM targets))
 GROUP BY point, x
 """

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cardscope.functions.arithmetic import floor_divide, indicator
 from cardscope.functions.dates import DAYS_PER_MONTH, calendar_parts, elapsed_days, first_of_month, in_days_weeks_months
 from cardscope.operators.cleaning import map_values
-from cardscope.operators.relational import in_subsets, named, union_all
-from cardscope.operators.skew import KeyedRows
-from cardscope.sources.schemas import LOGS
+from cardscope.operators.groups import Groups
+from cardscope.operators.keyed import KeyedRows
+from cardscope.operators.relational import in_subsets, named
 from cardscope.sources.tables import read_cards, read_purchases
 
 # The logs store (money - AMOUNT_OFFSET) * AMOUNT_SCALE.
@@ -36,6 +36,25 @@ SUBSETS = {
 
 DAY = "purchase_date_floorday"
 
+_CLEANED_COLUMNS = (
+    "source",
+    "txn_id",
+    "card_id",
+    "merchant_id",
+    "authorized_flag",
+    "category_1",
+    "category_2",
+    "category_3",
+    "installments",
+    "city_id",
+    "state_id",
+    "merchant_category_id",
+    "subsector_id",
+    "month_lag",
+    "purchase_amount",
+    "purchase_date",
+)
+
 
 @dataclass(frozen=True)
 class FeatureDates:
@@ -61,6 +80,7 @@ def month_diff(as_of: date) -> Column:
 
 
 def decayed(amount: Column, rate: float, age_in_days: Column) -> Column:
+    """The weight that an amount keeps after so many days."""
     return amount * F.pow(rate, age_in_days)
 
 
@@ -82,15 +102,17 @@ def clean_purchases(purchases: DataFrame) -> DataFrame:
 
 
 def by_card(purchases: DataFrame) -> KeyedRows:
-    """Raw purchases, cleaned and keyed by card in time order: the input of every card feature."""
-    return KeyedRows.of(clean_purchases(purchases), ["card_id"], ["purchase_date", "txn_id"])
+    """Purchases in any form, divided into those of ordinary and of very busy cards."""
+    return KeyedRows.of(purchases, ["card_id"])
 
 
-def read_by_card(spark: SparkSession, data_dir: str, *sources: str) -> KeyedRows:
-    return by_card(read_purchases(spark, data_dir, *sources))
+def read_cleaned(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+    """The named logs, by default both, cleaned."""
+    return clean_purchases(read_purchases(spark, data_dir, *sources))
 
 
 def is_in(subset: str) -> Column:
+    """Whether a cleaned purchase belongs to one of the ``SUBSETS``."""
     return F.expr(SUBSETS[subset])
 
 
@@ -104,29 +126,8 @@ def activations(cards: DataFrame) -> DataFrame:
     return cards.select("card_id", first_of_month("first_active_month").alias("activation"))
 
 
-_CARRIED_COLUMNS = (
-    "source",
-    "txn_id",
-    "card_id",
-    "merchant_id",
-    "authorized_flag",
-    "category_1",
-    "category_2",
-    "category_3",
-    "installments",
-    "city_id",
-    "state_id",
-    "merchant_category_id",
-    "subsector_id",
-    "month_lag",
-    "purchase_amount",
-    "purchase_date",
-)
-
-
-def expand_log(log: KeyedRows, cards: DataFrame) -> DataFrame:
-    """Add calendar, tenure, recency, gap and decay columns to the purchases of one log, in one shuffle."""
-    rows = log.with_previous(previous_day=F.col(DAY)).with_aggregates(last_day=F.max(DAY)).lookup(activations(cards)).rows
+def expand_purchases(cleaned: KeyedRows, cards: DataFrame) -> DataFrame:
+    """Add calendar, tenure, recency, gap and decay columns to cleaned purchases, in one shuffle."""
     age = F.datediff("last_day", DAY)
     derived = (
         calendar_parts(F.col("purchase_date"))
@@ -135,13 +136,18 @@ def expand_log(log: KeyedRows, cards: DataFrame) -> DataFrame:
         | in_days_weeks_months("purchase_{}_diff", F.datediff(DAY, "previous_day"))
         | {f"purchase_amount_{tag}": decayed(F.col("purchase_amount"), rate, age) for tag, rate in DECAY_RATES.items()}
     )
-    return rows.select(*_CARRIED_COLUMNS, *named(derived))
+
+    def with_card_days(purchases: Groups) -> DataFrame:
+        in_own_log = purchases.join(activations(cards), "left").within("source")
+        with_gap = in_own_log.with_previous(["purchase_date", "txn_id"], previous_day=F.col(DAY))
+        return with_gap.with_aggregates(last_day=F.max(DAY)).rows
+
+    return cleaned.per_part(with_card_days).select(*_CLEANED_COLUMNS, *named(derived))
 
 
 def expand_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase of both logs, cleaned and with its calendar, tenure, recency, gap and decay columns.
 
-    Recency and gaps are measured within the purchase's own log.
+    Recency and gaps are measured within the purchase's own log. Every decay rate applies per day.
     """
-    cards = read_cards(spark, data_dir)
-    return union_all(expand_log(read_by_card(spark, data_dir, source), cards) for source in LOGS)
+    return expand_purchases(by_card(read_cleaned(spark, data_dir)), read_cards(spark, data_dir))

@@ -36,7 +36,8 @@ class CardTotals:
         )
         mean_gap = "(new.amount_sum / new.purchases - old.amount_sum / old.purchases)"
         between = f"pow({mean_gap}, 2) * new.purchases * old.purchases / (new.purchases + old.purchases)"
-        merged = arrived.alias("new").join(self._table.read().alias("old"), "card_id", "left").select(
+        both = arrived.alias("new").join(self._table.read().alias("old"), "card_id", "left")
+        merged = both.select(
             "card_id",
             F.expr("new.purchases + zeroifnull(old.purchases) AS purchases"),
             F.expr("new.amount_sum + zeroifnull(old.amount_sum) AS amount_sum"),
@@ -64,7 +65,9 @@ class CardTotals:
         )
 
 
-def refresh_card_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "new") -> DataFrame:
+def refresh_card_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "new"
+) -> DataFrame:
     """Store per-card totals of the history, then merge the new purchases into them as the named delivery.
 
     The delivery is offered twice, as a retrying scheduler would offer it, and counts once.

@@ -50,7 +50,8 @@ WITH ranked AS (
     FROM (SELECT *, unnest([2, 4, 8, 16]) AS b FROM (SELECT *, unnest([2, 4, 8, 16]) AS a FROM ranked))
     WHERE a * b <= greatest(4, pow(n, 0.6)) GROUP BY feature, a, b, x, y
 ), terms AS (
-    SELECT *, p * ln(p / sum(p) OVER (PARTITION BY feature, a, b, x) / sum(p) OVER (PARTITION BY feature, a, b, y)) AS nats
+    SELECT *,
+        p * ln(p / sum(p) OVER (PARTITION BY feature, a, b, x) / sum(p) OVER (PARTITION BY feature, a, b, y)) AS nats
     FROM joint
 )
 SELECT feature, max(score) AS score

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cardscope.operators.bounded import local_table
 from cardscope.operators.cleaning import cast_columns, fit_narrow_types
 from cardscope.operators.ordering import number_rows
-from cardscope.operators.skew import KeyedRows
-from cardscope.session import map_concurrently
+from cardscope.plans.purchases import by_card
+from cardscope.runtime.concurrency import map_concurrently
 from cardscope.sources.csv_tables import read_csv, write_csv
 from cardscope.sources.schemas import LOGS, TABLES
 from cardscope.sources.tables import read_table
@@ -17,7 +17,7 @@ from cardscope.sources.workspace import Workspace
 def csv_stage_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the merchants as CSV and read them back, with nulls, infinities and all digits intact."""
     path = Workspace(spark, output_dir).path("exports", "merchants")
-    write_csv(read_table(spark, data_dir, "merchants"), path)
+    write_csv(read_table(spark, data_dir, "merchants"), path, mode="overwrite")
     return read_csv(spark, path, TABLES["merchants"])
 
 
@@ -31,7 +31,8 @@ def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = No
     def store_narrowed(name: str) -> list[tuple]:
         table = read_table(spark, data_dir, name)
         columns = fit_narrow_types(table)
-        workspace.write(f"narrow_{name}", cast_columns(table, {c.column_name: c.narrow_type for c in columns}))
+        types = {column.column_name: column.narrow_type for column in columns}
+        workspace.write(f"narrow_{name}", cast_columns(table, types))
         return [(name, *column) for column in columns]
 
     per_table = map_concurrently(spark, store_narrowed, [*LOGS.values(), "merchants"])
@@ -41,8 +42,10 @@ def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def sort_purchase_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history in card and time order, with each purchase's place in the log and in its card, from 1."""
-    log = KeyedRows.of(read_table(spark, data_dir, LOGS["historical"]), ["card_id"], ["purchase_date", "txn_id"])
-    placed = log.with_running_totals(card_position=F.lit(1)).rows
+    log = by_card(read_table(spark, data_dir, LOGS["historical"]))
+    time_order = ["purchase_date", "txn_id"]
+    placed = log.per_part(lambda cards: cards.with_running_totals(time_order, card_position=F.lit(1)).rows)
     ordered, _ = number_rows(placed, ["card_id", "card_position"], "log_position")
-    stored = Workspace(spark, output_dir).write("sorted_history", ordered.withColumn("log_position", F.col("log_position") + 1))
+    from_one = ordered.withColumn("log_position", F.col("log_position") + 1)
+    stored = Workspace(spark, output_dir).write("sorted_history", from_one)
     return stored.select("txn_id", "card_id", "purchase_date", "log_position", "card_position")

@@ -14,11 +14,11 @@ _DIALECT = {
 }
 # Spark turns a bare empty field into its null text and then reads that text as null. Giving it
 # a text that no field holds is what keeps a quoted empty field from becoming null as well.
-_NULL_TEXT = "﷐null﷐"
+_NULL_TEXT = "\ufdd0null\ufdd0"
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with headers, replacing an earlier one.
+def write_csv(table: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a folder of CSV files with headers; ``mode`` is Spark's save mode.
 
     Null is an empty field, empty text is ``""``, and the infinities are ``inf`` and ``-inf``.
     """
@@ -28,7 +28,7 @@ def write_csv(table: DataFrame, path: str) -> None:
         if data_type in ("float", "double"):
             text = F.replace(text, F.lit("Infinity"), F.lit("inf"))
         fields.append(text.alias(name))
-    table.select(fields).write.options(**_DIALECT).csv(path, mode="overwrite", lineSep="\n")
+    table.select(fields).write.options(**_DIALECT).csv(path, mode=mode, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:

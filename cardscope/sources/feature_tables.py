@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardscope.operators.matrix import FeatureMatrix
 from cardscope.operators.relational import union_labelled
-from cardscope.session import map_concurrently
+from cardscope.runtime.concurrency import map_concurrently
 from cardscope.sources.schemas import SPLITS
 from cardscope.sources.workspace import Workspace
 

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from cardscope.operators.bounded import local_table
 from cardscope.operators.relational import keep_first, union_all
-from cardscope.sources import files
+from cardscope.runtime import files
 
 
 class Commit(NamedTuple):
     version: int
     label: str
-    is_snapshot: bool
+    has_snapshot: bool
 
 
 class KeyedTable:
@@ -24,12 +24,13 @@ class KeyedTable:
 
     A commit writes its rows to a folder of its own and then a small record. Readers see only
     recorded commits, so a stop at any moment leaves the earlier table whole, and a commit that
-    is offered again changes nothing. Most commits store just the changed rows; every
-    ``snapshot_every``-th stores the whole table, after which older folders are no longer read.
-    There must be only one writer at a time.
+    is offered again changes nothing. Every ``snapshot_every``-th commit also stores the whole
+    table, after which older folders are no longer read. There must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, snapshot_every: int = 8):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, snapshot_every: int = 8
+    ):
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
@@ -39,49 +40,49 @@ class KeyedTable:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        for path in files.matching(self._spark, files.join(self._folder, "_commits", "*.json")):
-            if path not in self._known and (record := files.read_text(self._spark, path)):
-                self._known[path] = Commit(**json.loads(record))
+        for name in files.names_in(self._spark, files.join(self._folder, "commits")):
+            if name.endswith(".json") and name not in self._known:
+                record = files.read_text(self._spark, files.join(self._folder, "commits", name))
+                self._known[name] = Commit(**json.loads(record))
         return sorted(self._known.values())
 
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``keys_of``."""
-        live = self._live_commits()
-        if not live:
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._as_of(self.commits())
+
+    def upsert(self, label: str, rows: DataFrame) -> bool:
+        """Insert or replace ``rows``, one per key. Does nothing and returns False if this label has been committed."""
+        if self.has(label):
+            return False
+        earlier = self.commits()
+        version = len(earlier)
+        commit = Commit(version, label, has_snapshot=False)
+        rows.write.parquet(self._path("changes", commit), mode="overwrite")
+        if version > 0 and version % self._snapshot_every == 0:
+            self._as_of([*earlier, commit]).write.parquet(self._path("snapshots", commit), mode="overwrite")
+            commit = commit._replace(has_snapshot=True)
+        files.publish_text(self._spark, f"{self._path('commits', commit)}.json", json.dumps(commit._asdict()))
+        return True
+
+    def _as_of(self, commits: Sequence[Commit]) -> DataFrame:
+        """The latest snapshot, or else the first commit, with the rows of later commits put in."""
+        if not commits:
             return local_table(self._spark, [], self._schema.toDDL())
-        snapshot, *changes = (self._read_commit(commit, keys_of) for commit in live)
+        start = max((commit.version for commit in commits if commit.has_snapshot), default=0)
+        base, *changes = map(self._stored_rows, commits[start:])
         if not changes:
-            return snapshot
+            return base
         aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
-        return self._replace(snapshot, keep_first(aged, self._keys, "_age").drop("_age"))
+        same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self._keys]
+        unchanged = base.alias("base").join(aged.alias("changed"), same_key, "left_anti")
+        return unchanged.unionByName(keep_first(aged, self._keys, "_age").drop("_age"))
 
-    def upsert(self, label: str, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, one per key, unless a commit with this label has finished."""
-        if self.has(label):
-            return
-        live = self._live_commits()
-        commit = Commit(live[-1].version + 1 if live else 0, label, len(live) % self._snapshot_every == 0)
-        if commit.is_snapshot and live:
-            rows = self._replace(self.read(), files.materialize(rows))
-        rows.write.parquet(self._path(commit), mode="overwrite")
-        record = files.join(self._folder, "_commits", f"{commit.version:010}.json")
-        files.write_text(self._spark, record, json.dumps(commit._asdict()))
-
-    def _live_commits(self) -> list[Commit]:
-        """The latest snapshot and the commits after it."""
-        commits = self.commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
-
-    def _path(self, commit: Commit) -> str:
-        return files.join(self._folder, f"{commit.version:010}")
-
-    def _read_commit(self, commit: Commit, keys_of: DataFrame | None) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(self._path(commit))
-        return rows if keys_of is None else rows.join(keys_of, keys_of.columns, "left_semi").select(rows.columns)
-
-    def _replace(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self._keys]
-        return rows.alias("old").join(changed.alias("changed"), same_key, "left_anti").unionByName(changed)
+    def _stored_rows(self, commit: Commit) -> DataFrame:
+        kind = "snapshots" if commit.has_snapshot else "changes"
+        return self._spark.read.schema(self._schema).parquet(self._path(kind, commit))
+
+    def _path(self, kind: str, commit: Commit) -> str:
+        return files.join(self._folder, kind, f"{commit.version:010}")

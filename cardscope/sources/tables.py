@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscope.operators.relational import union_labelled
-from cardscope.sources import files
+from cardscope.runtime import files
 from cardscope.sources.schemas import LOGS, SPLITS, TABLES
 
 
@@ -29,3 +29,8 @@ def read_cards(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
 def read_purchases(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
     """The named purchase logs, by default both, told apart by ``source``."""
     return union_labelled("source", {source: read_table(spark, data_dir, LOGS[source]) for source in sources or LOGS})
+
+
+def read_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that a score file must list."""
+    return read_table(spark, data_dir, "score_template").select("card_id")

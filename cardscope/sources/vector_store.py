@@ -23,11 +23,12 @@ def sparse_vector(width: Column, slots: Column, values: Column) -> Column:
 
 
 def followed_by(dense: str) -> Column:
-    """A stored ``sparse_vector`` column, extended by the slots of an array column."""
+    """A stored ``sparse_vector`` column, extended by the slots of an array column without nulls."""
     vector = F.col(VECTOR)
-    filled = F.expr(f"filter(transform({dense}, (v, i) -> IF(v = 0, NULL, {VECTOR}.size + bigint(i))), slot -> slot IS NOT NULL)")
+    width = vector["size"].cast("bigint")
+    filled = F.array_compact(F.transform(dense, lambda value, index: F.when(value != 0, width + index)))
     return sparse_vector(
-        vector["size"].cast("bigint") + F.array_size(dense),
+        width + F.array_size(dense),
         F.concat(vector["indices"], filled),
         F.concat(vector["values"], F.array_remove(dense, 0.0)),
     )
@@ -35,7 +36,8 @@ def followed_by(dense: str) -> Column:
 
 def read_vectors(workspace: Workspace, name: str) -> DataFrame:
     """A stored table whose ``sparse_vector`` column is read as an MLlib vector."""
-    fields = [StructField(VECTOR, VectorUDT()) if field.name == VECTOR else field for field in workspace.read(name).schema]
+    stored = workspace.read(name).schema
+    fields = [StructField(VECTOR, VectorUDT()) if field.name == VECTOR else field for field in stored]
     return workspace.spark.read.schema(StructType(fields)).parquet(workspace.path("tables", name))
 
 

@@ -1,17 +1,18 @@
-"""The output folder of a job: stage tables, score files and reports."""
+"""The output folder of a job: stage tables, score files, models and reports."""
 
 import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardscope.session import map_concurrently
-from cardscope.sources import files
+from cardscope.runtime import files
+from cardscope.runtime.concurrency import map_concurrently
+from cardscope.runtime.scratch import new_folder
 from cardscope.sources.csv_tables import write_csv
 from cardscope.sources.tables import table_path
 
@@ -23,19 +24,21 @@ _SCHEMA_FILE = "_schema.json"
 class Workspace:
     """Lays out ``tables/``, ``scores/``, ``models/``, ``reports/`` and ``progress/`` under one root.
 
-    A step counts as done once its marker in ``progress/`` holds this run's signature. The
-    marker is written last, so a step that was stopped half-way is simply run again.
+    Without a root, it takes a new folder under ``spark.checkpoint.dir``.
+
+    A step counts as done once its marker in ``progress/`` holds this run's signature and the step's
+    settings. The marker is written last, so a step that was stopped half-way is simply run again.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, signature: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else files.new_folder(spark, "run")
+        self.root = str(root) if root else new_folder(spark, "run")
         self._signature = signature or uuid.uuid4().hex
         log.info("writing to %s", self.root)
 
     @classmethod
-    def resumable(cls, spark: SparkSession, root: str | None, data_dir: str, tables: Iterable[str]) -> "Workspace":
-        """A workspace that keeps the steps that earlier runs finished on the same input tables."""
+    def resumable(cls, spark: SparkSession, root: str | None, data_dir: str, tables: Iterable[str]) -> Self:
+        """A workspace that keeps the steps that earlier runs finished on the same input ``tables``."""
         inputs = [files.fingerprint(spark, table_path(data_dir, table)) for table in tables]
         return cls(spark, root, "\n".join(inputs))
 
@@ -47,7 +50,7 @@ class Workspace:
         path = self.path("tables", name)
         table.write.parquet(path, mode="overwrite", partitionBy=partition_by)
         files.write_text(self.spark, files.join(path, _SCHEMA_FILE), table.schema.json())
-        return self.read(name)
+        return self.spark.read.schema(table.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """A stored table under the schema it was written with, which holds even if it has no rows."""
@@ -60,7 +63,7 @@ class Workspace:
         return files.exists(self.spark, marker) and files.read_text(self.spark, marker) == self._stamp(settings)
 
     def run_once(self, step: str, action: Callable[[], object], settings: object = ()) -> None:
-        """Run ``action`` unless the step is done. ``settings`` is all that its result depends on, besides the inputs."""
+        """Run ``action`` unless the step is done. ``settings`` is all that it depends on besides the input tables."""
         if self.is_done(step, settings):
             log.info("keeping finished step %s", step)
             return
@@ -69,19 +72,19 @@ class Workspace:
         files.write_text(self.spark, self.path("progress", step), self._stamp(settings))
         log.info("finished step %s", step)
 
-    def _stamp(self, settings: object) -> str:
-        return f"{self._signature}\n{settings!r}"
-
-    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    def stage(
+        self, name: str, build: Callable[[], DataFrame], settings: object = (), partition_by: str | None = None
+    ) -> DataFrame:
         """The stored table ``name``, built first unless it was written in full."""
-        self.run_once(name, lambda: self.write(name, build(), partition_by))
+        self.run_once(name, lambda: self.write(name, build(), partition_by), settings)
         return self.read(name)
 
-    def write_scores(self, scores: DataFrame, **columns: str) -> None:
+    def write_scores(self, scores: DataFrame, /, **columns: str) -> None:
         """Write one CSV score file ``(card_id, target)`` per keyword, from the column that it names."""
 
         def write(name: str) -> None:
-            write_csv(scores.select("card_id", F.col(columns[name]).alias("target")), self.path("scores", name))
+            pairs = scores.select("card_id", F.col(columns[name]).alias("target"))
+            write_csv(pairs, self.path("scores", name), mode="overwrite")
 
         map_concurrently(self.spark, write, columns)
 
@@ -94,3 +97,6 @@ class Workspace:
 
     def read_report(self, name: str) -> Any:
         return json.loads(files.read_text(self.spark, self.path("reports", f"{name}.json")))
+
+    def _stamp(self, settings: object) -> str:
+        return f"{self._signature}\n{settings!r}"

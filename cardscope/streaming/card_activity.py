@@ -5,31 +5,23 @@ before it is shuffled or merged, so a busy card costs one row. Run a job again w
 ``output_dir`` to take in the files that have arrived since.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardscope.functions.statistics import value_mask
-from cardscope.operators.relational import union_all
 from cardscope.plans.purchases import DECAY_RATES, decayed, money
-from cardscope.sources.files import materialize
-from cardscope.sources.keyed_table import KeyedTable
 from cardscope.sources.workspace import Workspace
-from cardscope.streaming.purchase_stream import Pace, run_stream, stream_purchases
+from cardscope.streaming.purchase_stream import Pace, maintain_table, stream_purchases
 
 _SPEND_RATES = {f"spend_{round(rate * 100)}": rate for rate in sorted(DECAY_RATES.values(), reverse=True)}
-_MONTH = ["card_id", "month_start"]
-
-
-def _open_table(workspace: Workspace, name: str, keys: Sequence[str], shaped_like: DataFrame) -> KeyedTable:
-    return KeyedTable(workspace.spark, workspace.path("tables", name), keys, shaped_like.schema)
 
 
-def stream_card_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_card_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each card's purchase counts, amount statistics and first and last purchase current."""
-    workspace = Workspace(spark, output_dir)
-    totals = stream_purchases(spark, data_dir, "historical", pace).withColumn("amount", money()).groupBy("card_id").agg(
+    purchases = stream_purchases(spark, data_dir, "historical", pace).withColumn("amount", money())
+    totals = purchases.groupBy("card_id").agg(
         F.count("*").alias("purchases"),
         F.count_if(F.col("authorized_flag") == "Y").alias("authorized"),
         F.sum("amount").alias("amount_sum"),
@@ -40,67 +32,50 @@ def stream_card_totals(spark: SparkSession, data_dir: str, output_dir: str | Non
         F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"),
     )
-    table = _open_table(workspace, "card_totals", ["card_id"], totals)
-    run_stream(totals, workspace, "card_totals", pace, lambda changed, batch: table.upsert(f"batch {batch}", changed))
-    return table.read()
+    return maintain_table(totals, Workspace(spark, output_dir), "card_totals", ["card_id"], pace)
 
 
-def _decay_to_latest(spend: DataFrame) -> DataFrame:
-    """Merge rows of spend that was decayed up to different days into one row per card, as of the latest."""
+def _merge_spend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row for each card in ``arrived``, with its stored and its new spend decayed to the latest day of either."""
+    days = arrived.groupBy("card_id", "last_day").agg(*(F.sum(name).alias(name) for name in _SPEND_RATES))
+    spend = stored.join(arrived.select("card_id").distinct(), "card_id", "left_semi").unionByName(days)
     age = F.datediff(F.max("last_day").over(Window.partitionBy("card_id")), "last_day")
     sums = [F.sum(decayed(F.col(name), rate, F.col("age"))).alias(name) for name, rate in _SPEND_RATES.items()]
     return spend.withColumn("age", age).groupBy("card_id").agg(F.max("last_day").alias("last_day"), *sums)
 
 
-def stream_decayed_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_decayed_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each card's recency-weighted spend current, whatever order its purchases arrive in.
 
     A stored row acts as one purchase on its ``last_day``, so it is all the state a card needs.
     """
-    workspace = Workspace(spark, output_dir)
     purchases = stream_purchases(spark, data_dir, "historical", pace).select(
-        "card_id", F.col("purchase_date").cast("date").alias("last_day"), *(money().alias(name) for name in _SPEND_RATES)
+        "card_id",
+        F.col("purchase_date").cast("date").alias("last_day"),
+        *(money().alias(name) for name in _SPEND_RATES),
     )
-    table = _open_table(workspace, "decayed_spend", ["card_id"], purchases)
-
-    def merge(arrived: DataFrame, batch: int) -> None:
-        days = arrived.groupBy("card_id", "last_day").agg(*(F.sum(name).alias(name) for name in _SPEND_RATES))
-        table.upsert(f"batch {batch}", _decay_to_latest(table.read(arrived.select("card_id").distinct()).unionByName(days)))
-
-    run_stream(purchases, workspace, "decayed_spend", pace, merge)
-    return table.read()
+    return maintain_table(purchases, Workspace(spark, output_dir), "decayed_spend", ["card_id"], pace, _merge_spend)
 
 
-def stream_monthly_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_monthly_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each card's purchases, spend, and exact active days and merchants per calendar month current.
 
-    The stream aggregates per merchant, with the days as a bit mask. The months that a batch
-    touches, however old, are then summed again from their merchants' rows.
+    The days of a month are a bit mask, and its merchants are counted from a stream of first visits.
+    So no state entry grows with its card, and a late purchase corrects the stored row of its month.
     """
-    workspace = Workspace(spark, output_dir)
-    day = F.col("purchase_date").cast("date")
-    per_merchant = (
-        stream_purchases(spark, data_dir, "historical", pace)
-        .withColumns({"month_start": F.trunc(day, "month"), "day": F.dayofmonth(day)})
-        .groupBy(*_MONTH, "merchant_id")
-        .agg(F.count("*").alias("purchases"), F.sum(money()).alias("amount_sum"), value_mask("day").alias("days"))
+    day, month = F.col("purchase_date").cast("date"), ["card_id", "month_start"]
+    purchases = stream_purchases(spark, data_dir, "historical", pace).withColumn("month_start", F.trunc(day, "month"))
+    spend = purchases.select(*month, F.dayofmonth(day).alias("day"), money().alias("amount"))
+    first_visits = purchases.select(*month, "merchant_id").dropDuplicates()
+    events = spend.unionByName(first_visits, allowMissingColumns=True)
+    activity = events.groupBy(month).agg(
+        F.count("day").alias("purchases"),
+        F.sum("amount").alias("amount_sum"),
+        F.bit_count(value_mask("day")).cast("bigint").alias("active_days"),
+        F.count("merchant_id").alias("merchant_count"),
     )
-
-    def per_month(merchant_rows: DataFrame) -> DataFrame:
-        return merchant_rows.groupBy(*_MONTH).agg(
-            F.sum("purchases").alias("purchases"),
-            F.sum("amount_sum").alias("amount_sum"),
-            F.bit_count(F.bit_or("days")).cast("bigint").alias("active_days"),
-            F.count("merchant_id").alias("merchant_count"),
-        )
-
-    visits = _open_table(workspace, "monthly_visits", [*_MONTH, "merchant_id"], per_merchant)
-    months = _open_table(workspace, "monthly_activity", _MONTH, per_month(visits.read()))
-
-    def store(changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
-        visits.upsert(f"batch {batch}", changed)
-        months.upsert(f"batch {batch}", per_month(visits.read(changed.select(_MONTH).distinct())))
-
-    run_stream(per_merchant, workspace, "monthly_activity", pace, store)
-    return months.read()
+    return maintain_table(activity, Workspace(spark, output_dir), "monthly_activity", month, pace)

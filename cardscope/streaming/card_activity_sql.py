@@ -19,6 +19,7 @@ FROM (SELECT *, max(purchase_day) OVER (PARTITION BY card_id) AS last_day FROM {
 
 MONTHLY_ACTIVITY = f"""
 SELECT card_id, CAST(date_trunc('month', purchase_day) AS DATE) AS month_start, count(*) AS purchases,
-    sum(amount) AS amount_sum, count(DISTINCT purchase_day) AS active_days, count(DISTINCT merchant_id) AS merchant_count
+    sum(amount) AS amount_sum, count(DISTINCT purchase_day) AS active_days,
+    count(DISTINCT merchant_id) AS merchant_count
 FROM {_HISTORY} GROUP BY card_id, month_start
 """

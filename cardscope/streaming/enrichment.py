@@ -3,22 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.operators.skew import KeyedRows
-from cardscope.plans.card_lifecycle import last_historical_purchases
+from cardscope.operators.bounded import local_table
+from cardscope.operators.hot_keys import HotKeys, lookup
 from cardscope.plans.encoded_tables import merchant_bands
 from cardscope.plans.purchases import activations, money
-from cardscope.session import map_concurrently
-from cardscope.sources import files
+from cardscope.runtime import files
+from cardscope.runtime.concurrency import map_concurrently
+from cardscope.runtime.scratch import materialize
 from cardscope.sources.schemas import MERCHANT_BANDS
 from cardscope.sources.tables import read_cards, read_purchases, read_table
 from cardscope.sources.workspace import Workspace
 from cardscope.streaming.purchase_stream import Pace, run_stream, stream_purchases
 
+_NAME = "enriched_new_purchases"
 
-def enrich(purchases: DataFrame, card_facts: DataFrame, bands: DataFrame) -> DataFrame:
-    with_bands = KeyedRows.of(purchases, ["merchant_id"], ["txn_id"]).lookup(bands).rows
-    with_card = KeyedRows.of(purchases, ["card_id"], ["txn_id"]).transform(lambda _: with_bands).lookup(card_facts).rows
-    return with_card.select(
+
+def _card_facts(cards: DataFrame, history: DataFrame) -> DataFrame:
+    """Per card: its ``activation``, and its latest historical purchase, declined or not, as ``reference_day``."""
+    history_ends = history.groupBy("card_id").agg(F.max("purchase_date").alias("reference_day"))
+    return activations(cards).join(history_ends, "card_id", "full")
+
+
+def _enrich(purchases: DataFrame, card_facts: DataFrame, bands: DataFrame) -> DataFrame:
+    with_bands = lookup(purchases, bands, HotKeys.find(purchases, ["merchant_id"]), ["txn_id"])
+    return lookup(with_bands, card_facts, HotKeys.find(purchases, ["card_id"]), ["txn_id"]).select(
         "txn_id",
         "card_id",
         "merchant_id",
@@ -29,25 +37,27 @@ def enrich(purchases: DataFrame, card_facts: DataFrame, bands: DataFrame) -> Dat
     )
 
 
-def stream_enrich_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_enrich_purchases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append each new purchase, with its card's tenure and last historical purchase and its merchant's bands.
 
     The other tables are reduced to one row per card and per merchant once, when the job starts.
     Each batch has its own partition of the result, which a repeated batch replaces.
     """
     workspace = Workspace(spark, output_dir)
-    history_ends = last_historical_purchases(read_purchases(spark, data_dir, "historical"))
     standing = [
-        activations(read_cards(spark, data_dir)).join(history_ends, "card_id", "full"),
+        _card_facts(read_cards(spark, data_dir), read_purchases(spark, data_dir, "historical")),
         merchant_bands(read_table(spark, data_dir, "merchants")),
     ]
-    card_facts, bands = map_concurrently(spark, files.materialize, standing)
-    folder = workspace.path("tables", "enriched_new_purchases")
+    card_facts, bands = map_concurrently(spark, materialize, standing)
+    folder = workspace.path("tables", _NAME)
 
-    def append(arrived: DataFrame, batch: int) -> None:
-        enrich(arrived, card_facts, bands).write.parquet(files.join(folder, f"batch={batch}"), mode="overwrite")
+    def append(batch: DataFrame, number: int) -> None:
+        _enrich(batch, card_facts, bands).write.parquet(files.join(folder, f"batch={number}"), mode="overwrite")
 
-    run_stream(stream_purchases(spark, data_dir, "new", pace), workspace, "enriched_new_purchases", pace, append)
+    purchases = stream_purchases(spark, data_dir, "new", pace)
+    run_stream(purchases, workspace, _NAME, pace, append)
     if not files.exists(spark, folder):
-        return enrich(read_purchases(spark, data_dir, "new").where(F.lit(False)), card_facts, bands)
+        return _enrich(local_table(spark, [], purchases.schema.toDDL()), card_facts, bands)
     return spark.read.parquet(folder).drop("batch")

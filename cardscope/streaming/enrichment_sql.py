@@ -8,5 +8,7 @@ SELECT txn_id, card_id, merchant_id, {MONEY} AS amount,
     CAST(CAST(purchase_date AS DATE) - activation AS INTEGER) AS days_since_activation, reference_day,
     most_recent_sales_range, most_recent_purchases_range, category_4
 FROM new_transactions
-LEFT JOIN {CARDS} USING (card_id) LEFT JOIN {HISTORY_ENDS} USING (card_id) LEFT JOIN {FIRST_LISTINGS} USING (merchant_id)
+LEFT JOIN {CARDS} USING (card_id)
+LEFT JOIN {HISTORY_ENDS} USING (card_id)
+LEFT JOIN {FIRST_LISTINGS} USING (merchant_id)
 """

@@ -1,11 +1,12 @@
 """Reading a purchase log as a stream, and running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardscope.sources import files
+from cardscope.runtime import files
+from cardscope.sources.keyed_table import KeyedTable
 from cardscope.sources.schemas import LOGS, TABLES
 from cardscope.sources.workspace import Workspace
 
@@ -26,10 +27,14 @@ def stream_purchases(spark: SparkSession, data_dir: str, source: str, pace: Pace
     table = LOGS[source]
     # A file stream wants a folder or a pattern. The braces make a pattern that also fits a single file.
     pattern = files.join(data_dir, f"{{{table}.parquet}}")
-    return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", pace.max_bytes_per_batch).parquet(pattern)
+    # By default Spark skips a file that is a week older than the newest, as a late delivery may well be.
+    reader = spark.readStream.options(maxBytesPerTrigger=pace.max_bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLES[table]).parquet(pattern)
 
 
-def run_stream(stream: DataFrame, workspace: Workspace, name: str, pace: Pace, store: Callable[[DataFrame, int], None]) -> None:
+def run_stream(
+    stream: DataFrame, workspace: Workspace, name: str, pace: Pace, store: Callable[[DataFrame, int], None]
+) -> None:
     """Hand each micro-batch and its number to ``store``, starting after the last one that finished.
 
     After a stop Spark offers the unfinished batch again under the same number, so ``store``
@@ -42,3 +47,26 @@ def run_stream(stream: DataFrame, workspace: Workspace, name: str, pace: Pace, s
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def maintain_table(
+    stream: DataFrame,
+    workspace: Workspace,
+    name: str,
+    keys: Sequence[str],
+    pace: Pace,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Run a stream into the stored table ``name``, which has one current row per key, and return that table.
+
+    A batch's rows replace the stored ones, or else ``merge(stored, batch)`` gives the rows that do.
+    """
+    table = KeyedTable(workspace.spark, workspace.path("tables", name), keys, stream.schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        if not table.upsert(f"batch {number}", merge(table.read(), batch) if merge else batch):
+            # The table has this batch already, but the stream's own state only advances if it is computed.
+            batch.write.format("noop").mode("overwrite").save()
+
+    run_stream(stream, workspace, name, pace, store)
+    return table.read()

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from cardscope.operators.skew import MIN_PIECE_ROWS_SETTING
-from cardscope.session import build_session
+from cardscope.runtime.session import build_session
+from cardscope.runtime.settings import MIN_PIECE_ROWS
 from tests.support import odd_tables
 from tests.support.tables import write_tables
 
@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        # Every aggregation and sort starts by taking a page, which is 64 MB by default.
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any expression that depends on the session's zone.
@@ -60,4 +63,4 @@ def setting(spark):
 @pytest.fixture
 def split_hot_keys(setting):
     """Lets keys count as hot by their share alone, so that small tables take the paths of huge ones."""
-    setting(MIN_PIECE_ROWS_SETTING, "1")
+    setting(MIN_PIECE_ROWS.name, "1")

@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 from itertools import product
 
+from cardscope.learning.tasks import TASKS
 from cardscope.sources.schemas import MERCHANT_MEASURES
 from tests.support.tables import purchase
 
@@ -99,7 +100,7 @@ def _merchants(draw):
 
 def _predictions(draw):
     rows = []
-    for card_id, model, task in product([*_TRAIN, *_TEST, "unlisted"], ["m1", "m2", "m3"], ["all", "normal", "outlier"]):
+    for card_id, model, task in product([*_TRAIN, *_TEST, "unlisted"], ["m1", "m2", "m3"], TASKS):
         value = draw.choice([0.0, 1.0, -0.1, 1.2, draw.random()]) if task == "outlier" else draw.gauss(0, 3)
         row = {
             "card_id": card_id,

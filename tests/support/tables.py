@@ -36,7 +36,9 @@ def purchase(txn_id, card_id="a", at="2018-01-15 12:00:00", money=100.0, **other
 
 
 def card(card_id, **others):
-    return {"card_id": card_id, "first_active_month": "2017-06", "feature_1": 5, "feature_2": 2, "feature_3": 1} | others
+    """An ordinary card, with any column replaced or added by a keyword."""
+    usual = {"card_id": card_id, "first_active_month": "2017-06", "feature_1": 5, "feature_2": 2, "feature_3": 1}
+    return usual | others
 
 
 def as_arrow(table, rows):
@@ -72,20 +74,20 @@ def records(frame, *keys):
 
 def assert_same_table(actual, expected):
     """Equal names, types and rows in any order, with doubles equal but for rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist(), name
-            np.testing.assert_allclose(
-                actual[name].drop_null(), expected[name].drop_null(), rtol=1e-9, atol=1e-9, equal_nan=False, err_msg=name
-            )
+            found, wanted = actual[name].drop_null(), expected[name].drop_null()
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, equal_nan=False, err_msg=name)
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
             place = next(place for place, (left, right) in enumerate(pairs) if left != right)
-            raise AssertionError(f"{name}: {actual.slice(place, 1).to_pylist()} != {expected.slice(place, 1).to_pylist()}")
+            found, wanted = actual.slice(place, 1).to_pylist(), expected.slice(place, 1).to_pylist()
+            raise AssertionError(f"{name}: {found} != {wanted}")
 
 
 def assert_matches_sql(frame, sql, data_dir):
