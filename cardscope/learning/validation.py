@@ -9,19 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.learning.learners import FEATURES, LABEL, ConstantModel, Learner, Model, vector_width
+from cardscope.learning.tasks import ALL, task_label
 from cardscope.operators.ordering import balanced_folds
 from cardscope.operators.relational import union_all, union_labelled
 from cardscope.runtime.concurrency import map_concurrently
 from cardscope.runtime.scratch import checkpoint
 
-# Each partition sends a full histogram per tree node, so partitions are made only as small as
-# is needed to occupy the cluster, and never so large that their binned rows crowd out a task.
-_FEWEST_CELLS_PER_TASK, _MOST_CELLS_PER_TASK = 2**21, 2**26
+# Each partition sends a full histogram per tree node, which costs about as much as scanning this
+# many rows. So partitions are no smaller, and never so large that their binned rows crowd out a task.
+_FEWEST_ROWS_PER_TASK = 10_000
+_MOST_CELLS_PER_TASK = 2**26
 
 
-def train_rows(vectors: DataFrame) -> DataFrame:
-    """The train cards' vectors, labelled with their target."""
-    return vectors.where(F.col("split") == "train").select("card_id", "target", F.col("target").alias(LABEL), FEATURES)
+def train_rows(vectors: DataFrame, task: str = ALL) -> DataFrame:
+    """The vectors of the train cards that take part in a task, with their label there."""
+    return vectors.select("card_id", "target", task_label(F.lit(task)).alias(LABEL), FEATURES).dropna(subset=LABEL)
 
 
 def rows_to_score(vectors: DataFrame) -> DataFrame:
@@ -30,9 +32,9 @@ def rows_to_score(vectors: DataFrame) -> DataFrame:
 
 
 def _partitions_for(rows: DataFrame) -> int:
-    cells = rows.count() * vector_width(rows)
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(cells / _FEWEST_CELLS_PER_TASK))
-    return max(1, busy, math.ceil(cells / _MOST_CELLS_PER_TASK))
+    count = rows.count()
+    worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(count * vector_width(rows) / _MOST_CELLS_PER_TASK))
 
 
 def _stored_in_order(rows: DataFrame, partitions: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from cardscope.functions.arithmetic import constant_array
 from cardscope.functions.text import quoted
-from cardscope.operators.bounded import local_table
+from cardscope.operators.bounded import collect_layout, local_table
 from cardscope.operators.relational import union_all
 from cardscope.runtime.scratch import materialize
 
@@ -67,32 +67,17 @@ class FeatureBlock:
         return cls(runs, key, tuple(pattern.format(name) for pattern in name_patterns.values() for name in columns))
 
     @classmethod
-    def from_levels(
-        cls,
-        table: DataFrame,
-        key: str,
-        level: Sequence[str],
-        measures: Sequence[str],
-        names_by_level: Mapping[tuple, Sequence[str]],
-    ) -> Self:
-        """Pivot one row per key and value of the ``level`` columns.
-
-        ``names_by_level`` names each level's measures in order; those it leaves unnamed are dropped.
-        """
-        names: list[str] = []
-        places = []
-        for values, own_names in names_by_level.items():
-            places.append((*values, len(names), len(own_names)))
-            names += own_names
-        schema = f"{table.select(*level).schema.toDDL()}, {_START} int, _width int"
-        placed = table.join(F.broadcast(local_table(table.sparkSession, places, schema)), list(level))
-        runs = placed.select(key, _START, F.slice(_packed(measures), 1, F.col("_width")).alias(VALUES))
-        return cls(runs, key, tuple(names))
+    def from_levels(cls, table: DataFrame, key: str, level: Sequence[str], measures: Sequence[str]) -> Self:
+        """Pivot a stored table with one row per key and value of the ``level`` columns, for levels that are sparse.
 
-    @classmethod
-    def from_matrix(cls, matrix: "FeatureMatrix", key: str, name_pattern: str = "{}") -> Self:
-        runs = matrix.rows.select(key, F.lit(0).alias(_START), VALUES)
-        return cls(runs, key, tuple(map(name_pattern.format, matrix.names)))
+        A feature's name is its level's values and its measure, joined by ``&``.
+        """
+        levels = table.select(*level)
+        found = collect_layout(levels, f"a pivot by {', '.join(level)}")
+        starts = [(*values, place * len(measures)) for place, values in enumerate(found)]
+        layout = local_table(table.sparkSession, starts, f"{levels.schema.toDDL()}, {_START} int")
+        runs = table.join(F.broadcast(layout), list(level)).select(key, _START, _packed(measures))
+        return cls(runs, key, tuple("&".join([*map(str, values), name]) for values in found for name in measures))
 
     @classmethod
     def side_by_side(cls, blocks: Sequence["FeatureBlock"]) -> Self:
@@ -106,21 +91,15 @@ class FeatureBlock:
             raise ValueError("feature blocks share names; give them distinct name patterns")
         return cls(union_all(shifted), blocks[0].key, tuple(names))
 
-    def zero_filled(self) -> "FeatureMatrix":
-        """The matrix of the keys that have any run, with 0 in the gaps."""
-        return FeatureMatrix.from_gathered(self._per_key(), self.names, fill=0.0)
-
     def gathered(self, entities: DataFrame) -> DataFrame:
         """Every row of ``entities`` with its runs: a compact form for storage, as gaps take no room.
 
-        This equals one left join per original block, but takes a single shuffle.
+        This equals one left join per original block, but takes a single shuffle. Runs never
+        overlap, so a key has no more of them than there are features.
         """
-        return entities.join(self._per_key().hint("merge"), self.key, "left")
-
-    def _per_key(self) -> DataFrame:
-        """A key's runs in slot order. Runs never overlap, so there are no more of them than features."""
         in_order = F.sort_array(F.collect_list(F.struct(_START, VALUES)))
-        return self.runs.repartition(self.key).groupBy(self.key).agg(in_order.alias(_RUNS))
+        per_key = self.runs.repartition(self.key).groupBy(self.key).agg(in_order.alias(_RUNS))
+        return entities.join(per_key.hint("merge"), self.key, "left")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cardscope.functions.arithmetic import constant_array
 from cardscope.functions.statistics import statistic
 from cardscope.operators.aggregates import summarize, value_ranges
-from cardscope.operators.bounded import collect_layout
 from cardscope.operators.groups import Groups
 from cardscope.operators.keyed import KeyedRows
 from cardscope.operators.matrix import NEGLIGIBLE, VALUES, FeatureBlock, FeatureMatrix
@@ -128,11 +127,7 @@ def _stage_blocks(workspace: Workspace, data_dir: str) -> tuple[DataFrame, Featu
 
     def cross_block() -> FeatureBlock:
         sums = workspace.stage("cross_sums", lambda: sums_per_level(enriched, cards), partition_by="split")
-        names = {
-            (category, level): [f"{category}&{level}&{measure}" for measure in CROSS_MEASURES]
-            for category, level in collect_layout(sums.select("category", "level"), "the cross sums")
-        }
-        return FeatureBlock.from_levels(sums, "card_id", ["category", "level"], CROSS_MEASURES, names)
+        return FeatureBlock.from_levels(sums, "card_id", ["category", "level"], CROSS_MEASURES)
 
     def segment_block() -> FeatureBlock:
         stats = workspace.stage("segment_stats", lambda: statistics_per_segment(enriched))

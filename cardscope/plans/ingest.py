@@ -56,28 +56,31 @@ def ingest_purchase_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     return union_all([accepted, rejected.drop("raw_line")])
 
 
-def _read_in_file_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_in_file_order(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
     """A CSV table under ``schema``. If that starts with a place column, it is numbered here rather than read."""
     place, *fields = schema.fields
     if place.name not in PLACE_COLUMNS:
-        return read_csv(spark, path, schema, line_breaks=False)
+        return read_csv(spark, path, schema, line_breaks=line_breaks)
     origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    rows = read_csv(spark, path, StructType(fields), line_breaks=False).withColumn("_origin", origin)
+    rows = read_csv(spark, path, StructType(fields), line_breaks=line_breaks).withColumn("_origin", origin)
     numbered, _ = number_rows(rows, ["_origin"], place.name)
     return numbered.select(schema.names)
 
 
-def import_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_csv_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Convert each ``<table>.csv`` file or folder into an input table for the other jobs.
 
-    CSV files have no row keys, so ``txn_id`` and ``row_order`` are numbered in file order.
+    CSV files have no row keys, so ``txn_id`` and ``row_order`` are numbered in file order, from 0.
+    ``line_breaks`` allows them inside quoted fields, but then each file is read by a single task.
     An existing table is never replaced. Returns the path and row count of each new one.
     """
     folder = output_dir or new_folder(spark, "imported")
     sources = {table: files.join(data_dir, f"{table}.csv") for table in TABLES}
 
     def convert(table: str) -> tuple[str, str, int]:
-        _read_in_file_order(spark, sources[table], TABLES[table]).write.parquet(table_path(folder, table))
+        _read_in_file_order(spark, sources[table], TABLES[table], line_breaks).write.parquet(table_path(folder, table))
         return table, table_path(folder, table), read_table(spark, folder, table).count()
 
     imported = map_concurrently(spark, convert, [table for table in TABLES if files.exists(spark, sources[table])])

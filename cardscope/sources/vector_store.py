@@ -1,12 +1,10 @@
 """Sparse feature vectors in Parquet, one per card, which MLlib reads as its own vector type."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cardscope.sources.workspace import Workspace
-
 VECTOR = "vector"
 _MAX_WIDTH = 2**31 - 1
 
@@ -34,11 +32,11 @@ def followed_by(dense: str) -> Column:
     )
 
 
-def read_vectors(workspace: Workspace, name: str) -> DataFrame:
-    """A stored table whose ``sparse_vector`` column is read as an MLlib vector."""
-    stored = workspace.read(name).schema
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, with its ``sparse_vector`` column read as an MLlib vector if it has one."""
+    stored = spark.read.parquet(path).schema
     fields = [StructField(VECTOR, VectorUDT()) if field.name == VECTOR else field for field in stored]
-    return workspace.spark.read.schema(StructType(fields)).parquet(workspace.path("tables", name))
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def vector_entries(vectors: DataFrame) -> DataFrame:

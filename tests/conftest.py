@@ -5,7 +5,7 @@ import pytest
 
 from cardscope.runtime.session import build_session
 from cardscope.runtime.settings import MIN_PIECE_ROWS
-from tests.support import odd_tables
+from tests.support import learnable_tables, odd_tables
 from tests.support.tables import write_tables
 
 
@@ -43,6 +43,19 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    tables, _ = learnable_tables.build()
+    return write_tables(tmp_path_factory.mktemp("learnable"), **tables)
+
+
+@pytest.fixture(scope="session")
+def true_scores():
+    """The loyalty score of every card in ``learnable_dir``, test cards included."""
+    _, scores = learnable_tables.build()
+    return scores
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""
