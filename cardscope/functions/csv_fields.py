@@ -19,16 +19,16 @@ _SHAPES = {
 }
 
 
-def split_record(line: Column, width: int) -> Column:
-    """The fields of a record, quotes still on; null unless there are ``width`` well-quoted ones."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1))
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def split_record(line: Column) -> Column:
+    """The texts of a record's fields; null if a quote is unclosed or misplaced. Most lines have none to look at."""
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(fields, _unquote))
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:

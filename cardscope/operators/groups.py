@@ -98,8 +98,8 @@ class SplitGroups(_Grouped):
         return self._piecewise(WholeGroups.with_running_totals, order, weights, totals, self._sum_of_known)
 
     def concatenate(self, order: Sequence[str], texts: Sequence[str], separator: str, total: str) -> DataFrame:
-        pieces = self._pieces(order)
-        joined = pieces.with_rows(pieces.rows.repartition(*pieces.keys)).concatenate(order, texts, separator, total)
+        _, pieces = self._cut(order)
+        joined = pieces.concatenate(order, texts, separator, total)
         return WholeGroups(joined, self.keys).concatenate([_PIECE], texts, separator, total)
 
     @staticmethod
@@ -123,9 +123,9 @@ class SplitGroups(_Grouped):
         The latter is the same scan over two rows per piece: an empty one that opens it, and one
         that closes it with the aggregates ``of_piece``.
         """
-        pieces = self._pieces(order)
+        in_place, pieces = self._cut(order)
         before = {name: f"_before_piece_{name}" for name in values}
-        edges = pieces.rows.groupBy(*pieces.keys).agg(*named(of_piece))
+        edges = in_place.groupBy(*pieces.keys).agg(*named(of_piece))
         edges = edges.withColumn("_closes", F.explode(F.lit([False, True])))
         closing_values = {alias: F.when(F.col("_closes"), F.col(name)) for name, alias in before.items()}
         scanned = scan(WholeGroups(edges, self.keys), [_PIECE, "_closes"], **closing_values).rows
@@ -135,8 +135,8 @@ class SplitGroups(_Grouped):
         repaired = {name: combine(F.col(name), F.col(alias)) for name, alias in before.items()}
         return self.with_rows(rows.withColumns(repaired).drop(_PIECE, *before.values()))
 
-    def _pieces(self, order: Sequence[str]) -> WholeGroups:
-        """The rows in consecutive pieces of about ``hot.piece_rows``.
+    def _cut(self, order: Sequence[str]) -> tuple[DataFrame, WholeGroups]:
+        """The rows in consecutive pieces of about ``hot.piece_rows``: where they lie, and shuffled to a task each.
 
         The cuts become constants of the plan, so a retried task divides its rows exactly as the
         first attempt did, which ``repartitionByRange`` only guarantees after a stored copy.
@@ -153,7 +153,7 @@ class SplitGroups(_Grouped):
         for bit in reversed(range(count.bit_length())):
             further = F.col(_PIECE) + (1 << bit)
             rows = rows.withColumn(_PIECE, F.when(F.get(cuts, further) <= position, further).otherwise(F.col(_PIECE)))
-        return WholeGroups(rows, (*self.keys, _PIECE))
+        return rows, WholeGroups(rows.repartitionById(max(count, 1), _PIECE), (*self.keys, _PIECE))
 
 
 Groups = WholeGroups | SplitGroups

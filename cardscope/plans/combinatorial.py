@@ -90,13 +90,17 @@ def sums_per_level(encoded: KeyedRows, cards: DataFrame) -> DataFrame:
     return encoded.per_part(per_card).select("card_id", category.alias("category"), "level", *CROSS_MEASURES, "split")
 
 
+def _stage_cross_sums(workspace: Workspace, encoded: KeyedRows, cards: DataFrame) -> DataFrame:
+    return workspace.stage("cross_sums", lambda: sums_per_level(encoded, cards), partition_by="split")
+
+
 def cross_sums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each listed card's raw amounts and installments, summed at every level of twelve purchase categories.
 
     The sums are stored as ``cross_sums/split=train`` and ``cross_sums/split=test``.
     """
-    sums = sums_per_level(read_encoded_by_card(spark, data_dir), read_cards(spark, data_dir))
-    return Workspace(spark, output_dir).write("cross_sums", sums, partition_by="split").drop("split")
+    encoded, cards = read_encoded_by_card(spark, data_dir), read_cards(spark, data_dir)
+    return _stage_cross_sums(Workspace(spark, output_dir), encoded, cards).drop("split")
 
 
 def statistics_per_segment(enriched: KeyedRows) -> DataFrame:
@@ -112,8 +116,7 @@ def statistics_per_segment(enriched: KeyedRows) -> DataFrame:
 
 def segment_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """112 statistics of each card's enriched purchases before its last month, from then on, and in all."""
-    workspace = open_workspace(spark, data_dir, output_dir)
-    return statistics_per_segment(by_card(stage_enriched_purchases(workspace, data_dir)))
+    return statistics_per_segment(by_card(stage_enriched_purchases(Workspace(spark, output_dir), data_dir)))
 
 
 def _stage_blocks(workspace: Workspace, data_dir: str) -> tuple[DataFrame, FeatureBlock]:
@@ -126,7 +129,7 @@ def _stage_blocks(workspace: Workspace, data_dir: str) -> tuple[DataFrame, Featu
     )
 
     def cross_block() -> FeatureBlock:
-        sums = workspace.stage("cross_sums", lambda: sums_per_level(enriched, cards), partition_by="split")
+        sums = _stage_cross_sums(workspace, enriched, cards)
         return FeatureBlock.from_levels(sums, "card_id", ["category", "level"], CROSS_MEASURES)
 
     def segment_block() -> FeatureBlock:

@@ -13,7 +13,7 @@ from cardscope.operators.bounded import collect_layout, local_table
 from cardscope.operators.relational import named, union_all
 from cardscope.runtime.concurrency import map_concurrently, run_concurrently
 from cardscope.runtime.scratch import materialize
-from cardscope.sources.prediction_store import load_predictions, save_predictions
+from cardscope.sources.prediction_store import PredictionStore
 from cardscope.sources.tables import read_cards, read_table, read_template
 from cardscope.sources.workspace import Workspace
 
@@ -41,17 +41,17 @@ def prediction_store(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The first model's main task is then saved once more, as after retraining, which replaces only its rows.
     """
-    workspace = Workspace(spark, output_dir)
+    store = PredictionStore(Workspace(spark, output_dir), "delivered_predictions")
     delivered = read_table(spark, data_dir, "base_predictions")
 
     def save(model_and_task: Sequence[str]) -> None:
         model, task = model_and_task
         rows = delivered.where((F.col("model") == model) & (F.col("task") == task))
-        save_predictions(workspace, model, task, rows.distinct())
+        store.save(model, task, rows.distinct())
 
     map_concurrently(spark, save, collect_layout(delivered.select("model", "task"), "the prediction store"))
     save((MODELS[0], ALL))
-    stored = blending.side_by_side(load_predictions(workspace), MODELS)
+    stored = blending.side_by_side(store.load(), MODELS)
     return stored.join(read_cards(spark, data_dir), "card_id", "left").select(
         "task", "card_id", "split", *MODELS, blending.mean_of(MODELS).isNotNull().alias("complete")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardscope.functions.csv_fields import parse_value, split_record, unquote
+from cardscope.functions.csv_fields import parse_value, split_record
 from cardscope.operators.bounded import local_table
 from cardscope.operators.ordering import number_rows
 from cardscope.operators.relational import named, union_all
@@ -16,6 +16,14 @@ from cardscope.sources.schemas import PLACE_COLUMNS, PURCHASE, REQUIRED_PURCHASE
 from cardscope.sources.tables import read_table, table_path
 from cardscope.sources.workspace import Workspace
 
+# The other names under which some tables are delivered as CSV.
+DELIVERED_AS = {
+    "train_cards": "train",
+    "test_cards": "test",
+    "new_transactions": "new_merchant_transactions",
+    "score_template": "sample_submission",
+}
+
 
 def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the typed purchase columns to each ``raw_line`` that is not empty or a header.
@@ -24,15 +32,17 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     Only an ``ok`` line has values; only the others keep their ``raw_line``.
     """
     texts = {name: F.col(f"_text_{name}") for name in PURCHASE.names}
+    fields = {f"_text_{name}": F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(texts)}
     parsed = (
         lines.where(~F.col("raw_line").isin("", ",".join(PURCHASE.names)))
-        .withColumn("_fields", split_record(F.col("raw_line"), len(PURCHASE)))
-        .withColumns({f"_text_{name}": unquote(F.col("_fields")[place]) for place, name in enumerate(PURCHASE.names)})
+        .withColumn("_fields", split_record(F.col("raw_line")))
+        .withColumns(fields)
         .withColumns({field.name: parse_value(texts[field.name], field.dataType) for field in PURCHASE})
     )
+    malformed = ~F.array_size("_fields").eqNullSafe(len(PURCHASE))
     unreadable = F.greatest(*(text.isNotNull() & F.isnull(name) for name, text in texts.items()))
     incomplete = F.greatest(*map(F.isnull, REQUIRED_PURCHASE_COLUMNS))
-    status = F.when(F.isnull("_fields"), "malformed").when(unreadable, "bad_value").when(incomplete, "missing")
+    status = F.when(malformed, "malformed").when(unreadable, "bad_value").when(incomplete, "missing")
     is_ok = F.col("status") == "ok"
     return parsed.withColumn("status", status.otherwise("ok")).select(
         *lines.drop("raw_line").columns,
@@ -56,6 +66,13 @@ def ingest_purchase_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     return union_all([accepted, rejected.drop("raw_line")])
 
 
+def _find_csv_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The path of every table that the folder holds as CSV; a table's own name wins over its other one."""
+    names = [*DELIVERED_AS.items(), *((table, table) for table in TABLES)]
+    paths = ((table, files.join(data_dir, f"{name}.csv")) for table, name in names)
+    return {table: path for table, path in paths if files.exists(spark, path)}
+
+
 def _read_in_file_order(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
     """A CSV table under ``schema``. If that starts with a place column, it is numbered here rather than read."""
     place, *fields = schema.fields
@@ -77,11 +94,11 @@ def import_csv_tables(
     An existing table is never replaced. Returns the path and row count of each new one.
     """
     folder = output_dir or new_folder(spark, "imported")
-    sources = {table: files.join(data_dir, f"{table}.csv") for table in TABLES}
+    sources = _find_csv_tables(spark, data_dir)
 
     def convert(table: str) -> tuple[str, str, int]:
         _read_in_file_order(spark, sources[table], TABLES[table], line_breaks).write.parquet(table_path(folder, table))
         return table, table_path(folder, table), read_table(spark, folder, table).count()
 
-    imported = map_concurrently(spark, convert, [table for table in TABLES if files.exists(spark, sources[table])])
+    imported = map_concurrently(spark, convert, sources)
     return local_table(spark, imported, "table_name string, path string, row_count bigint")

@@ -53,6 +53,7 @@ def iqr_outliers(spark: SparkSession, data_dir: str, whisker: float = 1.5) -> Da
     per_log = distribution(amounts, ["source"], "amount", {"q1": interpolated(1, 4), "q3": interpolated(3, 4)})
     reach = whisker * (F.col("q3") - F.col("q1"))
     capped = clip(F.col("amount"), F.col("q1") - reach, F.col("q3") + reach)
+    # The quartiles have one row per log.
     return amounts.join(F.broadcast(per_log), "source").select(
         *amounts.columns, (capped != F.col("amount")).alias("is_outlier"), capped.alias("capped_amount")
     )

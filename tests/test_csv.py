@@ -79,7 +79,8 @@ def parse_line(line):
 @pytest.fixture(scope="module")
 def odd_feed_dir(tmp_path_factory):
     good = ",".join(GOOD_FIELDS)
-    lines = [None, "", HEADER, HEADER.upper(), good, good, good[:40], good * 800, '"' + "x," * 40_000, "," * 13]
+    lines = [None, "", HEADER, HEADER.upper(), good, good, good[:40], good + ",", "," * 13]
+    lines += [good * 800, '"' + "x," * 40_000, '"x",' * 40_000, '"' + '""x' * 40_000 + '"']
     for place in range(len(GOOD_FIELDS)):
         lines += [",".join([*GOOD_FIELDS[:place], field, *GOOD_FIELDS[place + 1 :]]) for field in ODD_FIELDS]
     feed = [{"line_no": 3 * number, "file_name": "a.csv", "raw_line": line} for number, line in enumerate(lines)]
@@ -120,7 +121,7 @@ def test_imported_rows_are_numbered_in_file_order_across_splits(spark, setting,
     setting("spark.sql.files.maxPartitionBytes", "3000")
     cards = [f"C_{number}" for number in random.Random(4).sample(range(1000), 300)]
     lines = [",".join(["Y", card_id, *GOOD_FIELDS[2:]]) for card_id in cards]
-    delivery = tmp_path / "new_transactions.csv"
+    delivery = tmp_path / "new_merchant_transactions.csv"
     delivery.mkdir()
     (delivery / "1.csv").write_text("\n".join([HEADER, *lines[:80]]))
     (delivery / "2.csv").write_text("\r\n".join([HEADER, *lines[80:]]))

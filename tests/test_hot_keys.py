@@ -129,6 +129,11 @@ def test_windows_spread_a_hot_key(rows, split_hot_keys, unmerged_partitions):
     assert largest_partition(KeyedRows.of(rows, ["key"]).per_part(compute)) < 0.15 * ROWS
 
 
+def test_pieces_are_not_merged_again_for_being_small(rows, split_hot_keys):
+    _, hot_part = KeyedRows.of(rows, ["key"]).parts
+    assert largest_partition(COMPUTATIONS["running totals"](hot_part)) < 0.1 * ROWS
+
+
 def test_the_cache_is_released_even_after_a_failure(rows, split_hot_keys):
     with pytest.raises(RuntimeError), KeyedRows.of(rows, ["key"]).cached() as cached:
         assert cached.rows.count() == ROWS
