@@ -59,6 +59,8 @@ def names_matching(names: Iterable[str], rules: Sequence[Sequence[str]]) -> list
 
 
 class NarrowType(NamedTuple):
+    """A column's extreme values, and the narrowest type that holds them."""
+
     column_name: str
     minimum: float | None
     maximum: float | None

@@ -102,6 +102,7 @@ class LevelMeans:
 
     @classmethod
     def fit(cls, rows: DataFrame, dimensions: Sequence[str], measure: str, within: Sequence[str] = ()) -> Self:
+        """Take the means of all dimensions in one scan."""
         groupings = [[*within, dimension] for dimension in dimensions]
         means = rows.groupingSets(groupings, *within, *dimensions).agg(F.avg(measure).alias("_mean"))
         few = localize_if_small(means, MAX_INLINE_VALUES)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.functions.arithmetic import constant_array
-from cardscope.runtime.scratch import checkpoint
+from cardscope.operators.keyed import KeyedRows
+from cardscope.runtime.scratch import checkpoint, materialize
 
 # `monotonically_increasing_id` keeps the row's index in its low bits and the partition above them.
 _INDEX_BITS = 33
@@ -28,6 +29,16 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> tu
     return ordered.withColumn(name, constant_array(starts, "bigint")[partition] + index), starts[-1]
 
 
+def with_offsets(groups: DataFrame, order: Sequence[str]) -> DataFrame:
+    """To a table with one row per group and its ``count`` of rows, add the rows in all earlier groups as ``offset``.
+
+    With these, a large table can be numbered group by group, without being sorted as a whole.
+    """
+    whole = KeyedRows.of(materialize(groups.withColumn("_whole", F.lit(True))), ["_whole"])
+    totals = whole.per_part(lambda part: part.with_running_totals(order, offset=F.col("count")).rows)
+    return materialize(totals.withColumn("offset", F.col("offset") - F.col("count")).drop("_whole"))
+
+
 def _shuffled(rows: DataFrame, key: str, seed: int | str, name: str) -> tuple[DataFrame, int]:
     """The keys, numbered in a random order that depends on nothing but the keys and the seed."""
     return number_rows(rows.select(key), [F.xxhash64(F.lit(str(seed)), key), key], name)

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from cardscope.functions.csv_fields import parse_value, split_record
 from cardscope.operators.bounded import local_table
-from cardscope.operators.ordering import number_rows
+from cardscope.operators.hot_keys import HotKeys, lookup
+from cardscope.operators.ordering import with_offsets
 from cardscope.operators.relational import named, union_all
 from cardscope.runtime import files
 from cardscope.runtime.concurrency import map_concurrently
@@ -78,10 +79,13 @@ def _read_in_file_order(spark: SparkSession, path: str, schema: StructType, line
     place, *fields = schema.fields
     if place.name not in PLACE_COLUMNS:
         return read_csv(spark, path, schema, line_breaks=line_breaks)
-    origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    rows = read_csv(spark, path, StructType(fields), line_breaks=line_breaks).withColumn("_origin", origin)
-    numbered, _ = number_rows(rows, ["_origin"], place.name)
-    return numbered.select(schema.names)
+    # One task reads a block of a file from start to end, so the ids within a block are consecutive.
+    block = ["file_path", "file_block_start"]
+    origin = [*(F.col("_metadata")[name].alias(name) for name in block), F.monotonically_increasing_id().alias("id")]
+    rows = materialize(read_csv(spark, path, StructType(fields), line_breaks=line_breaks).select("*", *origin))
+    blocks = with_offsets(rows.groupBy(block).agg(F.count("*").alias("count"), F.min("id").alias("first_id")), block)
+    placed = lookup(rows, blocks, HotKeys.from_counts(blocks, block, F.col("count")), ["id"])
+    return placed.withColumn(place.name, F.expr("offset + id - first_id")).select(schema.names)
 
 
 def import_csv_tables(

@@ -1,5 +1,6 @@
 """Cleaning of the purchase logs, and the columns derived for each purchase."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -80,8 +81,8 @@ def month_diff(as_of: date) -> Column:
 
 
 def decayed(amount: Column, rate: float, age_in_days: Column) -> Column:
-    """The weight that an amount keeps after so many days."""
-    return amount * F.pow(rate, age_in_days)
+    """``amount * rate ** age_in_days``, by way of ``exp``, which is much cheaper than ``pow``."""
+    return amount * F.exp(age_in_days * math.log(rate))
 
 
 def clean_purchases(purchases: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardscope.operators.bounded import local_table
 from cardscope.operators.cleaning import cast_columns, fit_narrow_types
-from cardscope.operators.ordering import number_rows
+from cardscope.operators.groups import Groups
+from cardscope.operators.ordering import with_offsets
 from cardscope.plans.purchases import by_card
 from cardscope.runtime.concurrency import map_concurrently
 from cardscope.sources.csv_tables import read_csv, write_csv
@@ -43,9 +44,15 @@ def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def sort_purchase_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history in card and time order, with each purchase's place in the log and in its card, from 1."""
     log = by_card(read_table(spark, data_dir, LOGS["historical"]))
-    time_order = ["purchase_date", "txn_id"]
-    placed = log.per_part(lambda cards: cards.with_running_totals(time_order, card_position=F.lit(1)).rows)
-    ordered, _ = number_rows(placed, ["card_id", "card_position"], "log_position")
-    from_one = ordered.withColumn("log_position", F.col("log_position") + 1)
-    stored = Workspace(spark, output_dir).write("sorted_history", from_one)
+    cards = with_offsets(log.rows.groupBy("card_id").count(), ["card_id"])
+
+    def with_positions(purchases: Groups) -> DataFrame:
+        rows = purchases.join(cards).with_running_totals(["purchase_date", "txn_id"], card_position=F.lit(1)).rows
+        return rows.selectExpr(*log.rows.columns, "offset + card_position AS log_position", "card_position")
+
+    # Known positions fill the files evenly, and spare the extra pass in which a sort would sample its bounds.
+    rows_per_file = log.hot.piece_rows
+    file_number = F.expr(f"int((log_position - 1) DIV {rows_per_file})")
+    in_files = log.per_part(with_positions).repartitionById(log.rows.count() // rows_per_file + 1, file_number)
+    stored = Workspace(spark, output_dir).write("sorted_history", in_files.sortWithinPartitions("log_position"))
     return stored.select("txn_id", "card_id", "purchase_date", "log_position", "card_position")

@@ -14,6 +14,8 @@ from cardscope.runtime import files
 
 
 class Commit(NamedTuple):
+    """One finished upsert. Versions count from 0; the label is the writer's name for the change."""
+
     version: int
     label: str
     has_snapshot: bool
@@ -47,6 +49,7 @@ class KeyedTable:
         return sorted(self._known.values())
 
     def has(self, label: str) -> bool:
+        """Whether a commit with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
     def read(self) -> DataFrame:

@@ -59,6 +59,7 @@ class Workspace:
         return self.spark.read.schema(schema).parquet(path)
 
     def is_done(self, step: str, settings: object = ()) -> bool:
+        """Whether the step was finished on the same inputs and with the same settings."""
         marker = self.path("progress", step)
         return files.exists(self.spark, marker) and files.read_text(self.spark, marker) == self._stamp(settings)
 

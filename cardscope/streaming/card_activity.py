@@ -7,14 +7,23 @@ before it is shuffled or merged, so a busy card costs one row. Run a job again w
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardscope.functions.statistics import value_mask
 from cardscope.plans.purchases import DECAY_RATES, decayed, money
+from cardscope.sources.keyed_table import KeyedTable
 from cardscope.sources.workspace import Workspace
-from cardscope.streaming.purchase_stream import Pace, maintain_table, stream_purchases
+from cardscope.streaming.purchase_stream import Pace, maintain_table, run_stream, stream_purchases
 
 _SPEND_RATES = {f"spend_{round(rate * 100)}": rate for rate in sorted(DECAY_RATES.values(), reverse=True)}
 
+_MONTH = ["card_id", "month_start"]
+_MONTH_COLUMNS = """
+    card_id string, month_start date, purchases bigint, amount_sum double, days bigint, merchant_count bigint
+"""
+_VISIT = [*_MONTH, "merchant_id"]
+_VISIT_COLUMNS = "card_id string, month_start date, merchant_id string"
+
 
 def stream_card_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -59,23 +68,54 @@ def stream_decayed_spend(
     return maintain_table(purchases, Workspace(spark, output_dir), "decayed_spend", ["card_id"], pace, _merge_spend)
 
 
+def _visit_totals(purchases: DataFrame, seen: DataFrame) -> DataFrame:
+    """What each visit, a card's purchases at one merchant in one month, adds to that month.
+
+    ``days`` has a bit per day of the month. ``merchant_count`` is 1 unless the visit was ``seen`` before.
+    """
+    day = F.col("purchase_date").cast("date")
+    return (
+        purchases.withColumns({"month_start": F.trunc(day, "month"), "day": F.dayofmonth(day)})
+        .groupBy(_VISIT)
+        .agg(F.count("*").alias("purchases"), F.sum(money()).alias("amount_sum"), value_mask("day").alias("days"))
+        .join(seen.withColumn("seen", F.lit(True)), _VISIT, "left")
+        .withColumn("merchant_count", F.expr("bigint(merchant_id IS NOT NULL AND seen IS NULL)"))
+    )
+
+
+def _merge_months(stored: DataFrame, visits: DataFrame) -> DataFrame:
+    """One row for each month in ``visits``, with these added to its stored row."""
+    touched = stored.join(visits.select(_MONTH).distinct(), _MONTH, "left_semi")
+    return (
+        touched.unionByName(visits.select(stored.columns))
+        .groupBy(_MONTH)
+        .agg(
+            F.sum("purchases").alias("purchases"),
+            F.sum("amount_sum").alias("amount_sum"),
+            F.bit_or("days").alias("days"),
+            F.sum("merchant_count").alias("merchant_count"),
+        )
+    )
+
+
 def stream_monthly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each card's purchases, spend, and exact active days and merchants per calendar month current.
 
-    The days of a month are a bit mask, and its merchants are counted from a stream of first visits.
-    So no state entry grows with its card, and a late purchase corrects the stored row of its month.
+    A late purchase corrects the stored row of its own month. The merchants that have been counted
+    are kept in a second table, so that no row grows with its card.
     """
-    day, month = F.col("purchase_date").cast("date"), ["card_id", "month_start"]
-    purchases = stream_purchases(spark, data_dir, "historical", pace).withColumn("month_start", F.trunc(day, "month"))
-    spend = purchases.select(*month, F.dayofmonth(day).alias("day"), money().alias("amount"))
-    first_visits = purchases.select(*month, "merchant_id").dropDuplicates()
-    events = spend.unionByName(first_visits, allowMissingColumns=True)
-    activity = events.groupBy(month).agg(
-        F.count("day").alias("purchases"),
-        F.sum("amount").alias("amount_sum"),
-        F.bit_count(value_mask("day")).cast("bigint").alias("active_days"),
-        F.count("merchant_id").alias("merchant_count"),
-    )
-    return maintain_table(activity, Workspace(spark, output_dir), "monthly_activity", month, pace)
+    workspace = Workspace(spark, output_dir)
+    months = KeyedTable(spark, workspace.path("tables", "monthly_activity"), _MONTH, StructType.fromDDL(_MONTH_COLUMNS))
+    seen = KeyedTable(spark, workspace.path("tables", "monthly_visits"), _VISIT, StructType.fromDDL(_VISIT_COLUMNS))
+
+    def store(batch: DataFrame, number: int) -> None:
+        visits = workspace.write("monthly_batch", _visit_totals(batch, seen.read()))
+        # The months go first, so that a batch which is offered again never finds its own visits already seen.
+        months.upsert(f"batch {number}", _merge_months(months.read(), visits))
+        seen.upsert(f"batch {number}", visits.where(F.col("merchant_count") == 1).select(_VISIT))
+
+    run_stream(stream_purchases(spark, data_dir, "historical", pace), workspace, "monthly_activity", pace, store)
+    active_days = F.bit_count("days").cast("bigint").alias("active_days")
+    return months.read().select(*_MONTH, "purchases", "amount_sum", active_days, "merchant_count")

@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -Xmn1g",
         # Every aggregation and sort starts by taking a page, which is 64 MB by default.
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",

@@ -80,7 +80,7 @@ def assert_same_table(actual, expected):
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
-            assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist(), name
+            assert actual[name].is_null().equals(expected[name].is_null()), name
             found, wanted = actual[name].drop_null(), expected[name].drop_null()
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, equal_nan=False, err_msg=name)
         elif not actual[name].equals(expected[name]):

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardscope.plans import refresh_sql
 from cardscope.plans.refresh import CardTotals
@@ -13,8 +14,8 @@ from cardscope.runtime import files
 from cardscope.sources.schemas import LOGS
 from cardscope.sources.tables import read_purchases
 from cardscope.sources.workspace import Workspace
-from cardscope.streaming import card_activity, card_activity_sql, enrichment, enrichment_sql, purchase_stream
-from cardscope.streaming.purchase_stream import Pace, run_stream
+from cardscope.streaming import card_activity, card_activity_sql, enrichment, enrichment_sql
+from cardscope.streaming.purchase_stream import Pace
 from tests.support import odd_tables
 from tests.support.tables import as_arrow, assert_matches_sql, records
 
@@ -46,15 +47,31 @@ class Arrivals:
         return path
 
 
-def stopping_after_second_batch(stream, workspace, name, pace, store):
-    """Like ``run_stream``, but fails when a batch has been stored and Spark has not yet noted that."""
+def stop_after_second_batch(patch):
+    """Make streams fail when their second batch has been stored and Spark has not yet noted that."""
+    for_each_batch = DataStreamWriter.foreachBatch
 
-    def store_then_stop(batch, number):
-        store(batch, number)
-        if number == 1:
+    def with_a_stop(writer, store):
+        def store_then_stop(batch, number):
+            store(batch, number)
+            if number == 1:
+                raise RuntimeError("stopped by the test")
+
+        return for_each_batch(writer, store_then_stop)
+
+    patch.setattr(DataStreamWriter, "foreachBatch", with_a_stop)
+
+
+def stop_before_commit(patch, table):
+    """Make upserts into the named table fail when their rows are written but not yet recorded."""
+    publish_text = files.publish_text
+
+    def publish_or_stop(spark, path, text):
+        if f"/{table}/" in path:
             raise RuntimeError("stopped by the test")
+        publish_text(spark, path, text)
 
-    run_stream(stream, workspace, name, pace, store_then_stop)
+    patch.setattr(files, "publish_text", publish_or_stop)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -68,8 +85,7 @@ def test_a_stream_resumes_without_losing_or_repeating_a_purchase(spark, setting,
     arrivals.deliver(0)
     arrivals.deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(purchase_stream, "run_stream", stopping_after_second_batch)
-        patch.setattr(enrichment, "run_stream", stopping_after_second_batch)
+        stop_after_second_batch(patch)
         job(spark, data_dir, output_dir, ONE_FILE_PER_BATCH)
 
     # The last file was written years ago and copied in with its date.
@@ -77,15 +93,25 @@ def test_a_stream_resumes_without_losing_or_repeating_a_purchase(spark, setting,
     assert_matches_sql(job(spark, data_dir, output_dir, ONE_FILE_PER_BATCH), sql, data_dir)
 
 
-def test_a_stop_during_a_merge_leaves_the_earlier_totals(spark, odd_dir, monkeypatch, tmp_path):
-    def stop(*arguments):
-        raise RuntimeError("stopped by the test")
+def test_monthly_activity_survives_a_stop_between_its_two_tables(spark, monkeypatch, tmp_path):
+    data_dir, output_dir = tmp_path / "tables", tmp_path / "out"
+    arrivals = Arrivals(data_dir, "historical")
+    arrivals.deliver(0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_before_commit(patch, "monthly_visits")
+        card_activity.stream_monthly_activity(spark, data_dir, output_dir)
+
+    arrivals.deliver(1)
+    months = card_activity.stream_monthly_activity(spark, data_dir, output_dir)
+    assert_matches_sql(months, card_activity_sql.MONTHLY_ACTIVITY, data_dir)
+
 
+def test_a_stop_during_a_merge_leaves_the_earlier_totals(spark, odd_dir, monkeypatch, tmp_path):
     totals = CardTotals(Workspace(spark, tmp_path))
     totals.merge("history", read_purchases(spark, odd_dir, "historical"))
     before = records(totals.read(), "card_id")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
-        patch.setattr(files, "publish_text", stop)
+        stop_before_commit(patch, "delivered_card_totals")
         totals.merge("march", read_purchases(spark, odd_dir, "new"))
 
     reopened = CardTotals(Workspace(spark, tmp_path))
