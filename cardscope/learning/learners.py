@@ -24,6 +24,9 @@ _PREDICTION, _HELD_OUT = "_prediction", "_held_out"
 # Every tree level is a Spark job, so the default limit is sized for a first run. Raise it for accuracy.
 DEFAULT_ROUNDS = 10
 
+# The share by which a tree must lower the held-out error. MLlib's default of 1% would stop slow learners at once.
+_LEAST_GAIN = 1e-9
+
 # MLlib trees reject nulls and infinities. They only compare values, so finite stand-ins keep
 # the order: infinities at the two ends, and nulls below everything, where a split can isolate them.
 _EXTREME, _MISSING = 1e30, -1e31
@@ -127,7 +130,7 @@ class Boosting:
             featureSubsetStrategy=str(self.feature_fraction) if self.feature_fraction < 1 else "all",
             maxIter=self.rounds,
             maxBins=self.max_bins,
-            validationTol=0.0,
+            validationTol=_LEAST_GAIN,
             seed=self.seed,
         )
         if held_out is not None:
