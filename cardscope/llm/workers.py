@@ -1,0 +1,41 @@
+"""Running this package's NumPy code in tasks, also on executors where the library is not installed."""
+
+import functools
+import io
+import zipfile
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardscope.runtime import files
+from cardscope.runtime.scratch import new_folder
+
+_LIBRARY = Path(__file__).parents[1]
+
+
+@functools.cache
+def _ship_library(spark: SparkSession) -> None:
+    """Hand the sources to the executors through the shared folder, unless they were submitted as an archive."""
+    if not _LIBRARY.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(_LIBRARY.rglob("*.py")):
+            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
+    path = new_folder(spark, "library") + ".zip"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
+def arrow_column(function: Callable, result_type: str, argument: Column) -> Column:
+    """A column computed by a function from one Arrow array to another."""
+    _ship_library(SparkSession.active())
+    return F.arrow_udf(function, result_type)(argument)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """A table computed by a function from each partition's Arrow batches to other batches."""
+    _ship_library(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
