@@ -9,28 +9,21 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.llm.columns import SPACED_WORD, let, matched_chars, matches, share, text_or_empty, unused_name
+from cardscope.llm import text_features
+from cardscope.llm.columns import SPACED_WORD, with_fields
 from cardscope.llm.label_model import LabelModel
 from cardscope.llm.tables import bounded_sample
-from cardscope.operators.relational import named, one_row_each
-from cardscope.runtime.scratch import materialize
+from cardscope.operators.relational import one_row_each
+from cardscope.runtime.scratch import new_folder
+from cardscope.sources.vector_store import VECTOR, read_vectors, sparse_vector
 
 Labeller = Callable[[Column], Column]
 
-# Frequent function words of English, Spanish, German and French.
-STOP_WORDS = """
-the of and to in a is that it for as with was on by
-de la que el en y los del las un por con no se para
-der die und den von zu das mit ist des ein im für
-le les et une du est pas dans pour au sur
-""".split()
-
 _MIN_WORDS = 10
 _TRAINING_TASKS = 8
 
@@ -39,7 +32,7 @@ def _vote(bad: Column, good: Column) -> Column:
     return F.when(bad, -1).when(good, 1).otherwise(0)
 
 
-# Each takes the struct that `_measures` gives. Shares are per word, except that letters and capitals are per character.
+# Each votes on the struct that `text_features.measures` gives.
 LABELLERS: Mapping[str, Labeller] = {
     "letters": lambda of: _vote(of["letters"] < 0.86, of["letters"] > 0.92),
     "symbols": lambda of: _vote(of["symbols"] > 0.15, of["symbols"] < 0.02),
@@ -52,61 +45,19 @@ LABELLERS: Mapping[str, Labeller] = {
 }
 
 
-def _measures(text: Column) -> Column:
-    def measure(words: Column, fresh: Column) -> Column:
-        count, characters = F.array_size(words), F.length(F.array_join(words, ""))
-        pairs = F.transform(words, lambda word, index: F.xxhash64(word, F.get(words, index - 1)))
-        plain = F.filter(fresh, lambda word: word.rlike(r"^\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*[.,;:!?]?$"))
-        measures = {
-            "words": count,
-            "letters": share(matched_chars(text, r"\p{L}+"), characters),
-            "capitals": share(matched_chars(text, r"\p{Lu}+"), characters),
-            "symbols": share(matched_chars(text, r"[#*$%&|<>!^~_=\\]+"), count),
-            "plain_words": share(F.array_size(plain), count),
-            "stutter": share(count - F.array_size(fresh), count),
-            "distinct_pairs": share(F.array_size(F.array_distinct(pairs)), count),
-            "stop_words": share(F.array_size(F.filter(fresh, lambda word: word.isin(STOP_WORDS))), count),
-        }
-        return F.struct(*named(measures))
-
-    def measure_words(words: Column) -> Column:
-        without_stutter = F.filter(words, lambda word, index: ~word.eqNullSafe(F.get(words, index - 1)))
-        return let(without_stutter, lambda fresh: measure(words, fresh))
-
-    return let(matches(text, SPACED_WORD), measure_words)
-
-
-def votes(text: Column, labellers: Mapping[str, Labeller] = LABELLERS) -> Column:
-    """The array of all labellers' votes on a text."""
-    return let(_measures(text_or_empty(text)), lambda own: F.array(*(vote(own) for vote in labellers.values())))
-
-
-def _terms(text: Column) -> Column:
-    """Every word, and its shape: ``Hello,`` has the shape ``Aa,`` and a word that repeats the one before has ``=``."""
-    shaped = F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}&&\P{Lu}]+", "a"), r"\p{Lu}+", "A")
-
-    def with_shapes(words: Column) -> Column:
-        def term(shape: Column, index: Column) -> Column:
-            # No word holds a space, so the leading one keeps shapes apart from words.
-            return F.concat(F.lit(" "), F.when(words[index] == F.get(words, index - 1), "=").otherwise(shape))
-
-        return F.concat(words, F.transform(matches(shaped, SPACED_WORD), term))
-
-    return let(matches(text, SPACED_WORD), with_shapes)
-
-
-def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
-    hashing = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts")
-    counted = hashing.transform(rows.withColumn("terms", _terms(text_or_empty())))
-    return Normalizer(inputCol="counts", outputCol="features").transform(counted).drop("terms", "counts")
+def _with_votes(docs: DataFrame, labellers: Mapping[str, Labeller]) -> DataFrame:
+    measured = docs.select("text", text_features.measures(F.col("text")).alias("measures"))
+    votes = F.array(*(vote(F.col("measures")) for vote in labellers.values()))
+    return with_fields(measured, F.struct(votes.alias("votes")))
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The fitted ``label_model`` and the ``scorer`` that it taught, which is None if there were no documents."""
+    """The fitted ``label_model``, and the linear scorer that it taught: ``weights`` per hash bucket and a ``bias``."""
 
     label_model: LabelModel
-    scorer: LogisticRegressionModel | None
+    weights: np.ndarray
+    bias: float
 
     @classmethod
     def fit(
@@ -117,30 +68,34 @@ class QualityClassifier:
         buckets: int = 1 << 16,
     ) -> Self:
         """Estimate the labellers on all documents, and train the scorer on at most ``max_examples`` of them."""
-        voted = docs.select("doc_id", "text", votes(F.col("text"), labellers).alias("votes"))
-        label_model = LabelModel.fit(voted, len(labellers))
-        sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_examples).repartition(_TRAINING_TASKS)
-        posterior = let(votes(F.col("text"), labellers), label_model.posterior).alias("posterior")
-        examples = materialize(_with_features(sample, buckets).select("features", posterior))
+        spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+        label_model = LabelModel.fit(_with_votes(texts, labellers), len(labellers))
+
+        sample = bounded_sample(texts, "doc_id", max_examples).repartition(_TRAINING_TASKS)
+        hashed = _with_votes(sample, labellers).withColumn("terms", text_features.term_shares(F.col("text"), buckets))
+        vector = sparse_vector(F.lit(buckets), F.col("terms.buckets"), F.col("terms.shares"))
+        path = new_folder(spark, "examples")
+        hashed.select(vector, label_model.posterior(F.col("votes")).alias("posterior")).write.parquet(path)
+        examples = read_vectors(spark, path)
         if examples.isEmpty():
-            return cls(label_model, None)
+            return cls(label_model, np.zeros(buckets), 0.0)
+
         # A soft label is the same example twice, weighted by the chance of each class.
-        weights = {1.0: F.col("posterior"), 0.0: 1 - F.col("posterior")}
-        both = examples.select("features", one_row_each({"label": k, "weight": v} for k, v in weights.items()))
+        chances = {1.0: F.col("posterior"), 0.0: 1 - F.col("posterior")}
+        both = examples.select(VECTOR, one_row_each({"label": label, "weight": chances[label]} for label in chances))
         # The L1 penalty gives no weight to the many words that occur in a few bad documents by chance.
-        learner = LogisticRegression(weightCol="weight", regParam=0.005, elasticNetParam=0.9, maxIter=40, tol=1e-4)
-        return cls(label_model, learner.fit(both))
+        learner = LogisticRegression(
+            featuresCol=VECTOR, weightCol="weight", regParam=0.005, elasticNetParam=0.9, maxIter=40, tol=1e-4
+        )
+        scorer = learner.fit(both)
+        return cls(label_model, scorer.coefficients.toArray(), scorer.intercept)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add the chance that each whole ``text`` is good as ``score``, and ``kept`` if it reaches ``threshold``.
 
-        A null text, or one without words, scores 0. Without a scorer, all others score 0.5. Repeated rows each get
-        the same score, an empty table stays empty, and the two columns replace any of the same name.
+        A null text, or one without words, scores 0. After a fit on no documents, all others score 0.5. Repeated rows
+        each get the same score, an empty table stays empty, and the two columns replace any of the same name.
         """
-        rows, chance = docs.select("text", F.struct("*").alias("row")), F.lit(0.5)
-        if self.scorer:
-            rows = self.scorer.transform(_with_features(rows, self.scorer.numFeatures))
-            chance = vector_to_array("probability")[1]
-        own = unused_name(docs, "chance")
-        scored = rows.select("row.*", F.when(F.col("text").rlike(SPACED_WORD), chance).otherwise(0.0).alias(own))
-        return scored.withColumns({"score": F.col(own), "kept": F.col(own) >= threshold}).drop(own)
+        log_odds = text_features.weighted_terms(F.col("text"), self.weights) + self.bias
+        chance = F.when(F.col("text").rlike(SPACED_WORD), 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+        return with_fields(docs, F.struct(chance.alias("score"))).withColumn("kept", F.col("score") >= threshold)
