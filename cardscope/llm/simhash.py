@@ -29,10 +29,12 @@ from cardscope.llm.components import connected_components
 from cardscope.llm.tables import LookupTable
 from cardscope.llm.workers import arrow_column
 from cardscope.runtime.scratch import materialize
+from cardscope.runtime.settings import SHUFFLE_PARTITIONS
 
 _BITS = 64
 _MAX_DISTANCE = 5
-_VARIANTS_PER_TASK = 1 << 23
+# A task gets the fewest variants while the cluster has tasks to spare, and never more than its hash table can hold.
+_FEWEST_VARIANTS_PER_TASK, _MOST_VARIANTS_PER_TASK = 1 << 18, 1 << 22
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 _BYTE_PLACES = 256 * np.arange(8, dtype=np.uint16)
 
@@ -84,7 +86,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     half, odd = divmod(max_distance, 2)
     inner = [mask for flips in range(half + 1) for mask in _masks(flips)]
     masks = inner + (_masks(half + 1) if odd else [])
-    tasks = max(1, math.ceil(fingerprints.count() * len(masks) / _VARIANTS_PER_TASK))
+    hub_count = max(1, fingerprints.count() * len(inner))
+    worthwhile = min(SHUFFLE_PARTITIONS.of(fingerprints.sparkSession), math.ceil(hub_count / _FEWEST_VARIANTS_PER_TASK))
+    tasks = max(worthwhile, math.ceil(hub_count / _MOST_VARIANTS_PER_TASK))
     spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
 
     # A variant travels as its fingerprint and the number of its mask, which compresses far better than its value.
