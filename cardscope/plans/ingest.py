@@ -1,5 +1,7 @@
 """Getting delivered CSV data into typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,13 +78,14 @@ def _find_csv_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def _read_in_file_order(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
     """A CSV table under ``schema``. If that starts with a place column, it is numbered here rather than read."""
+    read = partial(read_csv, spark, path, line_breaks=line_breaks, keep_empty_text=False)
     place, *fields = schema.fields
     if place.name not in PLACE_COLUMNS:
-        return read_csv(spark, path, schema, line_breaks=line_breaks)
+        return read(schema)
     # One task reads a block of a file from start to end, so the ids within a block are consecutive.
     block = ["file_path", "file_block_start"]
     origin = [*(F.col("_metadata")[name].alias(name) for name in block), F.monotonically_increasing_id().alias("id")]
-    rows = materialize(read_csv(spark, path, StructType(fields), line_breaks=line_breaks).select("*", *origin))
+    rows = materialize(read(StructType(fields)).select("*", *origin))
     blocks = with_offsets(rows.groupBy(block).agg(F.count("*").alias("count"), F.min("id").alias("first_id")), block)
     placed = lookup(rows, blocks, HotKeys.from_counts(blocks, block, F.col("count")), ["id"])
     return placed.withColumn(place.name, F.expr("offset + id - first_id")).select(schema.names)
@@ -95,7 +98,8 @@ def import_csv_tables(
 
     CSV files have no row keys, so ``txn_id`` and ``row_order`` are numbered in file order, from 0.
     ``line_breaks`` allows them inside quoted fields, but then each file is read by a single task.
-    An existing table is never replaced. Returns the path and row count of each new one.
+    An empty field is null, quoted or not. An existing table is never replaced. Returns the path and
+    row count of each new one.
     """
     folder = output_dir or new_folder(spark, "imported")
     sources = _find_csv_tables(spark, data_dir)

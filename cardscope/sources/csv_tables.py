@@ -31,10 +31,13 @@ def write_csv(table: DataFrame, path: str, mode: str = "error") -> None:
     table.select(fields).write.options(**_DIALECT).csv(path, mode=mode, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:
-    """Read CSV files whose headers must match ``schema``; a value that does not fit fails the read.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True, keep_empty_text: bool = True
+) -> DataFrame:
+    """Read CSV files, at any depth, whose headers must match ``schema``; a value that does not fit fails the read.
 
     Without ``line_breaks`` inside fields, Spark can split one large file among many tasks.
+    Without ``keep_empty_text``, a quoted empty field is null like a bare one.
     """
     layout = {"multiLine": True, "lineSep": "\n"} if line_breaks else {}
     return spark.read.options(**_DIALECT, **layout).csv(
@@ -42,7 +45,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks:
         schema=schema,
         enforceSchema=False,
         mode="FAILFAST",
-        nullValue=_NULL_TEXT,
+        recursiveFileLookup=True,
+        nullValue=_NULL_TEXT if keep_empty_text else "",
         positiveInf="inf",
         negativeInf="-inf",
     )
