@@ -1,12 +1,15 @@
 """Per-card totals that take in deliveries of purchases without reading earlier ones again."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardscope.plans.purchases import money
 from cardscope.sources.keyed_table import KeyedTable
-from cardscope.sources.tables import read_purchases
+from cardscope.sources.schemas import LOGS, TABLES
+from cardscope.sources.tables import read_table, table_path
 from cardscope.sources.workspace import Workspace
 
 # `amount_scatter` is the sum of squared distances from the mean, which merges without loss of precision.
@@ -14,19 +17,34 @@ _STORED = """
     card_id string, purchases bigint, amount_sum double, amount_scatter double,
     first_purchase timestamp_ntz, last_purchase timestamp_ntz, delivery string, was_known boolean
 """
+_EMPTY = "empty"
+
+
+def _fingerprint(purchases: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which do not depend on how the rows are filed."""
+    count, checksum = purchases.agg(F.count("*"), F.sum(F.xxhash64(*purchases.columns).cast("decimal(38, 0)"))).first()
+    return f"{count}:{checksum}" if count else _EMPTY
 
 
 class CardTotals:
-    """The stored totals of all deliveries so far. A delivery is known by its name and counts once."""
+    """The stored totals of all deliveries so far. A delivery is known by its name and content, and counts once."""
 
     def __init__(self, workspace: Workspace):
         folder = workspace.path("tables", "delivered_card_totals")
         self._table = KeyedTable(workspace.spark, folder, ["card_id"], StructType.fromDDL(_STORED))
 
     def merge(self, delivery: str, purchases: DataFrame) -> None:
-        """Update the cards of one delivery. If this stops half-way, the totals stay as they were."""
-        if self._table.has(delivery):
+        """Update the cards of one delivery. If this stops half-way, the totals stay as they were.
+
+        A delivery that was merged before is skipped, under whatever name. A used name with other content is an error.
+        """
+        content = _fingerprint(purchases)
+        merged_before = dict(json.loads(commit.label) for commit in self._table.commits())
+        if merged_before.get(delivery, content) != content:
+            raise ValueError(f"delivery {delivery!r} was merged with other purchases; deliver only the added ones")
+        if delivery in merged_before or content in set(merged_before.values()) - {_EMPTY}:
             return
+        label = json.dumps([delivery, content])
         arrived = purchases.groupBy("card_id").agg(
             F.count("*").alias("purchases"),
             F.sum(money()).alias("amount_sum"),
@@ -44,10 +62,13 @@ class CardTotals:
             F.expr(f"new.amount_scatter + zeroifnull(old.amount_scatter + {between}) AS amount_scatter"),
             F.expr("least(new.first_purchase, old.first_purchase) AS first_purchase"),
             F.expr("greatest(new.last_purchase, old.last_purchase) AS last_purchase"),
-            F.lit(delivery).alias("delivery"),
+            F.lit(label).alias("delivery"),
             F.expr("old.purchases IS NOT NULL AS was_known"),
         )
-        self._table.upsert(delivery, merged)
+        self._table.upsert(label, merged)
+
+    def has(self, delivery: str) -> bool:
+        return any(json.loads(commit.label)[0] == delivery for commit in self._table.commits())
 
     def read(self) -> DataFrame:
         """One row per card; ``status`` says what the latest delivery did to it."""
@@ -66,14 +87,18 @@ class CardTotals:
 
 
 def refresh_card_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "new"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Store per-card totals of the history, then merge the new purchases into them as the named delivery.
+    """Store per-card totals of the history once, then merge one delivery of purchases into them.
 
-    The delivery is offered twice, as a retrying scheduler would offer it, and counts once.
+    ``delivery`` is the path of a Parquet file or folder with only that delivery, by default the new log. It is
+    offered twice, as a retrying scheduler would offer it, and counts once. A path whose content has changed
+    since it was merged, such as a folder that has grown, is refused.
     """
     totals = CardTotals(Workspace(spark, output_dir))
-    totals.merge("historical", read_purchases(spark, data_dir, "historical"))
+    if not totals.has("historical"):
+        totals.merge("historical", read_table(spark, data_dir, LOGS["historical"]))
+    path = str(delivery or table_path(data_dir, LOGS["new"]))
     for _ in range(2):
-        totals.merge(delivery, read_purchases(spark, data_dir, "new"))
+        totals.merge(path, spark.read.schema(TABLES[LOGS["new"]]).parquet(path))
     return totals.read()

@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,8 @@ from cardscope.operators.bounded import local_table
 from cardscope.operators.relational import keep_first, union_all
 from cardscope.runtime import files
 
+_PART = "part"
+
 
 class Commit(NamedTuple):
     """One finished upsert. Versions count from 0; the label is the writer's name for the change."""
@@ -31,13 +33,21 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, snapshot_every: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        schema: StructType,
+        snapshot_every: int = 8,
+        partition: Column | None = None,
     ):
+        """``partition`` is an expression of the keys with few integer values, by which the files are laid out."""
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
         self._schema = schema
         self._snapshot_every = snapshot_every
+        self._partition = partition
         self._known: dict[str, Commit] = {}
 
     def commits(self) -> list[Commit]:
@@ -52,9 +62,11 @@ class KeyedTable:
         """Whether a commit with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._as_of(self.commits())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the partitions that the keys in ``near`` fall into."""
+        if near is None or self._partition is None or not self.commits():
+            return self._as_of(self.commits())
+        return self._as_of(self.commits(), [part for (part,) in near.select(self._partition).distinct().collect()])
 
     def upsert(self, label: str, rows: DataFrame) -> bool:
         """Insert or replace ``rows``, one per key. Does nothing and returns False if this label has been committed."""
@@ -63,19 +75,19 @@ class KeyedTable:
         earlier = self.commits()
         version = len(earlier)
         commit = Commit(version, label, has_snapshot=False)
-        rows.write.parquet(self._path("changes", commit), mode="overwrite")
+        self._write(rows, "changes", commit)
         if version > 0 and version % self._snapshot_every == 0:
-            self._as_of([*earlier, commit]).write.parquet(self._path("snapshots", commit), mode="overwrite")
+            self._write(self._as_of([*earlier, commit]), "snapshots", commit)
             commit = commit._replace(has_snapshot=True)
         files.publish_text(self._spark, f"{self._path('commits', commit)}.json", json.dumps(commit._asdict()))
         return True
 
-    def _as_of(self, commits: Sequence[Commit]) -> DataFrame:
+    def _as_of(self, commits: Sequence[Commit], parts: Sequence[int] | None = None) -> DataFrame:
         """The latest snapshot, or else the first commit, with the rows of later commits put in."""
         if not commits:
             return local_table(self._spark, [], self._schema.toDDL())
         start = max((commit.version for commit in commits if commit.has_snapshot), default=0)
-        base, *changes = map(self._stored_rows, commits[start:])
+        base, *changes = (self._stored_rows(commit, parts) for commit in commits[start:])
         if not changes:
             return base
         aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
@@ -83,9 +95,17 @@ class KeyedTable:
         unchanged = base.alias("base").join(aged.alias("changed"), same_key, "left_anti")
         return unchanged.unionByName(keep_first(aged, self._keys, "_age").drop("_age"))
 
-    def _stored_rows(self, commit: Commit) -> DataFrame:
-        kind = "snapshots" if commit.has_snapshot else "changes"
-        return self._spark.read.schema(self._schema).parquet(self._path(kind, commit))
+    def _write(self, rows: DataFrame, kind: str, commit: Commit) -> None:
+        if self._partition is None:
+            writer = rows.write
+        else:
+            writer = rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.parquet(self._path(kind, commit), mode="overwrite")
+
+    def _stored_rows(self, commit: Commit, parts: Sequence[int] | None) -> DataFrame:
+        path = self._path("snapshots" if commit.has_snapshot else "changes", commit)
+        rows = self._spark.read.schema(f"{self._schema.toDDL()}, {_PART} int").parquet(path)
+        return (rows if parts is None else rows.where(F.col(_PART).isin(parts))).drop(_PART)
 
     def _path(self, kind: str, commit: Commit) -> str:
         return files.join(self._folder, kind, f"{commit.version:010}")

@@ -17,6 +17,9 @@ from cardscope.streaming.purchase_stream import Pace, maintain_table, run_stream
 
 _SPEND_RATES = {f"spend_{round(rate * 100)}": rate for rate in sorted(DECAY_RATES.values(), reverse=True)}
 
+# Stored spend is laid out in this many buckets of cards. An existing table can be read only with the same number.
+_CARD_BUCKETS = 32
+
 _MONTH = ["card_id", "month_start"]
 _MONTH_COLUMNS = """
     card_id string, month_start date, purchases bigint, amount_sum double, days bigint, merchant_count bigint
@@ -65,7 +68,8 @@ def stream_decayed_spend(
         F.col("purchase_date").cast("date").alias("last_day"),
         *(money().alias(name) for name in _SPEND_RATES),
     )
-    return maintain_table(purchases, Workspace(spark, output_dir), "decayed_spend", ["card_id"], pace, _merge_spend)
+    workspace, bucket = Workspace(spark, output_dir), F.pmod(F.xxhash64("card_id"), F.lit(_CARD_BUCKETS))
+    return maintain_table(purchases, workspace, "decayed_spend", ["card_id"], pace, _merge_spend, bucket)
 
 
 def _visit_totals(purchases: DataFrame, seen: DataFrame) -> DataFrame:
@@ -73,9 +77,8 @@ def _visit_totals(purchases: DataFrame, seen: DataFrame) -> DataFrame:
 
     ``days`` has a bit per day of the month. ``merchant_count`` is 1 unless the visit was ``seen`` before.
     """
-    day = F.col("purchase_date").cast("date")
     return (
-        purchases.withColumns({"month_start": F.trunc(day, "month"), "day": F.dayofmonth(day)})
+        purchases.withColumn("day", F.dayofmonth(F.col("purchase_date").cast("date")))
         .groupBy(_VISIT)
         .agg(F.count("*").alias("purchases"), F.sum(money()).alias("amount_sum"), value_mask("day").alias("days"))
         .join(seen.withColumn("seen", F.lit(True)), _VISIT, "left")
@@ -104,16 +107,22 @@ def stream_monthly_activity(
     """Keep each card's purchases, spend, and exact active days and merchants per calendar month current.
 
     A late purchase corrects the stored row of its own month. The merchants that have been counted
-    are kept in a second table, so that no row grows with its card.
+    are kept in a second table, so that no row grows with its card. A batch reads only its own months.
     """
     workspace = Workspace(spark, output_dir)
-    months = KeyedTable(spark, workspace.path("tables", "monthly_activity"), _MONTH, StructType.fromDDL(_MONTH_COLUMNS))
-    seen = KeyedTable(spark, workspace.path("tables", "monthly_visits"), _VISIT, StructType.fromDDL(_VISIT_COLUMNS))
+
+    def by_month(name: str, keys: list[str], columns: str) -> KeyedTable:
+        folder, schema = workspace.path("tables", name), StructType.fromDDL(columns)
+        return KeyedTable(spark, folder, keys, schema, partition=F.year("month_start") * 100 + F.month("month_start"))
+
+    months = by_month("monthly_activity", _MONTH, _MONTH_COLUMNS)
+    seen = by_month("monthly_visits", _VISIT, _VISIT_COLUMNS)
 
     def store(batch: DataFrame, number: int) -> None:
-        visits = workspace.write("monthly_batch", _visit_totals(batch, seen.read()))
+        dated = batch.withColumn("month_start", F.trunc(F.col("purchase_date").cast("date"), "month"))
+        visits = workspace.write("monthly_batch", _visit_totals(dated, seen.read(near=dated)))
         # The months go first, so that a batch which is offered again never finds its own visits already seen.
-        months.upsert(f"batch {number}", _merge_months(months.read(), visits))
+        months.upsert(f"batch {number}", _merge_months(months.read(near=visits), visits))
         seen.upsert(f"batch {number}", visits.where(F.col("merchant_count") == 1).select(_VISIT))
 
     run_stream(stream_purchases(spark, data_dir, "historical", pace), workspace, "monthly_activity", pace, store)

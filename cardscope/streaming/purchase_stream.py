@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardscope.runtime import files
 from cardscope.sources.keyed_table import KeyedTable
@@ -56,15 +56,17 @@ def maintain_table(
     keys: Sequence[str],
     pace: Pace,
     merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    partition: Column | None = None,
 ) -> DataFrame:
     """Run a stream into the stored table ``name``, which has one current row per key, and return that table.
 
     A batch's rows replace the stored ones, or else ``merge(stored, batch)`` gives the rows that do.
+    It sees only the stored rows of each ``partition`` that the batch touches.
     """
-    table = KeyedTable(workspace.spark, workspace.path("tables", name), keys, stream.schema)
+    table = KeyedTable(workspace.spark, workspace.path("tables", name), keys, stream.schema, partition=partition)
 
     def store(batch: DataFrame, number: int) -> None:
-        if not table.upsert(f"batch {number}", merge(table.read(), batch) if merge else batch):
+        if not table.upsert(f"batch {number}", merge(table.read(near=batch), batch) if merge else batch):
             # The table has this batch already, but the stream's own state only advances if it is computed.
             batch.write.format("noop").mode("overwrite").save()
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardscope.plans import refresh_sql
-from cardscope.plans.refresh import CardTotals
+from cardscope.plans.refresh import CardTotals, refresh_card_totals
 from cardscope.runtime import files
 from cardscope.sources.schemas import LOGS
 from cardscope.sources.tables import read_purchases
@@ -17,7 +17,7 @@ from cardscope.sources.workspace import Workspace
 from cardscope.streaming import card_activity, card_activity_sql, enrichment, enrichment_sql
 from cardscope.streaming.purchase_stream import Pace
 from tests.support import odd_tables
-from tests.support.tables import as_arrow, assert_matches_sql, records
+from tests.support.tables import as_arrow, assert_matches_sql, purchase, records
 
 ONE_FILE_PER_BATCH = Pace(max_bytes_per_batch=1)
 
@@ -119,3 +119,44 @@ def test_a_stop_during_a_merge_leaves_the_earlier_totals(spark, odd_dir, monkeyp
     reopened.merge("march", read_purchases(spark, odd_dir, "new"))
     reopened.merge("march", read_purchases(spark, odd_dir, "new"))
     assert_matches_sql(reopened.read(), refresh_sql.CARD_TOTALS, odd_dir)
+
+
+def test_successive_deliveries_equal_a_fresh_computation(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "tables", tmp_path / "out"
+    paths = list(map(Arrivals(data_dir, "new").deliver, range(3)))
+    renamed_copy = tmp_path / "again.parquet"
+    renamed_copy.write_bytes(paths[0].read_bytes())
+    for path in [*paths, renamed_copy]:
+        totals = refresh_card_totals(spark, data_dir, output_dir, path)
+    assert_matches_sql(totals.drop("status"), f"SELECT * EXCLUDE (status) FROM ({refresh_sql.CARD_TOTALS})", data_dir)
+
+
+def test_a_delivery_that_has_grown_since_it_was_merged_is_refused(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "tables", tmp_path / "out"
+    arrivals = Arrivals(data_dir, "new")
+    arrivals.deliver(0)
+    refresh_card_totals(spark, data_dir, output_dir)
+    arrivals.deliver(1)
+    with pytest.raises(ValueError, match="merged with other purchases"):
+        refresh_card_totals(spark, data_dir, output_dir)
+
+
+@pytest.mark.parametrize("job", [card_activity.stream_decayed_spend, card_activity.stream_monthly_activity])
+def test_a_batch_reads_only_the_stored_partitions_that_it_touches(spark, tmp_path, job):
+    log, output_dir = tmp_path / "historical_transactions.parquet", tmp_path / "out"
+    log.mkdir()
+
+    def run_with(number, row):
+        pq.write_table(as_arrow("historical_transactions", [row]), log / f"{number}.parquet")
+        return job(spark, tmp_path, output_dir)
+
+    run_with(1, purchase(1, "a", "2017-03-01 10:00:00"))
+    stored = {path: path.read_bytes() for path in output_dir.glob("tables/*/changes/*/*/*.parquet")}
+    assert stored
+    # The damage is made up for the test: reading any of these files would fail the batch.
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    current = run_with(2, purchase(2, "b", "2018-01-01 10:00:00"))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert sorted(records(current, "card_id")) == ["a", "b"]
