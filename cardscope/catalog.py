@@ -11,6 +11,7 @@ from cardscope.plans import (
     card_pivots,
     card_profiles,
     combinatorial,
+    curves,
     encoded_tables,
     ensembles,
     estimates,
@@ -22,6 +23,7 @@ from cardscope.plans import (
     purchases,
     quick_models,
     refresh,
+    saved_model,
     scoring,
     second_order,
     selection,
@@ -37,6 +39,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "Score cards from raw tables": (
         scoring.score_cards,
         model_families.score_cards_three_families,
+        saved_model.score_from_saved_model,
+        saved_model.train_and_save,
+        saved_model.load_and_score,
     ),
     "Load and store": (
         ingest.import_csv_tables,
@@ -53,6 +58,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         audit.lookup_merchant_listings,
     ),
     "Profile": (
+        profiles.preview_tables,
         profiles.column_profile,
         profiles.describe_numeric,
         profiles.purchase_value_frequencies,
@@ -61,6 +67,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         profiles.sigma_outliers,
         profiles.univariate_drift,
         profiles.joint_drift,
+        feature_table.feature_consistency,
         card_profiles.outlier_cohort_stats,
         estimates.approx_cardinality,
         estimates.approx_card_quantiles,
@@ -121,6 +128,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         quick_models.oof_outlier_classifier,
         quick_models.fit_and_score,
         quick_models.two_stage_routing,
+        curves.early_stopping_curves,
         scoring.train_three_tasks,
         model_families.forest_scores,
         model_families.tuned_boosting_scores,

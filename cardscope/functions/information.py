@@ -8,6 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The optimised side of a grid picks each edge from about this many candidates.
+_CANDIDATES_PER_BIN = 8
+_CELLS_AT_ONCE = 1 << 22
+
 
 class Grid(NamedTuple):
     """A grid's normalised information, and the index at which each of its later rows and columns starts."""
@@ -36,9 +40,9 @@ def best_row_cuts(histogram: np.ndarray, most_groups: int) -> list[tuple[float,
     """For 2 to ``most_groups`` runs of rows: the most information they can hold on the columns, and their starts."""
     rows, total = len(histogram), histogram.sum()
     running = np.vstack([np.zeros(histogram.shape[1]), histogram.cumsum(axis=0)])
-    begin, end = np.triu_indices(rows + 1, 1)
-    run_cost = np.full((rows + 1, rows + 1), np.inf)
-    run_cost[begin, end] = _weighted_entropy(running[end] - running[begin])
+    runs, run_cost = np.array(np.triu_indices(rows + 1, 1)), np.full((rows + 1, rows + 1), np.inf)
+    for begin, end in np.array_split(runs, 1 + rows * histogram.size // _CELLS_AT_ONCE, axis=1):
+        run_cost[begin, end] = _weighted_entropy(running[end] - running[begin])
 
     least_cost, last_starts, results = run_cost[0], [], []
     for _ in range(2, min(most_groups, rows) + 1):
@@ -54,16 +58,19 @@ def best_row_cuts(histogram: np.ndarray, most_groups: int) -> list[tuple[float,
 
 def _best_with_even_columns(histogram: np.ndarray, most_cells: int) -> Grid:
     best, tried = Grid(0.0, [], []), set()
-    for columns in range(2, min(most_cells // 2, histogram.shape[1]) + 1):
+    most_columns = min(most_cells // 2, histogram.shape[1])
+    for columns in np.geomspace(2, most_columns, 3 * most_columns.bit_length()).round():
         starts = _even_starts(histogram.sum(axis=0), columns)
         if len(starts) < 2 or starts.tobytes() in tried:
             continue
         tried.add(starts.tobytes())
-        merged = np.add.reduceat(histogram, starts, axis=1)
-        for information, cuts in best_row_cuts(merged, min(len(starts), most_cells // len(starts))):
+        most_rows = min(len(starts), most_cells // len(starts))
+        candidates = _even_starts(histogram.sum(axis=1), _CANDIDATES_PER_BIN * max(most_rows, 4))
+        merged = np.add.reduceat(np.add.reduceat(histogram, starts, axis=1), candidates)
+        for information, cuts in best_row_cuts(merged, most_rows):
             score = min(float(information / np.log(len(cuts) + 1)), 1.0)
             if score > best.score + 1e-12:
-                best = Grid(score, cuts, starts[1:].tolist())
+                best = Grid(score, candidates[cuts].tolist(), starts[1:].tolist())
     return best
 
 

@@ -112,6 +112,10 @@ def squared_error(label: Column, prediction: Column) -> Column:
     return (label - prediction) * (label - prediction)
 
 
+def logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def cross_entropy(label: Column, probability: Column) -> Column:
     """Minus the log of the probability given to a 0/1 label, kept finite for probabilities of 0."""
     given = F.when(label == 1, probability).when(label == 0, 1 - probability)

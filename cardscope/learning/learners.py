@@ -1,4 +1,4 @@
-"""Settings for boosted trees and random forests, and their fits on Spark MLlib.
+"""Feature vectors, fitted tree models, and random forests on Spark MLlib.
 
 Learners read a ``features`` vector and a ``label``.
 """
@@ -8,35 +8,40 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Protocol
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.functions.arithmetic import clip
+from cardscope.functions.statistics import logistic
 from cardscope.operators.matrix import VALUES, FeatureMatrix
+from cardscope.runtime import files
 
 FEATURES, LABEL = "features", "label"
-_PREDICTION, _HELD_OUT = "_prediction", "_held_out"
+_PREDICTION = "_prediction"
+_CONSTANT_FILE = "constant"
 
-# Every tree level is a Spark job, so the default limit is sized for a first run. Raise it for accuracy.
-DEFAULT_ROUNDS = 10
 
-# The share by which a tree must lower the held-out error. MLlib's default of 1% would stop slow learners at once.
-_LEAST_GAIN = 1e-9
+class StandIns(NamedTuple):
+    """Finite values for the infinities and for null, which MLlib trees reject.
 
-# MLlib trees reject nulls and infinities. They only compare values, so finite stand-ins keep
-# the order: infinities at the two ends, and nulls below everything, where a split can isolate them.
-_EXTREME, _MISSING = 1e30, -1e31
+    Trees only compare values, so these keep the order: infinities at the two ends, and nulls below everything,
+    where a split can isolate them.
+    """
 
+    extreme: float = 1e30
+    missing: float = -1e31
 
-def as_vectors(features: FeatureMatrix) -> DataFrame:
+
+def as_vectors(features: FeatureMatrix, stand_ins: StandIns = StandIns()) -> DataFrame:
     """The matrix's rows with ``features`` as an MLlib vector."""
+    extreme, missing = stand_ins
 
     def usable(value: Column) -> Column:
-        return F.when(value.isNull() | F.isnan(value), _MISSING).otherwise(clip(value, -_EXTREME, _EXTREME))
+        return F.when(value.isNull() | F.isnan(value), missing).otherwise(clip(value, -extreme, extreme))
 
     return features.rows.withColumn(FEATURES, array_to_vector(F.transform(VALUES, usable))).drop(VALUES)
 
@@ -61,21 +66,24 @@ class ConstantModel:
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, F.lit(self.value))
 
+    def save(self, path: str) -> None:
+        files.write_text(SparkSession.active(), files.join(path, _CONSTANT_FILE), repr(self.value))
+
     def split_counts(self) -> Counter[int]:
         return Counter()
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted MLlib ensemble, with one way to predict for regressions and classifiers alike."""
+    """A fitted MLlib ensemble. One that ``gives_log_odds`` is a classifier."""
 
-    fitted: GBTRegressionModel | GBTClassificationModel | RandomForestRegressionModel
+    fitted: GBTRegressionModel | RandomForestRegressionModel
+    gives_log_odds: bool = False
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted value, or for a classifier the probability of label 1."""
-        is_classifier = isinstance(self.fitted, GBTClassificationModel)
-        value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col(_PREDICTION)
-        return self.fitted.transform(rows).select(*rows.columns, value.alias(name))
+        value = logistic(F.col(_PREDICTION)) if self.gives_log_odds else F.col(_PREDICTION)
+        return self.fitted.setPredictionCol(_PREDICTION).transform(rows).select(*rows.columns, value.alias(name))
 
     def save(self, path: str) -> None:
         """Write the model in MLlib's own format."""
@@ -85,10 +93,6 @@ class TreeModel:
         """How many splits use each feature slot. PySpark shows tree nodes only in the model's text."""
         return Counter(map(int, re.findall(r"If \(feature (\d+) ", self.fitted.toDebugString)))
 
-    def rmse_by_round(self, rows: DataFrame) -> list[float]:
-        """For a boosted regression, the error on ``rows`` after each boosting round."""
-        return [math.sqrt(error) for error in self.fitted.evaluateEachIteration(rows, "squared")]
-
     def predict_with_first(self, rows: DataFrame, sizes: Sequence[int], name_pattern: str) -> DataFrame:
         """For a forest, add the predictions of the smaller forests made of its first trees."""
         trees = self.fitted.trees
@@ -104,39 +108,17 @@ class TreeModel:
 Model = TreeModel | ConstantModel
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees, with at most ``rounds`` trees."""
-
-    learning_rate: float = 0.1
-    max_depth: int = 3
-    min_leaf: int = 20
-    row_fraction: float = 1.0
-    feature_fraction: float = 1.0
-    rounds: int = DEFAULT_ROUNDS
-    max_bins: int = 32
-    seed: int = 0
-    classify: bool = False
+def load_model(path: str) -> Model:
+    """A saved boosted regression, or the constant that stood in for one."""
+    spark, constant = SparkSession.active(), files.join(path, _CONSTANT_FILE)
+    if files.exists(spark, constant):
+        return ConstantModel(float(files.read_text(spark, constant)))
+    return TreeModel(GBTRegressionModel.load(path))
 
-    def fit(self, rows: DataFrame, held_out: Column | None = None) -> TreeModel:
-        """Fit on the rows that are not ``held_out``, and stop once the error on those that are stops falling."""
-        estimator = (GBTClassifier if self.classify else GBTRegressor)(
-            predictionCol=_PREDICTION,
-            # MLlib fits regression trees to twice the residual.
-            stepSize=self.learning_rate if self.classify else self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
-            subsamplingRate=self.row_fraction,
-            featureSubsetStrategy=str(self.feature_fraction) if self.feature_fraction < 1 else "all",
-            maxIter=self.rounds,
-            maxBins=self.max_bins,
-            validationTol=_LEAST_GAIN,
-            seed=self.seed,
-        )
-        if held_out is not None:
-            estimator.setValidationIndicatorCol(_HELD_OUT)
-            rows = rows.withColumn(_HELD_OUT, held_out)
-        return TreeModel(estimator.fit(rows))
+
+class Learner(Protocol):
+    def fit(self, rows: DataFrame, held_out: Column | None = None) -> Model:
+        """Fit on the rows that are not ``held_out``."""
 
 
 @dataclass(frozen=True)
@@ -162,6 +144,3 @@ class Forest:
             seed=self.seed,
         )
         return TreeModel(estimator.fit(rows if held_out is None else rows.where(~held_out)))
-
-
-Learner = Boosting | Forest

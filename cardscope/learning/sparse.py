@@ -1,18 +1,11 @@
-"""Making very wide sparse vectors fit MLlib's trees, which store and scan every slot of every row."""
+"""Preparing very wide sparse vectors for MLlib's trees, which store and scan every slot of every row."""
 
-import logging
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.functions.arithmetic import constant_array
 from cardscope.learning.learners import FEATURES, vector_width
 from cardscope.runtime.scratch import materialize
-from cardscope.runtime.settings import MAX_TREE_FEATURES
-
-log = logging.getLogger(__name__)
 
 
 def _stored_slots() -> Column:
@@ -21,33 +14,18 @@ def _stored_slots() -> Column:
     return F.coalesce(vector["indices"], F.sequence(F.lit(0), F.array_size(vector["values"]) - 1))
 
 
-def narrowed(rows: DataFrame, min_leaf: int = 1) -> DataFrame:
-    """The rows with ``features`` no wider than ``MAX_TREE_FEATURES``; unchanged if it already is.
+def without_unusable_slots(rows: DataFrame, min_leaf: int = 1, training: DataFrame | None = None) -> DataFrame:
+    """The rows without the slots of ``features`` that no tree could split on. All other values stay as they are.
 
-    A slot that fewer than ``min_leaf`` rows fill can never be split on, so dropping it loses nothing.
-    If too many slots remain, the best filled keep their values in three quarters of the width, and all
-    others are hashed into the last quarter, which counts those that a row fills. Labels play no
-    part, so the result is safe to cross-validate.
+    A split keeps a slot's zeros together, so it needs ``min_leaf`` filled rows on the other side. They are counted
+    in ``training``, by default the rows themselves. Labels play no part, so the result is safe to cross-validate.
+    The driver holds one number per kept slot, which is less than MLlib itself keeps there.
     """
-    limit = MAX_TREE_FEATURES.of(rows.sparkSession)
-    if vector_width(rows) <= limit:
+    filled = (rows if training is None else training).select(F.explode(_stored_slots()).alias("slot"))
+    usable = filled.groupBy("slot").count().where(F.col("count") >= min_leaf).toArrow()["slot"].to_pylist()
+    if len(usable) == vector_width(rows):
         return rows
-    support = rows.select(F.explode(_stored_slots()).alias("slot")).groupBy("slot").count()
-    best_filled = support.where(F.col("count") >= min_leaf).orderBy(F.desc("count"), "slot").limit(limit + 1)
-    usable = [row.slot for row in best_filled.collect()] or [0]
-
-    if len(usable) <= limit:
-        narrow = VectorSlicer(inputCol=FEATURES, outputCol="_narrow", indices=sorted(usable)).transform(rows)
-    else:
-        log.warning("over %d slots could be split on, so the rarer ones share hashed slots", limit)
-        own = sorted(usable[: limit * 3 // 4])
-        steps = [
-            VectorSlicer(inputCol=FEATURES, outputCol="_own", indices=own),
-            HashingTF(inputCol="_rare", outputCol="_shared", numFeatures=limit - len(own)),
-            VectorAssembler(inputCols=["_own", "_shared"], outputCol="_narrow"),
-        ]
-        rare = F.array_except(_stored_slots(), constant_array(own, "int"))
-        narrow = PipelineModel(steps).transform(rows.withColumn("_rare", rare))
-    # New metadata replaces the transformers' list of attributes, which every task of a fit would carry along.
+    narrow = VectorSlicer(inputCol=FEATURES, outputCol="_narrow", indices=sorted(usable) or [0]).transform(rows)
+    # New metadata replaces the slicer's list of attributes, which every task of a fit would carry along.
     features = F.col("_narrow").alias(FEATURES, metadata={"narrowed": True})
     return materialize(narrow.select(*rows.drop(FEATURES).columns, features))

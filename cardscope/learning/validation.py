@@ -15,10 +15,10 @@ from cardscope.operators.relational import union_all, union_labelled
 from cardscope.runtime.concurrency import map_concurrently
 from cardscope.runtime.scratch import checkpoint
 
-# Each partition sends a full histogram per tree node, which costs about as much as scanning this
-# many rows. So partitions are no smaller, and never so large that their binned rows crowd out a task.
-_FEWEST_ROWS_PER_TASK = 10_000
-_MOST_CELLS_PER_TASK = 2**26
+# Each partition sends a full histogram per tree node, so it should have many more rows than a histogram has bins.
+# MLlib holds a bin number for every slot of every row, so wide vectors get fewer rows to a partition.
+_MOST_ROWS_PER_TASK = 25_000
+_MOST_CELLS_PER_TASK = 2**24
 
 
 def train_rows(vectors: DataFrame, task: str = ALL) -> DataFrame:
@@ -32,9 +32,9 @@ def rows_to_score(vectors: DataFrame) -> DataFrame:
 
 
 def _partitions_for(rows: DataFrame) -> int:
-    count = rows.count()
-    worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(count * vector_width(rows) / _MOST_CELLS_PER_TASK))
+    """From the data alone, because row samples follow the partitions and a model must not depend on the cluster."""
+    tasks_per_row = max(1 / _MOST_ROWS_PER_TASK, vector_width(rows) / _MOST_CELLS_PER_TASK)
+    return max(1, math.ceil(rows.count() * tasks_per_row))
 
 
 def _stored_in_order(rows: DataFrame, partitions: int) -> DataFrame:
@@ -46,6 +46,14 @@ def laid_out_for_fitting(rows: DataFrame) -> DataFrame:
     return _stored_in_order(rows, _partitions_for(rows))
 
 
+def mean_prediction(models: Sequence[Model], rows: DataFrame) -> DataFrame:
+    """``(card_id, prediction)``: the mean of all models."""
+    names = [f"_model_{number}" for number in range(len(models))]
+    for name, model in zip(names, models):
+        rows = model.predict(rows, name)
+    return rows.select("card_id", (sum(map(F.col, names)) / len(names)).alias("prediction"))
+
+
 @dataclass(frozen=True)
 class Folds:
     """Labelled rows with a ``fold`` each, and the number of rows in every fold."""
@@ -91,11 +99,7 @@ class Folds:
 
     def predictions(self, models: Sequence[Model], test: DataFrame) -> DataFrame:
         """``(card_id, split, fold, label, prediction)``: out-of-fold for these rows, the models' mean for ``test``."""
-        names = [f"_fold_{fold}" for fold in range(len(models))]
-        for name, model in zip(names, models):
-            test = model.predict(test, name)
-        averaged = test.select("card_id", (sum(map(F.col, names)) / len(names)).alias("prediction"))
-        both = union_labelled("split", {"train": self.out_of_fold(models), "test": averaged})
+        both = union_labelled("split", {"train": self.out_of_fold(models), "test": mean_prediction(models, test)})
         return both.select("card_id", "split", "fold", LABEL, "prediction")
 
     def cross_validate(self, learner: Learner, test: DataFrame) -> DataFrame:

@@ -105,6 +105,11 @@ class LevelMeans:
         """Take the means of all dimensions in one scan."""
         groupings = [[*within, dimension] for dimension in dimensions]
         means = rows.groupingSets(groupings, *within, *dimensions).agg(F.avg(measure).alias("_mean"))
+        return cls.of(means, dimensions, within)
+
+    @classmethod
+    def of(cls, means: DataFrame, dimensions: Sequence[str], within: Sequence[str] = ()) -> Self:
+        """From a table of ``means``, such as a stored copy of an earlier fit's."""
         few = localize_if_small(means, MAX_INLINE_VALUES)
         return cls(materialize(means) if few is None else few, dimensions, within, are_few=few is not None)
 

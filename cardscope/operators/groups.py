@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardscope.operators.hot_keys import SAMPLES_PER_PIECE, HotKeys
-from cardscope.operators.relational import named
+from cardscope.operators.relational import named, one_row_each
 
 _PIECE = "_piece"
 
@@ -57,11 +57,11 @@ class WholeGroups(_Grouped):
         return self._over(self._from_start(order, until=Window.currentRow), totals)
 
     def concatenate(self, order: Sequence[str], texts: Sequence[str], separator: str, total: str) -> DataFrame:
-        """One row per group, with each of the ``texts`` columns joined in order and the column ``total`` summed."""
+        """One row per group and ``column`` of ``texts``, with its ``text`` joined in order and ``total`` summed."""
         parts = F.sort_array(F.collect_list(F.struct(*order, *texts))).alias("_parts")
-        joined = {name: F.array_join(F.col("_parts")[name], separator) for name in texts}
+        joined = ({"column": name, "text": F.array_join(F.col("_parts")[name], separator)} for name in texts)
         gathered = self.rows.groupBy(*self.keys).agg(parts, F.sum(total).alias(total))
-        return gathered.select(*self.keys, *named(joined), total)
+        return gathered.select(*self.keys, one_row_each(joined), total)
 
     def _from_start(self, order: Sequence[str], until: int) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
@@ -98,9 +98,11 @@ class SplitGroups(_Grouped):
         return self._piecewise(WholeGroups.with_running_totals, order, weights, totals, self._sum_of_known)
 
     def concatenate(self, order: Sequence[str], texts: Sequence[str], separator: str, total: str) -> DataFrame:
+        """The pieces are sorted and joined in parallel. A last task only lays the runs of one text end to end."""
         _, pieces = self._cut(order)
-        joined = pieces.concatenate(order, texts, separator, total)
-        return WholeGroups(joined, self.keys).concatenate([_PIECE], texts, separator, total)
+        runs, per_text = pieces.concatenate(order, texts, separator, total), [*self.keys, "column"]
+        text = F.array_join(F.sort_array(F.collect_list(F.struct(_PIECE, "text")))["text"], separator)
+        return runs.repartition(*per_text).groupBy(per_text).agg(text.alias("text"), F.sum(total).alias(total))
 
     @staticmethod
     def _latest_known(in_piece: Column, before_piece: Column) -> Column:

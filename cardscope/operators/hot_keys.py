@@ -26,13 +26,15 @@ class HotKeys:
 
     ``pieces`` says how many such pieces each would fill, by the hash of the key, hottest first.
     There are at most two hot keys per shuffle partition however large the table, so anything
-    with a row per hot key or per piece is small enough to broadcast.
+    with a row per hot key or per piece is small enough to broadcast. For a single text key,
+    ``texts`` holds the hot values themselves.
     """
 
     keys: tuple[str, ...]
     total_rows: int
     piece_rows: int
     pieces: Mapping[int, int]
+    texts: Sequence[str | None] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -45,18 +47,22 @@ class HotKeys:
         """From a table in which each row stands for ``count`` rows of its key."""
         spark = counts.sparkSession
         most_pieces = SHUFFLE_PARTITIONS.of(spark) * _PIECES_PER_PARTITION
+        is_text = [data_type for _, data_type in counts.select(*keys).dtypes] == ["string"]
+        text = F.col(keys[0]) if is_text else F.lit(0)
         leaders = (
-            counts.select(F.xxhash64(*keys).alias("key"), count.alias("count"))
-            .rollup("key")
+            counts.select(F.xxhash64(*keys).alias("key"), text.alias("text"), count.alias("count"))
+            .groupingSets([["key", "text"], []], "key", "text")
             .agg(F.sum("count").alias("count"))
             .orderBy(F.desc("count"), "key")
             .limit(most_pieces + 1)
+            .collect()
         )
-        sizes = dict(leaders.collect())
+        sizes = {key: size for key, _, size in reversed(leaders)}
         total = round(sizes.pop(None, None) or 0)
         piece_rows = max(MIN_PIECE_ROWS.of(spark), math.ceil(total / most_pieces))
-        pieces = {key: math.ceil(size / piece_rows) for key, size in sizes.items() if size > piece_rows}
-        return cls(tuple(keys), total, piece_rows, pieces)
+        pieces = {key: math.ceil(size / piece_rows) for key, size in reversed(sizes.items()) if size > piece_rows}
+        texts = [text for key, text, _ in leaders if is_text and key in pieces]
+        return cls(tuple(keys), total, piece_rows, pieces, texts)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -65,6 +71,11 @@ class HotKeys:
         """Whether a row's key is hot. Null is a key like any other, and often the hottest."""
         if not self:
             return F.lit(False)
+        if self.texts:
+            # Unlike a test of the hash, this one can be pushed down into a Parquet scan.
+            key = F.col(quoted(self.keys[0]))
+            listed = key.isNotNull() & key.isin([text for text in self.texts if text is not None])
+            return listed | key.isNull() if None in self.texts else listed
         hashes = ", ".join(f"{key}L" for key in self.pieces)
         return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({hashes})")
 

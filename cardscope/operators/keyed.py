@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from cardscope.operators.groups import Groups, SplitGroups, WholeGroups
 from cardscope.operators.hot_keys import HotKeys
 from cardscope.operators.relational import union_all
+from cardscope.runtime.scratch import materialize
 from cardscope.runtime.settings import SHUFFLE_PARTITIONS
 
 
@@ -44,6 +45,11 @@ class KeyedRows:
             parts.append(SplitGroups(rows.where(hot.is_hot()), hot.keys, hot))
         return cls(rows, hot, parts)
 
+    def with_hot_rows_stored(self) -> Self:
+        """The same rows, with those of hot keys copied aside, as each of their windows reads them several times."""
+        ordinary, *hot = self.parts
+        return replace(self, parts=[ordinary, *(part.with_rows(materialize(part.rows)) for part in hot)])
+
     def where(self, condition: Column) -> Self:
         parts = [part.with_rows(part.rows.where(condition)) for part in self.parts]
         return replace(self, rows=self.rows.where(condition), parts=parts)
@@ -56,6 +62,11 @@ class KeyedRows:
         """``per_part`` for a chain of groupings that all include the keys."""
         return self.per_part(lambda part: build(part.rows))
 
+    def in_one_pass(self, build: Callable[[Self], DataFrame]) -> DataFrame:
+        """The stored result of a computation with several branches, which all share one scan and shuffle."""
+        with self.cached() as shared:
+            return materialize(build(shared))
+
     @contextmanager
     def cached(self) -> Iterator[Self]:
         """The same rows, scanned and shuffled once for all the jobs that run inside the block.

@@ -18,8 +18,8 @@ from cardscope.operators.bounded import collect_layout, local_table
 from cardscope.operators.relational import union_all
 from cardscope.runtime.scratch import materialize
 
-VALUES, SLOT = "values", "slot"
-_START, _RUNS = "start", "runs"
+VALUES, SLOT, START = "values", "slot", "start"
+_RUNS = "runs"
 
 # Values this close to 0 are the rounding noise of sums and moments, and count as 0.
 NEGLIGIBLE = 1e-9
@@ -36,9 +36,9 @@ def _fill_between(width: int, fill: float | None) -> Column:
     def gap(run_index: str, until: str | int) -> str:
         """SQL for the filler from the end of one run, or from slot 0 if there is no such run."""
         run = f"get({_RUNS}, {run_index})"
-        return f"array_repeat({filler}, {until} - coalesce({run}.{_START} + array_size({run}.{VALUES}), 0))"
+        return f"array_repeat({filler}, {until} - coalesce({run}.{START} + array_size({run}.{VALUES}), 0))"
 
-    padded = f"transform({_RUNS}, (run, i) -> concat({gap('i - 1', f'run.{_START}')}, run.{VALUES}))"
+    padded = f"transform({_RUNS}, (run, i) -> concat({gap('i - 1', f'run.{START}')}, run.{VALUES}))"
     return F.expr(f"concat(coalesce(flatten({padded}), array()), {gap(f'array_size({_RUNS}) - 1', width)})")
 
 
@@ -54,7 +54,7 @@ class FeatureBlock:
     def from_table(cls, table: DataFrame, key: str, name_pattern: str = "{}") -> Self:
         """All other columns of a table with one row per key, renamed by ``name_pattern``."""
         columns = [column for column in table.columns if column != key]
-        runs = table.select(key, F.lit(0).alias(_START), _packed(columns))
+        runs = table.select(key, F.lit(0).alias(START), _packed(columns))
         return cls(runs, key, tuple(map(name_pattern.format, columns)))
 
     @classmethod
@@ -63,7 +63,7 @@ class FeatureBlock:
         columns = [column for column in table.columns if column not in (key, label)]
         place = F.array_position(constant_array(list(name_patterns), "string"), F.col(label)).cast("int") - 1
         wanted = table.where(F.col(label).isin(*name_patterns))
-        runs = wanted.select(key, (place * len(columns)).alias(_START), _packed(columns))
+        runs = wanted.select(key, (place * len(columns)).alias(START), _packed(columns))
         return cls(runs, key, tuple(pattern.format(name) for pattern in name_patterns.values() for name in columns))
 
     @classmethod
@@ -75,8 +75,8 @@ class FeatureBlock:
         levels = table.select(*level)
         found = collect_layout(levels, f"a pivot by {', '.join(level)}")
         starts = [(*values, place * len(measures)) for place, values in enumerate(found)]
-        layout = local_table(table.sparkSession, starts, f"{levels.schema.toDDL()}, {_START} int")
-        runs = table.join(F.broadcast(layout), list(level)).select(key, _START, _packed(measures))
+        layout = local_table(table.sparkSession, starts, f"{levels.schema.toDDL()}, {START} int")
+        runs = table.join(F.broadcast(layout), list(level)).select(key, START, _packed(measures))
         return cls(runs, key, tuple("&".join([*map(str, values), name]) for values in found for name in measures))
 
     @classmethod
@@ -85,7 +85,7 @@ class FeatureBlock:
         names: list[str] = []
         shifted = []
         for block in blocks:
-            shifted.append(block.runs.withColumn(_START, F.col(_START) + len(names)))
+            shifted.append(block.runs.withColumn(START, F.col(START) + len(names)))
             names += block.names
         if len(set(names)) < len(names):
             raise ValueError("feature blocks share names; give them distinct name patterns")
@@ -97,7 +97,7 @@ class FeatureBlock:
         This equals one left join per original block, but takes a single shuffle. Runs never
         overlap, so a key has no more of them than there are features.
         """
-        in_order = F.sort_array(F.collect_list(F.struct(_START, VALUES)))
+        in_order = F.sort_array(F.collect_list(F.struct(START, VALUES)))
         per_key = self.runs.repartition(self.key).groupBy(self.key).agg(in_order.alias(_RUNS))
         return entities.join(per_key.hint("merge"), self.key, "left")
 
@@ -140,29 +140,12 @@ class FeatureMatrix:
         rows = self.rows.withColumn(VALUES, F.concat(VALUES, _packed(columns)))
         return replace(self, rows=rows, names=(*self.names, *columns))
 
-    def select(self, names: Sequence[str]) -> Self:
-        """Only the named features, in the given order."""
-        picked = F.expr(f"array({', '.join(self._values_of(names))})")
-        return replace(self, rows=self.rows.withColumn(VALUES, picked), names=tuple(names))
-
-    def wide(self, names: Sequence[str] | None = None) -> DataFrame:
-        """An ordinary table with one column per feature, or per one of ``names``."""
-        names = self.names if names is None else names
-        features = [f"{value} AS {quoted(name)}" for name, value in zip(names, self._values_of(names))]
+    def wide(self) -> DataFrame:
+        """An ordinary table with one column per feature."""
+        features = [f"{VALUES}[{slot}] AS {quoted(name)}" for slot, name in enumerate(self.names)]
         return self.rows.selectExpr(*map(quoted, self.id_columns), *features)
 
     def cells(self) -> DataFrame:
         """One row per entity and feature, with ``slot``, ``feature`` and ``value``."""
         exploded = self.rows.select(*self.id_columns, F.posexplode_outer(VALUES).alias(SLOT, "value"))
-        return exploded.withColumn("feature", self.name_of(F.col(SLOT)))
-
-    def name_of(self, slot: Column) -> Column:
-        return constant_array(self.names, "string")[slot]
-
-    def layout(self) -> DataFrame:
-        """One row ``(slot, feature)`` per feature."""
-        return local_table(self.rows.sparkSession, enumerate(self.names), f"{SLOT} int, feature string")
-
-    def _values_of(self, names: Sequence[str]) -> list[str]:
-        slots = {name: slot for slot, name in enumerate(self.names)}
-        return [f"{VALUES}[{slots[name]}]" for name in names]
+        return exploded.withColumn("feature", constant_array(self.names, "string")[F.col(SLOT)])

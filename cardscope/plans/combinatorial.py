@@ -1,5 +1,7 @@
 """The combinatorial feature tables: sums for every category level, and statistics per time segment."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from cardscope.functions.statistics import statistic
 from cardscope.operators.aggregates import summarize, value_ranges
 from cardscope.operators.groups import Groups
 from cardscope.operators.keyed import KeyedRows
-from cardscope.operators.matrix import NEGLIGIBLE, VALUES, FeatureBlock, FeatureMatrix
+from cardscope.operators.long_features import LongFeatures
+from cardscope.operators.matrix import NEGLIGIBLE, FeatureBlock, FeatureMatrix
 from cardscope.operators.relational import in_subsets
 from cardscope.plans.encoded_tables import read_encoded_by_card, stage_encoded_cards, stage_enriched_purchases
 from cardscope.plans.purchases import by_card
@@ -26,6 +29,7 @@ _SEGMENT_NAMES = {"hist": "{}_hist", "new": "{}_new", "all": "{}"}
 
 # Every measure is summed at every level of every category.
 CROSS_MEASURES = ("purchase_amount", "installments")
+_CROSS_LEVEL = ("category", "level")
 CROSS_CATEGORIES = (
     "authorized_flag",
     "category_1",
@@ -90,17 +94,13 @@ def sums_per_level(encoded: KeyedRows, cards: DataFrame) -> DataFrame:
     return encoded.per_part(per_card).select("card_id", category.alias("category"), "level", *CROSS_MEASURES, "split")
 
 
-def _stage_cross_sums(workspace: Workspace, encoded: KeyedRows, cards: DataFrame) -> DataFrame:
-    return workspace.stage("cross_sums", lambda: sums_per_level(encoded, cards), partition_by="split")
-
-
 def cross_sums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each listed card's raw amounts and installments, summed at every level of twelve purchase categories.
 
     The sums are stored as ``cross_sums/split=train`` and ``cross_sums/split=test``.
     """
-    encoded, cards = read_encoded_by_card(spark, data_dir), read_cards(spark, data_dir)
-    return _stage_cross_sums(Workspace(spark, output_dir), encoded, cards).drop("split")
+    sums = sums_per_level(read_encoded_by_card(spark, data_dir), read_cards(spark, data_dir))
+    return Workspace(spark, output_dir).stage("cross_sums", lambda: sums, partition_by="split").drop("split")
 
 
 def statistics_per_segment(enriched: KeyedRows) -> DataFrame:
@@ -119,25 +119,37 @@ def segment_stats(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return statistics_per_segment(by_card(stage_enriched_purchases(Workspace(spark, output_dir), data_dir)))
 
 
-def _stage_blocks(workspace: Workspace, data_dir: str) -> tuple[DataFrame, FeatureBlock]:
-    """The encoded cards, and all combinatorial features from their stage tables, with 0 for null."""
-    spark = workspace.spark
+class _Stages(NamedTuple):
+    """The encoded cards, and the three kinds of combinatorial features as they are stored, with 0 for null."""
+
+    cards: DataFrame
+    own_columns: FeatureBlock
+    cross_sums: DataFrame
+    segments: FeatureBlock
+
+
+def _stage_parts(workspace: Workspace, data_dir: str) -> _Stages:
     cards, enriched = run_concurrently(
-        spark,
+        workspace.spark,
         lambda: stage_encoded_cards(workspace, data_dir),
-        lambda: by_card(stage_enriched_purchases(workspace, data_dir)),
+        lambda: stage_enriched_purchases(workspace, data_dir),
     )
+    sums, stats = run_concurrently(
+        workspace.spark,
+        lambda: workspace.stage("cross_sums", lambda: sums_per_level(by_card(enriched), cards), partition_by="split"),
+        lambda: workspace.stage("segment_stats", lambda: statistics_per_segment(by_card(enriched))),
+    )
+    own_columns = FeatureBlock.from_table(cards.select("card_id", *CARD_COLUMNS).fillna(0), "card_id")
+    segments = FeatureBlock.from_subsets(stats.fillna(0), "card_id", "segment", _SEGMENT_NAMES)
+    return _Stages(cards, own_columns, sums, segments)
 
-    def cross_block() -> FeatureBlock:
-        sums = _stage_cross_sums(workspace, enriched, cards)
-        return FeatureBlock.from_levels(sums, "card_id", ["category", "level"], CROSS_MEASURES)
-
-    def segment_block() -> FeatureBlock:
-        stats = workspace.stage("segment_stats", lambda: statistics_per_segment(enriched))
-        return FeatureBlock.from_subsets(stats.fillna(0), "card_id", "segment", _SEGMENT_NAMES)
 
-    own_columns = FeatureBlock.from_table(cards.select("card_id", *CARD_COLUMNS).fillna(0), "card_id")
-    return cards, FeatureBlock.side_by_side([own_columns, *run_concurrently(spark, cross_block, segment_block)])
+def long_combinatorial_features(workspace: Workspace, data_dir: str) -> LongFeatures:
+    """The non-zero cells of ``combinatorial_features``, however many levels the categories have."""
+    stages = _stage_parts(workspace, data_dir)
+    crossed = LongFeatures.from_levels(stages.cross_sums, "card_id", _CROSS_LEVEL, CROSS_MEASURES)
+    dense = LongFeatures.from_block(FeatureBlock.side_by_side([stages.own_columns, stages.segments]))
+    return LongFeatures.side_by_side([dense, crossed])
 
 
 def combinatorial_features(workspace: Workspace, data_dir: str) -> FeatureMatrix:
@@ -147,8 +159,10 @@ def combinatorial_features(workspace: Workspace, data_dir: str) -> FeatureMatrix
     """
 
     def build() -> None:
-        cards, features = _stage_blocks(workspace, data_dir)
-        workspace.write(_PACKED, features.gathered(cards.select("card_id", "split", "target")))
+        stages = _stage_parts(workspace, data_dir)
+        crossed = FeatureBlock.from_levels(stages.cross_sums, "card_id", _CROSS_LEVEL, CROSS_MEASURES)
+        features = FeatureBlock.side_by_side([stages.own_columns, crossed, stages.segments])
+        workspace.write(_PACKED, features.gathered(stages.cards.select("card_id", "split", "target")))
         workspace.report(_PACKED, features.names)
 
     workspace.run_once(_PACKED, build)
@@ -170,14 +184,13 @@ def feature_sparsity(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Only the filled cells are counted, so the wide table is never built.
     """
-    cards, features = _stage_blocks(open_workspace(spark, data_dir, output_dir), data_dir)
-    train = cards.where(F.col("split") == "train").select("card_id", "target")
-    numbers = FeatureBlock.side_by_side([features, FeatureBlock.from_table(train, "card_id")])
-    values = numbers.runs.join(train, "card_id", "left_semi").select(F.explode_outer(VALUES).alias("value"))
-    rows = F.lit(train.count()).cast("bigint")
-    counts = values.agg(
+    features = long_combinatorial_features(open_workspace(spark, data_dir, output_dir), data_dir)
+    train = read_cards(spark, data_dir, "train").select("card_id", "target")
+    numbers = LongFeatures.side_by_side([features, LongFeatures.from_block(FeatureBlock.from_table(train, "card_id"))])
+    rows, columns = (F.lit(table.count()).cast("bigint") for table in (train, numbers.names))
+    counts = numbers.cells.join(train, "card_id", "left_semi").agg(
         rows.alias("row_count"),
-        F.lit(len(numbers.names) + 1).cast("bigint").alias("column_count"),
-        (rows * len(numbers.names) - F.count_if(F.abs("value") > NEGLIGIBLE)).alias("zero_cells"),
+        (columns + 1).alias("column_count"),
+        (rows * columns - F.count_if(F.abs("value") > NEGLIGIBLE)).alias("zero_cells"),
     )
     return counts.withColumn("sparsity", F.expr("try_divide(zero_cells, row_count * column_count)"))

@@ -130,7 +130,7 @@ def enrich_purchases(encoded: KeyedRows, merchants: DataFrame) -> DataFrame:
         previous = {f"previous_{column}": F.col(column) for column in changing}
         return purchases.with_rows(with_log_number(purchases.rows)).with_previous(FILE_ORDER, **previous).rows
 
-    rows = lookup(encoded.per_part(with_previous), bands, hot_merchants, ["txn_id"])
+    rows = lookup(encoded.with_hot_rows_stored().per_part(with_previous), bands, hot_merchants, ["txn_id"])
     changes = [f"{column} - previous_{column} AS {column}_diff" for column in changing]
     return rows.selectExpr(*encoded.rows.columns, *MERCHANT_BANDS, *changes)
 

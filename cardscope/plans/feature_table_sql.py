@@ -55,6 +55,24 @@ FROM (
 WHERE feature <> 'hist_last2_month_diff_mean' AND NOT contains(feature, 'subsector_id_cnt_')
 """
 
+SPLIT_DISTANCES = f"""
+WITH counts AS (
+    SELECT feature, if(isinf(value), value, round_even(value, 6) + 0) AS value,
+        count(*) FILTER (split = 'train') AS train, count(*) FILTER (split = 'test') AS test
+    FROM ({FEATURE_CELLS}) WHERE feature NOT IN ('target', 'outliers') GROUP BY ALL
+), shares AS (
+    SELECT *,
+        sum(train) OVER up_to / nullif(sum(train) OVER whole, 0)
+        - sum(test) OVER up_to / nullif(sum(test) OVER whole, 0) AS gap
+    FROM counts WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value)
+)
+SELECT feature, CAST(sum(train) AS BIGINT) AS train_count, CAST(sum(test) AS BIGINT) AS test_count,
+    1 - train_count / (SELECT nullif(count(*), 0) FROM train_cards) AS train_null_share,
+    1 - test_count / (SELECT nullif(count(*), 0) FROM test_cards) AS test_null_share,
+    max(abs(gap)) AS distance
+FROM shares GROUP BY feature
+"""
+
 LABELS = """(
     SELECT 'all' AS task, card_id, 'train' AS split, target AS label FROM train_cards
     UNION ALL SELECT 'normal', card_id, 'train', target FROM train_cards WHERE target >= -30

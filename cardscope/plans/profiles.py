@@ -13,6 +13,8 @@ from cardscope.operators.relational import union_labelled
 from cardscope.sources.schemas import CARD_COLUMNS, LOGS, MERCHANT_MEASURES, PURCHASE, SOURCE_TABLES, SPLITS
 from cardscope.sources.tables import read_as_stored, read_table
 
+PREVIEWED_TABLES = (*SOURCE_TABLES, "score_template")
+
 _PURCHASE_MEASURES = ("installments", "month_lag", "purchase_amount")
 PURCHASE_CATEGORIES = tuple(name for name in PURCHASE.names if name not in (*_PURCHASE_MEASURES, "purchase_date"))
 MEASURES = {
@@ -22,6 +24,16 @@ MEASURES = {
 }
 
 
+def preview_tables(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows of every source table and of the score template, cell by cell, as a first look at a delivery.
+
+    Each table is ordered by its first column: the row's place in its file, or else ``card_id``.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in PREVIEWED_TABLES}
+    previews = {name: profiling.first_cells(table, table.columns[0], rows) for name, table in tables.items()}
+    return union_labelled("table_name", previews)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, rows, nulls and exact distinct values of every column of the five source tables."""
     profiles = {table: profiling.profile_columns(read_as_stored(spark, data_dir, table)) for table in SOURCE_TABLES}

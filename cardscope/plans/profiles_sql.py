@@ -5,6 +5,28 @@ from itertools import combinations
 from cardscope.plans.purchases_sql import CARDS, PURCHASES, union
 from cardscope.sources.schemas import CARD_COLUMNS, LOGS, MERCHANT_MEASURES, SOURCE_TABLES, TABLES
 
+_CELL_TYPES = {"string": "TEXT", "int": "BIGINT", "bigint": "BIGINT", "double": "DOUBLE", "timestamp_ntz": "TIMESTAMP"}
+_CELL_COLUMNS = {"TEXT": "text_value", "BIGINT": "integer_value", "DOUBLE": "double_value", "TIMESTAMP": "time_value"}
+
+
+def _first_cells(table: str, column: str, data_type: str) -> str:
+    values = ", ".join(
+        f"CAST({column if shown == _CELL_TYPES[data_type] else 'NULL'} AS {shown}) AS {name}"
+        for shown, name in _CELL_COLUMNS.items()
+    )
+    return f"""
+    SELECT '{table}' AS table_name, CAST(row_number() OVER (ORDER BY {TABLES[table].names[0]}) - 1 AS INT) AS row_no,
+        '{column}' AS column_name, {values}
+    FROM {table} QUALIFY row_no < 5
+    """
+
+
+FIRST_ROWS = " UNION ALL ".join(
+    _first_cells(table, field.name, field.dataType.simpleString())
+    for table in (*SOURCE_TABLES, "score_template")
+    for field in TABLES[table]
+)
+
 COLUMN_PROFILE = union(
     """
     SELECT '{0}' AS table_name, '{1}' AS column_name,

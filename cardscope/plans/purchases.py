@@ -143,7 +143,7 @@ def expand_purchases(cleaned: KeyedRows, cards: DataFrame) -> DataFrame:
         with_gap = in_own_log.with_previous(["purchase_date", "txn_id"], previous_day=F.col(DAY))
         return with_gap.with_aggregates(last_day=F.max(DAY)).rows
 
-    return cleaned.per_part(with_card_days).select(*_CLEANED_COLUMNS, *named(derived))
+    return cleaned.with_hot_rows_stored().per_part(with_card_days).select(*_CLEANED_COLUMNS, *named(derived))
 
 
 def expand_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

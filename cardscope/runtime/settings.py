@@ -25,6 +25,3 @@ CONCURRENT_JOBS = Setting("spark.cardscope.concurrentJobs", 12)
 
 # A key with no more rows than this is never split across tasks, whatever its share of the table.
 MIN_PIECE_ROWS = Setting("spark.cardscope.minPieceRows", 50_000)
-
-# The widest vector that trees are fitted on; see `learning.sparse`.
-MAX_TREE_FEATURES = Setting("spark.cardscope.maxTreeFeatures", 4096)

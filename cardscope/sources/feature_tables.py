@@ -1,7 +1,5 @@
 """A pair of wide feature tables, ``<name>_train`` and ``<name>_test``, with the same feature columns."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +12,12 @@ from cardscope.sources.workspace import Workspace
 LABELS = ("target", "outliers")
 
 
-def write_feature_tables(
-    workspace: Workspace, name: str, features: FeatureMatrix, names: Sequence[str] | None = None
-) -> None:
-    """Store all features, or those in ``names``, one row per card; only the train table keeps the labels."""
+def write_feature_tables(workspace: Workspace, name: str, features: FeatureMatrix) -> None:
+    """Store the features with one row per card; only the train table keeps the labels."""
 
     def write(split: str) -> None:
         rows = features.rows.where(F.col("split") == split).drop("split", *(LABELS if split == "test" else ()))
-        workspace.write(f"{name}_{split}", FeatureMatrix(rows, features.names).wide(names))
+        workspace.write(f"{name}_{split}", FeatureMatrix(rows, features.names).wide())
 
     map_concurrently(workspace.spark, write, SPLITS)
 

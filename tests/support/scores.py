@@ -9,6 +9,10 @@ from pathlib import Path
 import numpy as np
 
 
+def log_loss(labels, chances):
+    return -np.mean(np.log(np.where(labels, chances, 1 - np.asarray(chances))))
+
+
 def rmse(labels, predictions):
     return math.sqrt(np.mean((np.array(labels) - np.array(predictions)) ** 2))
 

@@ -14,7 +14,8 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from cardscope.functions.information import best_row_cuts, maximal_information
 from cardscope.operators.bounded import local_table
 from cardscope.operators.dependence import maximal_information_scores
-from cardscope.operators.matrix import FeatureMatrix
+from cardscope.operators.long_features import LongFeatures
+from cardscope.operators.matrix import FeatureBlock
 from tests.support.tables import records
 
 histograms = arrays(float, array_shapes(min_dims=2, max_dims=2, min_side=2, max_side=7), elements=st.integers(0, 9))
@@ -48,15 +49,29 @@ def test_the_reported_grid_is_allowed_and_reaches_the_score(histogram, most_cell
     assert score * math.log(min(sides)) == pytest.approx(information, abs=1e-12)
 
 
+def scores_of(spark, rows, names):
+    """The scores of rows that hold a label and then the named features."""
+    schema = ", ".join(["key int", *(f"{name} double" for name in ["label", *names])])
+    table = local_table(spark, [(key, *row) for key, row in enumerate(rows)], schema)
+    features = LongFeatures.from_block(FeatureBlock.from_table(table.drop("label"), "key"))
+    return map(records(maximal_information_scores(features, table.select("key", "label")), "feature").get, names)
+
+
 def test_any_kind_of_dependence_scores_high(spark, split_hot_keys):
     draw = random.Random(8)
     positions = [draw.uniform(-1, 1) for _ in range(1280)]
     median = np.median(np.square(positions))
-    rows = [(x * x, x, None if x * x < median else 5.0, draw.random(), 3.0) for x in positions]
-    table = local_table(spark, rows, "target double, parabola double, step double, noise double, constant double")
-    scores = records(maximal_information_scores(FeatureMatrix.from_table(table, ["target"]), "target"), "slot")
-    parabola, step, noise, constant = (scores[slot] for slot in range(4))
+    rows = [(x * x, x, None if x * x < median else 5.0, draw.random(), 3.0, 0.0) for x in positions]
+    parabola, step, noise, constant, empty = scores_of(spark, rows, ["parabola", "step", "noise", "constant", "empty"])
     assert parabola["score"] > 0.85
     assert (step["score"], json.loads(step["feature_edges"])) == (pytest.approx(1), [5.0])
     assert noise["score"] < 0.1
-    assert constant["score"] == 0
+    assert constant["score"] == empty["score"] == 0
+
+
+def test_more_rows_reveal_stripes_that_each_hold_a_hundredth_of_them(spark):
+    draw = random.Random(9)
+    rows = [(place // 200 % 2 + draw.random() / 2, place, draw.random()) for place in range(20_000)]
+    stripes, noise = scores_of(spark, rows, ["stripes", "noise"])
+    assert stripes["score"] > 0.5 > 0.05 > noise["score"]
+    assert stripes["feature_bins"] >= 100

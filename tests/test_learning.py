@@ -2,21 +2,22 @@
 
 import math
 import random
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from cardscope.learning.learners import Boosting, ConstantModel, Forest, as_vectors
+from cardscope.learning.boosting import Boosting
+from cardscope.learning.learners import ConstantModel, Forest, as_vectors, load_model, vector_width
 from cardscope.learning.search import ADAPTIVE_SPACE, Range, propose, tune_boosting
-from cardscope.learning.sparse import narrowed
+from cardscope.learning.sparse import without_unusable_slots
 from cardscope.learning.validation import Folds
 from cardscope.operators.bounded import local_table
 from cardscope.operators.matrix import FeatureMatrix
-from cardscope.runtime.settings import MAX_TREE_FEATURES
-from tests.support.scores import column, rmse
+from tests.support.scores import column, log_loss, rmse
 from tests.support.tables import records
 
 pytestmark = pytest.mark.training
@@ -57,18 +58,74 @@ def test_folds_without_labels_predict_the_given_constant(folds):
 
 
 def test_trees_tell_nulls_and_infinities_apart(folds):
-    model = Boosting(max_depth=2, rounds=1).fit(folds.rows)
+    model = Boosting(learning_rate=1.0, max_depth=2, rounds=1).fit(folds.rows)
     rows = records(model.predict(folds.rows, "prediction").drop("features"))
     assert rmse(column(rows, "label"), column(rows, "prediction")) < 0.5
     assert model.split_counts() == {1: 3}
 
 
-def test_boosting_stops_when_only_noise_is_left(folds):
-    model = Boosting(learning_rate=1.0, max_depth=4, min_leaf=1, rounds=50).fit(folds.rows, F.col("fold") == 0)
-    errors = model.rmse_by_round(folds.held_out(0))
-    rows = records(model.predict(folds.held_out(0), "prediction").drop("features"))
-    assert len(errors) < 10
-    assert errors[-1] == pytest.approx(rmse(column(rows, "label"), column(rows, "prediction")))
+def errors_by_round(model, rows):
+    """The RMSE after each round, as MLlib computes it from the finished model."""
+    return np.sqrt(model.fitted.evaluateEachIteration(rows, "squared")[1:])
+
+
+def test_boosting_stops_when_only_noise_is_left_and_keeps_its_best_round(folds):
+    learner = Boosting(learning_rate=1.0, max_depth=4, min_leaf=1, patience=4)
+    model, curve = learner.fit_with_curve(folds.rows, F.col("fold") == 0)
+    assert len(curve.held_out) == curve.best_round + 4 < 10
+    assert errors_by_round(model, folds.held_out(0)) == pytest.approx(curve.held_out[:-4])
+    assert errors_by_round(model, folds.rows.where("fold != 0")) == pytest.approx(curve.train[:-4])
+
+
+@pytest.mark.parametrize(
+    "errors, min_gain, last",
+    [([], 0, 3), ([9, 10, 8], 0, 5), ([9, 9, 9, 1], 0, 3), ([9, 8.9, 8.8], 0.1, 3), ([4, 3, 2, 1], 0, 5)],
+)
+def test_patience_counts_from_the_last_improving_round(errors, min_gain, last):
+    assert Boosting(patience=2, min_gain=min_gain, rounds=5).last_round(errors) == last
+
+
+def test_a_fit_survives_an_unhelpful_tree(spark):
+    # The second strongest feature works the other way round on the held-out rows.
+    rows = [
+        (Vectors.dense(a, b, c), 8.0 * a + (-0.5 if held_out else 2) * b + (9 if held_out else 1) * c, held_out)
+        for a, b, c, held_out in product([-1, 1], [-1, 1], [-1, 1], [False, True])
+    ]
+    table = spark.createDataFrame(rows, ["features", "label", "held_out"]).coalesce(1).cache()
+    _, curve = Boosting(learning_rate=1.0, max_depth=1, min_leaf=1, patience=2).fit_with_curve(table, F.col("held_out"))
+    assert curve.held_out[1] > curve.held_out[0] > curve.held_out[2]
+    assert curve.best_round == 3
+
+
+def test_a_slow_classifier_starts_from_the_share_of_positives(folds):
+    rare = folds.relabelled((F.col("label") > 30.5).cast("double")).rows
+    model = Boosting(learning_rate=0.01, rounds=25, classify=True).fit(rare)
+    labels, chances = np.array(model.predict(rare, "chance").select("label", "chance").collect()).T
+    assert chances.mean() == pytest.approx(labels.mean(), abs=0.01)
+    assert log_loss(labels, chances) < 0.9 * log_loss(labels, labels.mean())
+
+
+def test_a_saved_model_predicts_the_same(folds, tmp_path):
+    for name, model in {"trees": Boosting(rounds=2).fit(folds.rows), "constant": ConstantModel(0.1)}.items():
+        model.save(str(tmp_path / name))
+        loaded = load_model(str(tmp_path / name))
+        assert loaded.predict(folds.rows, "score").collect() == model.predict(folds.rows, "score").collect()
+
+
+def test_a_trial_reports_the_least_mean_of_the_real_curves_of_its_folds(folds):
+    # One half has a weaker signal, so the fit on the other half overshoots it after a few rounds.
+    halves = Folds.of(folds.rows.drop("fold"), 2, seed=3).relabelled(F.expr("(label - 15) * (1 - fold / 2)"))
+    base = Boosting(max_depth=2, min_leaf=2, rounds=6, patience=6, seed=1)
+    search = tune_boosting(halves, base, {"learning_rate": Range(0.2, 0.5)}, random_trials=2, guided_trials=0)
+    least, best_rounds = [], []
+    for trial in search.trials:
+        fits = [trial.learner.fit(halves.rows.where(F.col("fold") != fold)) for fold in range(2)]
+        curves = np.array([errors_by_round(fit, halves.held_out(fold)) for fold, fit in enumerate(fits)])
+        least.append(curves.mean(axis=0).min())
+        best_rounds.append(curves.argmin(axis=1))
+        assert (trial.rmse, trial.rounds) == (pytest.approx(least[-1]), curves.mean(axis=0).argmin() + 1)
+    assert search.best.number == np.argmin(least)
+    assert any(first != second for first, second in best_rounds)
 
 
 def test_smaller_forests_are_the_means_of_the_first_trees(folds):
@@ -96,19 +153,23 @@ def test_a_search_refuses_too_many_trees(folds):
         tune_boosting(folds, Boosting(rounds=1001), ADAPTIVE_SPACE, 2, 0)
 
 
-@pytest.fixture
-def wide_rows(spark, setting):
-    """Slots 5, 900 and 950 are filled often, and every row has one slot to itself."""
-    setting(MAX_TREE_FEATURES.name, "4")
+def test_only_slots_too_rare_to_split_on_are_dropped(spark):
     vectors = [Vectors.sparse(1000, {5: row + 1.0, 10 + row: 7.0, 900 + row % 2 * 50: -1.0}) for row in range(6)]
-    return spark.createDataFrame(list(enumerate(vectors)), ["card_id", "features"])
+    rows = spark.createDataFrame(list(enumerate(vectors)), ["card_id", "features"])
+    for row in without_unusable_slots(rows, min_leaf=2).collect():
+        assert row.features.toArray().tolist() == [row.card_id + 1, row.card_id % 2 - 1, -(row.card_id % 2)]
 
 
-def test_slots_too_rare_to_split_on_are_dropped(wide_rows):
-    for row in narrowed(wide_rows, min_leaf=2).collect():
-        assert row.features.toArray().tolist() == [row.card_id + 1, row.card_id % 2 - 1, -(row.card_id % 2)]
+def test_the_value_of_a_rare_slot_is_learned_among_thousands_of_usable_ones(spark):
+    draw, rare = random.Random(2), 9000
 
+    def example(number):
+        value = number % 8 if number % 8 < 3 else 0
+        entries = dict.fromkeys(draw.sample(range(5000), 2500), 1.0) | ({rare: float(value)} if value else {})
+        return number, Vectors.sparse(10_000, entries), 10.0 * (value == 2)
 
-def test_slots_beyond_the_limit_are_counted_in_shared_ones(wide_rows):
-    for row in narrowed(wide_rows).collect():
-        assert row.features.toArray().tolist() == [row.card_id + 1, row.card_id % 2 - 1, -(row.card_id % 2), 1]
+    table = spark.createDataFrame(list(map(example, range(120))), ["card_id", "features", "label"])
+    rows = without_unusable_slots(table.coalesce(1), min_leaf=10)
+    assert vector_width(rows) == 5001
+    model = Boosting(learning_rate=1.0, max_depth=1, min_leaf=10, rounds=1).fit(rows)
+    assert all(row.found == pytest.approx(row.label) for row in model.predict(rows, "found").drop("features").collect())

@@ -11,6 +11,7 @@ from cardscope.operators import bounded, encoding
 from cardscope.operators.aggregates import summarize, value_ranges
 from cardscope.operators.bounded import local_table
 from cardscope.operators.cleaning import cap_infinity, fit_narrow_types, impute_mean, names_matching
+from cardscope.operators.long_features import LongFeatures
 from cardscope.operators.matrix import FeatureBlock, FeatureMatrix
 from cardscope.operators.ordering import number_rows
 from cardscope.operators.quantiles import covering, distribution, indexed, interpolated
@@ -107,7 +108,12 @@ def test_blocks_are_assembled_like_left_joins(spark):
         ("b", None, None, 5, None, None, math.inf),
         ("c", None, None, None, None, None, None),
     ]
-    assert records(matrix.select(["new_n", "own_x"]).rows, "key")["a"]["values"] == [4, 1]
+    long = LongFeatures.side_by_side(
+        [*map(LongFeatures.from_block, blocks[:2]), LongFeatures.from_levels(levels, "key", ["level"], ["amount"])]
+    )
+    assert sorted(name for (name,) in long.names.collect()) == sorted(matrix.names)
+    picked = long.matrix(local_table(spark, zip("ac"), "key string"), ["new_n", "own_y", "-2&amount", "own_x"])
+    assert dict(picked.rows.collect()) == {"a": [4, 0, 7.5, 1], "c": [0, 0, 0, 0]}
 
 
 def test_blocks_may_not_share_names(spark):

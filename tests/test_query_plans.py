@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardscope.plans import (
     audit,
@@ -16,6 +17,7 @@ from cardscope.plans import (
     second_order,
     sequences,
 )
+from cardscope.sources.tables import read_purchases
 
 
 @pytest.fixture
@@ -75,6 +77,42 @@ def test_hot_keys_bring_no_single_task_cross_join_or_python(spark, odd_dir, plan
     assert not re.findall("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan_of(job(spark, odd_dir)))
 
 
+@each(
+    card_behaviour.card_activity_diversity,
+    card_behaviour.card_decayed_spend,
+    card_behaviour.card_recent_features,
+    purchases.expand_transactions,
+)
+def test_with_a_busy_card_the_logs_are_scanned_twice_after_the_key_sample(
+    spark, odd_dir, monkeypatch, split_hot_keys, job
+):
+    scans = spark.sparkContext.accumulator(0.0)
+
+    def read_and_count(*arguments):
+        rows = read_purchases(*arguments)
+        share = 1 / rows.count()
+        return rows.where(F.udf(lambda: scans.add(share) is None, "boolean").asNondeterministic()())
+
+    assert purchases.by_card(read_purchases(spark, odd_dir)).hot
+    monkeypatch.setattr(purchases, "read_purchases", read_and_count)
+    job(spark, odd_dir).write.format("noop").mode("overwrite").save()
+    assert scans.value == pytest.approx(3)
+
+
+def test_the_filter_for_busy_cards_is_pushed_into_the_scan(spark, odd_dir, plan_of, split_hot_keys):
+    _, busy = purchases.by_card(read_purchases(spark, odd_dir, "historical")).parts
+    assert re.search(r"PushedFilters: \[IsNotNull\(card_id\), (In|EqualTo)\(card_id", plan_of(busy.rows))
+
+
+def test_the_last_step_for_a_busy_card_joins_finished_runs_of_one_column(spark, odd_dir, plan_of, split_hot_keys):
+    steps = plan_of(sequences.id_sequences(spark, odd_dir)).splitlines()
+    last = next(at for at, step in enumerate(steps) if re.search(r"keys=\[card_id#\d+, segment#\d+, column#", step))
+    assert re.search(r"collect_list\(struct\(_piece, _piece#\d+, text, text#\d+\)", steps[last])
+    # It sits directly under the final union, so no finished text is shuffled again.
+    union = next(step for step in steps if "Union" in step)
+    assert steps[last].index("ObjectHashAggregate") == union.index("Union") + 3
+
+
 def test_a_lookup_is_pushed_into_the_scans(spark, tiny_dir, plan_of):
     assert plan_of(audit.lookup_card_history(spark, tiny_dir, "C_1")).count("EqualTo(card_id,C_1)") == 2
 
