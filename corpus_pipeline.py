@@ -9,6 +9,7 @@ stage's operator describes, and an empty table passes through.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardscope.llm.columns import unused_name
 from cardscope.llm.decontamination import drop_contaminated
 from cardscope.llm.packing import pack_documents, sequence_pieces
 from cardscope.llm.quality_rules import drop_rejected
@@ -37,10 +38,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets redacted and ``n_chars`` brought up to date. Null texts stay null."""
-    return redact_secrets(docs, fit_secret_forest(starter_findings(spark))).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    """Redact secrets and correct ``n_chars``. All other documents, null and empty ones too, stay as they are."""
+    original = unused_name(docs, "original")
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")), fit_secret_forest(starter_findings(spark)))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
