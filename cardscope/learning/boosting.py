@@ -24,11 +24,10 @@ from cardscope.runtime.scratch import checkpoint
 # A limit that is only a safeguard: the held-out error ends a fit long before it.
 DEFAULT_ROUNDS = 1000
 
-# Residuals change little from one slow round to the next. So rounds whose learning rates add up to no more than
-# this form one step: their trees see the same residuals, each its own sample, and share their passes over the rows.
-_RATE_PER_STEP = 0.1
 # The predictions so far are stored after about this many rounds, so that no task has to carry more trees.
 _ROUNDS_PER_CHECKPOINT = 10
+# What one task may hold in histograms. MLlib's default is four times this, but many fits run side by side.
+_HISTOGRAM_MB = 64
 
 _MARGIN, _HELD_OUT, _WEIGHT = "_margin", "_held_out", "_weight"
 
@@ -51,6 +50,10 @@ class Boosting:
 
     A round improves if it takes the held-out error below that of the last improving round, by more than the share
     ``min_gain``. Boosting ends when ``patience`` successive rounds have not improved, or after ``rounds``.
+
+    Residuals change little from one slow round to the next. So rounds whose learning rates add up to no more than
+    ``rate_per_step`` form one step: their trees see the same residuals, each in its own sample, and share their
+    passes over the rows. With 0, every tree sees fresh residuals.
     """
 
     learning_rate: float = 0.1
@@ -61,6 +64,7 @@ class Boosting:
     rounds: int = DEFAULT_ROUNDS
     patience: int = 10
     min_gain: float = 0.0
+    rate_per_step: float = 0.1
     max_bins: int = 32
     seed: int = 0
     classify: bool = False
@@ -142,7 +146,7 @@ class _Run:
         residuals = self._rows.where(~F.col(_HELD_OUT)).select(
             FEATURES, ((F.col(LABEL) - expected) / weight).alias(LABEL), weight.alias(_WEIGHT)
         )
-        per_step = max(1, int(round(_RATE_PER_STEP / learner.learning_rate, 9)))
+        per_step = max(1, int(round(learner.rate_per_step / learner.learning_rate, 9)))
         step = RandomForestRegressor(
             weightCol=_WEIGHT,
             numTrees=min(per_step, learner.rounds - len(self._trees)),
@@ -152,6 +156,7 @@ class _Run:
             subsamplingRate=learner.row_fraction,
             featureSubsetStrategy=str(learner.feature_fraction) if learner.feature_fraction < 1 else "all",
             maxBins=learner.max_bins,
+            maxMemoryInMB=_HISTOGRAM_MB,
             seed=hash((learner.seed, len(self._trees))),
         )
         return step.fit(residuals).trees
