@@ -73,7 +73,7 @@ class _Model:
 
     def _predict(self) -> None:
         entries = self._followers.take(self._contexts)
-        self._guesses, self._votes = entries >> _VOTE_BITS, entries & _MAX_VOTES
+        self._guesses, self._votes = entries >> _VOTE_BITS, entries.astype(np.int8) & _MAX_VOTES
         self._mixer = (self._votes[0] << _VOTE_BITS | self._votes[1]).astype(np.intp)
         weights = self._weights.take(self._mixer, axis=1)
         self._scale, self._boosts = weights[0], weights[1:]
@@ -104,8 +104,9 @@ class _Model:
 
     def _learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
         winners = self._guesses + (ids - self._guesses) * (self._votes == 0)
-        votes = np.minimum(np.maximum(self._votes + hits - ~hits, 0), _MAX_VOTES)
-        self._followers.put(self._contexts, winners << _VOTE_BITS | votes)
+        votes = self._votes + (hits & (self._votes < _MAX_VOTES)) - (~hits & (self._votes > 0))
+        # Where lanes share a context, NumPy keeps the last value, in the encoder and the decoder alike.
+        self._followers[self._contexts.ravel()] = (winners << _VOTE_BITS | votes).ravel()
         self._contexts[1] = self._vocabulary + ((self._contexts[0] * _PAIR_MULTIPLIER + ids) & (_PAIR_SLOTS - 1))
         self._contexts[0] = ids
         self._uncounted.append(ids)
@@ -132,8 +133,7 @@ def _encode_lanes(steps: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.nd
 
     def shift_out(full: np.ndarray) -> None:
         at, value = cursor[full], low[full]
-        words.put(at, value >> 32)
-        carries.put(at, carried[full])
+        words.ravel()[at], carries.ravel()[at] = value >> 32, carried[full]
         low[full], cursor[full], carried[full] = value << 32, at + lanes, False
         span[full] <<= 32
 

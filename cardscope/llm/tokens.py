@@ -2,8 +2,9 @@
 
 import functools
 import os
+import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +17,11 @@ from cardscope.llm.arrays import distinct_words, offsets_of, run_indices, text_c
 # Token ids are exchanged as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2 << 20
-_ENCODE_BYTES = 64 << 10
+_CHUNK_BYTES = 6 << 20
+_ENCODE_BYTES = 4 << 10
 _CACHED_WORDS = 1 << 20
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_ENDINGS = '.,;:!?)"#$%&*'
 _PROBE = " It's  two\twords,\n\nCafé 12 -- (done). "
 
 
@@ -27,6 +30,39 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _PlainWords:
+    """A short cut for words of Latin letters, perhaps with punctuation after them.
+
+    Most of a tokenizer's time goes into normalising and splitting. For such a word that only respells each letter,
+    so the word can go straight to the tokenizer's model. ``works`` says whether that holds for this tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._tokenize = tokenizer.model.tokenize
+        self._ending_ids = functools.lru_cache(1024)(self.the_long_way)
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
+        self._parts = re.compile(f"([{_LATIN_LETTERS}]+)([{re.escape(_ENDINGS)}]{{0,4}})").fullmatch
+        samples = [f"{letter}a{letter}{ending}" for letter, ending in zip(_LATIN_LETTERS, cycle(["", ".!", *_ENDINGS]))]
+        added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        hides_added_tokens = any(characters <= set(_LATIN_LETTERS + _ENDINGS) for characters in added)
+        self.works = not hides_added_tokens and all(self.ids(word) == self.the_long_way(word) for word in samples)
+
+    def _spelled(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+
+    def the_long_way(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def ids(self, text: str) -> list[int]:
+        """The ids of any text, by the short cut where it applies."""
+        if not (parts := self._parts(text)):
+            return self.the_long_way(text)
+        return [token.id for token in self._tokenize(parts[1].translate(self._spelling))] + self._ending_ids(parts[2])
+
+
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` file gives, without special tokens.
 
@@ -37,9 +73,11 @@ class TextEncoder:
     def __init__(self, path: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        plain = _PlainWords(tokenizer)
+        self._ids_of = plain.ids if plain.works else plain.the_long_way
         whole, by_word = (self._encode_each(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
         self._ignores_space = np.array_equal(whole, by_word)
         self._words = pa.array([], pa.string())
@@ -59,7 +97,7 @@ class TextEncoder:
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
         for chunk in text_chunks(texts, _ENCODE_BYTES):
-            found = [one.ids for one in self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)]
+            found = list(map(self._ids_of, chunk.to_numpy(zero_copy_only=False)))
             ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
             lengths.extend(map(len, found))
         return np.concatenate(ids), np.array(lengths, np.int64)

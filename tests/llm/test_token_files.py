@@ -28,6 +28,17 @@ def test_encoding_equals_the_tokenizer_also_when_the_word_cache_overflows(name,
         assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return tokens.TextEncoder(vocabulary)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.characters(max_codepoint=0x320) | st.sampled_from("aeSé.,!' ")))
+def test_any_latin_text_is_encoded_as_the_tokenizer_would(encoder, ids_of, text):
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(0, 5) | st.integers(0, MAX_VOCABULARY - 1), max_size=40), st.integers(1, 30))
 def test_any_ids_survive_a_block(ids, repeats):
