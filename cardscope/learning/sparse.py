@@ -19,7 +19,7 @@ def without_unusable_slots(rows: DataFrame, min_leaf: int = 1, training: DataFra
 
     A split keeps a slot's zeros together, so it needs ``min_leaf`` filled rows on the other side. They are counted
     in ``training``, by default the rows themselves. Labels play no part, so the result is safe to cross-validate.
-    The driver holds one number per kept slot, which is less than MLlib itself keeps there.
+    One number per kept slot is collected, which is less than MLlib itself collects for a fit.
     """
     filled = (rows if training is None else training).select(F.explode(_stored_slots()).alias("slot"))
     usable = filled.groupBy("slot").count().where(F.col("count") >= min_leaf).toArrow()["slot"].to_pylist()

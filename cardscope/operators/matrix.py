@@ -132,9 +132,6 @@ class FeatureMatrix:
     def id_columns(self) -> list[str]:
         return [column for column in self.rows.columns if column != VALUES]
 
-    def where(self, condition: Column) -> Self:
-        return replace(self, rows=self.rows.where(condition))
-
     def including(self, columns: Sequence[str]) -> Self:
         """The matrix with some of its other columns appended as features."""
         rows = self.rows.withColumn(VALUES, F.concat(VALUES, _packed(columns)))
