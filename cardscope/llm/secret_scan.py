@@ -34,11 +34,15 @@ _PLACEHOLDER = "(?i)" + _any_of(vocabulary.PLACEHOLDER_WORDS)
 _DICTIONARY = "(?i)" + _any_of(vocabulary.COMMON_WORDS + vocabulary.SECRET_NAMES + vocabulary.PLACEHOLDER_WORDS)
 
 # A lead is the part of a match that announces a value and is not secret itself.
-_LOGIN_LEAD = r"://[^\s:/@]{1,64}:"
+_LOGIN_LEAD = r"://[^\s:/@]*+:"
 _ASSIGNMENT_LEAD = r"""[=:][ \t]{0,4}["']?"""
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=:,-]{1,16384}?-----END [A-Z ]{0,20}PRIVATE KEY-----"
-_LOGIN = _LOGIN_LEAD + r"[^\s/@]{4,256}+(?=@)"
-_ASSIGNMENT = _ASSIGNMENT_LEAD + r"""(?!//|\w{2,16}://)[^\s"'`,;:=&<>(){}\[\]]{8,}(?<!\.)(?:={1,2}+(?!\w))?"""
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+# A key's body ends at the next five dashes, so a search stays linear in the text however long the key is.
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:[\w\s+/=:,.()\\]++|-(?!----))++-----END {_KEY_LABEL}"
+_LOGIN = _LOGIN_LEAD + r"[^\s/@]{4,}+(?=@)"
+# An assigned URL or key block is left to its own pattern, which sees all of it.
+_NO_URL_OR_KEY = r"(?!//|\w{2,16}://|-----BEGIN )"
+_ASSIGNMENT = _ASSIGNMENT_LEAD + _NO_URL_OR_KEY + r"""[^\s"'`,;:=&<>(){}\[\]]{8,}(?<!\.)(?:={1,2}+(?!\w))?"""
 # A token stands alone. It has a known prefix, or both letters and digits.
 _TOKEN = (
     r"(?<![\w+/-])(?=[\w+/-]{14})"
@@ -103,7 +107,7 @@ def _candidates(text: Column, path: Column, gaps: Column, forest: Forest) -> Col
             finding = {
                 "start": ends[index] - F.length(match) + F.length(lead),
                 "lead": lead,
-                "before": F.right(earlier, F.lit(_NEIGHBOUR_CHARS)),
+                "before": F.right(earlier, F.greatest(F.lit(_NEIGHBOUR_CHARS), F.length(lead))),
                 "value": F.substr(match, F.length(lead) + 1),
                 "after": F.left(gaps[index + 1], F.lit(_NEIGHBOUR_CHARS)),
                 "path": path,
