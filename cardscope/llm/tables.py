@@ -57,8 +57,8 @@ class LookupTable:
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """One row each for at most ``limit`` values of ``key``: those with the least hashes, however the rows are stored.
 
-    Only hashes are ranked, so the chosen rows stay distributed.
+    Only distinct hashes are ranked, so the chosen rows stay distributed and a repeated value crowds out no other.
     """
     draw = F.xxhash64(F.lit("sample"), key)
-    least = rows.select(draw.alias("draw")).orderBy("draw").limit(limit)
+    least = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(limit)
     return rows.where(draw <= F.lit(least.agg(F.max("draw")).first()[0])).dropDuplicates([key])
