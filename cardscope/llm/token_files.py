@@ -25,6 +25,9 @@ _BLOCKS = "shard int, offset bigint, n_tokens bigint, doc_ids array<bigint>, len
 _SHARDS = "shard int, shard_start bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 
+# A bound between two writers holds this much text, so that the rows of a frequent or null id spread over several.
+_BOUND_CHARS = 64
+
 # Blocks are large and already compressed. Small row groups keep few of them in memory at a time.
 _FRAMING = {
     "compression": "none",
@@ -53,7 +56,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             offset += len(ids)
 
     # Texts are sorted before they are encoded, because finding the range bounds computes the input a second time.
-    ranges = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    ranges = texts.repartitionByRange("doc_id", F.left("text", F.lit(_BOUND_CHARS)))
     ordered = ranges.sortWithinPartitions("doc_id", "text")
     map_batches(ordered, compress, _BLOCKS).write.options(**_FRAMING).parquet(files.join(folder, "blocks"))
 

@@ -89,6 +89,15 @@ def test_odd_documents_come_back_in_order_across_shards_and_blocks(spark, settin
     assert 1 < len(set(shards)) < len(shards)
 
 
+def test_the_rows_of_a_frequent_id_are_written_by_several_tasks(spark, setting, tmp_path, vocabulary, ids_of):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [prose(number, 20) for number in range(80)]
+    write_token_files(documents(spark, [(None, text) for text in texts]), str(tmp_path), vocabulary, 2)
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [unpacked(row.token_ids) for row in stored] == [ids_of(text) for text in sorted(texts)]
+    assert max(map(len, pq.read_table(tmp_path / "blocks")["doc_ids"].to_pylist())) <= len(texts) / 4
+
+
 def test_an_empty_table_is_an_empty_stream(spark, tmp_path, vocabulary):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary, 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
