@@ -86,8 +86,11 @@ class _Model:
         starts[1] += self._boosts[0] * in_order
         passed = np.minimum(np.maximum(points - starts, 0), self._boosts)
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(self._vocabulary, dtype=np.int32), self._frequencies)
-        return self._id_at.take((points - passed[0] - passed[1]) // self._scale)
+            # This table is read at random, so the narrower its entries, the more of it stays in the CPU's cache.
+            ids = np.arange(self._vocabulary, dtype=np.min_scalar_type(self._vocabulary))
+            self._id_at = np.repeat(ids, self._frequencies)
+        # Doubles divide faster than integers, and truncate to the same quotient at this size.
+        return self._id_at.take(((points - passed[0] - passed[1]) / self._scale).astype(np.intp))
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each id's interval. The model then learns from the ids."""

@@ -2,8 +2,7 @@
 
 import functools
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, cycle
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from cardscope.llm.arrays import distinct_words, offsets_of, run_indices, text_c
 # Token ids are exchanged as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 12 << 20
 _ENCODE_BYTES = 4 << 10
 _CACHED_WORDS = 1 << 20
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
@@ -30,44 +29,101 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value per run of ids."""
+    offsets = pa.array(offsets_of(lengths) * ID_TYPE.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(ids, ID_TYPE))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def _id_runs(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in an unsliced array of ``id_bytes``, and where each value's start, followed by their number."""
+    _, byte_offsets, content = values.buffers()
+    offsets = np.frombuffer(byte_offsets, np.int32, len(values) + 1) // ID_TYPE.itemsize
+    return np.frombuffer(content, ID_TYPE, offsets[-1]), offsets
+
+
+def _encode_each(ids_of: Callable[[str], list[int]], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for chunk in text_chunks(texts, _ENCODE_BYTES):
+        found = list(map(ids_of, chunk.to_numpy(zero_copy_only=False)))
+        ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
+        lengths.extend(map(len, found))
+    return np.concatenate(ids), np.array(lengths, np.int64)
+
+
 class _PlainWords:
-    """A short cut for words of Latin letters, perhaps with punctuation after them.
+    """A short cut for words that are a stem of Latin letters, perhaps with punctuation after it.
 
-    Most of a tokenizer's time goes into normalising and splitting. For such a word that only respells each letter,
-    so the word can go straight to the tokenizer's model. ``works`` says whether that holds for this tokenizer.
+    Most of a tokenizer's time goes into normalising and splitting. For a stem that only respells each letter,
+    so it can go straight to the tokenizer's model. Where that does not hold for a tokenizer, no word has a stem.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._tokenize = tokenizer.model.tokenize
-        self._ending_ids = functools.lru_cache(1024)(self.the_long_way)
-        self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
-        self._parts = re.compile(f"([{_LATIN_LETTERS}]+)([{re.escape(_ENDINGS)}]{{0,4}})").fullmatch
+        self._spelling = [self._spelled(chr(point)) for point in range(256)]
+        self._ignores_case = all(self._spelled(letter) == self._spelled(letter.lower()) for letter in _LATIN_LETTERS)
         samples = [f"{letter}a{letter}{ending}" for letter, ending in zip(_LATIN_LETTERS, cycle(["", ".!", *_ENDINGS]))]
+        parts = zip(samples, *(part.to_pylist() for part in self._stems_and_rests(pa.array(samples))))
         added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         hides_added_tokens = any(characters <= set(_LATIN_LETTERS + _ENDINGS) for characters in added)
-        self.works = not hides_added_tokens and all(self.ids(word) == self.the_long_way(word) for word in samples)
+        self._works = not hides_added_tokens and all(
+            self.stem_ids(stem) + self.the_long_way(rest) == self.the_long_way(word) for word, stem, rest in parts
+        )
 
     def _spelled(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         normal = normalizer.normalize_str(letter) if normalizer else letter
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
 
+    def _stems_and_rests(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        endings = pc.utf8_ltrim(words, _LATIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, _ENDINGS), "")
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _ENDINGS), "")
+        return pc.utf8_lower(stems) if self._ignores_case else stems, pc.if_else(is_plain, endings, words)
+
+    def split(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each word's stem, which may be empty, and its rest. The word's ids are those of the two in turn."""
+        return self._stems_and_rests(words) if self._works else (pa.repeat("", len(words)), words)
+
+    def stem_ids(self, stem: str) -> list[int]:
+        return [token.id for token in self._tokenize(stem.translate(self._spelling))] if stem else []
+
     def the_long_way(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def ids(self, text: str) -> list[int]:
-        """The ids of any text, by the short cut where it applies."""
-        if not (parts := self._parts(text)):
-            return self.the_long_way(text)
-        return [token.id for token in self._tokenize(parts[1].translate(self._spelling))] + self._ending_ids(parts[2])
+
+class _WordCache:
+    """Remembered ids, bounded in words and in ids. It keeps the words met first, which include the frequent ones."""
+
+    def __init__(self, ids_of: Callable[[str], list[int]]):
+        self._ids_of = ids_of
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ``id_bytes`` of each word."""
+        encoded = pc.dictionary_encode(words)
+        wanted = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted >= 0)
+        places = np.full(len(encoded.dictionary), -1)
+        places[wanted[known]] = known
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+
+        added = encoded.dictionary.take(missing)
+        ids = pa.concat_arrays([self._ids, id_bytes(*_encode_each(self._ids_of, added))])
+        kept = min(_CACHED_WORDS, np.searchsorted(_id_runs(ids)[1], 8 * _CACHED_WORDS, "right") - 1)
+        if kept > len(self._words):
+            self._words, self._ids = pa.concat_arrays([self._words, added])[:kept], ids[:kept]
+        return ids.take(places[encoded.indices.to_numpy()])
 
 
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` file gives, without special tokens.
 
-    If the tokenizer ignores white space, a text's ids are those of its words in turn. Each distinct word is then
-    encoded once and remembered, which is many times faster on natural text.
+    If the tokenizer ignores white space, a text's ids are those of its words in turn. Each distinct stem and rest
+    of a word is then encoded once and remembered, which is many times faster on natural text.
     """
 
     def __init__(self, path: str):
@@ -76,53 +132,20 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        plain = _PlainWords(tokenizer)
-        self._ids_of = plain.ids if plain.works else plain.the_long_way
-        whole, by_word = (self._encode_each(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
-        self._ignores_space = np.array_equal(whole, by_word)
-        self._words = pa.array([], pa.string())
-        self._ids = np.empty(0, ID_TYPE)
-        self._offsets = np.zeros(1, np.int64)
+        self._plain = plain = _PlainWords(tokenizer)
+        self._stems, self._rests = _WordCache(plain.stem_ids), _WordCache(plain.the_long_way)
+        by_word = chain.from_iterable(map(plain.the_long_way, _PROBE.split()))
+        self._ignores_space = plain.the_long_way(_PROBE) == list(by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
         if not self._ignores_space:
-            return self._encode_each(texts)
+            return _encode_each(self._plain.the_long_way, texts)
         words, word_of, text_offsets = distinct_words(texts)
-        places = self._remember(words.cast(pa.string()))
-        starts = self._offsets[places]
-        lengths = (self._offsets[places + 1] - starts)[word_of]
-        return self._ids[run_indices(starts[word_of], lengths)], np.diff(offsets_of(lengths)[text_offsets])
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for chunk in text_chunks(texts, _ENCODE_BYTES):
-            found = list(map(self._ids_of, chunk.to_numpy(zero_copy_only=False)))
-            ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
-            lengths.extend(map(len, found))
-        return np.concatenate(ids), np.array(lengths, np.int64)
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The place of each distinct word in the cache, after adding those that it lacks."""
-        self._trim()
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted >= 0)
-        places = np.full(len(words), -1)
-        places[wanted[known]] = known
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        added = words.take(missing)
-        ids, lengths = self._encode_each(added)
-        self._words = pa.concat_arrays([self._words, added])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
-        return places
-
-    def _trim(self) -> None:
-        """Bound the cache in words and in ids. It keeps the words met first, which include the frequent ones."""
-        kept = min(_CACHED_WORDS, np.searchsorted(self._offsets, 8 * _CACHED_WORDS, "right") - 1)
-        self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+        stems, rests = self._plain.split(words.cast(pa.string()))
+        per_word = pc.binary_join_element_wise(self._stems.look_up(stems), self._rests.look_up(rests), b"")
+        ids, word_offsets = _id_runs(per_word.take(word_of))
+        return ids, np.diff(word_offsets[text_offsets]).astype(np.int64)
 
 
 @functools.lru_cache(maxsize=1)
@@ -170,10 +193,3 @@ def token_runs(batches: Iterable[pa.RecordBatch], path: str, end_id: int, run_to
             room -= len(ids)
     if held:
         yield _joined(held)
-
-
-def id_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """One binary value per run of ids."""
-    offsets = pa.array(offsets_of(lengths) * ID_TYPE.itemsize, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(ids, ID_TYPE))]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

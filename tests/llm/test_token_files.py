@@ -39,6 +39,12 @@ def test_any_latin_text_is_encoded_as_the_tokenizer_would(encoder, ids_of, text)
     assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
 
 
+def test_case_and_punctuation_around_a_remembered_stem_are_encoded_as_the_tokenizer_would(encoder, ids_of):
+    text = """été Été ÉTÉ, été... été?!?!?!) (été) été's été2. é.té "Été" ...  µ ªº ÿß. <|endoftext|>, été"""
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(0, 5) | st.integers(0, MAX_VOCABULARY - 1), max_size=40), st.integers(1, 30))
 def test_any_ids_survive_a_block(ids, repeats):
