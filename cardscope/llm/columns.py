@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Runs of anything but ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# Runs of ASCII letters, digits and characters beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of anything but ASCII white space, in Java's syntax.
+SPACED_WORD = r"\S+"
+# Runs of ASCII letters, digits and characters beyond ASCII. Java tries the ranges in turn, so the commonest is first.
+PLAIN_WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 
 def text_or_empty(column: str | Column = "text") -> Column:

@@ -36,6 +36,7 @@ _DRIFT = 0.2
 # The grams of all templates are broadcast. The texts of all well-known licenses have about half as many words.
 MAX_TEMPLATE_WORDS = 2_000_000
 
+_PLAIN_WORD_BYTES = re.compile(rb"[a-zA-Z0-9\x80-\xff]+")
 _TEMPLATE = ("template", "label", "template_words", "k", "drift", "needed")
 
 
@@ -50,7 +51,7 @@ def _grams(texts: DataFrame) -> DataFrame:
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], min_coverage: float) -> DataFrame:
-    sizes = [len(re.findall(PLAIN_WORD, template.text)) for template in templates]
+    sizes = [len(_PLAIN_WORD_BYTES.findall(template.text.encode())) for template in templates]
     if min(sizes, default=_NAME_GRAM) < _NAME_GRAM or sum(sizes) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates need {_NAME_GRAM} words each, and at most {MAX_TEMPLATE_WORDS} in all")
     records = [
