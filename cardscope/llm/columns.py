@@ -42,6 +42,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def words_from(words: Column, start: Column, count: int) -> list[Column]:
+    """The ``count`` words from index ``start`` on, and nulls past the end. Unlike a slice, this builds no array."""
+    return [F.get(words, start + ahead if ahead else start) for ahead in range(count)]
+
+
 def running_sums(values: Column) -> Column:
     """The inclusive prefix sums of an integer array, in log2(n) passes that each double the stride."""
 

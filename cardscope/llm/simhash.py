@@ -24,6 +24,7 @@ from cardscope.llm.columns import (
     text_or_empty,
     unused_name,
     with_fields,
+    words_from,
 )
 from cardscope.llm.components import connected_components
 from cardscope.llm.tables import LookupTable
@@ -57,8 +58,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
 
     def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.array_size(words) - shingle_words + 1, F.lit(1)))
-        hashed = F.transform(starts, lambda start: F.xxhash64(F.array_join(F.slice(words, start, shingle_words), " ")))
+        starts = F.sequence(F.lit(0), F.greatest(F.array_size(words) - shingle_words, F.lit(0)))
+        hashed = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", *words_from(words, at, shingle_words))))
         return F.when(F.array_size(words) > 0, hashed).otherwise(F.array())
 
     slot = unused_name(docs, "hashes")
