@@ -21,6 +21,7 @@ from cardscope.llm.columns import (
     unused_name,
     with_fields,
     words_covered,
+    words_from,
 )
 from cardscope.llm.tables import LookupTable
 from cardscope.runtime.scratch import materialize
@@ -55,10 +56,10 @@ class BetaPrior(NamedTuple):
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once."""
     count = F.array_size(words) - _WINDOW_WORDS + 1
-    starts = F.sequence(F.lit(1), count)
+    starts = F.sequence(F.lit(0), count - 1)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, _WINDOW_WORDS)
+    def window(start: Column) -> list[Column]:
+        return words_from(words, start, _WINDOW_WORDS)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -67,8 +68,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     # Most texts repeat nothing. Distinct hashes prove that, and only the other texts have their windows sorted.
-    all_distinct = F.array_size(F.array_distinct(F.transform(starts, lambda at: F.xxhash64(window(at))))) == count
-    entries = F.transform(starts, lambda at: F.struct(F.array_join(window(at), " ").alias("words"), at.alias("start")))
+    all_distinct = F.array_size(F.array_distinct(F.transform(starts, lambda at: F.xxhash64(*window(at))))) == count
+    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
     exact = let(let(F.sort_array(entries), repeated_starts), lambda found: words_covered(found, F.lit(_WINDOW_WORDS)))
     return F.when(count < 2, 0).when(all_distinct, 0).otherwise(exact)
 
