@@ -45,7 +45,10 @@ class LookupTable:
         if self.is_small:
             joined = keyed.join(F.broadcast(table), slot, "left")
         else:
-            joined = lookup(keyed, table, HotKeys.find(keyed, [slot]), row_id)
+            # Equal rows differ only in their partition, which unlike a random salt stays the same when a task reruns.
+            origin = unused_name(keyed, "origin")
+            placed = keyed.withColumn(origin, F.spark_partition_id())
+            joined = lookup(placed, table, HotKeys.find(keyed, [slot]), [*row_id, origin])
         return joined.select(*map(quoted, rows.columns), name)
 
     def remove_from(self, rows: DataFrame, key: Column, row_id: Sequence[str]) -> DataFrame:

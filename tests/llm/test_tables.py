@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from cardscope.llm.tables import bounded_sample
+from cardscope.llm.tables import LookupTable, bounded_sample
 
 
 @pytest.mark.parametrize("limit", [20, 100, 500])
@@ -15,3 +17,13 @@ def test_repeated_rows_do_not_change_a_sample(spark, limit):
 
 def test_the_sample_of_an_empty_table_is_empty(spark):
     assert bounded_sample(spark.range(0), "id", 10).collect() == []
+
+
+def test_equal_rows_of_a_hot_key_are_joined_in_several_tasks(spark, setting, nothing_broadcast):
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 3200, 1, 32).select(F.least("id", F.lit(7)).alias("doc_id"))
+    squares = LookupTable(spark.range(10).withColumn("square", F.col("id") * F.col("id")), "id")
+    joined = squares.attach(rows, F.col("doc_id"), "found", ["doc_id"])
+    found = joined.select("doc_id", "found.square", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.square for row in found) == {key * key: 1 for key in range(7)} | {49: 3193}
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
