@@ -26,6 +26,7 @@ from cardscope.llm.arrays import offsets_of
 from cardscope.llm.columns import text_or_empty
 from cardscope.llm.tokens import ID_TYPE, TokenRun, id_bytes, token_runs
 from cardscope.llm.workers import map_batches
+from cardscope.operators.hot_keys import HotKeys
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = (
@@ -37,6 +38,7 @@ _SEQUENCES = (
 _LOCAL_BITS = 32
 # A task gets this much text per token of a pool, which nearly always leaves it with a single pool.
 _BYTES_PER_TOKEN = 2
+_BUNDLES_PER_POOL = 4
 
 
 @dataclass(frozen=True)
@@ -154,6 +156,26 @@ def _sequences(pool: TokenRun, groups: list[list[Window]], first_sequence: int,
     )
 
 
+def _dealt_into_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """The rows in sorted partitions of about ``pool_bytes``.
+
+    Equal rows would all land in one partition, so those of a hot id are counted and dealt in bundles of copies.
+    """
+    size = F.octet_length("text") + _BYTES_PER_TOKEN
+    pools = math.ceil((texts.agg(F.sum(size)).first()[0] or 1) / pool_bytes)
+    is_hot = HotKeys.find(texts, ["doc_id"]).is_hot()
+    singles = texts.where(~is_hot).withColumns({"count": F.lit(1), "first_copy": F.lit(0)})
+
+    count, per_bundle = F.col("count"), F.ceil(pool_bytes / _BUNDLES_PER_POOL / size)
+    counted = texts.where(is_hot).groupBy("doc_id", "text").count()
+    started = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), count - 1, per_bundle)))
+    bundles = started.withColumn("count", F.least(per_bundle, count - F.col("first_copy")))
+
+    dealt = singles.unionByName(bundles).repartition(pools, "doc_id", "text", "first_copy")
+    copies = F.explode(F.sequence(F.lit(1), count))
+    return dealt.sortWithinPartitions("doc_id", "text").withColumn("copy", copies).select("doc_id", "text")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, layout: PackingLayout = PackingLayout()) -> DataFrame:
     """Encode each whole ``text`` with the ``tokenizer`` file, close it with ``end_id``, and pack all tokens.
 
@@ -162,8 +184,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, layout: Packing
     Only one sequence per pool can be shorter than its context size.
 
     A null or empty text is the end id alone. Repeated rows and rows with a null ``doc_id`` are each packed.
-    Other columns are ignored, and an empty table gives no sequences. The result does not depend on how the
-    input is stored, so a task that runs again gives the same sequences.
+    Other columns are ignored, and an empty table gives no sequences. A task that runs again gives the same
+    sequences. How the input is stored matters only to the sample that decides which ids are hot.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,9 +197,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, layout: Packing
             first_group += len(groups)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_TOKEN)).first()[0] or 1
-    pools = texts.repartition(math.ceil(text_bytes / (layout.pool_tokens * _BYTES_PER_TOKEN)), "doc_id", "text")
-    return map_batches(pools.sortWithinPartitions("doc_id", "text"), pack, _SEQUENCES)
+    return map_batches(_dealt_into_pools(texts, layout.pool_tokens * _BYTES_PER_TOKEN), pack, _SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

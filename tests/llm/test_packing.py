@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cardscope.llm.packing import PackingLayout, Piece, balance_steps, pack_documents, plan_windows, sequence_pieces
-from cardscope.llm.queries import packed_pieces
+from cardscope.llm.queries import END_OF_DOCUMENT, packed_pieces
 from tests.llm.texts import ODD_TEXTS, documents, prose, unpacked, with_clashing_columns
 
 LAYOUT = PackingLayout(tiers=(64, 256, 512), step_tokens=2048, pool_tokens=20_000)
@@ -85,3 +85,19 @@ def test_pieces_of_delivered_documents_have_their_checksums_and_leave_no_gaps(sp
         filled[piece.sequence_id] += piece.length
     assert filled.total() == sum(map(len, ids.values()))
     assert sum(size not in (512, 1024, 2048, 4096) for size in filled.values()) <= 1
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_many_equal_rows_are_all_packed_but_by_many_tasks(spark, vocabulary, ids_of, split_hot_keys, hot_id):
+    rows = [(hot_id, prose(0))] * 601 + [(number, prose(number)) for number in range(1, 40)]
+    layout = PackingLayout(pool_tokens=8 * len(prose(0)))
+    sequences = pack_documents(documents(spark, rows), vocabulary, END_OF_DOCUMENT, layout).collect()
+    packed, expected, per_task = Counter(), Counter(), Counter()
+    for doc_id, text in rows:
+        expected[doc_id] += len(ids_of(text))
+    for sequence in sequences:
+        per_task[sequence.sequence_id >> 32] += sequence.n_tokens
+        for piece in sequence.pieces:
+            packed[piece.doc_id] += piece.length
+    assert packed == expected
+    assert max(per_task.values()) < expected.total() / 8
