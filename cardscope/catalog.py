@@ -29,6 +29,7 @@ from cardscope.plans import (
     selection,
     sequences,
     storage,
+    tree_export,
     tuning,
 )
 from cardscope.streaming import card_activity, enrichment
@@ -129,6 +130,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         quick_models.fit_and_score,
         quick_models.two_stage_routing,
         curves.early_stopping_curves,
+        tree_export.export_boosted_trees,
         scoring.train_three_tasks,
         model_families.forest_scores,
         model_families.tuned_boosting_scores,

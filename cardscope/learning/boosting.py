@@ -1,59 +1,78 @@
-"""Gradient boosting with early stopping, on trees that MLlib fits.
+"""Gradient boosting with early stopping, on trees that MLlib grows.
 
-MLlib's own booster gives its first tree full weight whatever the learning rate, stops at the first tree that does
-not help, and cannot be continued. So the rounds are run here: a fit starts from the mean, and each step asks MLlib
-for regression trees on the residuals. The result is an ordinary MLlib ``GBTRegressionModel``.
+MLlib's own booster stops at the first tree that does not help, and cannot be continued. So a fit starts from the mean
+here, and asks for more trees on its residuals until its patience runs out. Fits with the same settings, such as the
+folds of a cross-validation, advance together. Their only state is their trees, so no rows are stored along the way.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
-from pyspark.ml.wrapper import JavaWrapper
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardscope.functions.arithmetic import constant_array
 from cardscope.functions.statistics import cross_entropy, logistic, squared_error
-from cardscope.learning.learners import FEATURES, LABEL, TreeModel
-from cardscope.runtime.concurrency import map_concurrently
-from cardscope.runtime.scratch import checkpoint
+from cardscope.learning.binning import BinnedRows
+from cardscope.learning.tree_batches import FIT, WEIGHT, Residuals, TreeSettings, next_rounds
+from cardscope.learning.trees import BoostedTrees, latest_margins
+from cardscope.learning.vectors import FEATURES, LABEL
 
 # A limit that is only a safeguard: the held-out error ends a fit long before it.
 DEFAULT_ROUNDS = 1000
 
-# The predictions so far are stored after about this many rounds, so that no task has to carry more trees.
-_ROUNDS_PER_CHECKPOINT = 10
-# What one task may hold in histograms. MLlib's default is four times this, but many fits run side by side.
-_HISTOGRAM_MB = 64
 
-_MARGIN, _HELD_OUT, _WEIGHT = "_margin", "_held_out", "_weight"
+class Target(NamedTuple):
+    """What one fit learns: a ``label``, which is null in rows that take no part, and which rows are ``held_out``."""
+
+    label: Column
+    held_out: Column
 
 
 class Curve(NamedTuple):
-    """The error after each round, up to where boosting stopped: RMSE, or log loss for a classifier."""
+    """The error after each round: RMSE, or log loss for a classifier. It is NaN where there are no rows."""
 
     train: list[float]
     held_out: list[float]
 
     @property
     def best_round(self) -> int:
-        """The first round, counted from 1, with the least held-out error."""
-        return int(np.argmin(self.held_out)) + 1
+        """The first round, counted from 1, with the least held-out error; without one, the last round."""
+        return len(self.train) if math.isnan(self.held_out[0]) else int(np.argmin(self.held_out)) + 1
+
+
+class Fit(NamedTuple):
+    """For the target with this ``number``, the model as of its best round and the errors up to where it stopped."""
+
+    number: int
+    model: BoostedTrees
+    curve: Curve
+
+
+@dataclass
+class _Run:
+    """A fit in progress. ``errors`` has a train and a held-out error for every round from 0 on."""
+
+    number: int
+    target: Column
+    model: BoostedTrees
+    errors: np.ndarray = field(default_factory=lambda: np.empty((0, 2)))
+
+    def ended_at(self, last: int, data: BinnedRows) -> Fit:
+        curve = Curve(*self.errors[1 : last + 1].T.tolist())
+        trees = [data.bins.on_raw_values(tree) for tree in self.model.trees[: curve.best_round]]
+        return Fit(self.number, replace(self.model, trees=trees), curve)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees.
-
-    A round improves if it takes the held-out error below that of the last improving round, by more than the share
-    ``min_gain``. Boosting ends when ``patience`` successive rounds have not improved, or after ``rounds``.
+    """Gradient-boosted trees, each fitted to the residuals of all trees before it and added at ``learning_rate``.
 
-    Residuals change little from one slow round to the next. So rounds whose learning rates add up to no more than
-    ``rate_per_step`` form one step: their trees see the same residuals, each in its own sample, and share their
-    passes over the rows. With 0, every tree sees fresh residuals.
+    A round improves if its held-out error is below all earlier ones. Boosting ends when ``patience`` successive
+    rounds have not improved, or after ``rounds``. A fit without held-out rows runs all its rounds.
     """
 
     learning_rate: float = 0.1
@@ -63,123 +82,104 @@ class Boosting:
     feature_fraction: float = 1.0
     rounds: int = DEFAULT_ROUNDS
     patience: int = 10
-    min_gain: float = 0.0
-    rate_per_step: float = 0.1
     max_bins: int = 32
     seed: int = 0
     classify: bool = False
 
-    def fit(self, rows: DataFrame, held_out: Column | None = None) -> TreeModel:
-        """Fit on the rows that are not ``held_out``, as of the best round. Without held-out rows, run all rounds."""
-        if held_out is None:
-            run = _Run(self, rows, F.lit(False))
-            run.grow_to(self.rounds)
-            return run.model(self.rounds)
-        return self.fit_with_curve(rows, held_out)[0]
-
-    def fit_with_curve(self, rows: DataFrame, held_out: Column) -> tuple[TreeModel, Curve]:
-        """The fit as of its best round, and its errors in all rounds."""
-        run = _Run(self, rows, held_out)
-        curve = self._grow_until_stopped([run])
-        return run.model(curve.best_round), curve
-
-    def mean_curve(self, rows: DataFrame, held_outs: Sequence[Column]) -> Curve:
-        """Grow one fit per held-out set, all to the same length, and stop on the mean of their errors."""
-        return self._grow_until_stopped([_Run(self, rows, held_out) for held_out in held_outs])
-
-    def _grow_until_stopped(self, runs: Sequence["_Run"]) -> Curve:
-        curve = Curve([], [])
-        while len(curve.held_out) < (length := self.last_round(curve.held_out)):
-            map_concurrently(SparkSession.active(), lambda run: run.grow_to(length), runs)
-            curve = Curve(*np.mean([run.errors for run in runs], axis=0).T.tolist())
-        return Curve(curve.train[:length], curve.held_out[:length])
+    def binned(self, rows: DataFrame) -> BinnedRows:
+        return BinnedRows.of(rows, self.max_bins, self.min_leaf)
+
+    def fit(self, rows: DataFrame) -> BoostedTrees:
+        """Run all rounds on all rows."""
+        return self.fit_each(rows, [F.lit(False)])[0]
+
+    def fit_each(self, rows: DataFrame, held_outs: Sequence[Column]) -> list[BoostedTrees]:
+        """One model per set of held-out rows, fitted on the other rows."""
+        fits = self.fit_targets(self.binned(rows), [Target(F.col(LABEL), held_out) for held_out in held_outs])
+        return [fit.model for fit in sorted(fits)]
+
+    def mean_curve(self, data: BinnedRows, targets: Sequence[Target]) -> Curve:
+        """The mean errors of one fit per target, which all stop on that mean."""
+        return Curve(*np.mean([fit.curve for fit in self.fit_targets(data, targets, on_mean=True)], axis=0).tolist())
 
     def last_round(self, errors: Sequence[float]) -> int:
         """The round at which boosting ends, unless a round after these held-out errors improves."""
-        improved, to_beat = 1, math.inf
+        improved, least = 1, math.inf
         for number, error in enumerate(errors, 1):
-            if error < to_beat and number <= improved + self.patience:
-                improved, to_beat = number, error * (1 - self.min_gain)
+            if error < least and number <= improved + self.patience:
+                improved, least = number, error
         return min(improved + self.patience, self.rounds)
 
-
-class _Run:
-    """One fit in progress. Its rows carry the sum of all trees so far, which for a classifier is the log odds."""
-
-    def __init__(self, learner: Boosting, rows: DataFrame, held_out: Column):
-        self._learner = learner
-        self._rows = rows.select(FEATURES, LABEL, held_out.alias(_HELD_OUT))
-        total, count = self._rows.where(~F.col(_HELD_OUT)).agg(F.sum(LABEL), F.count(LABEL)).first()
-        self._start = math.log((total + 0.5) / (count - total + 0.5)) if learner.classify else total / count
-        self._rows = self._rows.withColumn(_MARGIN, F.lit(self._start))
-        self._trees: list[DecisionTreeRegressionModel] = []
-        self._stored_rounds = 0
-        self.errors: list[tuple[float, float]] = []
-
-    def grow_to(self, rounds: int) -> None:
-        """Add whole steps until there are at least this many trees, and note the errors after each tree."""
-        while len(self._trees) < rounds:
-            if len(self._trees) - self._stored_rounds >= _ROUNDS_PER_CHECKPOINT:
-                self._rows, self._stored_rounds = checkpoint(self._rows), len(self._trees)
-            margins = []
-            while len(self._trees) < min(rounds, self._stored_rounds + _ROUNDS_PER_CHECKPOINT):
-                for tree in self._next_trees():
-                    margins.append(f"_after_{len(margins)}")
-                    self._add(tree, margins[-1])
-            self._note_errors(margins)
-            self._rows = self._rows.drop(*margins)
-
-    def model(self, rounds: int) -> TreeModel:
-        """The first ``rounds`` trees, behind a single leaf that holds the starting value."""
-        one_row = self._rows.select(FEATURES, F.lit(self._start).alias(LABEL)).limit(1)
-        trees = RandomForestRegressor(numTrees=1, maxDepth=0, bootstrap=False).fit(one_row).trees + self._trees[:rounds]
-        ensemble = _weighted_sum(trees, [1.0, *[self._learner.learning_rate] * rounds])
-        return TreeModel(ensemble, gives_log_odds=self._learner.classify)
-
-    def _next_trees(self) -> list[DecisionTreeRegressionModel]:
-        learner = self._learner
-        expected, weight = F.col(_MARGIN), F.lit(1.0)
-        if learner.classify:
-            # A weighted leaf mean is then a Newton step on the log loss. The added weight keeps it from overshooting.
-            expected = logistic(expected)
-            weight = expected * (1 - expected) + 0.5 / learner.min_leaf
-        residuals = self._rows.where(~F.col(_HELD_OUT)).select(
-            FEATURES, ((F.col(LABEL) - expected) / weight).alias(LABEL), weight.alias(_WEIGHT)
-        )
-        per_step = max(1, int(round(learner.rate_per_step / learner.learning_rate, 9)))
-        step = RandomForestRegressor(
-            weightCol=_WEIGHT,
-            numTrees=min(per_step, learner.rounds - len(self._trees)),
-            bootstrap=False,
-            maxDepth=learner.max_depth,
-            minInstancesPerNode=learner.min_leaf,
-            subsamplingRate=learner.row_fraction,
-            featureSubsetStrategy=str(learner.feature_fraction) if learner.feature_fraction < 1 else "all",
-            maxBins=learner.max_bins,
-            maxMemoryInMB=_HISTOGRAM_MB,
-            seed=hash((learner.seed, len(self._trees))),
-        )
-        return step.fit(residuals).trees
-
-    def _add(self, tree: DecisionTreeRegressionModel, copy: str) -> None:
-        margin = F.expr(f"{_MARGIN} + _tree * {self._learner.learning_rate}D")
-        scored = tree.setPredictionCol("_tree").transform(self._rows)
-        self._rows = scored.withColumns({_MARGIN: margin, copy: margin}).drop("_tree")
-        self._trees.append(tree)
-
-    def _note_errors(self, margins: Sequence[str]) -> None:
-        label, margin = F.col(LABEL), F.col("margin")
-        loss = cross_entropy(label, logistic(margin)) if self._learner.classify else squared_error(label, margin)
-        means = [F.avg(F.when(side, loss)) for side in (~F.col(_HELD_OUT), F.col(_HELD_OUT))]
-        per_round = self._rows.select(LABEL, _HELD_OUT, F.posexplode(F.array(*margins)).alias("round", "margin"))
-        errors = per_round.groupBy("round").agg(*(means if self._learner.classify else map(F.sqrt, means)))
-        self.errors += [(train, held_out) for _, train, held_out in sorted(errors.collect())]
-
-
-def _weighted_sum(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
-    """MLlib's public constructor for a boosted model, which PySpark does not wrap."""
-    jvm = SparkSession.active()._jvm
-    package = jvm.org.apache.spark.ml.regression
-    members = JavaWrapper._new_java_array([tree._java_obj for tree in trees], package.DecisionTreeRegressionModel)
-    factors = JavaWrapper._new_java_array(list(map(float, weights)), jvm.double)
-    return GBTRegressionModel(package.GBTRegressionModel(f"boosted_{trees[0].uid}", members, factors))
+    def fit_targets(self, data: BinnedRows, targets: Sequence[Target], on_mean: bool = False) -> Iterator[Fit]:
+        """One fit per target, each as soon as it has stopped. Every target needs rows to train on."""
+        runs, grown, added = self._start(data.rows, targets), 0, 1
+        while runs:
+            scored = data.rows.withColumn("margins", latest_margins([run.model for run in runs], added))
+            per_fit = scored.select("*", F.posexplode(F.array(*(run.target for run in runs))).alias(FIT, "own"))
+            rows = per_fit.select(FEATURES, FIT, "own.*", F.expr(f"margins[{FIT}] AS margins")).dropna(subset=LABEL)
+            errors, totals = self._measure(rows, len(runs))
+            for run, own in zip(runs, errors):
+                run.errors = np.concatenate([run.errors, own])
+            ends = np.array([self._end(runs if on_mean else [run]) for run in runs])
+            yield from (run.ended_at(end, data) for run, end in zip(runs, ends) if end <= grown)
+            going_on = np.flatnonzero(ends > grown)
+            if runs := [runs[place] for place in going_on]:
+                residuals = Residuals(self._residuals(rows, going_on.tolist()), *totals[going_on].T)
+                added = self._grow(runs, data, residuals, int(ends[going_on].min()))
+                grown += added
+
+    def _start(self, rows: DataFrame, targets: Sequence[Target]) -> list[_Run]:
+        labels = [F.when(~held_out, label) for label, held_out in targets]
+        sums = rows.agg(*(F.struct(F.sum(label), F.count(label)) for label in labels)).first()
+        if not all(count for _, count in sums):
+            raise ValueError("a fit has no labelled rows to train on")
+        runs = []
+        for number, ((label, held_out), (total, count)) in enumerate(zip(targets, sums)):
+            start = math.log((total + 0.5) / (count - total + 0.5)) if self.classify else total / count
+            target = F.struct(label.alias(LABEL), held_out.alias("held_out"))
+            runs.append(_Run(number, target, BoostedTrees(start, [], self.classify)))
+        return runs
+
+    def _end(self, watched: Sequence[_Run]) -> int:
+        held_out = np.mean([run.errors[:, 1] for run in watched], axis=0)
+        return self.rounds if math.isnan(held_out[0]) else self.last_round(held_out[1:])
+
+    def _residual_and_weight(self, margin: Column) -> tuple[Column, Column]:
+        if not self.classify:
+            return F.col(LABEL) - margin, F.lit(1.0)
+        # A weighted leaf mean is then a Newton step on the log loss. The added weight keeps it from overshooting.
+        chance = logistic(margin)
+        weight = chance * (1 - chance) + 0.5 / self.min_leaf
+        return (F.col(LABEL) - chance) / weight, weight
+
+    def _measure(self, rows: DataFrame, fits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per fit, both errors after each new round, and the totals that ``Residuals`` holds after the last."""
+        label, margin, held_out = F.col(LABEL), F.col("margin"), F.col("held_out")
+        loss = cross_entropy(label, logistic(margin)) if self.classify else squared_error(label, margin)
+        means = [F.avg(F.when(side, loss)) for side in (~held_out, held_out)]
+        residual, weight = (F.when(~held_out, value) for value in self._residual_and_weight(margin))
+        totals = [F.count(weight), F.sum(weight), F.sqrt(F.sum(weight * residual * residual) / F.sum(weight))]
+        per_round = rows.select(FIT, LABEL, held_out, F.posexplode("margins").alias("round", "margin"))
+        found = per_round.groupBy(FIT, "round").agg(*(means if self.classify else map(F.sqrt, means)), *totals)
+        table = np.array(sorted(found.collect()), float).reshape(fits, -1, len(found.columns))
+        return table[:, :, 2:4], table[:, -1, 4:]
+
+    def _residuals(self, rows: DataFrame, fits: Sequence[int]) -> DataFrame:
+        """The training rows of these fits, which are numbered anew."""
+        residual, weight = self._residual_and_weight(F.element_at("margins", -1))
+        fit = F.array_position(constant_array(fits, "int"), F.col(FIT)).cast("int") - 1
+        training = rows.where(~F.col("held_out") & (fit >= 0))
+        return training.select(FEATURES, fit.alias(FIT), residual.alias(LABEL), weight.alias(WEIGHT))
+
+    def _grow(self, runs: Sequence[_Run], data: BinnedRows, residuals: Residuals, earliest_end: int) -> int:
+        """Add some rounds to all runs, and return how many."""
+        grown = len(runs[0].model.trees)
+        # A request costs as much as several trees, so it reaches beyond the earliest end. Surplus trees are discarded.
+        wanted = min(earliest_end + math.ceil(1 / self.learning_rate), self.rounds) - grown
+        shape = (self.learning_rate, self.max_depth, self.min_leaf, self.row_fraction, self.feature_fraction)
+        settings = TreeSettings(*shape, seed=hash((self.seed, grown)))
+        # Between the trees of one request, MLlib updates least-squares residuals but not those of the log loss.
+        rounds = next_rounds(data, residuals, settings, 1 if self.classify else wanted)
+        for run, trees in zip(runs, zip(*rounds)):
+            run.model = replace(run.model, trees=[*run.model.trees, *trees])
+        return len(rounds)

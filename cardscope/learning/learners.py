@@ -1,57 +1,23 @@
-"""Feature vectors, fitted tree models, and random forests on Spark MLlib.
-
-Learners read a ``features`` vector and a ``label``.
-"""
+"""What all learners have in common, and random forests on Spark MLlib."""
 
 import math
-import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.functions.arithmetic import clip
-from cardscope.functions.statistics import logistic
-from cardscope.operators.matrix import VALUES, FeatureMatrix
+from cardscope.learning.trees import BoostedTrees
 from cardscope.runtime import files
+from cardscope.runtime.concurrency import map_concurrently
 
-FEATURES, LABEL = "features", "label"
 _PREDICTION = "_prediction"
 _CONSTANT_FILE = "constant"
 
 
-class StandIns(NamedTuple):
-    """Finite values for the infinities and for null, which MLlib trees reject.
-
-    Trees only compare values, so these keep the order: infinities at the two ends, and nulls below everything,
-    where a split can isolate them.
-    """
-
-    extreme: float = 1e30
-    missing: float = -1e31
-
-
-def as_vectors(features: FeatureMatrix, stand_ins: StandIns = StandIns()) -> DataFrame:
-    """The matrix's rows with ``features`` as an MLlib vector."""
-    extreme, missing = stand_ins
-
-    def usable(value: Column) -> Column:
-        return F.when(value.isNull() | F.isnan(value), missing).otherwise(clip(value, -extreme, extreme))
-
-    return features.rows.withColumn(FEATURES, array_to_vector(F.transform(VALUES, usable))).drop(VALUES)
-
-
-def vector_width(rows: DataFrame) -> int:
-    """The length of the rows' ``features``; 0 without rows."""
-    first = rows.select(FEATURES).first()
-    return len(first[FEATURES]) if first else 0
-
-
 def depth_for_leaves(leaves: int) -> int:
     """The depth whose full tree is nearest in size, as MLlib limits depth rather than leaves."""
     return round(math.log2(leaves))
@@ -74,27 +40,18 @@ class ConstantModel:
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """A fitted MLlib ensemble. One that ``gives_log_odds`` is a classifier."""
-
-    fitted: GBTRegressionModel | RandomForestRegressionModel
-    gives_log_odds: bool = False
+class ForestModel:
+    fitted: RandomForestRegressionModel
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted value, or for a classifier the probability of label 1."""
-        value = logistic(F.col(_PREDICTION)) if self.gives_log_odds else F.col(_PREDICTION)
-        return self.fitted.setPredictionCol(_PREDICTION).transform(rows).select(*rows.columns, value.alias(name))
+        return self.fitted.transform(rows).withColumnRenamed(_PREDICTION, name)
 
     def save(self, path: str) -> None:
         """Write the model in MLlib's own format."""
         self.fitted.write().overwrite().save(path)
 
-    def split_counts(self) -> Counter[int]:
-        """How many splits use each feature slot. PySpark shows tree nodes only in the model's text."""
-        return Counter(map(int, re.findall(r"If \(feature (\d+) ", self.fitted.toDebugString)))
-
     def predict_with_first(self, rows: DataFrame, sizes: Sequence[int], name_pattern: str) -> DataFrame:
-        """For a forest, add the predictions of the smaller forests made of its first trees."""
+        """Add the predictions of the smaller forests made of its first trees."""
         trees = self.fitted.trees
         scored, total = self.predict(rows, "_all"), F.col("_all") * len(trees)
         by_size = {len(trees): F.col("_all")}
@@ -105,20 +62,23 @@ class TreeModel:
         return scored.select(*rows.columns, *(by_size[size].alias(name_pattern.format(size)) for size in sizes))
 
 
-Model = TreeModel | ConstantModel
+Model = BoostedTrees | ForestModel | ConstantModel
 
 
 def load_model(path: str) -> Model:
-    """A saved boosted regression, or the constant that stood in for one."""
+    """A saved boosted model, or the constant that stood in for one."""
     spark, constant = SparkSession.active(), files.join(path, _CONSTANT_FILE)
     if files.exists(spark, constant):
         return ConstantModel(float(files.read_text(spark, constant)))
-    return TreeModel(GBTRegressionModel.load(path))
+    return BoostedTrees.from_node_table(spark.read.parquet(path))
 
 
 class Learner(Protocol):
-    def fit(self, rows: DataFrame, held_out: Column | None = None) -> Model:
-        """Fit on the rows that are not ``held_out``."""
+    def fit(self, rows: DataFrame) -> Model:
+        """Fit on all rows."""
+
+    def fit_each(self, rows: DataFrame, held_outs: Sequence[Column]) -> list[Model]:
+        """One model per set of held-out rows, fitted on the other rows."""
 
 
 @dataclass(frozen=True)
@@ -132,8 +92,7 @@ class Forest:
     max_bins: int = 32
     seed: int = 22
 
-    def fit(self, rows: DataFrame, held_out: Column | None = None) -> TreeModel:
-        """Fit on the rows that are not ``held_out``."""
+    def fit(self, rows: DataFrame) -> ForestModel:
         estimator = RandomForestRegressor(
             predictionCol=_PREDICTION,
             numTrees=self.trees,
@@ -143,4 +102,7 @@ class Forest:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return TreeModel(estimator.fit(rows if held_out is None else rows.where(~held_out)))
+        return ForestModel(estimator.fit(rows))
+
+    def fit_each(self, rows: DataFrame, held_outs: Sequence[Column]) -> list[ForestModel]:
+        return map_concurrently(rows.sparkSession, lambda held_out: self.fit(rows.where(~held_out)), held_outs)

@@ -1,6 +1,5 @@
 """Cross-validation that keeps its out-of-fold predictions, which MLlib's ``CrossValidator`` discards."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -8,17 +7,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.learning.learners import FEATURES, LABEL, ConstantModel, Learner, Model, vector_width
+from cardscope.learning.boosting import Target
+from cardscope.learning.layout import partitions_for, stored_in_order
+from cardscope.learning.learners import ConstantModel, Forest, Learner, Model
 from cardscope.learning.tasks import ALL, task_label
+from cardscope.learning.vectors import FEATURES, LABEL, vector_width
 from cardscope.operators.ordering import balanced_folds
 from cardscope.operators.relational import union_all, union_labelled
-from cardscope.runtime.concurrency import map_concurrently
-from cardscope.runtime.scratch import checkpoint
-
-# Each partition sends a full histogram per tree node, so it should have many more rows than a histogram has bins.
-# MLlib holds a bin number for every slot of every row, so wide vectors get fewer rows to a partition.
-_MOST_ROWS_PER_TASK = 25_000
-_MOST_CELLS_PER_TASK = 2**24
 
 
 def train_rows(vectors: DataFrame, task: str = ALL) -> DataFrame:
@@ -31,21 +26,6 @@ def rows_to_score(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("split") == "test").select("card_id", FEATURES)
 
 
-def _partitions_for(rows: DataFrame) -> int:
-    """From the data alone, because row samples follow the partitions and a model must not depend on the cluster."""
-    tasks_per_row = max(1 / _MOST_ROWS_PER_TASK, vector_width(rows) / _MOST_CELLS_PER_TASK)
-    return max(1, math.ceil(rows.count() * tasks_per_row))
-
-
-def _stored_in_order(rows: DataFrame, partitions: int) -> DataFrame:
-    return checkpoint(rows.repartition(partitions, "card_id").sortWithinPartitions("card_id"))
-
-
-def laid_out_for_fitting(rows: DataFrame) -> DataFrame:
-    """The rows checkpointed in a fixed order, so that a fit draws the same samples when a task is retried."""
-    return _stored_in_order(rows, _partitions_for(rows))
-
-
 def mean_prediction(models: Sequence[Model], rows: DataFrame) -> DataFrame:
     """``(card_id, prediction)``: the mean of all models."""
     names = [f"_model_{number}" for number in range(len(models))]
@@ -65,32 +45,38 @@ class Folds:
     def of(cls, rows: DataFrame, count: int, seed: int) -> Self:
         """Deal the rows into ``count`` random folds of equal size, and lay them out for fitting."""
         dealt = rows.join(balanced_folds(rows, "card_id", count, seed).hint("merge"), "card_id")
-        return cls._counted(_stored_in_order(dealt, _partitions_for(rows)), count)
+        width = vector_width(rows)
+        return cls.dealt(stored_in_order(dealt, partitions_for(rows.count(), width, width * Forest.max_bins)), count)
 
     @classmethod
-    def _counted(cls, rows: DataFrame, count: int) -> Self:
+    def dealt(cls, rows: DataFrame, count: int) -> Self:
+        """From stored rows that have their ``fold`` already."""
         sizes = dict(rows.groupBy("fold").count().collect())
         return cls(rows, tuple(sizes.get(fold, 0) for fold in range(count)))
 
     def relabelled(self, label: Column) -> Self:
         """The same folds with another label, and without the rows for which it is null."""
-        return self._counted(self.rows.withColumn(LABEL, label).dropna(subset=LABEL), len(self.sizes))
+        return self.dealt(self.rows.withColumn(LABEL, label).dropna(subset=LABEL), len(self.sizes))
 
     def held_out(self, fold: int) -> DataFrame:
         return self.rows.where(F.col("fold") == fold)
 
+    def target(self, fold: int) -> Target:
+        return Target(F.col(LABEL), F.col("fold") == fold)
+
+    @property
+    def trainable(self) -> list[int]:
+        """The folds that leave some rows to train on."""
+        return [fold for fold, size in enumerate(self.sizes) if size < sum(self.sizes)]
+
     def fit(self, learner: Learner, without_rows: float = 0.0) -> list[Model]:
-        """One model per fold, fitted side by side on the other folds; with no rows it predicts ``without_rows``.
+        """One model per fold, fitted on the other folds; with no rows it predicts ``without_rows``.
 
         Boosting stops early on the held-out fold, so scores on that fold are slightly optimistic.
         """
-
-        def leaving_out(fold: int) -> Model:
-            if sum(self.sizes) == self.sizes[fold]:
-                return ConstantModel(without_rows)
-            return learner.fit(self.rows, F.col("fold") == fold if self.sizes[fold] else None)
-
-        return map_concurrently(self.rows.sparkSession, leaving_out, range(len(self.sizes)))
+        held_outs = [F.col("fold") == fold for fold in self.trainable]
+        fitted = dict(zip(self.trainable, learner.fit_each(self.rows, held_outs))) if held_outs else {}
+        return [fitted.get(fold, ConstantModel(without_rows)) for fold in range(len(self.sizes))]
 
     def out_of_fold(self, models: Sequence[Model]) -> DataFrame:
         """Each row's ``prediction`` from the model that was fitted without it."""

@@ -10,7 +10,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Tree fitting shuffles large arrays of doubles.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    # Boosting checkpoints its rows every few rounds, and needs only the latest copy.
+    # Folds and binned rows are checkpointed, and not needed once their fits are done.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams keep state for every card, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

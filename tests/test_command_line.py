@@ -28,7 +28,7 @@ def test_without_options_every_job_gets_its_own_defaults():
 def test_options_are_typed_and_reach_into_dataclasses():
     options = cli.job_options(parse("score_cards", "in", "--output-dir=out", "--rounds=7", "--dates-as-of=2020-02-29"))
     dates = FeatureDates(as_of=date(2020, 2, 29))
-    assert options == {"output_dir": "out", "rounds": 7, "dates": dates, "thorough": False}
+    assert options == {"output_dir": "out", "rounds": 7, "dates": dates, "max_bins": 16}
 
 
 def test_a_result_is_shown(spark, odd_dir, capsys):

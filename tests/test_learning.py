@@ -10,13 +10,15 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from cardscope.learning.boosting import Boosting
-from cardscope.learning.learners import ConstantModel, Forest, as_vectors, load_model, vector_width
+from cardscope.learning.binning import BinnedRows
+from cardscope.learning.boosting import Boosting, Target
+from cardscope.learning.learners import ConstantModel, Forest, load_model
 from cardscope.learning.search import ADAPTIVE_SPACE, Range, propose, tune_boosting
-from cardscope.learning.sparse import without_unusable_slots
 from cardscope.learning.validation import Folds
+from cardscope.learning.vectors import as_vectors
 from cardscope.operators.bounded import local_table
 from cardscope.operators.matrix import FeatureMatrix
+from tests.support.plain_boosting import staged_margins
 from tests.support.scores import column, log_loss, rmse
 from tests.support.tables import records
 
@@ -39,8 +41,8 @@ def folds(spark):
 class MeanLearner:
     """Predicts the mean label, which shows exactly which rows it was fitted on."""
 
-    def fit(self, rows, held_out):
-        return ConstantModel(rows.where(~held_out).agg(F.avg("label")).first()[0])
+    def fit_each(self, rows, held_outs):
+        return [ConstantModel(rows.where(~held_out).agg(F.avg("label")).first()[0]) for held_out in held_outs]
 
 
 def test_train_rows_are_predicted_without_their_fold_and_test_rows_by_all_fits(folds):
@@ -65,24 +67,24 @@ def test_trees_tell_nulls_and_infinities_apart(folds):
 
 
 def errors_by_round(model, rows):
-    """The RMSE after each round, as MLlib computes it from the finished model."""
-    return np.sqrt(model.fitted.evaluateEachIteration(rows, "squared")[1:])
+    """The RMSE after each round, recomputed from the finished model."""
+    vectors, labels = zip(*rows.select("features", "label").collect())
+    return np.sqrt(np.mean((staged_margins(model, [one.toArray() for one in vectors]) - labels) ** 2, axis=1))
 
 
 def test_boosting_stops_when_only_noise_is_left_and_keeps_its_best_round(folds):
     learner = Boosting(learning_rate=1.0, max_depth=4, min_leaf=1, patience=4)
-    model, curve = learner.fit_with_curve(folds.rows, F.col("fold") == 0)
+    ((_, model, curve),) = learner.fit_targets(learner.binned(folds.rows), [folds.target(0)])
     assert len(curve.held_out) == curve.best_round + 4 < 10
     assert errors_by_round(model, folds.held_out(0)) == pytest.approx(curve.held_out[:-4])
     assert errors_by_round(model, folds.rows.where("fold != 0")) == pytest.approx(curve.train[:-4])
 
 
 @pytest.mark.parametrize(
-    "errors, min_gain, last",
-    [([], 0, 3), ([9, 10, 8], 0, 5), ([9, 9, 9, 1], 0, 3), ([9, 8.9, 8.8], 0.1, 3), ([4, 3, 2, 1], 0, 5)],
+    "errors, last", [([], 3), ([9, 10, 8], 5), ([9, 9, 9, 1], 3), ([9, 8.9999, 8.9998], 5), ([4, 3, 2, 1], 5)]
 )
-def test_patience_counts_from_the_last_improving_round(errors, min_gain, last):
-    assert Boosting(patience=2, min_gain=min_gain, rounds=5).last_round(errors) == last
+def test_patience_counts_from_the_last_improving_round(errors, last):
+    assert Boosting(patience=2, rounds=5).last_round(errors) == last
 
 
 def test_a_fit_survives_an_unhelpful_tree(spark):
@@ -91,8 +93,10 @@ def test_a_fit_survives_an_unhelpful_tree(spark):
         (Vectors.dense(a, b, c), 8.0 * a + (-0.5 if held_out else 2) * b + (9 if held_out else 1) * c, held_out)
         for a, b, c, held_out in product([-1, 1], [-1, 1], [-1, 1], [False, True])
     ]
-    table = spark.createDataFrame(rows, ["features", "label", "held_out"]).coalesce(1).cache()
-    _, curve = Boosting(learning_rate=1.0, max_depth=1, min_leaf=1, patience=2).fit_with_curve(table, F.col("held_out"))
+    numbered = [(card, *row) for card, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, ["card_id", "features", "label", "held_out"]).coalesce(1)
+    learner = Boosting(learning_rate=1.0, max_depth=1, min_leaf=1, patience=2)
+    ((_, _, curve),) = learner.fit_targets(learner.binned(table), [Target(F.col("label"), F.col("held_out"))])
     assert curve.held_out[1] > curve.held_out[0] > curve.held_out[2]
     assert curve.best_round == 3
 
@@ -153,11 +157,15 @@ def test_a_search_refuses_too_many_trees(folds):
         tune_boosting(folds, Boosting(rounds=1001), ADAPTIVE_SPACE, 2, 0)
 
 
-def test_only_slots_too_rare_to_split_on_are_dropped(spark):
-    vectors = [Vectors.sparse(1000, {5: row + 1.0, 10 + row: 7.0, 900 + row % 2 * 50: -1.0}) for row in range(6)]
-    rows = spark.createDataFrame(list(enumerate(vectors)), ["card_id", "features"])
-    for row in without_unusable_slots(rows, min_leaf=2).collect():
-        assert row.features.toArray().tolist() == [row.card_id + 1, row.card_id % 2 - 1, -(row.card_id % 2)]
+def test_only_slots_that_are_too_rare_or_repeat_another_are_dropped(spark):
+    def entries(row):
+        return {5: row + 1.0, 10 + row: 7.0, 900 + row % 2 * 50: -1.0} | ({990: 0.5} if row % 2 else {})
+
+    vectors = [Vectors.sparse(1000, entries(row)) for row in range(6)]
+    data = BinnedRows.of(spark.createDataFrame(list(enumerate(vectors)), ["card_id", "features"]), 32, min_leaf=2)
+    assert data.bins.slots.tolist() == [5, 900, 950]
+    for row in data.rows.collect():
+        assert row.features.toArray().tolist() == [row.card_id, row.card_id % 2 - 1, -(row.card_id % 2)]
 
 
 def test_the_value_of_a_rare_slot_is_learned_among_thousands_of_usable_ones(spark):
@@ -169,7 +177,7 @@ def test_the_value_of_a_rare_slot_is_learned_among_thousands_of_usable_ones(spar
         return number, Vectors.sparse(10_000, entries), 10.0 * (value == 2)
 
     table = spark.createDataFrame(list(map(example, range(120))), ["card_id", "features", "label"])
-    rows = without_unusable_slots(table.coalesce(1), min_leaf=10)
-    assert vector_width(rows) == 5001
-    model = Boosting(learning_rate=1.0, max_depth=1, min_leaf=10, rounds=1).fit(rows)
+    rows, learner = table.coalesce(1).cache(), Boosting(learning_rate=1.0, max_depth=1, min_leaf=10, rounds=1)
+    assert len(learner.binned(rows).bins.slots) == 5001
+    model = learner.fit(rows)
     assert all(row.found == pytest.approx(row.label) for row in model.predict(rows, "found").drop("features").collect())
