@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -48,3 +48,9 @@ def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """A table computed by a function from each partition's Arrow batches to other batches."""
     _ship_library()
     return rows.mapInArrow(function, schema)
+
+
+def map_groups(groups: GroupedData, function: Callable, schema: str) -> DataFrame:
+    """A table computed by a function from each group's Arrow table to another. A group must fit in a task."""
+    _ship_library()
+    return groups.applyInArrow(function, schema)
