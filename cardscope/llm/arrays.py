@@ -1,6 +1,6 @@
 """Helpers for the ragged NumPy and Arrow arrays that tasks work on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,25 @@ def run_indices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def lists_of(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
+    """One list per run of values."""
+    return pa.ListArray.from_arrays(offsets_of(lengths), values)
+
+
+def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and where each text starts, followed by the total. Nothing is copied."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, content = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset :][: len(wide) + 1]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def texts_between(content: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """The texts that lie between consecutive offsets in these UTF-8 bytes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
     """Consecutive whole texts, about ``chunk_bytes`` at a time, with empty texts for nulls."""
     texts = texts.fill_null("")

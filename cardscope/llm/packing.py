@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from cardscope.llm.arrays import offsets_of
 from cardscope.llm.columns import text_or_empty
 from cardscope.llm.tokens import ID_TYPE, TokenRun, id_bytes, token_runs
-from cardscope.llm.workers import map_batches
 from cardscope.operators.hot_keys import HotKeys
+from cardscope.runtime.workers import map_batches
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = (

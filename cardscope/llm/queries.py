@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardscope.llm.bpe import round_trip
 from cardscope.llm.decontamination import find_contamination
+from cardscope.llm.lexical_search import search_documents
 from cardscope.llm.license_scan import scan_licenses
 from cardscope.llm.license_templates import BASE_PHRASES
 from cardscope.llm.packing import pack_documents, sequence_pieces
@@ -123,3 +125,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = sequence_pieces(pack_documents(_documents(spark, data_dir), tokenizer_path(TOKENIZER), END_OF_DOCUMENT))
     places = ("doc_tokens", "sequence_id", "offset", "context_size", "step_group")
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *places)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and list its number of tokens and digests of its ids and its decoded text."""
+    coded = round_trip(_documents(spark, data_dir).select("doc_id", "text"), tokenizer_path(TOKENIZER))
+    return coded.select(
+        "doc_id",
+        F.array_size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    return search_documents(_documents(spark, data_dir), read_as_stored(spark, data_dir, "benchmark"))

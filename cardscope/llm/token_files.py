@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 from cardscope.llm.arrays import offsets_of
 from cardscope.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from cardscope.llm.tokens import id_bytes, token_runs
-from cardscope.llm.workers import map_batches
 from cardscope.operators.bounded import local_table
 from cardscope.runtime import files
+from cardscope.runtime.workers import map_batches
 
 _BLOCKS = "shard int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
 _SHARDS = "shard int, shard_start bigint"
