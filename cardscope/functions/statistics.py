@@ -68,18 +68,29 @@ def _distinct_integers(x: str, values: range) -> str:
     return f"bigint(coalesce({' + '.join(f'bit_count({mask})' for mask in masks)}, 0))"
 
 
+def _median_of_integers(x: str, values: range) -> str:
+    """From a cumulative histogram, whose counts can be added up like any others."""
+
+    def value_at(index: str) -> str:
+        return " + ".join([str(values.start), *(f"int(count_if({x} <= {value}) <= {index})" for value in values[:-1])])
+
+    middle = f"({value_at(f'(count({x}) - 1) DIV 2')} + {value_at(f'count({x}) DIV 2')}) / 2"
+    return f"IF(count({x}) > 0, {middle}, NULL)"
+
+
 def statistic(name: str, column: str, values: range | None = None) -> Column:
     """The aggregate called ``name`` over ``column``.
 
     ``size`` counts rows and ``count`` values. ``sum`` is 0 without values. ``std`` and ``var`` are
     sample statistics. ``skew`` is the adjusted Fisher-Pearson coefficient: null under three values,
     and 0 for constant ones. If the column is known to lie in the integer range ``values``, these
-    are cheaper and the exact distinct count ``nunique`` is available too.
+    are cheaper and the exact distinct count ``nunique`` is available too. So is the
+    ``median``, if the range has no more than ``VALUES_PER_MASK`` values.
     """
     x = quoted(column)
     formulas = _of_any_values(x)
     if values is not None and len(values) <= VALUES_PER_MASK:
-        formulas |= _of_few_integers(x, values.start)
+        formulas |= _of_few_integers(x, values.start) | {"median": _median_of_integers(x, values)}
     elif values is not None:
         formulas["nunique"] = _distinct_integers(x, values)
     if name not in formulas:

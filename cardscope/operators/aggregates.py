@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardscope.functions.statistics import VALUES_PER_MASK, statistic
 from cardscope.functions.text import quoted
 from cardscope.operators.melting import ITEM, has_value, melt, melt_tuples
+from cardscope.operators.quantiles import distribution, interpolated
 
 _SPREAD = ("mean", "max", "std")
 
@@ -43,18 +44,25 @@ def summarize(
 
     The statistics are those of ``functions.statistics.statistic``. All come from one grouping,
     except ``nunique`` of the columns that have no known range in ``ranges``, which share a second.
+    A ``median`` without a narrow range takes one of its own, and needs few distinct values per key.
     """
     ranges = ranges or {}
     wanted = {f"{column}_{name}": (column, name) for column, statistics in spec.items() for name in statistics}
-    aggregates, counted_apart = [], []
+    narrow = [column for column, values in ranges.items() if len(values) <= VALUES_PER_MASK]
+    aggregates, counted_apart, medians = [], [], []
     for alias, (column, name) in wanted.items():
         if name == "nunique" and column not in ranges:
             counted_apart.append(column)
+        elif name == "median" and column not in narrow:
+            described = distribution(rows, keys, column, {alias: interpolated(1, 2)}, few_values=True)
+            medians.append(described.select(*keys, alias))
         else:
             aggregates.append(statistic(name, column, ranges.get(column)).alias(alias))
-    if not aggregates:
+    if not aggregates and not medians:
         return distinct_counts(rows, keys, counted_apart)
-    summary = rows.groupBy(*keys).agg(*aggregates)
+    summary = rows.groupBy(*keys).agg(*aggregates or [F.count("*")])
+    for median in medians:
+        summary = summary.join(median.hint("merge"), list(keys), "left")
     if counted_apart:
         summary = summary.join(distinct_counts(rows, keys, counted_apart).hint("merge"), list(keys))
     return summary.selectExpr(*map(quoted, [*keys, *wanted]))

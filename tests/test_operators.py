@@ -127,3 +127,11 @@ def test_a_pivot_with_too_many_levels_fails_rather_than_dropping_any(spark, monk
     assert len(bounded.collect_layout(spark.range(3), "the pivot")) == 3
     with pytest.raises(ValueError, match="the pivot would need over 3"):
         bounded.collect_layout(spark.range(4), "the pivot")
+
+
+@pytest.mark.parametrize("ranges", [{"x": range(-3, 9)}, {"x": range(-3, 900)}, {}])
+def test_the_median_is_the_same_from_a_histogram_and_from_value_counts(spark, ranges):
+    groups = {"even": [8, -3, 1, 2], "odd": [8, 8, -3], "low": [-3], "gaps": [None, 4, 7], "none": [None]}
+    rows = local_table(spark, [(key, x) for key, values in groups.items() for x in values], "key string, x int")
+    medians = dict(summarize(rows, ["key"], {"x": ["median"]}, ranges).collect())
+    assert medians == {"even": 1.5, "odd": 8, "low": -3, "gaps": 5.5, "none": None}

@@ -99,6 +99,11 @@ def test_with_a_busy_card_the_logs_are_scanned_twice_after_the_key_sample(
     assert scans.value == pytest.approx(3)
 
 
+def test_activity_without_a_busy_card_needs_no_cache_store_or_window(spark, tiny_dir, plan_of):
+    plan = plan_of(card_behaviour.card_activity_diversity(spark, tiny_dir))
+    assert "HashAggregate" in plan and not re.search("InMemoryRelation|Window", plan)
+
+
 def test_the_filter_for_busy_cards_is_pushed_into_the_scan(spark, odd_dir, plan_of, split_hot_keys):
     _, busy = purchases.by_card(read_purchases(spark, odd_dir, "historical")).parts
     assert re.search(r"PushedFilters: \[IsNotNull\(card_id\), (In|EqualTo)\(card_id", plan_of(busy.rows))
