@@ -1,10 +1,14 @@
 """CSV folders that keep nulls, empty text, infinities and every digit."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardscope.functions.text import quoted
+from cardscope.runtime.settings import SHUFFLE_PARTITIONS
 
 _DIALECT = {
     "header": True,
@@ -16,6 +20,8 @@ _DIALECT = {
 # a text that no field holds is what keeps a quoted empty field from becoming null as well.
 _NULL_TEXT = "\ufdd0null\ufdd0"
 
+_MOST_BYTES_PER_PART = 128 << 20
+
 
 def write_csv(table: DataFrame, path: str, mode: str = "error") -> None:
     """Write a folder of CSV files with headers; ``mode`` is Spark's save mode.
@@ -31,6 +37,28 @@ def write_csv(table: DataFrame, path: str, mode: str = "error") -> None:
     table.select(fields).write.options(**_DIALECT).csv(path, mode=mode, lineSep="\n")
 
 
+def write_blocks_as_csv(blocks: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Turn CSV files that were delivered as blocks of whole lines into a folder for ``read_csv``.
+
+    A block has its ``file_name``, its ``content``, and a unique ``block_no`` that orders it within the file. Each range
+    of block numbers becomes a part of its own under a header of these ``columns``, so no task holds a whole file. The
+    parts' paths sort in the order of the files and of their lines.
+    """
+    filled, header = blocks.where(F.col("content") != ""), ",".join(columns)
+    count, size = filled.agg(F.count("*"), F.sum(F.octet_length("content"))).first()
+    parts = max(SHUFFLE_PARTITIONS.of(blocks.sparkSession), (size or 0) / _MOST_BYTES_PER_PART)
+    # With its sign bit flipped, a number sorts like its hexadecimal digits.
+    part = F.expr(f"block_no DIV {math.ceil(count / parts) or 1}").bitwiseXOR(F.lit(-(2**63)))
+    ranged = filled.withColumn("part", F.lpad(F.hex(part), 16, "0"))
+
+    opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("block_no")) == 1
+    added = F.when(opens_part & ~F.col("content").startswith(header), f"{header}\n").otherwise("")
+    # The text writer ends every block with a line feed of its own.
+    lines = F.concat(added, F.left("content", F.length("content") - 1))
+    in_order = ranged.withColumn("lines", lines).sortWithinPartitions("file_name", "part", "block_no")
+    in_order.select("file_name", "part", "lines").write.partitionBy("file_name", "part").text(path)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True, keep_empty_text: bool = True
 ) -> DataFrame:

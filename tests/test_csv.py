@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from cardscope.operators.bounded import local_table
 from cardscope.plans.ingest import import_csv_tables, ingest_purchase_csv
-from cardscope.sources.csv_tables import read_csv, write_csv
+from cardscope.sources.csv_tables import read_csv, write_blocks_as_csv, write_csv
 from cardscope.sources.schemas import PURCHASE, REQUIRED_PURCHASE_COLUMNS
 from cardscope.sources.tables import read_table
 from tests.support.tables import records, write_tables
@@ -133,3 +133,13 @@ def test_imported_rows_are_numbered_in_file_order_across_splits(spark, setting,
     assert [rows[txn_id]["card_id"] for txn_id in range(300)] == cards
     with pytest.raises(AnalysisException, match="already exists"):
         import_csv_tables(spark, tmp_path, imported)
+
+
+def test_a_large_delivered_file_is_restored_in_parts_that_keep_its_order(spark, tmp_path):
+    blocks = [(-500, "a.csv", "n,text\r\n"), (-499, "a.csv", ""), (900, "b.csv", "n,text\n900,y\n")]
+    blocks += [(number, "a.csv", f"{number},x\r\n\r\n") for number in range(-100, 100)]
+    table = local_table(spark, blocks[::-1], "block_no bigint, file_name string, content string")
+    write_blocks_as_csv(table, ["n", "text"], str(tmp_path / "parts"))
+    parts = [path.read_text().split() for path in sorted(tmp_path.glob("parts/*/*/part-*"))]
+    assert all(lines[0] == "n,text" and len(lines) < 60 for lines in parts)
+    assert [line for lines in parts for line in lines[1:]] == [*(f"{number},x" for number in range(-100, 100)), "900,y"]
