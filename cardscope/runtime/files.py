@@ -30,6 +30,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made, with all that it holds."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or folder is replaced, grows or shrinks."""
     system, location = _locate(spark, path)

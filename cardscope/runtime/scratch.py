@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from cardscope.runtime import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+# While a stage of `through_stages` runs, the folders that `materialize` has made for it.
+_stage_tables: ContextVar[list[str]] = ContextVar("stage_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,14 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="cardscope-")
+        named = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
-    return folder
+            if not named and context.master.partition("[")[0] != "local":
+                raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="cardscope-"))
+    return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,10 +44,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, whose size Spark knows and whose columns it can prune."""
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
+    _stage_tables.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def through_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the stages in turn, each to the materialized result of the one before.
+
+    When a stage has written its result or has failed, the tables that it materialized on the way are deleted, and so
+    is the result of the stage before it. Only the last result stays.
+    """
+    spark, spent = rows.sparkSession, []
+    for stage in stages:
+        collecting = _stage_tables.set(spent)
+        try:
+            rows = materialize(stage(rows))
+            result = spent.pop()
+        finally:
+            _stage_tables.reset(collecting)
+            for folder in spent:
+                files.remove(spark, folder)
+        spent = [result]
+    return rows
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[None]:
     """Compute ``rows`` once for the jobs inside the block. Spark recomputes what a lost executor held."""

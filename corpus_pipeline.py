@@ -2,10 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. Its result is
 written as Parquet under ``spark.checkpoint.dir`` and read back, so a lost executor costs only its running tasks.
-All stages but the last return the columns that they were given. Null, empty and repeated rows are treated as each
-stage's operator describes, and an empty table passes through.
+A result is deleted once the next is written, so a run leaves no unredacted copy of the corpus.
+
+Every stage reads texts of any length whole. All stages but the last return the columns that they were given, whatever
+their names, and the last ignores all but ``doc_id`` and ``text``. Nulls, empty texts, ties and repeated rows are
+treated as each stage describes, and an empty table passes through.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,7 @@ from cardscope.llm.secret_examples import starter_findings
 from cardscope.llm.secret_scan import fit_secret_forest, redact_secrets
 from cardscope.llm.simhash import drop_near_duplicates
 from cardscope.llm.tokens import tokenizer_path
-from cardscope.runtime.scratch import materialize
+from cardscope.runtime.scratch import through_stages
 from cardscope.sources.tables import read_as_stored
 
 
@@ -62,6 +67,4 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages in turn to the folder's documents."""
     docs = read_as_stored(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return through_stages(docs, [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from cardscope.runtime.scratch import shared_folder
 from cardscope.runtime.session import build_session
 from cardscope.runtime.settings import MIN_PIECE_ROWS
 from tests.support import learnable_tables, odd_tables
@@ -77,3 +78,11 @@ def setting(spark):
 def split_hot_keys(setting):
     """Lets keys count as hot by their share alone, so that small tables take the paths of huge ones."""
     setting(MIN_PIECE_ROWS.name, "1")
+
+
+@pytest.fixture
+def new_scratch_tables(spark):
+    """Lists the scratch tables that the test has made and that still exist."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.glob("*/scratch-*"))
+    return lambda: set(folder.glob("*/scratch-*")) - earlier
