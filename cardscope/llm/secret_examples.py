@@ -4,6 +4,8 @@ They are generated from the formats of secrets and of the usual false alarms. Ev
 a real credential.
 """
 
+import base64
+import json
 import random
 import string
 from collections.abc import Iterator
@@ -19,6 +21,7 @@ _HEX = string.digits + "abcdef"
 _BASE32 = string.ascii_uppercase + "234567"
 _BASE62 = string.ascii_letters + string.digits
 _ASSIGNMENTS = ("=", ": ", ' = "', '="', "': '", " = ")
+_QUOTED_ASSIGNMENTS = tuple(sign for sign in _ASSIGNMENTS if sign[-1] in "'\"")
 
 
 class _Writer:
@@ -46,21 +49,45 @@ class _Writer:
         self._random.shuffle(parts)
         return self._pick([self._any_case(self._pick("_-.").join(parts)), "".join(map(str.capitalize, parts))])
 
-    def _assigned(self, names: tuple[str, ...]) -> str:
+    def _assigned(self, names: tuple[str, ...], signs: tuple[str, ...] = _ASSIGNMENTS) -> str:
         name = self._pick(["", f"{self._pick(vocabulary.COMMON_WORDS)}_"]) + self._pick(names)
-        return self._any_case(name) + self._pick(_ASSIGNMENTS)
+        return self._any_case(name) + self._pick(signs)
 
     def _login(self) -> str:
         return f"{self._pick(['postgres', 'https', 'amqp'])}://{self._foreign_word(2, 3)}:"
 
     def _token(self) -> str:
-        return self._noise(self._pick([_HEX, _HEX, _HEX.upper(), _BASE62, _BASE62 + "+/"]), 14, self._pick([24, 64]))
+        alphabet = self._pick([_HEX, _HEX, _HEX.upper(), _BASE32, _BASE62, _BASE62 + "+/"])
+        return self._noise(alphabet, 14, self._pick([24, 24, 64, 64, 200]))
 
     def _password(self) -> str:
-        return self._noise(_BASE62 + "!#%*", 8, 20)
+        return self._noise(_BASE62 + self._pick(["!#%*", "!#%*&@$^"]), 6, 24)
+
+    def _chosen_password(self) -> str:
+        word = self._pick([self._foreign_word(1, 3), self._pick(vocabulary.COMMON_WORDS)])
+        return self._any_case(word) + self._noise(string.digits, 1, 4) + self._pick(["", "", "!"])
+
+    def _passphrase(self) -> str:
+        return self._pick([self._prose(), " ".join(self._foreign_word(2, 4) for _ in range(self._pick([1, 3, 4, 6])))])
+
+    def _web_token(self) -> str:
+        claims = {"alg": self._pick(["HS256", "RS256"]), "typ": "JWT"}, {"sub": self._token(), "name": self._prose()}
+        parts = [base64.urlsafe_b64encode(json.dumps(part).encode()).decode().rstrip("=") for part in claims]
+        return ".".join([*parts, self._noise(_BASE62 + "-_", 20, 86)])
+
+    def _reference(self) -> str:
+        first, second = self._random.sample(vocabulary.COMMON_WORDS + vocabulary.SECRET_NAMES, 2)
+        variable = f"{first}_{second}".upper()
+        code = [f"${variable}", f"${{{variable}", f"<{first}", f"{first}.{second}", f"{first}_{second}(", f"{first}["]
+        return self._pick([*code, f"/{first}/{second}.{self._foreign_word(1, 1)}", "{{"])
+
+    def _address(self) -> str:
+        parts = [self._pick([self._foreign_word(1, 3), self._pick(vocabulary.COMMON_WORDS)]) for _ in range(4)]
+        parts[self._random.randrange(4)] += self._noise(string.digits, 1, 6)
+        return self._pick(["//{}.{}.{}/{}", "{}.{}.{}.{}", "{}/{}/{}.{}", "{}-{}-{}.{}"]).format(*parts)
 
     def _issued_key(self) -> str:
-        prefix = self._pick(vocabulary.KEY_PREFIXES)
+        prefix = self._pick([*vocabulary.SERVICE_PREFIXES, "-----BEGIN", "-----BEGIN"])
         if prefix.startswith("-"):
             return f"{prefix} PRIVATE KEY-----\n{self._noise(_BASE62 + '+/', 60, 400)}\n-----END PRIVATE KEY-----"
         return prefix + (self._noise(_BASE32, 16, 16) if prefix.isupper() else self._noise(_BASE62, 20, 40))
@@ -72,7 +99,12 @@ class _Writer:
         yield f"{self._any_case(self._pick(vocabulary.SECRET_NAMES))} ", self._token()
         yield self._pick(["", self._assigned(vocabulary.COMMON_WORDS)]), self._issued_key()
         yield "", self._pick(["AKIA", "ASIA"]) + self._noise(self._pick([_BASE32, string.ascii_uppercase]), 16, 16)
-        yield self._login(), self._pick([self._password(), self._token()])
+        yield self._login(), self._pick([self._password(), self._chosen_password()])
+        yield self._login(), self._token()
+        yield self._assigned(vocabulary.PASSWORD_NAMES, (*_ASSIGNMENTS, " ")), self._password()
+        yield self._assigned(vocabulary.PASSWORD_NAMES), self._chosen_password()
+        yield self._assigned(vocabulary.PASSWORD_NAMES, _QUOTED_ASSIGNMENTS), self._passphrase()
+        yield self._pick(["", "Bearer ", self._assigned(vocabulary.SECRET_NAMES)]), self._web_token()
 
     def _false_alarms(self) -> Iterator[tuple[str, str]]:
         anywhere = self._pick(["", self._assigned(vocabulary.COMMON_WORDS)])
@@ -80,6 +112,13 @@ class _Writer:
         filler = self._pick("xX*0") * self._random.randint(8, 32)
         yield as_secret, self._identifier(self._pick(vocabulary.PLACEHOLDER_WORDS), self._pick(vocabulary.SECRET_NAMES))
         yield as_secret, self._pick([self._identifier(), filler, self._pick(vocabulary.COMMON_WORDS)])
+        yield as_secret, self._reference()
+        yield self._assigned(vocabulary.SECRET_NAMES, (": ",)), self._any_case(self._foreign_word(1, 4))
+        yield self._assigned(vocabulary.SECRET_NAMES, (*_ASSIGNMENTS, " ", " ")), self._noise(string.digits, 1, 4)
+        hint = f"{self._prose()} {self._pick(vocabulary.PLACEHOLDER_WORDS)} {self._pick(vocabulary.SECRET_NAMES)}"
+        yield self._assigned(vocabulary.SECRET_NAMES, _QUOTED_ASSIGNMENTS), hint
+        yield self._assigned(("key", "token"), _QUOTED_ASSIGNMENTS), self._passphrase()
+        yield anywhere, self._address()
         yield self._pick(["", as_secret]), self._pick(vocabulary.KEY_PREFIXES) + self._pick([filler, "0000EXAMPLE0"])
         yield self._pick(["", as_secret]), f"AKIA{self._noise(_BASE32, 9, 9)}EXAMPLE"
         yield self._pick([self._assigned(vocabulary.PUBLIC_NAMES), self._assigned(("public_key",))]), self._token()

@@ -6,6 +6,7 @@ candidate's length, character transitions and dictionary coverage, the document'
 All of that happens within the document's row, so a scan shuffles nothing.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -25,31 +26,52 @@ _FINDINGS_PER_TASK = 50_000
 
 
 def _any_of(words: Iterable[str]) -> str:
-    return f"(?:{'|'.join(sorted(words, key=len, reverse=True))})"
+    return f"(?:{'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})"
 
 
 _KEY_PREFIX = _any_of(vocabulary.KEY_PREFIXES)
 _SECRET_NAME = "(?i)" + _any_of(vocabulary.SECRET_NAMES)
 _PLACEHOLDER = "(?i)" + _any_of(vocabulary.PLACEHOLDER_WORDS)
 _DICTIONARY = "(?i)" + _any_of(vocabulary.COMMON_WORDS + vocabulary.SECRET_NAMES + vocabulary.PLACEHOLDER_WORDS)
+# A variable, a call, a dotted name or a path: where a secret is kept rather than the secret.
+_CODE_OR_PATH = r"^(?:\$[A-Z_]+$|\$?[{<(]|[~.]?/+[a-z]+[/.]|[A-Za-z_.]+(?:[(\[]|\.[a-z_]+$))"
+
+_QUOTE = r"""(?:\\?["'`])"""
+_SIGN = rf"{_QUOTE}?\s*+[=:]{{1,3}}+>?+"
 
 # A lead is the part of a match that announces a value and is not secret itself.
 _LOGIN_LEAD = r"://[^\s:/@]*+:"
-_ASSIGNMENT_LEAD = r"""[=:][ \t]{0,4}["']?"""
+_LEAD = rf"^(?:{_LOGIN_LEAD}|(?:{_SIGN})?\s*+{_QUOTE}?)"
+
 _KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
 # A key's body ends at the next five dashes, so a search stays linear in the text however long the key is.
 _PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:[\w\s+/=:,.()\\]++|-(?!----))++-----END {_KEY_LABEL}"
-_LOGIN = _LOGIN_LEAD + r"[^\s/@]{4,}+(?=@)"
+_LOGIN = _LOGIN_LEAD + r"[^\s/]+(?=@)"
+
 # An assigned URL or key block is left to its own pattern, which sees all of it.
 _NO_URL_OR_KEY = r"(?!//|\w{2,16}://|-----BEGIN )"
-_ASSIGNMENT = _ASSIGNMENT_LEAD + _NO_URL_OR_KEY + r"""[^\s"'`,;:=&<>(){}\[\]]{8,}(?<!\.)(?:={1,2}+(?!\w))?"""
-# A token stands alone. It has a known prefix, or both letters and digits.
+_QUOTED = "|".join(rf"{quote}{_NO_URL_OR_KEY}(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'`")
+# A bare value runs to the next space or quote, less the punctuation at its end, unless another parameter follows.
+_BARE_CHARACTER, _PUNCTUATION = r"""[^\s"'`&;,.:)\]}>\\]""", r"[&;,.:)\]}>\\]"
+_NEXT_PARAMETER = r"[&;,][\w.-]++=[^=\s]"
+_BARE = rf"{_NO_URL_OR_KEY}(?:(?!{_NEXT_PARAMETER}){_PUNCTUATION}*+{_BARE_CHARACTER}++)++"
+
+# After the name of a secret, a value of any length is a candidate, behind any spacing. On a later line it must not be
+# the next name, and without a sign it must have a digit.
+_NAME_ENDED = rf"(?<=(?i:{_any_of(vocabulary.SECRET_NAMES)})s?(?:[\d_.-][\w.-]{{0,24}})?)"
+_SPACING = rf"[ \t]*+(?:\s++(?!{_QUOTE}?[\w.-]++{_QUOTE}?[ \t]*+(?::|=[^=\s]|= )))?"
+_NAMED = rf"(?<=\w)(?={_SIGN}){_NAME_ENDED}{_SIGN}{_SPACING}(?:{_QUOTED}|{_QUOTE}?+{_BARE})"
+_ANNOUNCED = rf"(?<=\w)(?=[ \t]++[^\s\d=:]*+\d){_NAME_ENDED}[ \t]++(?![\w.-]++{_SIGN}[^=])(?:{_QUOTED}|{_BARE})"
+# After any other name, a value needs eight characters, and must not be the name in an assignment of its own.
+_LONG_RUN = r"""[^\s"'`,;:=&<>(){}\[\]]{8}[^\s"'`,;:=&]*+"""
+_ASSIGNED = rf"[=:][ \t]*+{_QUOTE}?+(?={_LONG_RUN}(?!{_QUOTE}?[ \t]*+:|[ \t]++=|={_QUOTE}?\w)){_BARE}"
+# A token stands alone. It has a known prefix, or both letters and digits. Dots within it do not end it.
 _TOKEN = (
-    r"(?<![\w+/-])(?=[\w+/-]{14})"
-    rf"(?:(?={_KEY_PREFIX})|(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z]))"
-    r"""[\w+/-]++(?:={1,2}+(?![\w"']))?"""
+    r"(?<![\w+/-])(?=[\w+/.-]{14})"
+    rf"(?:(?={_KEY_PREFIX})|(?<![\w+/-]\.)(?=(?:[A-Za-z_+/-]++\.?)*+\d)(?=(?:[\d_+/-]++\.?)*+[A-Za-z]))"
+    r"""[\w+/-]++(?:\.[\w+/-]++)*+(?:={1,2}+(?![^\s"'`,;.)\]}])(?!["'`]\w))?"""
 )
-_CANDIDATE = "|".join([_PRIVATE_KEY, _LOGIN, _ASSIGNMENT, _TOKEN])
+_CANDIDATE = "|".join([_PRIVATE_KEY, _LOGIN, _NAMED, _ANNOUNCED, _ASSIGNED, _TOKEN])
 
 
 def _features(finding: Column) -> Column:
@@ -57,7 +79,7 @@ def _features(finding: Column) -> Column:
     value, before, after, path = (text_or_empty(finding[name]) for name in ("value", "before", "after", "path"))
     length = F.length(value)
     class_runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"))
-    name = F.regexp_extract(F.right(before, F.lit(_NEIGHBOUR_CHARS)), r"([\w.-]*)\W{0,6}$", 1)
+    name = F.regexp_extract(F.right(before, F.lit(_NEIGHBOUR_CHARS)), r"([\w.-]*)\W{0,8}$", 1)
     neighbours = F.concat_ws(" ", F.right(before, F.lit(_NEIGHBOUR_CHARS)), F.left(after, F.lit(_NEIGHBOUR_CHARS)))
     features = [
         length,
@@ -65,13 +87,17 @@ def _features(finding: Column) -> Column:
         share(matched_chars(value, r"(.)(?=\1)"), length - 1),
         share(matched_chars(value, "[0-9]+"), length),
         share(matched_chars(value, _DICTIONARY), length),
-        value.rlike(f"^{_KEY_PREFIX}"),
+        value.rlike(rf"(?<!\w){_KEY_PREFIX}"),
+        value.contains(" "),
+        value.rlike(_CODE_OR_PATH),
         share(matched_chars(value, _PLACEHOLDER), length),
         path.rlike("(?i)" + _any_of(vocabulary.HARMLESS_PATHS)),
         path.rlike("(?i)" + _any_of(vocabulary.SETTINGS_PATHS)),
         name.rlike(_SECRET_NAME),
+        name.rlike(f"(?i){_any_of(vocabulary.PASSWORD_NAMES)}$"),
         name.rlike("(?i)" + _any_of(vocabulary.PUBLIC_NAMES)),
         before.rlike(_LOGIN_LEAD + "$"),
+        before.rlike(_QUOTE + "$"),
         neighbours.rlike(_SECRET_NAME),
         neighbours.rlike(_PLACEHOLDER),
     ]
@@ -79,7 +105,7 @@ def _features(finding: Column) -> Column:
 
 
 def fit_secret_forest(
-    findings: DataFrame, trees: int = 24, depth: int = 10, max_findings: int = 1_000_000, seed: int = 0
+    findings: DataFrame, trees: int = 24, depth: int = 12, max_findings: int = 1_000_000, seed: int = 0
 ) -> Forest:
     """Train on reviewed findings: ``before``, ``value``, ``after``, ``path`` and the label ``is_secret``.
 
@@ -102,8 +128,8 @@ def _candidates(text: Column, path: Column, gaps: Column, forest: Forest) -> Col
 
     def describe(found: Column, ends: Column) -> Column:
         def one(match: Column, index: Column) -> Column:
-            lead = F.regexp_extract(match, f"^(?:{_LOGIN_LEAD}|{_ASSIGNMENT_LEAD})", 0)
-            earlier = F.concat_ws("", F.get(found, index - 1), gaps[index], lead)
+            lead = F.regexp_extract(match, _LEAD, 0)
+            earlier = F.concat_ws("", F.get(found, index - 1), gaps[index], F.regexp_replace(lead, r"\s+", " "))
             finding = {
                 "start": ends[index] - F.length(match) + F.length(lead),
                 "lead": lead,
@@ -159,7 +185,8 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str | None = "source", t
     lies, if there is one. The added columns replace any of the same name: ``n_candidates``, ``n_secrets``, and the
     ``secrets`` with ``start`` (from 0), ``length`` and ``score``, in characters of the original text. Null and
     empty texts stay as they are and have no candidates, and a null path is like an unknown one. Repeated rows
-    each get the same result, and an empty table stays empty.
+    each get the same result, and an empty table stays empty. Neither texts nor values have a greatest length, and of
+    candidates that overlap, the one that starts first is taken.
     """
     return with_fields(docs, _scan(forest, path, threshold))
 

@@ -1,10 +1,12 @@
 """The words that tell a secret from its look-alikes."""
 
-# How the keys of widely used services begin, and how private key files do.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "-----BEGIN")
+# How the keys of widely used services begin, and how JSON web tokens and private key files do.
+SERVICE_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "ya29.")
+KEY_PREFIXES = (*SERVICE_PREFIXES, "eyJ", "-----BEGIN")
 
-# Names under which secrets are kept.
-SECRET_NAMES = ("password", "passwd", "passphrase", "pwd", "secret", "token", "key", "credential", "auth", "bearer")
+# Names under which secrets are kept. Passwords are chosen by people, so they may be short, or plain words.
+PASSWORD_NAMES = ("password", "passwd", "passphrase", "pwd", "secret")
+SECRET_NAMES = (*PASSWORD_NAMES, "token", "key", "credential", "auth", "bearer")
 
 # Names of random-looking values that are public.
 PUBLIC_NAMES = ("commit", "sha", "md5", "checksum", "digest", "hash", "uuid", "etag", "revision", "integrity", "public")

@@ -1,9 +1,11 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from cardscope.operators.bounded import local_table
+from tests.llm.test_secret_scan import SECRETS
 from tests.llm.texts import ODD_TEXTS, documents, prose, unpacked, with_clashing_columns
 
 LEAK = prose("leak", 20)
@@ -27,6 +29,25 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, data_d
     assert packed == {key: ids_of(text) for key, text in (clean | {23: f"{prose(23)} password=[REDACTED]"}).items()}
 
 
+def test_secrets_are_redacted_whole_and_no_unredacted_copy_is_left(spark, data_dir, ids_of, new_scratch_tables):
+    frames = [f"{prose(number, 200)} {frame} end" for number, (frame, _) in enumerate(SECRETS)]
+    texts = [frame.format(value) for frame, (_, value) in zip(frames, SECRETS)]
+    documents(spark, enumerate(texts)).write.parquet(f"{data_dir}/documents.parquet")
+    packed = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():
+        packed[piece.doc_id] += unpacked(piece.token_ids)
+    assert packed == {number: ids_of(frame.format("[REDACTED]")) for number, frame in enumerate(frames)}
+    (left,) = new_scratch_tables()
+    assert "token_ids" in pq.read_table(left).column_names
+
+
+def test_the_last_stage_packs_odd_rows_whole(spark, data_dir, ids_of):
+    rows = [*enumerate(ODD_TEXTS), (20, prose(1)), (20, prose(1)), (None, prose(2))]
+    pieces = corpus_pipeline.pack(spark, with_clashing_columns(documents(spark, rows)), data_dir).collect()
+    packed = Counter((piece.doc_id, token) for piece in pieces for token in unpacked(piece.token_ids))
+    assert packed == Counter((key, token) for key, text in rows for token in ids_of(text))
+
+
 @pytest.mark.parametrize(
     "stage, kept",
     [
