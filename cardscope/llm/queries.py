@@ -14,12 +14,11 @@ from cardscope.llm.quality_rules import apply_rules, judge_by_host
 from cardscope.llm.secret_examples import starter_findings
 from cardscope.llm.secret_scan import fit_secret_forest, scan_secrets
 from cardscope.llm.simhash import near_duplicate_classes
-from cardscope.llm.tables import LookupTable
 from cardscope.llm.token_files import read_token_files, write_token_files
 from cardscope.llm.tokens import tokenizer_path
-from cardscope.llm.toxicity import ToxicityClassifier
+from cardscope.llm.toxicity import ToxicityClassifier, labelled_texts
 from cardscope.llm.url_filter import UrlModel, UrlRule, filter_urls, ruled_examples
-from cardscope.runtime.scratch import new_folder
+from cardscope.runtime.scratch import materialize, new_folder
 from cardscope.sources.tables import read_as_stored
 
 TOKENIZER = "word_bpe_49k.json"
@@ -75,10 +74,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic. The labels of a quarter of the documents are held out for evaluation."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    for_training = read_as_stored(spark, data_dir, "labels").where(~held_out)
-    labels = for_training.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = LookupTable(labels, "doc_id").attach(docs, F.col("doc_id"), "label", ["text"])
-    classifier = ToxicityClassifier.fit(labelled.select("text", (F.col("label.toxic") == 1).alias("toxic")))
+    labels = read_as_stored(spark, data_dir, "labels").where(~held_out).withColumn("toxic", F.col("toxic") == 1)
+    classifier = ToxicityClassifier.fit(materialize(labelled_texts(docs, labels)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 

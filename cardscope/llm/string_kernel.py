@@ -1,128 +1,174 @@
-"""A support vector machine on words, under the gap-weighted subsequence kernel (Lodhi et al., 2002).
+"""A support vector machine on the windows of a sentence, under a gap-weighted subsequence kernel (Lodhi et al., 2002).
 
-Two words are alike if they share three-letter subsequences, and each letter skipped within one discounts it.
-So ``idiiot`` and ``id1ot`` stay close to ``idiot``. The start and the end of a word count as letters.
+A window is a few consecutive words with the spaces between and around them. Two windows are alike if they share
+four-character subsequences, and each letter skipped within one discounts it. So ``idiiot`` and ``id iot`` stay close
+to ``idiot``, while ``go die`` differs from both of its words. The kernel is divided by the root of both lengths.
 
-The machine is trained in the space that a few hundred landmark words span (the Nyström method; Williams and Seeger,
-2001). Its decision function is a weighted sum of their kernels, which folds into one weight per subsequence. Scoring
-a word therefore costs the same however many landmarks there are.
+The machine is trained in the space that a few hundred landmark windows span (the Nyström method; Williams and Seeger,
+2001). Its decision function is a weighted sum of their kernels, which folds into one weight per subsequence. Running
+sums of these weights give the margins of all overlapping windows in time linear in the text.
 """
 
 import functools
-from collections.abc import Iterator
+import math
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from cardscope.llm.arrays import offsets_of
+import pandas as pd
+
+from cardscope.llm.arrays import offsets_of, run_indices
+
+# A subsequence has this many characters, and skips at most so many. Each of those multiplies its weight by a decay.
+LENGTH, MAX_SKIPPED = 4, 2
+LETTER_DECAY, SPACE_DECAY = 0.4, 1.0
+# A window has at most this many words, and so many characters between its two ends.
+MAX_WORDS, MAX_INNER = 4, 24
+# A word that is too long for a window counts as several words of this many characters.
+PIECE = 8
+
+_SPANS = range(LENGTH - 1, LENGTH + MAX_SKIPPED)
+_SPACE = ord(" ")
+_WORDS_AT_ONCE = 4096
+_LARGEST_TABLE = 1 << 22
+_NEWTON_STEPS = 30
 
-GAP_DECAY = 0.5
-# The work on a word grows with the cube of its length. Callers cut longer words into overlapping pieces.
-MAX_LETTERS = 24
 
-_START, _END = 2, 3
-_CELLS_AT_ONCE = 1 << 18
-# Landmarks in very large scripts share these codes among their letters.
-_MAX_CODES = 127
-_NEWTON_STEPS = 30
+@functools.lru_cache(maxsize=1 << 13)
+def subsequences(window: str) -> Counter[str]:
+    """A window's features. The kernel of two windows is the sum of the products of theirs."""
+    features = Counter()
+    for first in range(len(window)):
+        for rest in combinations(range(first + 1, min(first + _SPANS.stop, len(window))), LENGTH - 1):
+            skipped = (window[at] for at in range(first + 1, rest[-1]) if at not in rest)
+            decay = math.prod(SPACE_DECAY if character == " " else LETTER_DECAY for character in skipped)
+            features["".join(window[at] for at in (first, *rest))] += decay / math.sqrt(len(window))
+    return features
 
 
-@functools.cache
-def _triples(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The three positions of each subsequence of a word of this length, and its weight."""
-    positions = np.array(list(combinations(range(length), 3))).T
-    return positions, (GAP_DECAY ** (positions[2] - positions[0] - 2)).astype(np.float32)
+def covering_windows(phrase: str) -> list[str]:
+    """The phrase as one window, or if it is too long for that, the longest overlapping windows of its words."""
+    if len(phrase) <= MAX_INNER:
+        return [f" {phrase} "]
+    if " " in phrase:
+        return [window for word in phrase.split(" ") for window in covering_windows(word)]
+    return [f" {phrase} "[at : at + MAX_INNER + 1] for at in range(0, len(phrase) + 1 - MAX_INNER + PIECE, PIECE)]
 
 
-def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The indices of equally long words, and their marked code points with one column per word."""
-    lengths = pc.utf8_length(words).to_numpy()
-    points, starts = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32), offsets_of(lengths)
-    for length in np.unique(lengths[lengths > 0]).tolist():
-        members = np.flatnonzero(lengths == length)
-        parts = -(-len(members) * len(_triples(length + 2)[1]) // _CELLS_AT_ONCE)
-        for part in np.array_split(members, parts):
-            letters = np.empty((length + 2, len(part)), np.uint32)
-            letters[0], letters[1:-1], letters[-1] = _START, points[starts[part] + np.arange(length)[:, None]], _END
-            yield part, letters
+class Sentences(NamedTuple):
+    """Texts end to end, each between two spaces. A window runs from one of the ``cuts`` to a later one, inclusive."""
 
+    joined: str
+    points: np.ndarray
+    cuts: np.ndarray
+    first_cuts: np.ndarray
 
-def _norms(letters: np.ndarray) -> np.ndarray:
-    """The root of each word's kernel with itself: over matching middle letters, the matches before times after."""
-    length = len(letters)
-    same = (letters[:, None] == letters).astype(np.float32)
-    gaps = np.subtract.outer(np.arange(length), np.arange(length)) - 1
-    reach = np.where(gaps >= 0, GAP_DECAY ** np.abs(gaps), 0).astype(np.float32)
-    before, after = (way @ np.tensordot(way, same, 1) for way in (reach, reach.T))
-    return np.sqrt(np.einsum("ijw,ijw,ijw->w", before, same, after))
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> Self:
+        """From texts whose words are separated by single spaces. ``first_cuts`` ends with the number of cuts."""
+        joined = "".join(f" {text} " for text in texts)
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        cuts = np.flatnonzero(points == _SPACE)
+        long_words = np.flatnonzero(np.diff(cuts) > MAX_INNER + 1)
+        inner = (np.diff(cuts)[long_words] - 1) // PIECE
+        after = np.repeat(long_words, inner)
+        cuts = np.insert(cuts, after + 1, cuts[after] + PIECE * run_indices(np.ones_like(inner), inner))
+        return cls(joined, points, cuts, np.searchsorted(cuts, offsets_of([len(text) + 2 for text in texts])))
+
+
+class _Numbering:
+    """The place of each known key from 1 on, and 0 for all others. It is a plain table unless keys are too large."""
+
+    def __init__(self, keys: Sequence[int]):
+        self._index = pd.Index(keys, dtype=np.int64)
+        size = max(keys, default=0) + 2
+        self._table = self._index.get_indexer(np.arange(size)) + 1 if size <= _LARGEST_TABLE else None
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        return self._index.get_indexer(keys) + 1 if self._table is None else self._table.take(keys, mode="clip")
+
+
+class _WeightTrie:
+    """The weights of some subsequences, found one character at a time. Every character has a code of its own."""
+
+    def __init__(self, weights: dict[str, float]):
+        codes = {letter: code for code, letter in enumerate(sorted(set("".join(weights))), 1)}
+        self._codes, self._letters, self._levels = _Numbering(list(map(ord, codes))), len(codes) + 1, []
+        numbers = codes
+        for length in range(2, LENGTH + 1):
+            prefixes = sorted({held[:length] for held in weights})
+            self._levels.append(_Numbering([numbers[one[:-1]] * self._letters + codes[one[-1]] for one in prefixes]))
+            numbers = {prefix: number for number, prefix in enumerate(prefixes, 1)}
+        self._weights = np.array([0, *map(weights.get, numbers)], np.float32)
+
+    def by_span(self, points: np.ndarray) -> dict[int, np.ndarray]:
+        """The total decayed weight of the subsequences that start at each character, by how far on they end."""
+        padded, size = np.pad(points.astype(np.int64), (0, _SPANS.stop)), len(points)
+        codes, decays = self._codes(padded), np.where(padded == _SPACE, SPACE_DECAY, LETTER_DECAY).astype(np.float32)
+        totals = {span: np.zeros(size, np.float32) for span in _SPANS}
+
+        def extend(prefixes: np.ndarray, length: int, last: int, decay: np.ndarray | float) -> None:
+            shifted = prefixes * self._letters
+            for following in range(last + 1, length + MAX_SKIPPED + 1):
+                if following > last + 1:
+                    decay = decay * decays[following - 1 :][:size]
+                longer = self._levels[length - 1](shifted + codes[following:][:size])
+                if length + 1 < LENGTH:
+                    extend(longer, length + 1, following, decay)
+                else:
+                    totals[following] += self._weights.take(longer) * decay
+
+        extend(codes[:size], 1, 0, 1.0)
+        return totals
 
 
 class Landmarks:
-    """The words that span the Nyström space, as normalised weights of the subsequences that they hold."""
-
-    def __init__(self, words: pa.Array):
-        alphabet = np.unique([_START, _END, *map(ord, "".join(words.to_pylist()))])
-        self.alphabet = _Alphabet(alphabet)
-        spelled = [(part, letters, self.alphabet.subsequences(letters)) for part, letters in _by_length(words)]
-        self._held = np.unique(np.concatenate([codes.ravel() for _, _, codes in spelled]))
-        # The last row stands for every subsequence that no landmark holds.
-        self._row_of = np.full(self.alphabet.size**3, len(self._held), np.int32)
-        self._row_of[self._held] = np.arange(len(self._held))
-        self._weights = np.zeros((len(self._held) + 1, len(words)), np.float32)
-        for part, letters, codes in spelled:
-            np.add.at(self._weights, (self._row_of[codes], part), _triples(len(letters))[1][:, None] / _norms(letters))
-        spectrum, axes = np.linalg.eigh((self._weights.T @ self._weights).astype(np.float64))
+    """The windows that span the Nyström space."""
+
+    def __init__(self, windows: Sequence[str]):
+        self.windows = windows
+        self._row_of = {held: row for row, held in enumerate(sorted(set().union(*map(subsequences, windows))))}
+        self._features = np.zeros((len(self._row_of), len(windows)), np.float32)
+        for column, window in enumerate(windows):
+            rows, values = self._held(window)
+            self._features[rows, column] = values
+        spectrum, axes = np.linalg.eigh(self.kernel(windows))
         solid = spectrum > 1e-4
-        self._whitening = axes[:, solid] / np.sqrt(spectrum[solid])
-
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """The normalised kernel of each word with each landmark."""
-        values = np.zeros((len(words), self._weights.shape[1]), np.float32)
-        for part, letters in _by_length(words):
-            decay, rows = _triples(len(letters))[1], self._row_of[self.alphabet.subsequences(letters)]
-            values[part] = np.stack([decay @ self._weights[own] for own in rows.T]) / _norms(letters)[:, None]
-        return values
-
-    def embed(self, words: pa.Array) -> np.ndarray:
-        """Vectors whose dot products approximate the kernel."""
-        return self.kernel(words) @ self._whitening
-
-    def fold(self, direction: np.ndarray) -> np.ndarray:
-        """A linear function of the embedding, as one weight per subsequence."""
-        table = np.zeros(len(self._row_of), np.float32)
-        table[self._held] = self._weights[:-1] @ (self._whitening @ direction).astype(np.float32)
-        return table
+        self.whitening = axes[:, solid] / np.sqrt(spectrum[solid])
 
+    def _held(self, window: str) -> tuple[list[int], np.ndarray]:
+        known = {self._row_of[held]: value for held, value in subsequences(window).items() if held in self._row_of}
+        return list(known), np.fromiter(known.values(), np.float32)
 
-class _Alphabet:
-    """Small codes for some letters, and 0 for all others."""
+    def kernel(self, windows: Sequence[str]) -> np.ndarray:
+        """The kernel of each window with each landmark."""
+        return np.array([values @ self._features[rows] for rows, values in map(self._held, windows)], float)
 
-    def __init__(self, points: np.ndarray):
-        self.size = min(len(points), _MAX_CODES) + 1
-        self._codes = np.zeros(points.max() + 2, np.uint8)
-        self._codes[points] = 1 + np.arange(len(points)) % _MAX_CODES
+    def embed(self, windows: Sequence[str]) -> np.ndarray:
+        """Vectors whose dot products approximate the kernel."""
+        return self.kernel(windows) @ self.whitening
 
-    def subsequences(self, letters: np.ndarray) -> np.ndarray:
-        """A number below ``size``³ for each subsequence (row) of each word (column)."""
-        codes = self._codes.take(letters, mode="clip").astype(np.int32)
-        first, second, third = _triples(len(letters))[0]
-        return (codes * self.size**2)[first] + (codes * self.size)[second] + codes[third]
+    def fold(self, coefficients: np.ndarray) -> dict[str, float]:
+        """A weighted sum of the landmarks' kernels, as one weight per subsequence."""
+        return dict(zip(self._row_of, (self._features @ coefficients.astype(np.float32)).tolist()))
 
 
 @dataclass(frozen=True)
-class WordSvm:
-    alphabet: _Alphabet
-    weights: np.ndarray
+class WindowSvm:
+    """A window's margin is ``bias`` plus its kernel with each of the ``landmarks`` times that one's coefficient."""
+
+    landmarks: Sequence[str]
+    coefficients: np.ndarray
     bias: float
+    folded: _WeightTrie
 
     @classmethod
-    def fit(cls, landmarks: Landmarks, words: pa.Array, signs: np.ndarray, costs: np.ndarray) -> Self:
-        """Minimise the squared hinge loss by Newton's method. ``signs`` are 1 or -1, and ``costs`` weigh the words."""
-        inputs = np.column_stack([landmarks.embed(words), np.ones(len(words))])
+    def fit(cls, landmarks: Landmarks, windows: Sequence[str], signs: np.ndarray, costs: np.ndarray) -> Self:
+        """Minimise the squared hinge loss by Newton's method. ``signs`` are 1 or -1, and ``costs`` weigh them."""
+        inputs = np.column_stack([landmarks.embed(windows), np.ones(len(windows))])
         penalty = np.diag([*np.ones(inputs.shape[1] - 1), 1e-6])
 
         def loss(plane: np.ndarray) -> float:
@@ -136,12 +182,32 @@ class WordSvm:
             plane = min((plane + step / 2**shrink for shrink in range(6)), key=loss)
             if np.abs(step).max() < 1e-6:
                 break
-        return cls(landmarks.alphabet, landmarks.fold(plane[:-1]), float(plane[-1]))
-
-    def margins(self, words: pa.Array) -> np.ndarray:
-        """The decision value of each word of at most ``MAX_LETTERS`` letters. That of an empty word is the bias."""
-        margins = np.full(len(words), self.bias)
-        for part, letters in _by_length(words):
-            found = self.weights.take(self.alphabet.subsequences(letters))
-            margins[part] += _triples(len(letters))[1] @ found / _norms(letters)
-        return margins
+        coefficients = landmarks.whitening @ plane[:-1]
+        return cls(landmarks.windows, coefficients, float(plane[-1]), _WeightTrie(landmarks.fold(coefficients)))
+
+    def _worst_from(self, points: np.ndarray, cuts: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = {span: np.append(0, own.cumsum(dtype=float)) for span, own in self.folded.by_span(points).items()}
+        started = {span: own[cuts] for span, own in sums.items()}
+        ended = {span: own.take(cuts - span + 1, mode="clip") for span, own in sums.items()}
+        margins = np.full((MAX_WORDS, len(cuts)), -np.inf)
+        for words in range(1, MAX_WORDS + 1):
+            reach = cuts[words:] - cuts[:-words]
+            total = sum((ended[span][words:] - started[span][:-words]) * (reach >= span) for span in _SPANS)
+            is_window = (reach <= MAX_INNER + 1) & (text_of[words:] == text_of[:-words])
+            margins[words - 1, :-words] = np.where(is_window, self.bias + total / np.sqrt(reach + 1), -np.inf)
+        # Rounding hides the last bits, which depend on the texts that were scored before.
+        margins = margins.round(4)
+        return margins.max(axis=0), margins.argmax(axis=0) + 1
+
+    def worst_windows(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
+        """For each cut, the highest margin of a window that starts there, if any does, and the cut where that ends."""
+        _, points, cuts, first_cuts = sentences
+        text_of = np.repeat(np.arange(len(first_cuts) - 1), np.diff(first_cuts))
+        margins, ends = np.empty(len(cuts)), np.arange(len(cuts))
+        for first in range(0, len(cuts), _WORDS_AT_ONCE):
+            own, seen = slice(first, first + _WORDS_AT_ONCE), slice(first, first + _WORDS_AT_ONCE + MAX_WORDS)
+            start, last = cuts[seen][[0, -1]]
+            found, words = self._worst_from(points[start : last + 1], cuts[seen] - start, text_of[seen])
+            margins[own] = found[:_WORDS_AT_ONCE]
+            ends[own] += words[:_WORDS_AT_ONCE]
+        return margins, ends

@@ -1,10 +1,11 @@
 """A toxicity score that sees through insults with gaps and inserted characters.
 
-The classifier is a string-kernel SVM (see ``string_kernel``) trained on labelled sentences. A sentence is toxic if
-one of its words is, so training alternates between fitting the machine and choosing the words that matter: the
-worst word of each toxic sentence, and the words of clean sentences that look worst (Andrews et al., 2003).
+The classifier is a string-kernel SVM on the overlapping windows of a sentence (see ``string_kernel``), trained on
+labelled sentences. A sentence is toxic if one of its windows is, so training alternates between fitting the machine and
+choosing the windows that matter: the worst one of each toxic and of each clean sentence (Andrews et al., 2003).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,34 +15,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.llm.arrays import distinct_words, offsets_of, text_chunks
+from cardscope.llm.arrays import text_chunks
 from cardscope.llm.calibration import Calibration
-from cardscope.llm.columns import let, matches, text_or_empty, with_fields
-from cardscope.llm.string_kernel import MAX_LETTERS, Landmarks, WordSvm
+from cardscope.llm.columns import let, text_or_empty, with_fields
+from cardscope.llm.string_kernel import Landmarks, Sentences, WindowSvm, covering_windows
 from cardscope.llm.tables import LookupTable, bounded_sample
 from cardscope.runtime.scratch import materialize
 from cardscope.runtime.workers import arrow_column
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 1 << 20
 _SENTENCE_END = r"(?<=[.!?])\s+(?!\p{L}\b)|\n"
-# A text's margin is mostly that of its worst word. The rest comes from the next, as one look-alike proves little.
-_WORST_WORD_WEIGHT = 0.75
+# A text's margin is mostly that of its worst window. The rest comes from the next, as one look-alike proves little.
+WORST_WINDOW_WEIGHT = 0.75
 
-# A stem is telling if it is mostly found in toxic texts, counting this many more clean ones than were seen.
+# A stem or a pair of words is telling if it is mostly found in toxic texts, counting this many more clean ones.
 _STEM_LETTERS = (5, 7)
 _DOUBT = 1.5
-_TELLING_WORDS_PER_TEXT = 3
+_TELLING_PHRASES_PER_TEXT = 3
 _NEARLY_AS_TELLING = 0.85
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The bounds of training: labelled texts, words added per class and round, and landmarks per class."""
+    """The bounds of training: labelled texts, windows added per class and round, and landmarks per class."""
 
     max_texts: int = 10_000
-    words_per_round: int = 1000
+    windows_per_round: int = 1000
     landmarks_per_class: int = 256
-    rounds: int = 3
+    rounds: int = 4
     cost: float = 10.0
 
 
@@ -52,66 +53,84 @@ def _plain(text: Column) -> Column:
     return F.regexp_replace(letters, r" (?<=(?<!\S)\S )(?=\S(?!\S))", "")
 
 
-def _lower(texts: pa.Array) -> pa.Array:
-    return pc.utf8_lower(texts)
+def _lower_and_single_spaced(texts: pa.Array) -> pa.Array:
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
+    return pc.binary_join(words, pa.scalar(" ", texts.type))
 
 
-def _word_margins(svm: WordSvm, words: pa.Array) -> np.ndarray:
-    """A word that is too long for the kernel counts as its worst piece. The pieces overlap by half."""
-    is_long = pc.greater(pc.utf8_length(words), MAX_LETTERS)
-    margins = svm.margins(pc.if_else(is_long, "", words))
-    if long_words := words.filter(is_long).to_pylist():
-        half = MAX_LETTERS // 2
-        pieces = [[word[at : at + MAX_LETTERS] for at in range(0, len(word) - half, half)] for word in long_words]
-        first_pieces = offsets_of(list(map(len, pieces)))[:-1]
-        margins[np.asarray(is_long)] = np.maximum.reduceat(svm.margins(pa.array(pieces).flatten()), first_pieces)
-    return margins
+def _scored(svm: WindowSvm, plain_texts: pa.Array) -> tuple[Sentences, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts, the result of ``worst_windows``, and the cut at which each text's first worst window starts."""
+    texts = Sentences.of(_lower_and_single_spaced(plain_texts).to_pylist())
+    margins, ends = svm.worst_windows(texts)
+    highest = np.repeat(np.maximum.reduceat(margins, texts.first_cuts[:-1]), np.diff(texts.first_cuts))
+    leading = np.flatnonzero(margins == highest)
+    return texts, margins, ends, leading[np.searchsorted(leading, texts.first_cuts[:-1])]
 
 
-def _text_margins(svm: WordSvm, plain_texts: pa.Array) -> np.ndarray:
-    """Margins start at -1, which is that of a clearly clean word and of a text without words."""
-    words, word_of, offsets = distinct_words(_lower(plain_texts))
-    margins = np.where(pc.equal(words, ""), -1, _word_margins(svm, words).clip(min=-1))[word_of]
-    worst = np.maximum.reduceat(margins, offsets[:-1])
-    margins[margins == np.repeat(worst, np.diff(offsets))] = -1
-    return _WORST_WORD_WEIGHT * worst + (1 - _WORST_WORD_WEIGHT) * np.maximum.reduceat(margins, offsets[:-1])
+def _text_margins(svm: WindowSvm, plain_texts: pa.Array) -> pa.Array:
+    """Margins start at -1, which is that of clearly clean words. The next window is one apart from the worst."""
+    texts, margins, ends, worst = _scored(svm, plain_texts)
+    own = np.repeat(worst, np.diff(texts.first_cuts))
+    apart = ((ends <= own) | (np.arange(len(ends)) >= ends[own])) & (margins != margins[own])
+    following = np.maximum.reduceat(np.where(apart, margins, -1), texts.first_cuts[:-1])
+    return pa.array(WORST_WINDOW_WEIGHT * margins[worst].clip(min=-1) + (1 - WORST_WINDOW_WEIGHT) * following)
 
 
-def _margin(svm: WordSvm | None, plain_text: Column) -> Column:
-    if svm is None:
-        return F.lit(0.0)
+def _worst_windows(svm: WindowSvm, plain_texts: pa.Array) -> pa.Array:
+    texts, margins, ends, worst = _scored(svm, plain_texts)
+    windows = [texts.joined[first : last + 1] for first, last in zip(texts.cuts[worst], texts.cuts[ends[worst]])]
+    return pa.StructArray.from_arrays([pa.array(windows, pa.string()), margins[worst]], ["window", "margin"])
+
+
+def _applied(function: Callable, result_type: str, svm: WindowSvm, plain_text: Column) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(svm)
 
-    def margin(texts: pa.Array) -> pa.Array:
-        chunks = [_text_margins(shared.value, chunk) for chunk in text_chunks(texts, _CHUNK_BYTES)]
-        # Rounding hides the last bits, which depend on how many words were scored together.
-        return pa.array(np.concatenate(chunks).round(4))
+    def in_chunks(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(function(shared.value, chunk) for chunk in text_chunks(texts, _CHUNK_BYTES))
+
+    return arrow_column(in_chunks, result_type, plain_text)
+
+
+def _margin(svm: WindowSvm | None) -> Column:
+    return _applied(_text_margins, "double", svm, _plain(F.col("text"))) if svm else F.lit(0.0)
+
+
+def _phrases(sentence: Column) -> Column:
+    """A sentence's words, and its pairs of consecutive words."""
 
-    return arrow_column(margin, "double", plain_text)
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        return F.concat(words, F.array_compact(pairs))
 
+    return let(F.split(sentence, " "), with_pairs)
 
-def _stems(word: Column) -> Column:
-    closed = F.concat(word, F.lit(" "))
-    return F.array(closed, *(F.left(closed, F.lit(letters)) for letters in _STEM_LETTERS))
 
+def _stems(phrase: Column) -> Column:
+    closed = F.concat(phrase, F.lit(" "))
+    beginnings = (F.left(closed, F.lit(letters)) for letters in _STEM_LETTERS)
+    return F.when(phrase.contains(" "), F.array(closed)).otherwise(F.array(closed, *beginnings))
 
-def _telling_words(texts: DataFrame) -> DataFrame:
-    """For each toxic text, its few words whose stems most clearly belong to toxic texts."""
-    words = F.array_distinct(F.flatten("sentences"))
-    stems = texts.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(words, _stems)))).alias("stem"))
-    shares = stems.groupBy("stem").agg((F.count_if("toxic") / (F.count("*") + _DOUBT)).alias("share"))
-    telling = LookupTable(shares.where(F.col("share") > 0.5), "stem")
 
-    suspects = texts.where("toxic").select("text_id", F.explode(words).alias("word"))
-    stemmed = suspects.withColumn("stem", F.explode(_stems(F.col("word"))))
+def _telling_phrases(texts: DataFrame) -> DataFrame:
+    """For each toxic text, its few words or pairs of words whose stems most clearly belong to toxic texts."""
+    phrases = F.array_distinct(F.flatten(F.transform("sentences", _phrases)))
+    stems = texts.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(phrases, _stems)))).alias("stem"))
+    counted = stems.where("toxic").groupBy("stem").count()
+    repeated = LookupTable(counted.where(F.col("count") > _DOUBT), "stem").attach(stems, F.col("stem"), "own", [])
+    share = F.max("own.count") / (F.count("*") + _DOUBT)
+    telling = LookupTable(repeated.dropna().groupBy("stem").agg(share.alias("share")).where("share > 0.5"), "stem")
+
+    suspects = texts.where("toxic").select("text_id", F.explode(phrases).alias("phrase"))
+    stemmed = suspects.withColumn("stem", F.explode(_stems(F.col("phrase"))))
     rated = telling.attach(stemmed, F.col("stem"), "own", ["text_id"])
-    best = rated.dropna().groupBy("text_id", "word").agg(F.max("own.share").alias("share"))
+    best = rated.dropna().groupBy("text_id", "phrase").agg(F.max("own.share").alias("share"))
 
     def leading(ranked: Column) -> Column:
-        first_few = F.slice(ranked, 1, _TELLING_WORDS_PER_TEXT)
-        return F.filter(first_few, lambda one: one["share"] >= _NEARLY_AS_TELLING * ranked[0]["share"])["word"]
+        first_few = F.slice(ranked, 1, _TELLING_PHRASES_PER_TEXT)
+        return F.filter(first_few, lambda one: one["share"] >= _NEARLY_AS_TELLING * ranked[0]["share"])["phrase"]
 
-    ranked = F.sort_array(F.collect_list(F.struct("share", "word")), asc=False)
+    is_word = ~F.col("phrase").contains(" ")
+    ranked = F.sort_array(F.collect_list(F.struct("share", is_word, "phrase")), asc=False)
     return best.groupBy("text_id").agg(let(ranked, leading).alias("telling"))
 
 
@@ -119,86 +138,102 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     """Labelled sentences from distinct labelled texts, which may be single sentences or whole documents.
 
     A sentence of a clean text is clean. One of a toxic text is toxic if it holds some of the text's most telling
-    words, its ``suspects``, and is otherwise left out. Each has its distinct ``words`` and the label ``toxic``.
+    phrases, its ``suspects``, and is otherwise left out. Each row has the plain ``sentence`` and the label ``toxic``.
     """
-    lines = arrow_column(_lower, "string", F.array_join(F.transform(F.split("text", _SENTENCE_END), _plain), "\n"))
-    word = rf"(?<!\S)\S{{1,{MAX_LETTERS}}}(?!\S)"
-    lowered = examples.select(F.md5("text").alias("text_id"), "toxic", lines.alias("lines"))
-    sentences = F.transform(F.split("lines", "\n"), lambda line: F.array_distinct(matches(line, word)))
-    texts = materialize(lowered.select("text_id", "toxic", sentences.alias("sentences")))
 
-    marked = LookupTable(_telling_words(texts), "text_id").attach(texts, F.col("text_id"), "own", ["text_id"])
-    split = marked.select("toxic", "own.telling", F.explode("sentences").alias("words"))
-    labelled = split.select("toxic", "words", F.array_intersect("telling", "words").alias("suspects"))
-    return labelled.where(~F.col("toxic") | (F.array_size("suspects") > 0))
+    def tidy(lists: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(lists.offsets, _lower_and_single_spaced(lists.values))
+
+    sentences = arrow_column(tidy, "array<string>", F.transform(F.split("text", _SENTENCE_END), _plain))
+    worded = F.array_remove(sentences, "").alias("sentences")
+    texts = materialize(examples.select(F.md5("text").alias("text_id"), "toxic", worded))
 
+    marked = LookupTable(_telling_phrases(texts), "text_id").attach(texts.where("toxic"), F.col("text_id"), "own", [])
+    split = marked.select("toxic", "own.telling", F.explode("sentences").alias("sentence"))
+    toxic = split.withColumn("suspects", F.array_intersect("telling", _phrases(F.col("sentence")))).drop("telling")
+    clean = texts.where(~F.col("toxic")).select("toxic", F.explode("sentences").alias("sentence"))
+    return toxic.where(F.array_size("suspects") > 0).unionByName(clean, allowMissingColumns=True)
 
-def _counted(sentences: DataFrame, words: str) -> DataFrame:
-    return sentences.select(F.explode(words).alias("word")).groupBy("word").count()
 
+def _commonest(phrases: DataFrame, limit: int) -> dict[str, int]:
+    """The windows of the commonest values of ``phrase``, each with the count of its phrase."""
+    ranked = phrases.groupBy("phrase").count().orderBy(F.desc("count"), "phrase").limit(limit).collect()
+    return dict([(window, count) for phrase, count in ranked for window in covering_windows(phrase)][:limit])
 
-def _leading(words: DataFrame, rank: Column, limit: int) -> dict[str, int]:
-    """The ``count`` of each of the words that rank highest, in that order."""
-    ranked = words.withColumn("rank", rank).orderBy(F.desc("rank"), "word").limit(limit)
-    return {word: count for word, count, _ in ranked.collect()}
 
+def _mined(svm: WindowSvm, sentences: DataFrame, rank: str, limit: int) -> dict[str, int]:
+    """The counts of the sentences' worst windows, for those with the highest ``margin`` or ``count``."""
+    worst = _applied(_worst_windows, "struct<window string, margin double>", svm, F.col("sentence"))
+    per_window = sentences.select(worst.alias("worst")).groupBy("worst.window")
+    counted = per_window.agg(F.count("*").alias("count"), F.max("worst.margin").alias("margin"))
+    return {window: count for window, count, _ in counted.orderBy(F.desc(rank), "window").limit(limit).collect()}
 
-def _fit_words(toxic: dict[str, int], clean: dict[str, int], training: ToxicityTraining) -> WordSvm:
-    """Fit to words and their counts. The clean landmarks come evenly from the words that were added last."""
-    clean = {word: count for word, count in clean.items() if word not in toxic}
-    latest = list(clean)[-(training.rounds - 1) * training.words_per_round :]
+
+def _fit_windows(toxic: dict[str, int], clean: dict[str, int], training: ToxicityTraining) -> WindowSvm:
+    """Fit to windows and their counts. The clean landmarks come evenly from the windows that were added last."""
+    clean = {window: count for window, count in clean.items() if window not in toxic}
+    latest = list(clean)[-(training.rounds - 1) * training.windows_per_round :]
     stride = max(1, -(-len(latest) // training.landmarks_per_class))
-    landmarks = Landmarks(pa.array([*list(toxic)[: training.landmarks_per_class], *latest[::stride]]))
+    landmarks = Landmarks([*list(toxic)[: training.landmarks_per_class], *latest[::stride]])
+    # The empty window stands for all text that resembles no landmark.
+    clean[""] = sum(clean.values()) + 1
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     costs = training.cost * np.sqrt([*toxic.values(), *clean.values()])
-    return WordSvm.fit(landmarks, pa.array([*toxic, *clean]), signs, costs)
+    return WindowSvm.fit(landmarks, [*toxic, *clean], signs, costs)
 
 
-def fit_sentences(sentences: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> WordSvm | None:
+def fit_sentences(sentences: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> WindowSvm | None:
     """Train on the result of ``label_sentences``. There is nothing to learn without a toxic sentence."""
-    toxic = materialize(sentences.where("toxic"))
-    clean = materialize(_counted(sentences.where(~F.col("toxic")), "words"))
-    toxic_words = _leading(_counted(toxic, "suspects"), F.col("count"), training.words_per_round)
-    clean_words = _leading(clean, F.col("count"), training.words_per_round)
-    if not toxic_words:
+    toxic, clean = materialize(sentences.where("toxic")), sentences.where(~F.col("toxic"))
+    limit = training.windows_per_round
+    toxic_windows = _commonest(toxic.select(F.explode("suspects").alias("phrase")), limit)
+    if not toxic_windows:
         return None
-    svm = _fit_words(toxic_words, clean_words, training)
-    candidates = toxic.select(F.xxhash64("words").alias("sentence"), F.explode("words").alias("word"))
+    clean_windows = _commonest(clean.select(F.explode(F.split("sentence", " ")).alias("phrase")), limit)
+    svm = _fit_windows(toxic_windows, clean_windows, training)
     for remaining in reversed(range(training.rounds - 1)):
-        margin = _margin(svm, F.col("word"))
-        clean_words |= _leading(clean, margin, training.words_per_round)
-        # Only a machine that has met the look-alikes is trusted to pick a sentence's worst word.
+        clean_windows |= _mined(svm, clean, "margin", limit)
+        # Only a machine that has met the look-alikes is trusted to pick a toxic sentence's worst window.
         if not remaining:
-            scored = candidates.withColumn("margin", margin).groupBy("sentence")
-            worst = scored.agg(F.max(F.struct("margin", "word"))["word"].alias("word")).groupBy("word").count()
-            toxic_words |= _leading(worst, F.col("count"), training.words_per_round)
-        svm = _fit_words(toxic_words, clean_words, training)
+            toxic_windows |= _mined(svm, toxic, "count", limit)
+        svm = _fit_windows(toxic_windows, clean_windows, training)
     return svm
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> DataFrame:
+    """Examples for ``ToxicityClassifier.fit`` from ``labels``, which has a boolean ``toxic`` for some ``doc_id``.
+
+    At most ``training.max_texts`` labels are drawn first and broadcast, so the corpus is not shuffled.
+    """
+    known = materialize(labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    drawn = F.broadcast(bounded_sample(known, "doc_id", training.max_texts))
+    return docs.select("doc_id", "text").join(drawn, "doc_id").drop("doc_id")
+
+
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    svm: WordSvm | None
+    svm: WindowSvm | None
     calibration: Calibration
 
     @classmethod
     def fit(cls, examples: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> Self:
         """Learn from at most ``training.max_texts`` distinct values of ``text`` and their boolean label ``toxic``.
 
-        Rows with a null are ignored, and a text with both labels counts as toxic. If no word stands out, every
+        Rows with a null are ignored, and a text with both labels counts as toxic. If no phrase stands out, every
         score is the share of toxic texts, or 0.1 without any example.
         """
         labelled = examples.select("text", "toxic").dropna()
         drawn = bounded_sample(labelled.withColumn("row", F.xxhash64("text", "toxic")), "row", training.max_texts)
         sample = materialize(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")))
         svm = fit_sentences(label_sentences(sample), training)
-        margins = with_fields(sample, F.struct(_margin(svm, _plain(F.col("text"))).alias("margin")))
+        margins = with_fields(sample, F.struct(_margin(svm).alias("margin")))
         return cls(svm, Calibration.fit(margins, F.col("margin"), F.col("toxic"), prior=0.1))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add the chance that each whole ``text`` is toxic as ``score``, in place of any column of that name.
+        """Add the chance that each ``text`` is toxic as ``score``, in place of any column of that name.
 
-        Nothing but the text is used. Null and empty texts score like a clearly clean one. Repeated rows each get
-        their score, and an empty table stays empty.
+        Nothing but the text is used, and every window of it, however long the text or its words are. Of equally bad
+        windows the first counts. Null and empty texts score like a clearly clean one. Repeated rows each get their
+        score, and an empty table stays empty.
         """
-        return docs.withColumn("score", self.calibration.chance(_margin(self.svm, _plain(F.col("text")))))
+        return docs.withColumn("score", self.calibration.chance(_margin(self.svm)))

@@ -1,5 +1,6 @@
 """The insults in this file are planted in made-up texts for the test."""
 
+import functools
 import math
 import zlib
 from collections import Counter
@@ -10,14 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cardscope.llm import string_kernel
 from cardscope.llm.queries import toxicity_scores
-from cardscope.llm.string_kernel import GAP_DECAY, Landmarks
-from cardscope.llm.toxicity import ToxicityClassifier, label_sentences
+from cardscope.llm.string_kernel import LETTER_DECAY, SPACE_DECAY, Landmarks, Sentences, WindowSvm
+from cardscope.llm.toxicity import WORST_WINDOW_WEIGHT, ToxicityClassifier, label_sentences, labelled_texts
 from cardscope.operators.bounded import local_table
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, documents, prose, shuffled_columns, with_clashing_columns
 
 EXAMPLES = "text string, toxic boolean"
 INSULTS = ("nincompoop", "blockhead", "scoundrel", "dimwit")
+LONG_INSULT = "goodfornothinglilyliveredpettifoggingjackanapes"
 
 
 def with_word(seed, word):
@@ -31,6 +34,8 @@ def labelled(seeds):
 @pytest.fixture(scope="module")
 def classifier(spark):
     examples = [*labelled(range(1, 300)), *labelled(range(1, 9)), (None, True), ("", False), ("unrated", None)]
+    phrases = {"go die": True, LONG_INSULT: True, "go home": False, "die cast": False, "go": False, "die": False}
+    examples += [(with_word(seed, phrase), toxic) for seed, (phrase, toxic) in enumerate([*phrases.items()] * 12, 400)]
     return ToxicityClassifier.fit(local_table(spark, examples, EXAMPLES))
 
 
@@ -39,23 +44,85 @@ def scores(spark, classifier, texts):
     return [row.score for row in classifier.score(docs).collect()]
 
 
+@functools.cache
+def features(window):
+    weights = Counter()
+    for places in combinations(range(len(window)), 4):
+        skipped = [window[at] for at in range(places[0], places[-1]) if at not in places]
+        if len(skipped) <= 2:
+            decay = SPACE_DECAY ** skipped.count(" ") * LETTER_DECAY ** (len(skipped) - skipped.count(" "))
+            weights[tuple(window[at] for at in places)] += decay
+    return weights
+
+
 def kernel(left, right):
-    def subsequences(word):
-        marked, weights = f"^{word}$", Counter()
-        for places in combinations(range(len(marked)), 3):
-            weights[tuple(marked[at] for at in places)] += GAP_DECAY ** (places[2] - places[0] - 2)
-        return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
+    shared = sum(weight * features(right)[key] for key, weight in features(left).items())
+    return shared / math.sqrt(len(left) * len(right))
+
+
+def worst_from_each_cut(svm, text):
+    """Per cut, the highest margin of a window as a plain sum of kernels, with the cuts at its two ends."""
+    framed, cuts = f" {text} ", [0]
+    for word in text.split(" "):
+        end = cuts[-1] + len(word) + 1
+        cuts += [*range(cuts[-1] + 8, end, 8), end] if len(word) > 24 else [end]
 
-    own, other = subsequences(left), subsequences(right)
-    return sum(weight * other.get(key, 0) for key, weight in own.items())
+    def margin(window):
+        return svm.bias + svm.coefficients @ [kernel(window, landmark) for landmark in svm.landmarks]
+
+    return [
+        max((margin(framed[first : last + 1]), first, last) for last in cuts[at + 1 : at + 5] if last - first <= 25)
+        for at, first in enumerate(cuts[:-1])
+    ]
 
 
 def test_the_kernel_matches_brute_force_and_the_embedding_reproduces_it_on_landmarks():
-    marks, others = ["idiot", "banana", "a", "größe", "idiot"], ["idiiot", "nana", "漢字", "a", "große", "xyz"]
-    landmarks = Landmarks(pa.array(marks))
-    expected = np.array([[kernel(word, mark) for mark in marks] for word in others])
-    assert landmarks.kernel(pa.array(others)) == pytest.approx(expected, abs=1e-5)
-    assert landmarks.embed(pa.array(others)) @ landmarks.embed(pa.array(marks)).T == pytest.approx(expected, abs=1e-4)
+    marks = [" idiot ", " banana ", " a ", " größe ", " idiot ", " go die "]
+    others = [" idiiot ", " nana ", " 漢字 ", " a ", " große ", " xyz ", " go  id iot "]
+    landmarks = Landmarks(marks)
+    expected = np.array([[kernel(window, mark) for mark in marks] for window in others])
+    assert landmarks.kernel(others) == pytest.approx(expected, abs=1e-5)
+    assert landmarks.embed(others) @ landmarks.embed(marks).T == pytest.approx(expected, abs=1e-4)
+
+
+def test_scores_match_a_plain_sum_of_kernels_over_all_windows(spark, classifier):
+    texts = ["the dimwit and the block head", "so go die now", f"an {LONG_INSULT}y of 漢字", "x", "liba keti of nuse"]
+    expected = []
+    for text in texts:
+        windows = worst_from_each_cut(classifier.svm, text)
+        worst, first, last = max(windows)
+        following = max([-1, *(margin for margin, start, end in windows if end <= first or start >= last)])
+        margin = WORST_WINDOW_WEIGHT * max(worst, -1) + (1 - WORST_WINDOW_WEIGHT) * following
+        expected.append(1 / (1 + math.exp(-classifier.calibration.slope * margin - classifier.calibration.intercept)))
+    assert scores(spark, classifier, texts) == pytest.approx(expected, abs=1e-3)
+
+
+def test_letters_of_a_large_script_are_not_confused(monkeypatch):
+    monkeypatch.setattr(string_kernel, "_WORDS_AT_ONCE", 7)
+    words = ["".join(chr(0x4E00 + 12 * word + letter) for letter in range(12)) for word in range(200)]
+    windows, signs = [f" {word} " for word in words], np.where(np.arange(len(words)) % 2, -1.0, 1.0)
+    svm = WindowSvm.fit(Landmarks(windows), windows, signs, np.full(len(words), 10.0))
+    assert np.sign(svm.worst_windows(Sentences.of(words))[0][::2]).tolist() == signs.tolist()
+    text = " ".join(words[:20])
+    expected = [margin for margin, _, _ in worst_from_each_cut(svm, text)]
+    assert svm.worst_windows(Sentences.of([text]))[0][:-1] == pytest.approx(expected, abs=1e-3)
+
+
+def test_an_insult_of_two_harmless_words_is_found(spark, classifier):
+    phrase, *harmless = scores(spark, classifier, [with_word(7, words) for words in ("go die", "go home", "die", "go")])
+    assert phrase > 0.5 and max(harmless) < 0.3
+
+
+def test_a_word_that_is_longer_than_a_window_is_learned(spark, classifier):
+    assert min(scores(spark, classifier, [with_word(7, LONG_INSULT), with_word(8, f"you{LONG_INSULT}")])) > 0.5
+
+
+def test_picking_the_examples_shuffles_no_text(spark, nothing_broadcast):
+    labels = [(1, True), (1, False), (2, False), (3, None), (None, True)]
+    docs = with_clashing_columns(documents(spark, enumerate("abcd")))
+    examples = labelled_texts(docs, local_table(spark, labels, "doc_id bigint, toxic boolean"))
+    assert sorted(examples.collect()) == [("b", True), ("c", False)]
+    assert "text" not in shuffled_columns(examples)
 
 
 def test_only_the_sentence_with_the_insult_inherits_a_toxic_label(spark):
@@ -71,8 +138,8 @@ def test_unseen_texts_are_told_apart(spark, classifier):
 
 def test_disguised_insults_are_still_found(spark, classifier):
     disguises = ["BLOCKHEAD", "blockkhead", "nincomp0oop", "scoundrels", "d i m w i t", "d.i.m.w.i.t", "scoun*drel"]
-    found = scores(spark, classifier, [with_word(7, word) for word in [*disguises, "nincompop", "dim​wit"]])
-    assert min(found) >= 0.3
+    disguises += ["sc ou nd rel", "nincompop", "dim​wit"]
+    assert min(scores(spark, classifier, [with_word(7, word) for word in disguises])) >= 0.3
 
 
 def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, classifier):

@@ -1,5 +1,7 @@
 """Made-up texts for the corpus operators, and helpers to put them in tables."""
 
+import contextlib
+import io
 import random
 import re
 import string
@@ -77,3 +79,11 @@ def by_id(rows, key="doc_id"):
 
 def unpacked(token_ids):
     return np.frombuffer(token_ids, "<u4").tolist()
+
+
+def shuffled_columns(rows):
+    """The names of the columns that any shuffle in the plan carries."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
