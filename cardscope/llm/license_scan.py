@@ -92,25 +92,32 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     )
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.7) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.7, keep_text: bool = False
+) -> DataFrame:
     """Add to each document ``n_words``, its ``spans`` in order, their sorted distinct ``labels`` and best ``score``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. Templates of
     under twelve words must occur exactly; of longer ones, ``min_coverage`` must be found. Overlapping templates
     are all reported. A null or empty text has no words, no spans and score 0. Repeated rows each get the same
     result, an empty table stays empty, and the added columns replace any of the same name.
+
+    Every word of a text of any length is searched. The ``text`` is left out of the result unless ``keep_text`` is set,
+    because it would have to be shuffled once the spans are too many to broadcast.
     """
     spans = license_spans(docs, templates, min_coverage)
     listed = F.sort_array(F.collect_list(F.struct(*spans.columns[1:]))).alias("spans")
-    found = unused_name(docs, "found")
-    joined = LookupTable(spans.groupBy("key").agg(listed), "key").attach(docs, document_key(), found, ["doc_id"])
+    key, found = unused_name(docs, "key"), unused_name(docs, "found")
+    n_words = F.regexp_count(text_or_empty(), F.lit(PLAIN_WORD)).cast("bigint")
+    counted = docs.withColumns({key: document_key(), "n_words": n_words})
+    narrow = counted if keep_text else counted.drop("text")
+    joined = LookupTable(spans.groupBy("key").agg(listed), "key").attach(narrow, F.col(key), found, ["doc_id"])
 
     def report(own: Column) -> Column:
         return F.struct(
-            F.regexp_count(text_or_empty(), F.lit(PLAIN_WORD)).cast("bigint").alias("n_words"),
             own.alias("spans"),
             F.sort_array(F.array_distinct(own["label"])).alias("labels"),
             F.coalesce(F.array_max(own["score"]), F.lit(0.0)).alias("score"),
         )
 
-    return with_fields(joined, let(F.coalesce(F.col(found)["spans"], F.array()), report)).drop(found)
+    return with_fields(joined, let(F.coalesce(F.col(found)["spans"], F.array()), report)).drop(key, found)

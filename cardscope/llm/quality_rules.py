@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cardscope.llm.columns import (
     SPACED_WORD,
-    document_key,
     let,
     matched_chars,
     matches,
@@ -97,7 +96,8 @@ def apply_rules(docs: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame
     Words are separated by ASCII white space. ``word_chars`` counts their code points, ``n_lines`` the lines with a
     word, ``n_dup_lines`` those equal to an earlier line, and ``n_repeat_words`` the words in five-word windows that
     occur twice or more. ``base_failed`` marks texts that are too short or too repetitive, such as null and empty
-    ones, whose counts are all 0. Added columns replace any of the same name.
+    ones, whose counts are all 0. The counts cover all of a text, however long, and no rule limits its length. Added
+    columns replace any of the same name.
     """
     words, characters = F.col("n_words"), F.col("word_chars")
     rules = {
@@ -162,8 +162,13 @@ def judge_by_host(measured: DataFrame, host: str = "source", limits: RuleLimits
 
 
 def drop_rejected(docs: DataFrame, host: str = "source", limits: RuleLimits = RuleLimits()) -> DataFrame:
-    """The documents that ``judge_by_host`` keeps, with their columns unchanged."""
-    measured = apply_rules(docs.select("doc_id", "text", F.col(host).alias("host")), limits)
-    keyed = measured.select("doc_id", "host", "failed_rules", document_key("host").alias("key"))
-    rejected = judge_by_host(keyed, "host", limits).where(~F.col("kept")).select("key").distinct()
-    return LookupTable(rejected, "key").remove_from(docs, document_key(host), ["doc_id"])
+    """The documents that ``judge_by_host`` keeps, with their columns unchanged.
+
+    Those that break a rule go where they lie, and only their host and rules are stored beside the others. So all that
+    is joined back is the list of rejected hosts.
+    """
+    measured = apply_rules(docs.select(F.struct("*").alias("row"), "text", F.col(host).alias("host")), limits)
+    passing = F.when(F.array_size("failed_rules") == 0, F.col("row"))
+    stored = materialize(measured.select("host", "failed_rules", passing.alias("row")))
+    rejected = LookupTable(host_verdicts(stored, "host", limits).where("rejected").select("host"), "host")
+    return rejected.remove_from(stored.dropna(subset="row").select("row.*"), F.col(host), ["doc_id"])

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 from cardscope.llm.license_scan import scan_licenses
 from cardscope.llm.license_templates import BASE_PHRASES, NOTICES, TEMPLATES, Template
 from cardscope.llm.queries import license_labels
-from tests.llm.texts import ODD_TEXTS, by_id, documents, plain_words, prose, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, by_id, documents, plain_words, prose, shuffled_columns, with_clashing_columns
 
 
 def scan(spark, texts):
@@ -47,6 +48,41 @@ def test_phrase_places_match_brute_force(spark, tmp_path):
         assert tuple(found[key]) == (key, len(own), len(places), first, last, labels, labels, float(bool(places)))
 
 
+def spans_by_plain_voting(words, template):
+    """The first word, last word and coverage of each band of neighbouring diagonals that covers enough."""
+    diagonals = defaultdict(set)
+    for word in range(len(words) - 2):
+        for place in range(len(template) - 2):
+            if words[word : word + 3] == template[place : place + 3]:
+                diagonals[word - place].add((word, place))
+    bands, previous = [], None
+    for diagonal in sorted(diagonals):
+        if previous is None or diagonal - previous > len(template) // 5:
+            bands.append(set())
+        bands[-1] |= diagonals[diagonal]
+        previous = diagonal
+    shares = [len({place + ahead for _, place in band for ahead in range(3)}) / len(template) for band in bands]
+    return sorted((min(band)[0], max(band)[0] + 2, share) for band, share in zip(bands, shares) if share >= 0.7)
+
+
+def test_spans_of_randomly_edited_notices_match_plain_voting(spark):
+    draw, notice = random.Random(1), plain_words(NOTICES[0].text)
+
+    def edited():
+        return [new for word in notice for new in draw.choices([[word], [], ["x"], [word, *"abcd"]], [20, 1, 1, 1])[0]]
+
+    texts = [edited() + ["filler"] * draw.randrange(12) + edited() for _ in range(40)]
+    found = scan_licenses(documents(spark, enumerate(map(" ".join, texts))), NOTICES[:1]).orderBy("doc_id").collect()
+    expected = [spans_by_plain_voting(words, notice) for words in texts]
+    assert [[(span.first_word, span.last_word, span.score) for span in row.spans] for row in found] == expected
+    assert {1, 2} <= set(map(len, expected))
+
+
+def test_texts_are_shuffled_only_if_they_are_asked_for(spark, tiny_dir, nothing_broadcast):
+    assert "text" not in shuffled_columns(license_labels(spark, tiny_dir))
+    assert "text" in shuffled_columns(scan_licenses(documents(spark, [(1, "MIT license")]), keep_text=True))
+
+
 def test_repeated_rows_and_null_ids_each_get_their_own_result(spark, nothing_broadcast):
     rows = [(1, "MIT license"), (1, "MIT license"), (1, "Apache license"), (None, "All rights reserved"), (None, None)]
     found = scan_licenses(with_clashing_columns(documents(spark, rows))).collect()

@@ -6,8 +6,18 @@ import pytest
 
 from cardscope.llm.quality_rules import apply_rules, drop_rejected, fit_prior, judge_by_host
 from cardscope.llm.queries import rule_verdicts
+from cardscope.llm.tables import MAX_BROADCAST_BYTES
 from cardscope.operators.bounded import local_table
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, spaced_words, with_clashing_columns, words
+from tests.llm.texts import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    shuffled_columns,
+    spaced_words,
+    with_clashing_columns,
+    words,
+)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 HOSTS = "documents bigint, failures bigint"
@@ -75,6 +85,15 @@ def test_filtering_judges_each_row_on_its_own_and_changes_no_column(spark):
     assert drop_rejected(docs).collect() == docs.collect()[:3]
 
 
+def test_dropping_joins_only_the_rejected_hosts(spark, nothing_broadcast, setting):
+    setting(MAX_BROADCAST_BYTES.name, "60")
+    rows = [(number, prose(number) if number % 8 else "short", f"host{number % 7}") for number in range(280)]
+    rows += [(1000 + number, "short" if number else prose(number), "junk") for number in range(60)]
+    kept = drop_rejected(documents(spark, rows))
+    assert sorted(by_id(kept)) == [number for number in range(280) if number % 8]
+    assert shuffled_columns(kept) == set()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_by_host(apply_rules(with_clashing_columns(documents(spark, [])))).collect() == []
 
