@@ -1,6 +1,6 @@
 """Packing documents into training sequences of several context sizes, with next to no padding.
 
-Documents are dealt at random into pools that each fit in a task. Within a pool:
+Documents are dealt at random to tasks, each of which packs one pool of them at a time. Within a pool:
 
 1. Each document is routed to the shortest tier that holds it. One that exceeds the longest tier fills whole
    windows of that tier, and its rest is routed.
@@ -36,24 +36,32 @@ _SEQUENCES = (
 
 # Sequences and step groups are numbered within their task, whose number fills the bits above these.
 _LOCAL_BITS = 32
-# A task gets this much text per token of a pool, which nearly always leaves it with a single pool.
+# So little text is counted per token of a pool that a task with one pool's text nearly always has a single pool.
 _BYTES_PER_TOKEN = 2
 _BUNDLES_PER_POOL = 4
 
 
 @dataclass(frozen=True)
 class PackingLayout:
-    """The context sizes, the tokens of one optimiser step, and the tokens that a task packs at a time."""
+    """The context sizes, the tokens of one optimiser step, and the tokens that a task packs at a time.
+
+    Each pool gets a task until there are ``ample_tasks``. Beyond that, tasks grow to ``pools_per_task`` first.
+    """
 
     tiers: tuple[int, ...] = (512, 1024, 2048, 4096)
     step_tokens: int = 1 << 16
     pool_tokens: int = 1 << 22
+    ample_tasks: int = 4096
+    pools_per_task: int = 128
 
     def __post_init__(self):
         sizes = [*self.tiers, self.step_tokens]
         if not self.tiers or min(sizes) < 1 or any(larger % size for size, larger in zip(sizes, sizes[1:])):
             raise ValueError("each tier must divide the next one, and the longest must divide step_tokens")
 
+    def tasks_for(self, pools: int) -> int:
+        return max(min(pools, self.ample_tasks), math.ceil(pools / self.pools_per_task))
+
 
 class Piece(NamedTuple):
     """``length`` consecutive tokens from ``start`` on, of the document with this index in its pool."""
@@ -156,12 +164,12 @@ def _sequences(pool: TokenRun, groups: list[list[Window]], first_sequence: int,
     )
 
 
-def _dealt_into_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
-    """The rows in sorted partitions of about ``pool_bytes``.
+def _dealt_to_tasks(texts: DataFrame, layout: PackingLayout) -> DataFrame:
+    """The rows in sorted partitions of about equal size.
 
     Equal rows would all land in one partition, so those of a hot id are counted and dealt in bundles of copies.
     """
-    size = F.octet_length("text") + _BYTES_PER_TOKEN
+    size, pool_bytes = F.octet_length("text") + _BYTES_PER_TOKEN, layout.pool_tokens * _BYTES_PER_TOKEN
     pools = math.ceil((texts.agg(F.sum(size)).first()[0] or 1) / pool_bytes)
     is_hot = HotKeys.find(texts, ["doc_id"]).is_hot()
     singles = texts.where(~is_hot).withColumns({"count": F.lit(1), "first_copy": F.lit(0)})
@@ -171,7 +179,7 @@ def _dealt_into_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
     started = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), count - 1, per_bundle)))
     bundles = started.withColumn("count", F.least(per_bundle, count - F.col("first_copy")))
 
-    dealt = singles.unionByName(bundles).repartition(pools, "doc_id", "text", "first_copy")
+    dealt = singles.unionByName(bundles).repartition(layout.tasks_for(pools), "doc_id", "text", "first_copy")
     copies = F.explode(F.sequence(F.lit(1), count))
     return dealt.sortWithinPartitions("doc_id", "text").withColumn("copy", copies).select("doc_id", "text")
 
@@ -183,6 +191,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, layout: Packing
     ``n_tokens``, the unpadded ``token_ids`` as little-endian unsigned 32-bit integers, and its ``pieces`` in order.
     Only one sequence per pool can be shorter than its context size.
 
+    A text longer than the longest tier fills whole sequences, and its rest is packed. Of equally long pieces, that with
+    the greatest ``doc_id`` is placed first, and that with the least is cut first.
     A null or empty text is the end id alone. Repeated rows and rows with a null ``doc_id`` are each packed.
     Other columns are ignored, and an empty table gives no sequences. A task that runs again gives the same
     sequences. How the input is stored matters only to the sample that decides which ids are hot.
@@ -197,7 +207,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, layout: Packing
             first_group += len(groups)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return map_batches(_dealt_into_pools(texts, layout.pool_tokens * _BYTES_PER_TOKEN), pack, _SEQUENCES)
+    return map_batches(_dealt_to_tasks(texts, layout), pack, _SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

@@ -26,6 +26,42 @@ def test_every_token_is_placed_once_and_only_the_last_window_and_step_have_room(
     assert all(sum(one.size for one in group) == 64 for group in groups[:-1])
 
 
+def packed_plainly(lengths, sizes):
+    longest = sizes[-1]
+    cut = [(min(longest, size - at), doc, at) for doc, size in enumerate(lengths) for at in range(0, size, longest)]
+    windows = [(longest, [piece]) for piece in cut if piece[0] == longest]
+    waiting = [piece for piece in cut if piece[0] < longest]
+    while waiting:
+        gap = min(size for size in sizes if size >= max(waiting)[0])
+        windows.append((gap, []))
+        while gap and waiting:
+            length, doc, start = chosen = max((piece for piece in waiting if piece[0] <= gap), default=min(waiting))
+            waiting.remove(chosen)
+            waiting += [(length - gap, doc, start + gap)] if length > gap else []
+            windows[-1][1].append((min(length, gap), doc, start))
+            gap -= min(length, gap)
+    return windows
+
+
+@given(st.lists(st.integers(1, 70), max_size=60))
+def test_windows_and_the_order_of_equal_pieces_match_a_plain_packer(lengths):
+    assert plan_windows(lengths, (4, 16, 32)) == packed_plainly(lengths, (4, 16, 32))
+
+
+def test_many_pools_in_few_tasks_place_every_id_once(spark, vocabulary, ids_of):
+    layout = PackingLayout(tiers=(64, 256), step_tokens=512, pool_tokens=1500, ample_tasks=2, pools_per_task=100)
+    texts = {number: prose(number, 20 + number) for number in range(150)}
+    pieces = sequence_pieces(pack_documents(documents(spark, texts.items()), vocabulary, 2, layout)).collect()
+    rebuilt = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        rebuilt[piece.doc_id] += unpacked(piece.token_ids)
+    assert rebuilt == {key: ids_of(text) for key, text in texts.items()}
+    assert sum(map(len, rebuilt.values())) > 10 * layout.pool_tokens
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+    assert {piece.sequence_id >> 32 for piece in pieces} == {0, 1}
+    assert [PackingLayout().tasks_for(pools) for pools in (100, 100_000, 12_800_000)] == [100, 4096, 100_000]
+
+
 def test_gaps_of_long_windows_are_filled_from_shorter_tiers_before_anything_is_cut():
     assert plan_windows([12, 4, 8, 5, 3], (4, 8, 16)) == [
         (16, [Piece(12, 0, 0), Piece(4, 1, 0)]),
