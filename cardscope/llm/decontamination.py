@@ -204,6 +204,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     Null and empty texts have no words, on either side. A null item id is reported as an empty string. Repeated
     documents each get their result, repeated items count once, and an empty benchmark hits nothing. A benchmark
     that is too large for one broadcast is searched in blocks, with one scan of the documents for each.
+    Every window of a text is looked up, however long it is, and a word in several overlapping hits counts once.
     """
     if window_words < 1:
         raise ValueError(f"window_words must be at least 1, not {window_words}")

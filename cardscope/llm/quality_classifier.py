@@ -95,6 +95,7 @@ class QualityClassifier:
 
         A null text, or one without words, scores 0. After a fit on no documents, all others score 0.5. Repeated rows
         each get the same score, an empty table stays empty, and the two columns replace any of the same name.
+        The score is a mean over all words of a text, so a very long one is neither cut nor favoured.
         """
         log_odds = text_features.weighted_terms(F.col("text"), self.weights) + self.bias
         chance = F.when(F.col("text").rlike(SPACED_WORD), 1 / (1 + F.exp(-log_odds))).otherwise(0.0)

@@ -130,7 +130,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
 
     A class is whatever can be reached in steps of at most ``max_distance`` differing bits. Null and empty texts
     have fingerprint 0 and link like any other. A null id names a class only if it has no other. Repeated rows
-    stay repeated, other columns are ignored, and an empty table gives an empty one.
+    stay repeated, other columns are ignored, and an empty table gives an empty one. All shingles of a text count,
+    however long it is, and a bit that exactly half of them set is 0.
     """
     classified = _classified(docs, shingle_words, max_distance)
     return classified.select("key.doc_id", "fingerprint", F.coalesce("first", "key")["doc_id"].alias("component_id"))

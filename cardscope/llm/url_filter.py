@@ -18,7 +18,7 @@ from cardscope.llm.markov import MarkovPair
 from cardscope.llm.tables import LookupTable
 from cardscope.runtime.scratch import materialize
 
-# One example in this many is left out of the counts and calibrates the score.
+# One host in this many is left out of the counts. Its URLs calibrate the score for hosts that the models have not seen.
 _CALIBRATION_SHARE = 5
 
 
@@ -73,7 +73,7 @@ class UrlModel:
         """From all distinct pairs of a ``url`` and the boolean ``rejected``. Pairs with a null are ignored."""
         distinct = examples.select("url", "rejected").dropna().distinct()
         stored = materialize(distinct.withColumn("text", _modelled(F.col("url"))))
-        is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_SHARE)) == 0
+        is_held_out = F.pmod(F.xxhash64(url_host(F.col("url"))), F.lit(_CALIBRATION_SHARE)) == 0
         models = MarkovPair.fit(stored.where(~is_held_out), order)
         key = F.struct(F.md5("url").alias("url"), "rejected").alias("key")
         held_out = stored.where(is_held_out).select(key, "text")
@@ -92,7 +92,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thr
     The longest fitting rule decides. Without one, ``rule`` is null and the URL is blocked if its chance exceeds
     ``threshold``, so a model without examples blocks nothing. A null URL, or one without ``://``, has an empty host
     and path and is left to the model. Repeated rows each get the same verdict, an empty table stays empty, and
-    the added columns replace any of the same name.
+    the added columns replace any of the same name. Every character of a URL counts, however long it is.
     """
     url = F.col("url")
     texts = materialize(pages.select(_key(url).alias("key"), _modelled(url).alias("text")).distinct())

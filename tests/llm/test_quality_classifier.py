@@ -1,7 +1,14 @@
+import math
+import random
+import re
+import zlib
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardscope.llm import text_features
 from cardscope.llm.label_model import LabelModel
 from cardscope.llm.quality_classifier import QualityClassifier
 from cardscope.llm.queries import quality_scores
@@ -41,6 +48,55 @@ def test_the_label_model_finds_the_accuracies_and_beats_a_majority_vote(spark):
     assert voted.agg(F.avg(right.cast("int"))).first()[0] > majority + 0.03
 
 
+def posteriors_by_plain_em(votes):
+    """Expectation-maximisation one document at a time, with the same made-up prior votes."""
+    good = [0.3 ** row.count(-1) for row in votes]
+    for _ in range(300):
+        joint = []
+        for weights, prior in ([1 - chance for chance in good], {-1: 4, 0: 2, 1: 1}), (good, {-1: 1, 0: 2, 1: 4}):
+            tallies, total = [dict(prior) for _ in votes[0]], sum(weights)
+            for row, weight in zip(votes, weights):
+                for tally, vote in zip(tallies, row):
+                    tally[vote] += weight
+            shares = ([tally[vote] / (total + 7) for tally, vote in zip(tallies, row)] for row in votes)
+            joint.append([(total + 1) * math.prod(own) for own in shares])
+        good = [if_good / (if_good + if_bad) for if_bad, if_good in zip(*joint)]
+    return good
+
+
+def test_posteriors_match_plain_expectation_maximisation(spark):
+    draw = random.Random(0)
+    votes = [draw.choices([truth, 0, -truth], [6, 3, 1], k=4) for truth in [1] * 140 + [-1] * 60]
+    voted = local_table(spark, zip(votes), "votes array<int>")
+    found = voted.select(LabelModel.fit(voted, 4).posterior(F.col("votes"))).collect()
+    assert [chance for (chance,) in found] == pytest.approx(posteriors_by_plain_em(votes), abs=1e-6)
+
+
+def test_measures_and_scores_match_plain_python(spark, classifier):
+    scored = classifier.score(documents(spark, corpus(range(25))))
+    for row in scored.withColumn("measures", text_features.measures(F.col("text"))).collect():
+        own = row.text.split()
+        characters, pairs = "".join(own), list(pairwise([None, *own]))
+        fresh = [word for before, word in pairs if word != before]
+        assert row.measures.asDict() == pytest.approx(
+            {
+                "words": len(own),
+                "letters": sum(map(str.isalpha, characters)) / len(characters),
+                "capitals": sum(map(str.isupper, characters)) / len(characters),
+                "symbols": sum(character in "#|!" for character in characters) / len(own),
+                "plain_words": sum(bool(re.fullmatch(r"[A-Za-z][a-z]*[.!]?", word)) for word in fresh) / len(own),
+                "stutter": 1 - len(fresh) / len(own),
+                "distinct_pairs": len(set(pairs)) / len(own),
+                "stop_words": sum(word in text_features.STOP_WORDS for word in fresh) / len(own),
+            }
+        )
+        shapes = [re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)) for word in fresh]
+        hashes = [zlib.crc32(word.encode()) for word in own] + [zlib.crc32(shape.encode(), 1) for shape in shapes]
+        buckets = np.array(hashes + [0] * (len(own) - len(fresh))) % len(classifier.weights)
+        log_odds = classifier.bias + classifier.weights[buckets].sum() / len(own)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_unseen_documents_are_told_apart_without_any_label(spark, classifier):
     scored = classifier.score(documents(spark, corpus(range(2000, 2200)))).collect()
     assert [row.kept for row in scored] == [row.doc_id % 5 > 0 for row in scored]

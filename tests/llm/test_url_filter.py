@@ -1,6 +1,8 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -104,3 +106,23 @@ def test_every_delivered_page_gets_a_verdict(spark, tiny_dir):
     judged = url_verdicts(spark, tiny_dir).collect()
     assert len(judged) == spark.read.parquet(f"{tiny_dir}/pages.parquet").count()
     assert all(row.verdict in ("allow", "block") and 0 <= row.block_chance <= 1 for row in judged)
+
+
+def test_delivered_pages_match_plain_rules_and_models(spark, tiny_dir):
+    judged = url_verdicts(spark, tiny_dir).join(spark.read.parquet(f"{tiny_dir}/pages.parquet"), "page_id")
+    rows = judged.withColumn("held_out", F.expr("pmod(xxhash64(host), 5) = 0")).collect()
+
+    def rule_of(url):
+        host, path = f".{urlsplit(url).netloc.lower()}", urlsplit(url).path
+        fitting = [one for one in URL_RULES if host.endswith(f".{one.host}") and path.startswith(one.path)]
+        return max(fitting, key=lambda one: len(one.host + one.path), default=None)
+
+    def modelled(url):
+        return re.sub(r"\d", "0", url.partition("://")[2].lower())
+
+    ruled = {row.url: rule_of(row.url).verdict for row in rows if rule_of(row.url) and not row.held_out}
+    blocked, allowed = ([modelled(url) for url in ruled if ruled[url] == verdict] for verdict in ("block", "allow"))
+    for row in rows:
+        text, rule = modelled(row.url), rule_of(row.url)
+        assert row.log_ratio == pytest.approx(log_likelihood(text, blocked, 4) - log_likelihood(text, allowed, 4))
+        assert row.verdict == (rule.verdict if rule else "block" if row.block_chance > 0.5 else "allow")
