@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
 They filter documents and URLs, remove near duplicates, benchmark passages and secrets, find licenses, and turn
-what is left into token files and packed sequences. ``queries`` applies each to the tables of an input folder.
+what is left into token ids, token files and packed sequences. Two searches rank documents for queries and mine hard
+negatives. ``queries`` applies the text operators to the tables of an input folder.
 The rest of the library does not depend on this package.
 """
