@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cardscope.runtime.scratch import shared_folder
+from cardscope.runtime.scratch import new_folder
 from cardscope.runtime.session import build_session
 from cardscope.runtime.settings import MIN_PIECE_ROWS
 from tests.support import learnable_tables, odd_tables
@@ -83,6 +83,6 @@ def split_hot_keys(setting):
 @pytest.fixture
 def new_scratch_tables(spark):
     """Lists the scratch tables that the test has made and that still exist."""
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    earlier = set(folder.glob("*/scratch-*"))
-    return lambda: set(folder.glob("*/scratch-*")) - earlier
+    folder = Path(new_folder(spark, "unused").removeprefix("file:")).parent
+    earlier = set(folder.glob("scratch-*"))
+    return lambda: set(folder.glob("scratch-*")) - earlier
