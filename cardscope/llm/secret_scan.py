@@ -71,7 +71,8 @@ _TOKEN = (
     rf"(?:(?={_KEY_PREFIX})|(?<![\w+/-]\.)(?=(?:[A-Za-z_+/-]++\.?)*+\d)(?=(?:[\d_+/-]++\.?)*+[A-Za-z]))"
     r"""[\w+/-]++(?:\.[\w+/-]++)*+(?:={1,2}+(?![^\s"'`,;.)\]}])(?!["'`]\w))?"""
 )
-_CANDIDATE = "|".join([_PRIVATE_KEY, _LOGIN, _NAMED, _ANNOUNCED, _ASSIGNED, _TOKEN])
+# Only a token starts with a letter or digit, so most places in a text are spared the other patterns.
+_CANDIDATE = rf"(?=\W)(?:{_PRIVATE_KEY}|{_LOGIN}|{_NAMED}|{_ANNOUNCED}|{_ASSIGNED})|{_TOKEN}"
 
 
 def _features(finding: Column) -> Column:
