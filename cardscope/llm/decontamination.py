@@ -6,7 +6,8 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z
 """
 
 import math
-from itertools import count
+from collections.abc import Sequence
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.llm.arrays import offsets_of, run_indices, text_chunks
+from cardscope.llm.arrays import lists_of, offsets_of, run_indices, text_chunks
 from cardscope.llm.columns import document_key, let, unused_name, with_fields
-from cardscope.llm.tables import MAX_BROADCAST_BYTES, LookupTable
+from cardscope.llm.tables import BROADCASTS_PER_SCAN, MAX_BROADCAST_BYTES, LookupTable
 from cardscope.operators.relational import named, union_all
 from cardscope.runtime.scratch import materialize
 from cardscope.runtime.workers import arrow_column
@@ -42,6 +43,9 @@ class _Words(NamedTuple):
     text_words: np.ndarray
     text_bytes: np.ndarray
 
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.text_words, words, "right") - 1
+
 
 def _split(texts: pa.Array) -> _Words:
     encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -118,37 +122,40 @@ class BenchmarkIndex:
         """Numbers from 1 for the benchmark's words, and 0 for all others."""
         return (pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + 1).astype(np.uint32)
 
-    def scan(self, texts: pa.Array) -> pa.Array:
-        """For each text, its number of words, its maximal runs of hit words, and the items that hit it."""
-        split = _split(texts)
+    def find(self, split: _Words) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Whether each word is hit, and the text's number and the item's id wherever an item hits a text."""
         ids = self._word_ids(split.words)
         hit, owners = np.zeros(len(ids), bool), [np.empty((2, 0), np.int64)]
-
-        def text_of(words: np.ndarray) -> np.ndarray:
-            return np.searchsorted(split.text_words, words, "right") - 1
-
-        def per_text(ascending_texts: np.ndarray, values: pa.Array) -> pa.Array:
-            return pa.ListArray.from_arrays(np.searchsorted(ascending_texts, np.arange(len(texts) + 1)), values)
-
         for window_set in self._sets:
             starts, windows = window_set.find(ids)
-            inside = text_of(starts) == text_of(starts + window_set.length - 1)
+            inside = split.text_of(starts) == split.text_of(starts + window_set.length - 1)
             hit[starts[inside, None] + np.arange(window_set.length)] = True
-            owners.append(window_set.items_of(text_of(starts[inside]), windows[inside]))
-
-        # Adding the text's number opens a gap between the last word of one text and the first of the next.
-        words = np.flatnonzero(hit)
-        spaced = words + text_of(words)
-        first, last = words[np.diff(spaced, prepend=-2) != 1], words[np.diff(spaced, append=-2) != 1]
-        word_base, byte_base = split.text_words[text_of(first)], split.text_bytes[text_of(first)]
-        bounds = [first - word_base, last + 1 - word_base, split.first[first] - byte_base, split.end[last] - byte_base]
-        owner_texts, items = np.unique(np.hstack(owners), axis=1)
-        columns = [
-            pa.array(np.diff(split.text_words)),
-            per_text(text_of(first), pa.StructArray.from_arrays(bounds, _SPAN_FIELDS)),
-            per_text(owner_texts, self._item_ids.take(items)),
-        ]
-        return pa.StructArray.from_arrays(columns, ["n_words", "spans", "item_ids"])
+            owners.append(window_set.items_of(split.text_of(starts[inside]), windows[inside]))
+        texts, items = np.unique(np.hstack(owners), axis=1)
+        return hit, texts, self._item_ids.take(items)
+
+
+def scan_texts(indexes: Sequence[BenchmarkIndex], texts: pa.Array) -> pa.Array:
+    """For each text, its number of words, its maximal runs of words that any index hits, and the items that do."""
+    split = _split(texts)
+    hits, owners, item_ids = zip(*(index.find(split) for index in indexes))
+
+    def per_text(numbers: np.ndarray, values: pa.Array) -> pa.Array:
+        return lists_of(values.take(np.argsort(numbers, kind="stable")), np.bincount(numbers, minlength=len(texts)))
+
+    # Adding the text's number opens a gap between the last word of one text and the first of the next.
+    words = np.flatnonzero(np.logical_or.reduce(hits))
+    spaced = words + split.text_of(words)
+    first, last = words[np.diff(spaced, prepend=-2) != 1], words[np.diff(spaced, append=-2) != 1]
+    text = split.text_of(first)
+    word_base, byte_base = split.text_words[text], split.text_bytes[text]
+    bounds = [first - word_base, last + 1 - word_base, split.first[first] - byte_base, split.end[last] - byte_base]
+    columns = [
+        pa.array(np.diff(split.text_words)),
+        per_text(text, pa.StructArray.from_arrays(bounds, _SPAN_FIELDS)),
+        per_text(np.concatenate(owners), pa.concat_arrays(item_ids)),
+    ]
+    return pa.StructArray.from_arrays(columns, ["n_words", "spans", "item_ids"])
 
 
 def _blocks(benchmark: DataFrame) -> list[DataFrame]:
@@ -160,11 +167,13 @@ def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
 
 
-def _hits(items: DataFrame, window_words: int) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(BenchmarkIndex(items.toArrow(), window_words))
+def _hits(blocks: Sequence[DataFrame], window_words: int) -> Column:
+    context = blocks[0].sparkSession.sparkContext
+    shared = [context.broadcast(BenchmarkIndex(items.toArrow(), window_words)) for items in blocks]
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([index.value.scan(chunk) for chunk in text_chunks(texts, _CHUNK_BYTES)])
+        indexes = [index.value for index in shared]
+        return pa.concat_arrays([scan_texts(indexes, chunk) for chunk in text_chunks(texts, _CHUNK_BYTES)])
 
     return arrow_column(scan, _HITS, F.col("text"))
 
@@ -203,30 +212,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     Null and empty texts have no words, on either side. A null item id is reported as an empty string. Repeated
     documents each get their result, repeated items count once, and an empty benchmark hits nothing. A benchmark
-    that is too large for one broadcast is searched in blocks, with one scan of the documents for each.
+    that is too large for one broadcast is sent in blocks, and ``BROADCASTS_PER_SCAN`` of them share a scan.
     Every window of a text is looked up, however long it is, and a word in several overlapping hits counts once.
     """
     if window_words < 1:
         raise ValueError(f"window_words must be at least 1, not {window_words}")
-    *earlier_blocks, last_block = _blocks(benchmark)
+    *earlier_scans, last_scan = batched(_blocks(benchmark), BROADCASTS_PER_SCAN.of(docs.sparkSession))
     own = unused_name(docs, "own_hits")
-    scanned = docs.withColumn(own, _hits(last_block, window_words))
+    scanned = docs.withColumn(own, _hits(last_scan, window_words))
     n_words, spans, item_ids = (F.col(own)[name] for name in ("n_words", "spans", "item_ids"))
-    if not earlier_blocks:
+    if not earlier_scans:
         return with_fields(scanned, _report(n_words, spans, item_ids)).drop(own)
 
     more = unused_name(docs, "more_hits")
-    joined = _gathered_hits(docs, earlier_blocks, window_words).attach(scanned, document_key(), more, ["doc_id"])
+    joined = _gathered_hits(docs, earlier_scans, window_words).attach(scanned, document_key(), more, ["doc_id"])
     spans = _merged(F.concat(spans, F.coalesce(F.col(more)["spans"], F.array())))
     item_ids = F.concat(item_ids, F.coalesce(F.col(more)["item_ids"], F.array()))
     return with_fields(joined, let(spans, lambda merged: _report(n_words, merged, item_ids))).drop(own, more)
 
 
-def _gathered_hits(docs: DataFrame, blocks: list[DataFrame], window_words: int) -> LookupTable:
-    """The spans and items that these blocks hit, for contaminated documents only."""
+def _gathered_hits(docs: DataFrame, scans: Sequence[Sequence[DataFrame]], window_words: int) -> LookupTable:
+    """The spans and items that the blocks of these scans hit, for contaminated documents only."""
     keyed = docs.select(document_key().alias("key"), "text")
-    scans = (with_fields(keyed, _hits(block, window_words)).where(F.array_size("spans") > 0) for block in blocks)
-    found = union_all([materialize(scan.select("key", "spans", "item_ids")) for scan in scans])
+    hits = (with_fields(keyed, _hits(blocks, window_words)).where(F.array_size("spans") > 0) for blocks in scans)
+    found = union_all([materialize(rows.select("key", "spans", "item_ids")) for rows in hits])
     gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")]
     return LookupTable(found.groupBy("key").agg(*gathered), "key")
 

@@ -14,6 +14,8 @@ from cardscope.runtime.settings import Setting
 
 # The most that a corpus operator sends to every executor at once.
 MAX_BROADCAST_BYTES = Setting("spark.cardscope.maxBroadcastBytes", 32 << 20)
+# How many such broadcasts a Python worker may hold at a time, if that saves a scan of the corpus.
+BROADCASTS_PER_SCAN = Setting("spark.cardscope.broadcastsPerScan", 8)
 
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
