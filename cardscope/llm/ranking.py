@@ -34,12 +34,19 @@ class Leaders:
         if len(ids) > top:
             needed = np.maximum(needed, np.partition(scores, -top, axis=1)[:, -top])
         rows, columns = np.nonzero(scores >= needed[:, None])
-        owners = np.concatenate([np.repeat(np.arange(len(lists)), top), rows])
-        all_scores = np.concatenate([self._scores[lists].ravel(), scores[rows, columns]])
-        all_ids = np.concatenate([self._ids[lists].ravel(), ids[columns]])
+        self.offer_entries(lists[rows], ids[columns], scores[rows, columns])
+
+    def offer_entries(self, lists: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Consider single candidates, each for its own list. Only those that beat its last leader are sorted."""
+        top, last = self._scores.shape[1], self._scores[lists, -1]
+        better = (scores > last) | ((scores == last) & (ids < self._ids[lists, -1]))
+        changed, own = np.unique(lists[better], return_inverse=True)
+        owners = np.concatenate([np.repeat(np.arange(len(changed)), top), own])
+        all_scores = np.concatenate([self._scores[changed].ravel(), scores[better]])
+        all_ids = np.concatenate([self._ids[changed].ravel(), ids[better]])
         order = np.lexsort([all_ids, ~all_scores, owners])
-        best = order[np.searchsorted(owners[order], np.arange(len(lists)))[:, None] + np.arange(top)]
-        self._scores[lists], self._ids[lists] = all_scores[best], all_ids[best]
+        best = order[np.searchsorted(owners[order], np.arange(len(changed)))[:, None] + np.arange(top)]
+        self._scores[changed], self._ids[changed] = all_scores[best], all_ids[best]
 
     def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The list, id and score of every leader."""

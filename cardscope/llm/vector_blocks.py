@@ -3,6 +3,9 @@
 Neighbours on the curve are neighbours in space, so a block's zone map, the least and greatest value of each dimension,
 is a small box. Interval arithmetic on that box bounds the score of all its rows for a query. A search asks for the
 best rows within a window of scores, and reads a block only if the bounds reach into one of its windows.
+
+In many dimensions the boxes are wide and rule out little. A zone map therefore also covers the labels, and each
+frequent label has a curve of its own, so that a search within one label never reads the blocks of the others.
 """
 
 import math
@@ -14,10 +17,10 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.llm.arrays import lists_of
+from cardscope.llm.arrays import lists_of, run_indices
 from cardscope.llm.hilbert import hilbert_keys
 from cardscope.llm.ranking import UNRANKED, Leaders, merge_leaders
 from cardscope.operators.bounded import collect_if_small
@@ -26,6 +29,8 @@ from cardscope.runtime.workers import arrow_column, map_batches
 
 # The curve's grid has 2^bits cells a dimension, over this many standard deviations on either side of the mean.
 _GRID_BITS, _GRID_REACH = 4, 2.5
+# A label is frequent if it fills a block and holds one row in this many, so there are at most this many such labels.
+_MOST_CURVES = 1000
 _CELLS_PER_FILE = 1 << 25
 _SCORES_AT_ONCE = 1 << 21
 # Up to this many blocks are named to the Parquet reader. Beyond it, only whole files are left unread.
@@ -88,23 +93,36 @@ class Windows(NamedTuple):
         overlaps = (least <= self.highest) & (greatest >= np.maximum(self.lowest, at_least))
         return np.flatnonzero(has_labels[self.query] & overlaps)
 
-    def scores(self, windows: np.ndarray, block: dict) -> np.ndarray:
-        """For each of these windows, the scores of the block's rows that it admits, and ``UNRANKED`` for the others."""
+    def admitted(self, windows: np.ndarray, block: dict, at_least: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The window, id and score wherever one of these windows admits a row of the block that scores ``at_least``.
+
+        A query is scored once, and the few rows within the hull of its windows are then tried against each of them.
+        """
         queries, own = np.unique(self.query[windows], return_inverse=True)
+        lowest, highest = np.maximum(self.lowest[windows], at_least[windows]), self.highest[windows]
+        bottom, top = np.full(len(queries), ~UNRANKED), np.full(len(queries), UNRANKED)
+        np.minimum.at(bottom, own, lowest)
+        np.maximum.at(top, own, highest)
         products = inner_products(self.vectors[queries], block["components"].reshape(len(block["ids"]), -1))
-        same = self.labels[queries, None] == block["labels"]
-        eligible = same & (self.ids[queries, None] != block["ids"]) if self.same_label else ~same
-        scores = np.where(eligible, products, UNRANKED)[own]
-        scores[(scores < self.lowest[windows, None]) | (scores > self.highest[windows, None])] = UNRANKED
-        return scores
+        in_hull = np.flatnonzero((products >= bottom[:, None]) & (products <= top[:, None]))
+        query, row = np.divmod(in_hull, len(block["ids"]))
+
+        same = self.labels[queries[query]] == block["labels"][row]
+        eligible = same & (self.ids[queries[query]] != block["ids"][row]) if self.same_label else ~same
+        query, ids, scores = query[eligible], block["ids"][row[eligible]], products.ravel()[in_hull[eligible]]
+        first, end = (np.searchsorted(query, own, side) for side in ("left", "right"))
+        window, entry = np.repeat(np.arange(len(windows)), end - first), run_indices(first, end - first)
+        inside = (scores[entry] >= lowest[window]) & (scores[entry] <= highest[window])
+        return windows[window[inside]], ids[entry[inside]], scores[entry[inside]]
 
     def leaders(self, blocks: Iterator[dict], top: int) -> Leaders:
         """Each window's best rows. Once it has ``top`` of them, a block must be able to match the last."""
         leaders = Leaders(len(self.query), top)
         for block in blocks:
-            reaching, at_once = self.reaching(block, leaders.to_reach), 1 + _SCORES_AT_ONCE // len(block["ids"])
+            to_reach, at_once = leaders.to_reach, 1 + _SCORES_AT_ONCE // len(block["ids"])
+            reaching = self.reaching(block, to_reach)
             for windows in (reaching[first : first + at_once] for first in range(0, len(reaching), at_once)):
-                leaders.offer(windows, self.scores(windows, block), block["ids"])
+                leaders.offer_entries(*self.admitted(windows, block, to_reach))
         return leaders
 
 
@@ -115,6 +133,12 @@ def _curve_places(vectors: pa.Array, means: np.ndarray, spreads: np.ndarray) ->
     return pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), buffers).cast(pa.binary())
 
 
+def _curve_of_label(rows: DataFrame, least_rows: float) -> Column:
+    """The label if that many rows have it, and null for the curve that all rarer labels share."""
+    frequent = rows.groupBy("label").count().where(F.col("count") >= least_rows)
+    return F.when(F.col("label").isin([row.label for row in frequent.collect()]), F.col("label"))
+
+
 def _packed(batches: Iterator[pa.RecordBatch], width: int, block_rows: int) -> Iterator[pa.RecordBatch]:
     parts = (batch.slice(first, block_rows) for batch in batches for first in range(0, len(batch), block_rows))
     for number, rows in zip(count(TaskContext.get().partitionId() << 32), parts):
@@ -149,8 +173,9 @@ class VectorBlocks:
         files = max(1, busy_cluster, math.ceil(total * width / _CELLS_PER_FILE))
 
         place = arrow_column(lambda vectors: _curve_places(vectors, means, spreads), "binary", F.col("vector"))
-        placed = rows.withColumns({"place": place, "origin": F.spark_partition_id()})
-        in_order = placed.repartitionByRange(files, "place", "id", "origin").sortWithinPartitions("place", "id")
+        curve, order = _curve_of_label(rows, max(block_rows, total / _MOST_CURVES)), ("curve", "place", "id")
+        placed = rows.withColumns({"curve": curve, "place": place, "origin": F.spark_partition_id()})
+        in_order = placed.repartitionByRange(files, *order, "origin").sortWithinPartitions(*order)
         blocks = map_batches(in_order, lambda batches: _packed(batches, width, block_rows), _BLOCKS)
         blocks.write.option("parquet.block.row.count.limit", 1).parquet(path)
         return cls(spark.read.schema(_BLOCKS).parquet(path), width)

@@ -91,6 +91,21 @@ def test_a_narrow_window_reads_few_blocks_and_loses_no_row(spark, tmp_path, monk
         assert [(-row.score, row.id) for row in index.search(windows, 1000).orderBy("rank").collect()] == inside != []
 
 
+def test_a_search_within_a_label_skips_the_blocks_of_others_in_any_number_of_dimensions(spark, tmp_path):
+    points = np.random.default_rng(1).integers(-100, 100, (2000, 48))
+    labels = np.where(np.arange(len(points)) < 1950, np.arange(len(points)) % 10, 100 + np.arange(len(points)) % 25)
+    rows = [(number, int(label), point.tolist(), False) for number, (label, point) in enumerate(zip(labels, points))]
+    table = local_table(spark, rows, "id bigint, label bigint, vector array<bigint>, marked boolean")
+    index = VectorBlocks.write(table, str(tmp_path / "blocks"), block_rows=25)
+    for query in np.array([[3], [1999]]):
+        everything = np.zeros(1, int), np.array([-(10**9)]), np.array([10**9])
+        windows = Windows(query, labels[query], points[query], *everything, same_label=True)
+        assert index.blocks_to_read(windows).count() < index.blocks.count() / 6
+        alike = [key for key in np.flatnonzero(labels == labels[query]) if key != query]
+        expected = sorted((-points[key] @ points[query[0]], key) for key in alike)[:5]
+        assert [(-row.score, row.id) for row in index.search(windows, 5).orderBy("rank").collect()] == expected
+
+
 def test_triples_match_brute_force_with_odd_rows_ties_and_a_hot_vector(spark):
     mining = Mining(block_rows=16)
     assert mine(spark, CLEAN + ODD, mining) == mined_plainly(CLEAN + ODD, mining) != Counter()
