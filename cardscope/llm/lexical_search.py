@@ -6,7 +6,8 @@
 4. A task fills one accumulator per node and document, adds them up along the DAG, and keeps each item's leaders.
 
 Texts and postings are never shuffled, so neither a frequent term nor a large group of copies makes a hot key. The DAGs
-are broadcast. If they outgrow the broadcast limit, steps 2 to 4 run for one block of them at a time.
+are broadcast. If they outgrow the broadcast limit, step 4 runs for one block of them at a time. The texts are scanned
+again only if even the distinct terms of the items outgrow it.
 """
 
 import math
@@ -127,6 +128,19 @@ def _blocks(plan: DataFrame) -> list[DataFrame]:
     return [plan.where(F.col("group").isin(run)) for run in runs]
 
 
+def _scans(plan: DataFrame) -> Iterator[tuple[pa.Array, list[DataFrame]]]:
+    """The distinct terms of as many blocks at a time as the broadcast limit allows, and those blocks."""
+    limit, vocabulary, served = MAX_BROADCAST_BYTES.of(plan.sparkSession), pa.array([], pa.string()), []
+    for block in _blocks(plan):
+        own = pc.unique(block.select("terms").toArrow()["terms"].combine_chunks().flatten())
+        merged = pc.unique(pa.concat_arrays([vocabulary.cast(own.type), own]))
+        if served and merged.nbytes + _TERM_OVERHEAD * len(merged) > limit:
+            yield vocabulary, served
+            merged, served = own, []
+        vocabulary, served = merged, [*served, block]
+    yield vocabulary, served
+
+
 def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> list:
     """Each text's number of terms, the numbers of those in the vocabulary, and how often it has each of them."""
     content, offsets = bytes_and_offsets(texts)
@@ -183,26 +197,37 @@ def _task_leaders(
         yield pa.record_batch({**place, "doc_id": doc_id, "score": score})
 
 
-def _search_block(docs: DataFrame, block: DataFrame, top: int, bm25: Bm25) -> DataFrame:
-    """The leaders that each task finds for the items of these DAGs."""
-    rows = block.toArrow().sort_by([("group", "ascending"), ("node", "ascending")])
-    terms = rows["terms"].combine_chunks()
-    vocabulary = pc.dictionary_encode(terms.flatten())
-    numbers = lists_of(vocabulary.indices, terms.value_lengths().to_numpy())
-    rows = rows.drop_columns("terms").append_column("terms", numbers)
-    _, firsts, sizes = np.unique(rows["group"].to_numpy(), return_index=True, return_counts=True)
-    dags = [_Dag.of(rows.slice(first, size)) for first, size in zip(firsts, sizes)]
+@dataclass(frozen=True)
+class _CountedCorpus:
+    """All that BM25 needs for the terms of a ``vocabulary``: their ``weights``, and their counts in the stored rows."""
 
-    counted = materialize(_counted(docs, vocabulary.dictionary).where(F.col("length") > 0))
-    documents, all_terms = counted.agg(F.count("*"), F.sum("length")).first()
-    weights = _term_weights(counted, documents, len(vocabulary.dictionary))
-    shared = docs.sparkSession.sparkContext.broadcast((dags, weights))
+    vocabulary: pa.Array
+    weights: np.ndarray
+    rows: DataFrame
 
-    relative_length = F.expr(f"CAST(length AS decimal(18)) * {bm25.b_percent * documents}L DIV {all_terms or 1}L")
-    damping = bm25.k1_tenths * (100 - bm25.b_percent + relative_length)
-    named = counted.where(F.col("doc_id").isNotNull()).withColumn("damping", damping)
-    schema = "group bigint, node bigint, doc_id bigint, score bigint"
-    return map_batches(named, lambda batches: _task_leaders(batches, *shared.value, top), schema)
+    @classmethod
+    def scan(cls, docs: DataFrame, vocabulary: pa.Array, bm25: Bm25) -> Self:
+        counted = materialize(_counted(docs, vocabulary).where(F.col("length") > 0))
+        documents, all_terms = counted.agg(F.count("*"), F.sum("length")).first()
+        relative_length = F.expr(f"CAST(length AS decimal(18)) * {bm25.b_percent * documents}L DIV {all_terms or 1}L")
+        damping = bm25.k1_tenths * (100 - bm25.b_percent + relative_length)
+        named = counted.where(F.col("doc_id").isNotNull()).withColumn("damping", damping)
+        return cls(vocabulary, _term_weights(counted, documents, len(vocabulary)), named)
+
+    def _dags(self, block: DataFrame) -> list[_Dag]:
+        rows = block.toArrow().sort_by([("group", "ascending"), ("node", "ascending")])
+        terms = rows["terms"].combine_chunks()
+        numbers = lists_of(pc.index_in(terms.flatten(), self.vocabulary), terms.value_lengths().to_numpy())
+        rows = rows.drop_columns("terms").append_column("terms", numbers)
+        _, firsts, sizes = np.unique(rows["group"].to_numpy(), return_index=True, return_counts=True)
+        return [_Dag.of(rows.slice(first, size)) for first, size in zip(firsts, sizes)]
+
+    def search(self, block: DataFrame, top: int) -> DataFrame:
+        """The ranked ``top`` documents for each item, by ``group`` and ``node``, of a block of the plan."""
+        shared = block.sparkSession.sparkContext.broadcast((self._dags(block), self.weights))
+        schema = "group bigint, node bigint, doc_id bigint, score bigint"
+        leaders = map_batches(self.rows, lambda batches: _task_leaders(batches, *shared.value, top), schema)
+        return merge_leaders(leaders, ["group", "node"], "doc_id", top)
 
 
 def search_documents(docs: DataFrame, items: DataFrame, top: int = 20, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -215,11 +240,9 @@ def search_documents(docs: DataFrame, items: DataFrame, top: int = 20, bm25: Bm2
     empty table gives no rows. Every row of ``docs`` is a document of its own, repeated or not; one with a null id
     counts in the statistics but is not listed. Every distinct pair of ``item_id``, null or not, and text is an item.
     """
-    plan = materialize(plan_items(items))
-
-    def ranked(block: DataFrame) -> DataFrame:
-        return materialize(merge_leaders(_search_block(docs, block, top, bm25), ["group", "node"], "doc_id", top))
-
+    plan, ranked = materialize(plan_items(items)), []
+    for vocabulary, blocks in _scans(plan):
+        corpus = _CountedCorpus.scan(docs, vocabulary, bm25)
+        ranked += [materialize(corpus.search(block, top)) for block in blocks]
     names = plan.where("is_item").select("group", "node", "item_id")
-    found = union_all(map(ranked, _blocks(plan))).join(names, ["group", "node"])
-    return found.select("item_id", "rank", "doc_id", "score")
+    return union_all(ranked).join(names, ["group", "node"]).select("item_id", "rank", "doc_id", "score")
