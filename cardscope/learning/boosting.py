@@ -7,7 +7,7 @@ folds of a cross-validation, advance together. Their only state is their trees,
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardscope.functions.arithmetic import constant_array
 from cardscope.functions.statistics import cross_entropy, logistic, squared_error
 from cardscope.learning.binning import BinnedRows
+from cardscope.learning.journal import Journal, Progress
 from cardscope.learning.tree_batches import FIT, WEIGHT, Residuals, TreeSettings, next_rounds
 from cardscope.learning.trees import BoostedTrees, latest_margins
 from cardscope.learning.vectors import FEATURES, LABEL
@@ -53,13 +54,10 @@ class Fit(NamedTuple):
 
 
 @dataclass
-class _Run:
-    """A fit in progress. ``errors`` has a train and a held-out error for every round from 0 on."""
+class _Run(Progress):
+    """A fit in progress, with the struct of its label and of whether a row is held out."""
 
-    number: int
     target: Column
-    model: BoostedTrees
-    errors: np.ndarray = field(default_factory=lambda: np.empty((0, 2)))
 
     def ended_at(self, last: int, data: BinnedRows) -> Fit:
         curve = Curve(*self.errors[1 : last + 1].T.tolist())
@@ -110,16 +108,32 @@ class Boosting:
                 improved, least = number, error
         return min(improved + self.patience, self.rounds)
 
-    def fit_targets(self, data: BinnedRows, targets: Sequence[Target], on_mean: bool = False) -> Iterator[Fit]:
-        """One fit per target, each as soon as it has stopped. Every target needs rows to train on."""
-        runs, grown, added = self._start(data.rows, targets), 0, 1
+    def fit_targets(
+        self, data: BinnedRows, targets: Sequence[Target], journal: Journal | None = None, on_mean: bool = False
+    ) -> Iterator[Fit]:
+        """One fit per target, each as soon as it has stopped. Every target needs rows to train on.
+
+        With a ``journal``, fits go on from the rounds that it holds, and add their new ones to it.
+        """
+        runs, equally_far = self._start(data.rows, targets), {}
+        if journal:
+            journal.restore(runs)
+        for run in runs:
+            equally_far.setdefault(run.rounds, []).append(run)
+        for together in equally_far.values():
+            yield from self._advance(data, together, journal, on_mean)
+
+    def _advance(self, data: BinnedRows, runs: list[_Run], journal: Journal | None, on_mean: bool) -> Iterator[Fit]:
+        grown, added = runs[0].rounds, 0
         while runs:
-            scored = data.rows.withColumn("margins", latest_margins([run.model for run in runs], added))
+            scored = data.rows.withColumn("margins", latest_margins([run.model for run in runs], added or 1))
             per_fit = scored.select("*", F.posexplode(F.array(*(run.target for run in runs))).alias(FIT, "own"))
             rows = per_fit.select(FEATURES, FIT, "own.*", F.expr(f"margins[{FIT}] AS margins")).dropna(subset=LABEL)
             errors, totals = self._measure(rows, len(runs))
             for run, own in zip(runs, errors):
-                run.errors = np.concatenate([run.errors, own])
+                run.set_latest_errors(own)
+            if journal and added:
+                journal.record(runs, added)
             ends = np.array([self._end(runs if on_mean else [run]) for run in runs])
             yield from (run.ended_at(end, data) for run, end in zip(runs, ends) if end <= grown)
             going_on = np.flatnonzero(ends > grown)
@@ -137,7 +151,7 @@ class Boosting:
         for number, ((label, held_out), (total, count)) in enumerate(zip(targets, sums)):
             start = math.log((total + 0.5) / (count - total + 0.5)) if self.classify else total / count
             target = F.struct(label.alias(LABEL), held_out.alias("held_out"))
-            runs.append(_Run(number, target, BoostedTrees(start, [], self.classify)))
+            runs.append(_Run(number, BoostedTrees(start, [], self.classify), np.empty((0, 2)), target))
         return runs
 
     def _end(self, watched: Sequence[_Run]) -> int:
@@ -173,7 +187,7 @@ class Boosting:
 
     def _grow(self, runs: Sequence[_Run], data: BinnedRows, residuals: Residuals, earliest_end: int) -> int:
         """Add some rounds to all runs, and return how many."""
-        grown = len(runs[0].model.trees)
+        grown = runs[0].rounds
         # A request costs as much as several trees, so it reaches beyond the earliest end. Surplus trees are discarded.
         wanted = min(earliest_end + math.ceil(1 / self.learning_rate), self.rounds) - grown
         shape = (self.learning_rate, self.max_depth, self.min_leaf, self.row_fraction, self.feature_fraction)
@@ -181,5 +195,5 @@ class Boosting:
         # Between the trees of one request, MLlib updates least-squares residuals but not those of the log loss.
         rounds = next_rounds(data, residuals, settings, 1 if self.classify else wanted)
         for run, trees in zip(runs, zip(*rounds)):
-            run.model = replace(run.model, trees=[*run.model.trees, *trees])
+            run.add_trees(trees)
         return len(rounds)

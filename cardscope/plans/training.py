@@ -1,23 +1,27 @@
 """Cross-validating several boosted learners on several tasks, from one binned copy of the features.
 
-Every fit is saved as soon as it has stopped, so a run that is interrupted repeats only the fits that were under way.
+Every fit is saved as soon as it has stopped, and its trees are journalled as they grow. So a run that was interrupted,
+or one with a higher round limit, goes on from the last recorded round of each fit.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.learning.binning import BinnedRows
+from cardscope.learning.binning import BinnedRows, Bins
 from cardscope.learning.boosting import Boosting, Target
+from cardscope.learning.journal import Journal
 from cardscope.learning.learners import ConstantModel, Model, load_model
 from cardscope.learning.tasks import ALL, NORMAL, task_label
 from cardscope.learning.validation import Folds, rows_to_score, train_rows
 from cardscope.learning.vectors import LABEL
 from cardscope.operators.ordering import balanced_folds
 from cardscope.operators.relational import union_all
+from cardscope.runtime import files
 from cardscope.runtime.concurrency import map_concurrently
 from cardscope.runtime.scratch import materialize
 from cardscope.sources.prediction_store import PredictionStore
@@ -63,6 +67,19 @@ class _FoldFit(NamedTuple):
         return Target(task_label(F.lit(self.training.task)), F.col(self.training.fold_column) == self.fold)
 
 
+class _Binning(NamedTuple):
+    max_bins: int
+    least_leaf: int
+    features: object
+
+    def applied_to(self, cards: DataFrame, workspace: Workspace) -> BinnedRows:
+        """Quantile sketches vary from run to run, so the first bins are kept for the trees that were grown on them."""
+        path, count = files.join(workspace.journal_folder("bins", self), "bins.json"), cards.count()
+        if not files.exists(workspace.spark, path):
+            files.publish_text(workspace.spark, path, Bins.fit(cards, count, self.max_bins, self.least_leaf).to_json())
+        return BinnedRows.under(Bins.from_json(files.read_text(workspace.spark, path)), cards, count)
+
+
 def _train_cards_with_folds(vectors: DataFrame, trainings: Sequence[Training]) -> DataFrame:
     def deal(training: Training) -> DataFrame:
         folds = balanced_folds(train_rows(vectors, training.task), "card_id", FOLDS, training.learner.seed)
@@ -74,12 +91,16 @@ def _train_cards_with_folds(vectors: DataFrame, trainings: Sequence[Training]) -
     return materialize(train_rows(vectors).join(per_card.hint("merge"), "card_id", "left"))
 
 
-def _fitted_or_loaded(workspace: Workspace, data: BinnedRows, fits: Sequence[_FoldFit]) -> dict[_FoldFit, Model]:
+def _fitted_or_loaded(
+    workspace: Workspace, binning: _Binning, data: BinnedRows, fits: Sequence[_FoldFit]
+) -> dict[_FoldFit, Model]:
     """The models of fits that have the same learner. Those that are not saved yet advance together."""
     models = {fit: load_model(workspace.path("models", fit.name)) for fit in fits if workspace.is_done(fit.name, fit)}
     if missing := [fit for fit in fits if fit not in models]:
         learner = missing[0].training.learner
-        for number, model, curve in learner.fit_targets(data, [fit.target for fit in missing]):
+        folder = workspace.journal_folder("trees", (binning, replace(learner, rounds=0)))
+        journal = Journal(workspace.spark, folder, [fit.name for fit in missing])
+        for number, model, curve in learner.fit_targets(data, [fit.target for fit in missing], journal):
             fit = missing[number]
             if curve.best_round == learner.rounds:
                 log.info("%s was still improving at its limit of %d rounds", fit.name, learner.rounds)
@@ -89,17 +110,19 @@ def _fitted_or_loaded(workspace: Workspace, data: BinnedRows, fits: Sequence[_Fo
 
 
 def cross_validate_all(workspace: Workspace, vectors: DataFrame, trainings: Sequence[Training]) -> None:
-    """Put each training's out-of-fold and test predictions for the stored ``vectors`` in the prediction store."""
-    cards = _train_cards_with_folds(vectors, trainings)
+    """Store the out-of-fold and test predictions for the stored ``vectors`` of each training that is not done."""
+    least_leaf = min(training.learner.min_leaf for training in trainings)
+    pending = [training for training in trainings if not workspace.is_done(training.step, training)]
+    cards = _train_cards_with_folds(vectors, pending)
+    binnings = {one.learner: _Binning(one.learner.max_bins, least_leaf, one.features) for one in pending}
+    binned = {binning: binning.applied_to(cards, workspace) for binning in set(binnings.values())}
     # The longest start first: classifiers, which get one round per request, and then the slower learners.
-    learners = sorted({one.learner for one in trainings}, key=lambda one: (not one.classify, one.learning_rate))
-    least_leaf = min(learner.min_leaf for learner in learners)
-    binned = {bins: BinnedRows.of(cards, bins, least_leaf) for bins in {learner.max_bins for learner in learners}}
+    learners = sorted(binnings, key=lambda one: (not one.classify, one.learning_rate))
 
     def train(learner: Boosting) -> None:
-        folds = {training: training.folds(cards) for training in trainings if training.learner == learner}
+        folds = {training: training.folds(cards) for training in pending if training.learner == learner}
         fits = [_FoldFit(training, fold) for training, own in folds.items() for fold in own.trainable]
-        models = _fitted_or_loaded(workspace, binned[learner.max_bins], fits)
+        models = _fitted_or_loaded(workspace, binnings[learner], binned[binnings[learner]], fits)
 
         def predict(training: Training) -> None:
             per_fold = [models.get(_FoldFit(training, fold), ConstantModel(0.0)) for fold in range(FOLDS)]

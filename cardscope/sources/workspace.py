@@ -1,5 +1,6 @@
 """The output folder of a job: stage tables, score files, models and reports."""
 
+import hashlib
 import json
 import logging
 import uuid
@@ -22,7 +23,7 @@ _SCHEMA_FILE = "_schema.json"
 
 
 class Workspace:
-    """Lays out ``tables/``, ``scores/``, ``models/``, ``reports/`` and ``progress/`` under one root.
+    """Lays out ``tables/``, ``scores/``, ``models/``, ``reports/``, ``journals/`` and ``progress/`` under one root.
 
     Without a root, it takes a new folder under ``spark.checkpoint.dir``.
 
@@ -45,6 +46,10 @@ class Workspace:
     def path(self, *names: str) -> str:
         return files.join(self.root, *names)
 
+    def journal_folder(self, name: str, settings: object) -> str:
+        """A folder for unfinished work, which only a run on the same inputs and with the same settings finds again."""
+        return self.path("journals", f"{name}-{hashlib.sha256(self._stamp(settings).encode()).hexdigest()[:16]}")
+
     def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table, replacing an earlier one of that name, and return the stored copy."""
         path = self.path("tables", name)
