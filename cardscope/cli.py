@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from cardscope.catalog import JOBS, TOPICS, Job
+from cardscope.runtime.scratch import scratch_scope
 from cardscope.runtime.session import build_session
 from cardscope.sources.csv_tables import write_csv
 
@@ -86,14 +87,15 @@ def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the chosen job, and show or store its result."""
-    result = JOBS[arguments.job](spark, arguments.data_dir, **job_options(arguments))
-    if arguments.result is None:
-        result.show(_SHOWN_ROWS)
-    elif arguments.format == "csv":
-        write_csv(result, arguments.result)
-    else:
-        result.write.parquet(arguments.result)
+    """Run the chosen job, show or store its result, and delete the scratch tables that it made on the way."""
+    with scratch_scope(spark):
+        result = JOBS[arguments.job](spark, arguments.data_dir, **job_options(arguments))
+        if arguments.result is None:
+            result.show(_SHOWN_ROWS)
+        elif arguments.format == "csv":
+            write_csv(result, arguments.result)
+        else:
+            result.write.parquet(arguments.result)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

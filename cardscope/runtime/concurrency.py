@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,11 +20,11 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to every item from a thread, and return the results in the order of ``items``.
 
-    The threads inherit the caller's job group and scheduler pool, so cancelling the caller cancels
+    The threads inherit the caller's scratch scope, job group and scheduler pool, so cancelling the caller cancels
     them too. If one action itself runs ``jobs_each`` jobs at a time, fewer are started at once.
     """
     with ThreadPoolExecutor(math.ceil(CONCURRENT_JOBS.of(spark) / jobs_each)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

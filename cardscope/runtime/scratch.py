@@ -14,8 +14,8 @@ from cardscope.runtime import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
-# While a stage of `through_stages` runs, the folders that `materialize` has made for it.
-_stage_tables: ContextVar[list[str]] = ContextVar("stage_tables")
+# The folders that `materialize` has made within the innermost `scratch_scope`.
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,28 +44,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, whose size Spark knows and whose columns it can prune."""
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    _stage_tables.get([]).append(path)
+    _scoped_tables.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends or fails, delete the tables that it materialized. Nothing may read them afterwards."""
+    made: list[str] = []
+    collecting = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(collecting)
+        for folder in made:
+            files.remove(spark, folder)
+
+
 def through_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply the stages in turn, each to the materialized result of the one before.
 
     When a stage has written its result or has failed, the tables that it materialized on the way are deleted, and so
     is the result of the stage before it. Only the last result stays.
     """
-    spark, spent = rows.sparkSession, []
+    latest: list[str] = []
     for stage in stages:
-        collecting = _stage_tables.set(spent)
-        try:
+        with scratch_scope(rows.sparkSession):
+            _scoped_tables.get().extend(latest)
             rows = materialize(stage(rows))
-            result = spent.pop()
-        finally:
-            _stage_tables.reset(collecting)
-            for folder in spent:
-                files.remove(spark, folder)
-        spent = [result]
+            latest = [_scoped_tables.get().pop()]
+    _scoped_tables.get([]).extend(latest)
     return rows
 
 

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardscope.runtime.scratch import materialize, through_stages
+from cardscope.runtime.concurrency import map_concurrently
+from cardscope.runtime.scratch import materialize, scratch_scope, through_stages
 
 
 def doubled(rows):
@@ -20,3 +21,13 @@ def test_a_failing_stage_leaves_nothing(spark, new_scratch_tables):
     with pytest.raises(ZeroDivisionError):
         through_stages(spark.range(3), [doubled, lambda rows: doubled(rows).count() / 0])
     assert not new_scratch_tables()
+
+
+def test_a_scope_deletes_the_tables_of_its_threads_and_stages_and_no_others(spark, new_scratch_tables):
+    given = materialize(spark.range(3))
+    before = new_scratch_tables()
+    with scratch_scope(spark):
+        map_concurrently(spark, doubled, [given] * 2)
+        through_stages(given, [doubled])
+        assert len(new_scratch_tables() - before) == 3
+    assert new_scratch_tables() == before
