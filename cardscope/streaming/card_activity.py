@@ -5,21 +5,19 @@ before it is shuffled or merged, so a busy card costs one row. Run a job again w
 ``output_dir`` to take in the files that have arrived since.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardscope.functions.statistics import value_mask
 from cardscope.plans.purchases import DECAY_RATES, decayed, money
+from cardscope.runtime import files
 from cardscope.sources.keyed_table import KeyedTable
 from cardscope.sources.workspace import Workspace
 from cardscope.streaming.purchase_stream import Pace, maintain_table, run_stream, stream_purchases
 
 _SPEND_RATES = {f"spend_{round(rate * 100)}": rate for rate in sorted(DECAY_RATES.values(), reverse=True)}
 
-# Stored spend is laid out in this many buckets of cards. An existing table can be read only with the same number.
-_CARD_BUCKETS = 32
-
 _MONTH = ["card_id", "month_start"]
 _MONTH_COLUMNS = """
     card_id string, month_start date, purchases bigint, amount_sum double, days bigint, merchant_count bigint
@@ -56,19 +54,32 @@ def _merge_spend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return spend.withColumn("age", age).groupBy("card_id").agg(F.max("last_day").alias("last_day"), *sums)
 
 
+def _card_bucket(workspace: Workspace, table: str, buckets: int) -> Column:
+    """A card's bucket in a stored table, which keeps the number of buckets that it was started with."""
+    if buckets < 1:
+        raise ValueError(f"buckets must be at least 1, not {buckets}")
+    path = workspace.path("tables", table, "buckets")
+    if not files.exists(workspace.spark, path):
+        files.publish_text(workspace.spark, path, str(buckets))
+    return F.pmod(F.xxhash64("card_id"), F.lit(int(files.read_text(workspace.spark, path))))
+
+
 def stream_decayed_spend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), buckets: int = 32
 ) -> DataFrame:
     """Keep each card's recency-weighted spend current, whatever order its purchases arrive in.
 
-    A stored row acts as one purchase on its ``last_day``, so it is all the state a card needs.
+    A stored row acts as one purchase on its ``last_day``, so it is all the state a card needs. A new table is laid out
+    in ``buckets`` of cards, and a batch reads only those of its own cards. For small batches on a large table, choose
+    several times as many buckets as a batch has cards.
     """
     purchases = stream_purchases(spark, data_dir, "historical", pace).select(
         "card_id",
         F.col("purchase_date").cast("date").alias("last_day"),
         *(money().alias(name) for name in _SPEND_RATES),
     )
-    workspace, bucket = Workspace(spark, output_dir), F.pmod(F.xxhash64("card_id"), F.lit(_CARD_BUCKETS))
+    workspace = Workspace(spark, output_dir)
+    bucket = _card_bucket(workspace, "decayed_spend", buckets)
     return maintain_table(purchases, workspace, "decayed_spend", ["card_id"], pace, _merge_spend, bucket)
 
 

@@ -160,3 +160,13 @@ def test_a_batch_reads_only_the_stored_partitions_that_it_touches(spark, tmp_pat
     for path, content in stored.items():
         path.write_bytes(content)
     assert sorted(records(current, "card_id")) == ["a", "b"]
+
+
+def test_stored_spend_keeps_the_buckets_that_it_was_started_with(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "tables", tmp_path / "out"
+    arrivals = Arrivals(data_dir, "historical")
+    for part, buckets in enumerate([3, 1000]):
+        arrivals.deliver(part)
+        spend = card_activity.stream_decayed_spend(spark, data_dir, output_dir, buckets=buckets)
+    assert_matches_sql(spend, card_activity_sql.DECAYED_SPEND, data_dir)
+    assert {path.name for path in output_dir.glob("tables/*/changes/*/part=*")} <= {"part=0", "part=1", "part=2"}
