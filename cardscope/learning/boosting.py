@@ -96,9 +96,10 @@ class Boosting:
         fits = self.fit_targets(self.binned(rows), [Target(F.col(LABEL), held_out) for held_out in held_outs])
         return [fit.model for fit in sorted(fits)]
 
-    def mean_curve(self, data: BinnedRows, targets: Sequence[Target]) -> Curve:
+    def mean_curve(self, data: BinnedRows, targets: Sequence[Target], journal: Journal | None = None) -> Curve:
         """The mean errors of one fit per target, which all stop on that mean."""
-        return Curve(*np.mean([fit.curve for fit in self.fit_targets(data, targets, on_mean=True)], axis=0).tolist())
+        fits = self.fit_targets(data, targets, journal, on_mean=True)
+        return Curve(*np.mean([fit.curve for fit in fits], axis=0).tolist())
 
     def last_round(self, errors: Sequence[float]) -> int:
         """The round at which boosting ends, unless a round after these held-out errors improves."""

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.learning.binning import BinnedRows, Bins
+from cardscope.learning.binning import BinnedRows
 from cardscope.learning.boosting import Boosting, Target
 from cardscope.learning.journal import Journal
 from cardscope.learning.learners import ConstantModel, Model, load_model
@@ -21,7 +21,6 @@ from cardscope.learning.validation import Folds, rows_to_score, train_rows
 from cardscope.learning.vectors import LABEL
 from cardscope.operators.ordering import balanced_folds
 from cardscope.operators.relational import union_all
-from cardscope.runtime import files
 from cardscope.runtime.concurrency import map_concurrently
 from cardscope.runtime.scratch import materialize
 from cardscope.sources.prediction_store import PredictionStore
@@ -73,11 +72,7 @@ class _Binning(NamedTuple):
     features: object
 
     def applied_to(self, cards: DataFrame, workspace: Workspace) -> BinnedRows:
-        """Quantile sketches vary from run to run, so the first bins are kept for the trees that were grown on them."""
-        path, count = files.join(workspace.journal_folder("bins", self), "bins.json"), cards.count()
-        if not files.exists(workspace.spark, path):
-            files.publish_text(workspace.spark, path, Bins.fit(cards, count, self.max_bins, self.least_leaf).to_json())
-        return BinnedRows.under(Bins.from_json(files.read_text(workspace.spark, path)), cards, count)
+        return BinnedRows.of(cards, self.max_bins, self.least_leaf, workspace.journal_folder("bins", self))
 
 
 def _train_cards_with_folds(vectors: DataFrame, trainings: Sequence[Training]) -> DataFrame:
