@@ -4,14 +4,19 @@ The embeddings are quantised and stored in blocks along a Hilbert curve (see ``v
 gives a score that its positives must reach, and each positive gives a window for its negatives. Both searches read
 only the blocks whose zone maps reach into these windows, and both are exact. Anchors are broadcast in batches of a
 bounded size, which follow the curve and so tend to need the same blocks.
+
+``mine_hard_negatives`` does all of that. Its two steps can also run apart, so that one stored index serves any number
+of settings, and a run that was stopped goes on with the batch that it had reached.
 """
 
+import hashlib
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.functions.arithmetic import is_finite
@@ -20,10 +25,13 @@ from cardscope.llm.ranking import UNRANKED
 from cardscope.llm.tables import MAX_BROADCAST_BYTES
 from cardscope.llm.vector_blocks import VectorBlocks, Windows, as_matrix, block_records
 from cardscope.operators.ordering import number_rows
-from cardscope.operators.relational import union_all
-from cardscope.runtime.scratch import materialize, new_folder
+from cardscope.runtime import files
+from cardscope.runtime.scratch import materialize, new_folder, scratch_scope
 from cardscope.runtime.workers import map_batches
 
+_TRIPLES = """anchor_id bigint, positive_id bigint, rank int, negative_id bigint,
+              positive_score bigint, negative_score bigint"""
+
 
 @dataclass(frozen=True)
 class Mining:
@@ -88,6 +96,44 @@ def _mine_batch(index: VectorBlocks, anchors: pa.Table, mining: Mining) -> DataF
     return triples.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
+def index_embeddings(embeddings: DataFrame, is_anchor: Column, index_dir: str, mining: Mining = Mining()) -> None:
+    """Store the usable embeddings in the new ``index_dir``, by the ``scale`` and ``block_rows`` of ``mining``."""
+    with scratch_scope(embeddings.sparkSession):
+        rows = materialize(_quantised(embeddings, is_anchor, mining.scale))
+        VectorBlocks.write(rows, str(index_dir), mining.block_rows)
+
+
+def mine_index(
+    spark: SparkSession, index_dir: str, mining: Mining = Mining(), output_dir: str | None = None
+) -> DataFrame:
+    """The triples of ``mine_hard_negatives`` for the anchors of a stored index, whose scale they keep.
+
+    Each batch of anchors leaves its triples in a new Parquet folder under ``output_dir``, and then a marker that names
+    it. A later run with the same index, settings and broadcast limit mines only the batches that have no marker.
+    """
+    index = VectorBlocks.open(spark, str(index_dir))
+    anchor_bytes = 8 * (2 + index.width + 4 * mining.positives)
+    per_batch = max(1, MAX_BROADCAST_BYTES.of(spark) // anchor_bytes)
+    run = repr((files.fingerprint(spark, str(index_dir)), mining, per_batch))
+    folder = files.join(output_dir or new_folder(spark, "triples"), hashlib.sha256(run.encode()).hexdigest()[:16])
+    with scratch_scope(spark):
+        # Anchors that tie in this order are copies, so every run cuts the same batches.
+        in_order = ["block", "id", "label", "vector"]
+        anchors, total = number_rows(materialize(_anchors(index, mining.positives)), in_order, "number")
+
+    def mined_from(first: int) -> str:
+        marker = files.join(folder, f"anchors-{first}.done")
+        if not files.exists(spark, marker):
+            batch = anchors.where(F.col("number").between(first, first + per_batch - 1)).toArrow()
+            attempt = f"anchors-{first}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                _mine_batch(index, batch, mining).write.parquet(files.join(folder, attempt))
+            files.publish_text(spark, marker, attempt)
+        return files.join(folder, files.read_text(spark, marker))
+
+    return spark.read.schema(_TRIPLES).parquet(*map(mined_from, range(0, max(total, 1), per_batch)))
+
+
 def mine_hard_negatives(
     embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining(), index_dir: str | None = None
 ) -> DataFrame:
@@ -102,15 +148,6 @@ def mine_hard_negatives(
     empty ones too, count as filled up with zeros. Repeated rows are each an anchor or candidate of their own. Other
     columns are ignored, and a table without anchors gives no rows. Scores beyond 2^62 are refused.
     """
-    spark = embeddings.sparkSession
-    rows = materialize(_quantised(embeddings, is_anchor, mining.scale))
-    index = VectorBlocks.write(rows, index_dir or new_folder(spark, "vector-blocks"), mining.block_rows)
-    anchors, total = number_rows(materialize(_anchors(index, mining.positives)), ["block", "id"], "number")
-    anchor_bytes = 8 * (2 + index.width + 4 * mining.positives)
-    per_batch = max(1, MAX_BROADCAST_BYTES.of(spark) // anchor_bytes)
-
-    def mine_from(first: int) -> DataFrame:
-        batch = anchors.where(F.col("number").between(first, first + per_batch - 1)).toArrow()
-        return materialize(_mine_batch(index, batch, mining))
-
-    return union_all(map(mine_from, range(0, max(total, 1), per_batch)))
+    index_dir = index_dir or new_folder(embeddings.sparkSession, "vector-blocks")
+    index_embeddings(embeddings, is_anchor, index_dir, mining)
+    return mine_index(embeddings.sparkSession, index_dir, mining)

@@ -17,7 +17,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.llm.arrays import lists_of, run_indices
@@ -180,6 +180,13 @@ class VectorBlocks:
         blocks.write.option("parquet.block.row.count.limit", 1).parquet(path)
         return cls(spark.read.schema(_BLOCKS).parquet(path), width)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The blocks that ``write`` has stored at ``path``, in this or any earlier session."""
+        blocks = spark.read.schema(_BLOCKS).parquet(path)
+        (width,) = blocks.select(F.array_size("low")).first() or (1,)
+        return cls(blocks, width)
+
     def _to_read(self, windows: Broadcast) -> DataFrame:
         """The blocks that some window reaches. Finding them reads nothing but the zone maps."""
 

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cardscope.llm import vector_blocks
-from cardscope.llm.hard_negatives import Mining, mine_hard_negatives
+from cardscope.llm import hard_negatives, vector_blocks
+from cardscope.llm.hard_negatives import Mining, index_embeddings, mine_hard_negatives, mine_index
 from cardscope.llm.hilbert import hilbert_keys
 from cardscope.llm.tables import MAX_BROADCAST_BYTES
 from cardscope.llm.vector_blocks import VectorBlocks, Windows, inner_products
@@ -117,6 +117,36 @@ def test_other_settings_with_anchors_in_several_batches(spark, setting):
     assert mine(spark, CLEAN, mining) == mined_plainly(CLEAN, mining) != Counter()
 
 
+def test_a_stored_index_serves_other_settings_and_a_stopped_run_goes_on(
+    spark, setting, monkeypatch, tmp_path, new_scratch_tables
+):
+    table = local_table(spark, CLEAN, "vec_id bigint, embedding array<double>, label int").coalesce(1)
+    mining, index_dir, output_dir = Mining(positives=2, block_rows=400), tmp_path / "index", tmp_path / "triples"
+    index_embeddings(table, F.col("vec_id") % 20 == 0, index_dir, mining)
+    mine_batch, started = hard_negatives._mine_batch, []
+
+    def stopping_at_the_second(index, anchors, settings):
+        started.append(anchors["id"].to_pylist())
+        if len(started) == 2:
+            raise InterruptedError
+        return mine_batch(index, anchors, settings)
+
+    def triples(settings):
+        return Counter(map(tuple, mine_index(spark, index_dir, settings, output_dir).collect()))
+
+    monkeypatch.setattr(hard_negatives, "_mine_batch", stopping_at_the_second)
+    setting(MAX_BROADCAST_BYTES.name, "1400")
+    with pytest.raises(InterruptedError):
+        triples(mining)
+    assert triples(mining) == mined_plainly(CLEAN, mining)
+    finished, stopped, resumed = started
+    assert finished != stopped == resumed
+
+    narrower = Mining(positives=1, least_percent=95)
+    assert triples(narrower) == mined_plainly(CLEAN, narrower) != Counter()
+    assert not new_scratch_tables()
+
+
 @pytest.mark.parametrize("rows", [[], [(20, [1.0], 1), (21, [1.0], 2)]])
 def test_without_anchors_or_positives_there_are_no_triples(spark, rows):
     assert not mine(spark, rows, Mining())
