@@ -3,6 +3,8 @@
 It reads that library's files of byte-level BPE, with or without a suffix for the ends of words. A task splits a few
 megabytes of text into words, encodes each distinct word once (see ``bpe_model``), and lays the ids out again. Nothing
 is shuffled. The library itself is used only to normalise and split text beyond Latin-1, where Unicode versions differ.
+
+A ``.tiktoken`` file of ranks is read as a byte-level vocabulary with the default split pattern and no special tokens.
 """
 
 import functools
@@ -23,6 +25,7 @@ from tokenizers import Tokenizer
 from cardscope.llm.arrays import bytes_and_offsets, lists_of, offsets_of, text_chunks, texts_between
 from cardscope.llm.bpe_model import BpeModel
 from cardscope.llm.columns import with_fields
+from cardscope.llm.rank_files import implied_merges, read_ranks
 from cardscope.runtime.workers import arrow_column
 
 _CHUNK_BYTES = 8 << 20
@@ -43,6 +46,20 @@ def _token_bytes(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
 
 
+def _read_spec(path: Path) -> dict:
+    """The content of a ``tokenizers`` file, or of the one that is equivalent to a file of ranks."""
+    if path.suffix != ".tiktoken":
+        return json.loads(path.read_bytes())
+    ranks, character_of = read_ranks(path.read_bytes()), {byte: shown for shown, byte in _BYTE_OF.items()}
+    shown = {token: token.decode("latin-1").translate(character_of) for token in ranks}
+    model = {
+        "vocab": {shown[token]: rank for token, rank in ranks.items()},
+        "merges": [(shown[left], shown[right]) for left, right in implied_merges(ranks)],
+    }
+    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False}
+    return {"model": model, "added_tokens": [], "normalizer": None, "pre_tokenizer": byte_level, "decoder": byte_level}
+
+
 def _steps(part: dict | None) -> list[dict]:
     return (part.get("normalizers") or part.get("pretokenizers") or [part]) if part else []
 
@@ -83,7 +100,7 @@ class BpeCodec:
     """One tokenizer file, applied to Arrow arrays."""
 
     def __init__(self, path: str):
-        spec = json.loads(Path(path).read_bytes())
+        spec = _read_spec(Path(path))
         self._find_words = regex.compile(_split_pattern(spec)).findall
         ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
