@@ -38,6 +38,9 @@ _BYTE_OF = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(sorted(set(range(2
 _KEEPS_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _DROPS_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _UNUSUAL_CHARACTER = r"[^\t\n\r -~\x{A1}-\x{FF}]"
+# The white space beyond ASCII, and the last two bytes of each such character in UTF-8.
+_WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_SPACES]
 # Stands before an added token among the words. No UTF-8 text has this byte.
 _ADDED = b"\xff"
 
@@ -90,6 +93,17 @@ def _split_pattern(spec: dict) -> str:
     return patterns[0]
 
 
+def _stretch_bounds(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ``offsets`` of the texts, and the places where ASCII white space surely follows no other white space."""
+    is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    last = np.flatnonzero(is_cut[1:] & (content >= 0x80))
+    is_cut[last + 1] = ~np.isin(content[last - 1].astype(np.int32) << 8 | content[last], _WIDE_SPACE_ENDS)
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 def _joined(lists: pa.ListArray, indices: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """For each run of ``indices`` between two offsets, the lists at these indices as one."""
     taken = lists.take(indices)
@@ -151,11 +165,7 @@ class BpeCodec:
     def _encode_chunk(self, texts: pa.Array) -> pa.ListArray:
         """No word reaches across the start of a run of white space, so texts are first cut into stretches there."""
         content, offsets = bytes_and_offsets(texts)
-        is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _stretch_bounds(content, offsets)
         stretches = pc.dictionary_encode(texts_between(content, cuts))
         split = pa.concat_arrays(self._split_stretches(stretches.dictionary))
         words = pc.dictionary_encode(split.flatten())
