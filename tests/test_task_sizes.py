@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardscope.operators.keyed import KeyedRows
-from cardscope.plans import second_order, second_order_sql
+from cardscope.plans import card_pivots, card_pivots_sql, second_order, second_order_sql
 from cardscope.runtime.settings import TASK_ROWS
 from tests.support.tables import assert_matches_sql
 
@@ -54,3 +54,9 @@ def test_tasks_stay_small_for_ordinary_and_hot_keys(spark, small_tasks, setting,
 def test_card_jobs_take_the_tasks_that_their_purchases_need(spark, tiny_dir, small_tasks, most_tasks, job):
     assert_matches_sql(job(spark, tiny_dir), JOBS[job], tiny_dir)
     assert most_tasks() >= 32
+
+
+def test_pivots_are_built_in_as_many_tasks_as_their_levels_need(spark, tiny_dir, small_tasks, tmp_path):
+    levels = card_pivots.card_category_pivots(spark, tiny_dir, str(tmp_path))
+    assert_matches_sql(levels, card_pivots_sql.CATEGORY_LEVELS, tiny_dir)
+    assert len(list(tmp_path.glob("tables/pivots_historical/*.parquet"))) > 8
