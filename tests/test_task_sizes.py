@@ -6,13 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cardscope.operators.hot_keys import HotKeys, lookup
 from cardscope.operators.keyed import KeyedRows
-from cardscope.plans import card_pivots, card_pivots_sql, second_order, second_order_sql
+from cardscope.plans import card_pivots, card_pivots_sql, second_order, second_order_sql, sequences, sequences_sql
 from cardscope.runtime.settings import TASK_ROWS
 from tests.support.tables import assert_matches_sql
 
 JOBS = {
     second_order.second_order_distinct: second_order_sql.SPREAD_OF_VARIETY,
+    sequences.tfidf_vectors: sequences_sql.TFIDF_WEIGHTS,
 }
 
 
@@ -60,3 +62,11 @@ def test_pivots_are_built_in_as_many_tasks_as_their_levels_need(spark, tiny_dir,
     levels = card_pivots.card_category_pivots(spark, tiny_dir, str(tmp_path))
     assert_matches_sql(levels, card_pivots_sql.CATEGORY_LEVELS, tiny_dir)
     assert len(list(tmp_path.glob("tables/pivots_historical/*.parquet"))) > 8
+
+
+@pytest.mark.parametrize("key", ["id % 5000", "IF(id % 14 = 0, 0, id % 5000)"], ids=["even", "hot"])
+def test_a_lookup_sorts_few_rows_in_a_task(spark, small_tasks, key):
+    rows, dimension = spark.range(20_000).withColumn("key", F.expr(key)), spark.range(5000).toDF("key")
+    joined = lookup(rows, dimension, HotKeys.find(rows, ["key"]), ["id"], "inner")
+    assert joined.count() == 20_000
+    assert largest_partition(joined) < 2400
