@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cardscope.operators.aggregates import summarize
 from cardscope.operators.hot_keys import HotKeys, lookup
 from cardscope.operators.keyed import KeyedRows
 from cardscope.plans import card_pivots, card_pivots_sql, second_order, second_order_sql, sequences, sequences_sql
 from cardscope.runtime.settings import TASK_ROWS
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, assert_same_table
 
 JOBS = {
     second_order.second_order_distinct: second_order_sql.SPREAD_OF_VARIETY,
@@ -70,3 +71,12 @@ def test_a_lookup_sorts_few_rows_in_a_task(spark, small_tasks, key):
     joined = lookup(rows, dimension, HotKeys.find(rows, ["key"]), ["id"], "inner")
     assert joined.count() == 20_000
     assert largest_partition(joined) < 2400
+
+
+def test_the_groupings_of_a_summary_meet_without_another_shuffle(spark, capsys):
+    rows = spark.range(300).selectExpr("id % 10 AS key", "id % 3 AS side", "IF(id % 3 = 0, NULL, id % 7) AS x")
+    keys, spec = ["side", "key"], {"x": ["sum", "nunique", "median"]}
+    summary = summarize(rows.repartition("key"), keys, spec, partition_key="key")
+    summary.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+    assert_same_table(summary.toArrow(), summarize(rows, keys, spec).toArrow())
