@@ -10,7 +10,15 @@ from cardscope.operators.aggregates import summarize
 from cardscope.operators.hot_keys import HotKeys, lookup
 from cardscope.operators.keyed import KeyedRows
 from cardscope.operators.matrix import FeatureBlock
-from cardscope.plans import card_pivots, card_pivots_sql, second_order, second_order_sql, sequences, sequences_sql
+from cardscope.plans import (
+    card_pivots,
+    card_pivots_sql,
+    combinatorial,
+    second_order,
+    second_order_sql,
+    sequences,
+    sequences_sql,
+)
 from cardscope.runtime.settings import TASK_ROWS
 from tests.support.tables import assert_matches_sql, assert_same_table
 
@@ -86,3 +94,10 @@ def test_the_groupings_of_a_summary_meet_without_another_shuffle(spark, capsys):
 def test_a_task_gathers_fewer_keys_the_more_features_they_have(spark, small_tasks):
     table = spark.range(4000).selectExpr("id", *(f"id + {slot} AS x{slot}" for slot in range(64)))
     assert largest_partition(FeatureBlock.from_table(table, "id").gathered(spark.range(4000))) < 250
+
+
+def test_filled_cells_are_counted_before_they_meet_the_train_cards(spark, tiny_dir, capsys):
+    combinatorial.feature_sparsity(spark, tiny_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1
+    assert plan.index("Join") < plan.index("partial_count") < plan.index("Generate")
