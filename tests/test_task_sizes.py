@@ -16,6 +16,8 @@ from cardscope.plans import (
     combinatorial,
     second_order,
     second_order_sql,
+    selection,
+    selection_sql,
     sequences,
     sequences_sql,
 )
@@ -25,6 +27,7 @@ from tests.support.tables import assert_matches_sql, assert_same_table
 JOBS = {
     second_order.second_order_distinct: second_order_sql.SPREAD_OF_VARIETY,
     sequences.tfidf_vectors: sequences_sql.TFIDF_WEIGHTS,
+    selection.select_by_null_rate: selection_sql.NULL_RATES,
 }
 
 
