@@ -11,6 +11,8 @@ from cardscope.operators.hot_keys import HotKeys, lookup
 from cardscope.operators.keyed import KeyedRows
 from cardscope.operators.matrix import FeatureBlock
 from cardscope.plans import (
+    card_behaviour,
+    card_behaviour_sql,
     card_pivots,
     card_pivots_sql,
     combinatorial,
@@ -28,6 +30,7 @@ JOBS = {
     second_order.second_order_distinct: second_order_sql.SPREAD_OF_VARIETY,
     sequences.tfidf_vectors: sequences_sql.TFIDF_WEIGHTS,
     selection.select_by_null_rate: selection_sql.NULL_RATES,
+    card_behaviour.card_amount_distribution: card_behaviour_sql.AMOUNT_DISTRIBUTION,
 }
 
 
