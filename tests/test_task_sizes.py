@@ -16,6 +16,7 @@ from cardscope.plans import (
     card_pivots,
     card_pivots_sql,
     combinatorial,
+    combinatorial_sql,
     second_order,
     second_order_sql,
     selection,
@@ -31,6 +32,7 @@ JOBS = {
     sequences.tfidf_vectors: sequences_sql.TFIDF_WEIGHTS,
     selection.select_by_null_rate: selection_sql.NULL_RATES,
     card_behaviour.card_amount_distribution: card_behaviour_sql.AMOUNT_DISTRIBUTION,
+    combinatorial.cross_sums: combinatorial_sql.CROSS_SUMS,
 }
 
 
