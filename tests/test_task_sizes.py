@@ -109,3 +109,8 @@ def test_filled_cells_are_counted_before_they_meet_the_train_cards(spark, tiny_d
     plan = capsys.readouterr().out
     assert plan.count("Join") == 1
     assert plan.index("Join") < plan.index("partial_count") < plan.index("Generate")
+
+
+def test_cached_rows_are_not_confined_to_the_shuffle_partitions(spark, small_tasks):
+    with KeyedRows.of(spark.range(12_000), ["id"], fan_out=2).cached() as cached:
+        assert largest_partition(cached.rows) < 600
