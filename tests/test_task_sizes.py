@@ -10,6 +10,7 @@ from cardscope.operators.aggregates import summarize
 from cardscope.operators.hot_keys import HotKeys, lookup
 from cardscope.operators.keyed import KeyedRows
 from cardscope.operators.matrix import FeatureBlock
+from cardscope.operators.profiling import profile_columns
 from cardscope.plans import (
     card_behaviour,
     card_behaviour_sql,
@@ -116,3 +117,12 @@ def test_filled_cells_are_counted_before_they_meet_the_train_cards(spark, tiny_d
 def test_cached_rows_are_not_confined_to_the_shuffle_partitions(spark, small_tasks):
     with KeyedRows.of(spark.range(12_000), ["id"], fan_out=2).cached() as cached:
         assert largest_partition(cached.rows) < 600
+
+
+def test_columns_with_many_values_are_profiled_in_many_tasks(spark, small_tasks, most_tasks):
+    odd_numbers = "CASE id WHEN 1 THEN -0D WHEN 2 THEN double('nan') WHEN 3 THEN double('nan') ELSE id END AS number"
+    table = spark.range(8000).selectExpr("id % 3 AS few", "id", "IF(id < 4000, NULL, string(id)) AS text", odd_numbers)
+    found = profile_columns(table).select("column_name", F.array("row_count", "null_count", "distinct_count"))
+    expected = {"few": [8000, 0, 3], "id": [8000, 0, 8000], "text": [8000, 4000, 4000], "number": [8000, 0, 7998]}
+    assert dict(found.collect()) == expected
+    assert most_tasks() >= 30
