@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardscope.operators.bounded import local_table
 from cardscope.operators.hot_keys import HotKeys, lookup
+from cardscope.operators.partitioning import shuffled_by
 from cardscope.operators.relational import one_row_each, union_all
 from cardscope.plans.encoded_tables import merchant_bands
 from cardscope.sources.schemas import LOGS, PURCHASE, SOURCE_TABLES, SPLITS
@@ -15,6 +16,9 @@ from cardscope.sources.tables import read_as_stored, read_purchases, read_table
 # The columns with which both a purchase and a listing describe a merchant.
 MERCHANT_DESCRIPTION = ("merchant_category_id", "subsector_id", "category_1", "city_id", "state_id", "category_2")
 
+# As a grouping key, a whole purchase takes the memory of about this many ordinary rows.
+_ROWS_PER_WHOLE_PURCHASE = 4
+
 
 def _rows_per_key(tables: Mapping[str, DataFrame], keys: list[str]) -> DataFrame:
     """One row per distinct key in any of the tables, with a column per table that counts its rows there."""
@@ -52,6 +56,12 @@ def audit_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     def counts(keys: list[str], *among: str) -> DataFrame:
         return _rows_per_key({name: tables[name] for name in among}, keys)
 
+    def copies(log: str) -> DataFrame:
+        # Nearly all purchases differ, so counting them before the shuffle would only hold a whole split in memory.
+        rows = tables[log].count() * _ROWS_PER_WHOLE_PURCHASE
+        together = shuffled_by(tables[log], ["card_id", "merchant_id", "purchase_date"], rows)
+        return _rows_per_key({log: together}, PURCHASE.names)
+
     card_checks = {
         **{f"{split}_unique": _repeats(split) for split in SPLITS},
         "splits_disjoint": ("train + test > 0", "train > 0 AND test > 0"),
@@ -65,7 +75,7 @@ def audit_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     results = [
         _checks(counts(["card_id"], *SPLITS, "template", *LOGS), card_checks),
         _checks(counts(["merchant_id"], "listings", *LOGS).dropna(subset="merchant_id"), merchant_checks),
-        *(_checks(counts(PURCHASE.names, log), {f"{log}_no_repeats": _repeats(log)}) for log in LOGS),
+        *(_checks(copies(log), {f"{log}_no_repeats": _repeats(log)}) for log in LOGS),
     ]
     return union_all(results).withColumn("passed", F.col("failed") == 0)
 

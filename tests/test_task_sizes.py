@@ -12,6 +12,7 @@ from cardscope.operators.keyed import KeyedRows
 from cardscope.operators.matrix import FeatureBlock
 from cardscope.operators.profiling import profile_columns
 from cardscope.plans import (
+    audit,
     card_behaviour,
     card_behaviour_sql,
     card_pivots,
@@ -26,7 +27,7 @@ from cardscope.plans import (
     sequences_sql,
 )
 from cardscope.runtime.settings import TASK_ROWS
-from tests.support.tables import assert_matches_sql, assert_same_table
+from tests.support.tables import assert_matches_sql, assert_same_table, purchase, records, write_tables
 
 JOBS = {
     second_order.second_order_distinct: second_order_sql.SPREAD_OF_VARIETY,
@@ -126,3 +127,11 @@ def test_columns_with_many_values_are_profiled_in_many_tasks(spark, small_tasks,
     expected = {"few": [8000, 0, 3], "id": [8000, 0, 8000], "text": [8000, 4000, 4000], "number": [8000, 0, 7998]}
     assert dict(found.collect()) == expected
     assert most_tasks() >= 30
+
+
+def test_repeated_purchases_are_found_in_many_tasks(spark, small_tasks, most_tasks, tmp_path):
+    history = [purchase(number % 9990, f"card_{number % 9990}") for number in range(10_000)]
+    data_dir = write_tables(tmp_path, historical_transactions=history)
+    repeats = records(audit.audit_inputs(spark, data_dir), "check_name")["historical_no_repeats"]
+    assert (repeats["checked"], repeats["failed"]) == (10_000, 10)
+    assert most_tasks() >= 50
