@@ -1,7 +1,7 @@
 """The maximal information coefficient of one small joint histogram.
 
 Follows the equicharacteristic estimator of Reshef et al., "Measuring Dependence Powerfully and
-Equitably" (2016). This module needs only NumPy, so Spark can ship it to executors by value.
+Equitably" (2016).
 """
 
 from typing import NamedTuple
