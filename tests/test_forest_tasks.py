@@ -7,7 +7,7 @@ from cardscope.learning.learners import Forest
 from cardscope.operators.matrix import FeatureMatrix
 from cardscope.plans import model_families, tuning
 
-JOBS = [tuning.random_then_grid_search, model_families.forest_scores]
+JOBS = [tuning.random_then_grid_search, tuning.forest_grid_search, model_families.forest_scores]
 
 
 class FitReachedError(Exception):
