@@ -52,3 +52,7 @@ def test_levels_too_large_to_collect_give_the_same_trees(spread, monkeypatch):
     monkeypatch.setattr(cached_fits, "_COLLECTED_SUMS", 250)
     monkeypatch.setattr(cached_fits, "_UNSHUFFLED_SUMS", 1)
     assert stages_of_exact_fits(replace(LEARNER, rounds=2), spread) > 4 * LEARNER.max_depth
+
+
+def test_a_single_partition_grows_the_rounds_within_its_patience_in_one_stage(data):
+    assert stages_of_exact_fits(LEARNER, data) <= STAGES_TO_START + 1
