@@ -56,3 +56,11 @@ def test_levels_too_large_to_collect_give_the_same_trees(spread, monkeypatch):
 
 def test_a_single_partition_grows_the_rounds_within_its_patience_in_one_stage(data):
     assert stages_of_exact_fits(LEARNER, data) <= STAGES_TO_START + 1
+
+
+def test_tasks_follow_the_cells_of_all_fits_and_stay_bounded():
+    def tasks(cells, fits):
+        return layout.packed_partitions(stored=2400, cells=cells, bins=1000, fits=fits, cores=12)
+
+    assert [tasks(40_000_000, fits) for fits in (1, 2, 5)] == [4, 8, 12]
+    assert 3_000_000_000 / tasks(3_000_000_000, 1) <= 32_000_000
