@@ -34,6 +34,13 @@ def test_the_levels_below_small_nodes_share_one_shuffle(spread, monkeypatch):
     assert stages_of_exact_fits(DEEP, spread) <= STAGES_TO_START + DEEP.rounds * 8
 
 
+def test_narrow_rows_take_no_stage_for_each_lower_level(spread, monkeypatch):
+    for name, value in {"_MOST_CELLS": 10**6, "_LEAST_CELLS": 1, "_CELLS_PER_START": 1}.items():
+        monkeypatch.setattr(layout, name, value)
+    learner = replace(DEEP, max_depth=6)
+    assert stages_of_exact_fits(learner, spread) <= STAGES_TO_START + learner.rounds * 3
+
+
 @pytest.mark.parametrize("label", ["label", "double(label > 12)"])
 def test_sampled_subtrees_equal_those_grown_level_by_level(data, spread, label):
     learner = replace(DEEP, row_fraction=0.8, feature_fraction=0.5, classify=label != "label")
