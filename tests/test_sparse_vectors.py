@@ -4,6 +4,7 @@ import math
 
 import pytest
 from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
 from cardscope.learning.vectors import as_vectors
 from cardscope.operators.matrix import FeatureBlock, FeatureMatrix
@@ -24,3 +25,11 @@ def test_runs_become_sparse_vectors_with_the_values_of_the_dense_ones(features):
     assert all(isinstance(vector, SparseVector) for vector in sparse.values())
     assert [len(sparse[card].values) for card in range(5)] == [4, 0, 2, 0, 0]
     assert all(sparse[card].toArray().tolist() == dense[card].toArray().tolist() for card in range(5))
+
+
+@pytest.mark.parametrize(("card", "entries"), [(1, {}), (2, {3: -1e31, 5: -2.0})])
+def test_some_of_the_cards_get_their_vectors_without_filling_gaps(features, capsys, card, entries):
+    vectors = as_vectors(features.where(F.col("card_id") == card))
+    vectors.explain()
+    assert "array_repeat" not in capsys.readouterr().out
+    assert dict(vectors.collect()) == {card: SparseVector(9, entries)}
