@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 
 from cardscope.learning import cached_fits, layout
@@ -41,6 +42,18 @@ def test_narrow_rows_take_no_stage_for_each_lower_level(spread, monkeypatch):
     assert stages_of_exact_fits(learner, spread) <= STAGES_TO_START + learner.rounds * 3
 
 
+def test_every_shuffle_is_released_before_the_next(spread, monkeypatch):
+    calls = []
+
+    def noting(method):
+        return lambda *arguments: calls.append(method.__name__) or method(*arguments)
+
+    for method in RDD.groupByKey, RDD.cleanShuffleDependencies:
+        monkeypatch.setattr(RDD, method.__name__, noting(method))
+    stages_of_exact_fits(DEEP, spread)
+    assert calls == ["groupByKey", "cleanShuffleDependencies"] * DEEP.rounds
+
+
 @pytest.mark.parametrize("label", ["label", "double(label > 12)"])
 def test_sampled_subtrees_equal_those_grown_level_by_level(data, spread, label):
     learner = replace(DEEP, row_fraction=0.8, feature_fraction=0.5, classify=label != "label")
