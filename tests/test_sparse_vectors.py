@@ -3,11 +3,13 @@
 import math
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from cardscope.learning.vectors import as_vectors
 from cardscope.operators.matrix import FeatureBlock, FeatureMatrix
+from cardscope.sources.vector_store import followed_by, followed_by_sparse, sparse_vector
 
 RUNS = [(0, 6, [math.inf, -math.inf]), (0, 0, [1.5, 0.0, None]), (2, 3, [math.nan, -0.0, -2.0]), (3, 1, [0.0])]
 
@@ -33,3 +35,11 @@ def test_some_of_the_cards_get_their_vectors_without_filling_gaps(features, caps
     vectors.explain()
     assert "array_repeat" not in capsys.readouterr().out
     assert dict(vectors.collect()) == {card: SparseVector(9, entries)}
+
+
+def test_a_stored_vector_is_extended_by_a_sparse_one_as_by_its_dense_form(features):
+    stored = sparse_vector(F.lit(6), F.array("card_id"), F.array(F.lit(7.0)))
+    rows = as_vectors(features).select("*", stored, vector_to_array("features").alias("dense"))
+    found = dict(rows.select("card_id", followed_by_sparse("features")).collect())
+    assert tuple(found[2]) == (0, 15, [2, 9, 11], [7.0, -1e31, -2.0])
+    assert len(found) == 5 and found == dict(rows.select("card_id", followed_by("dense")).collect())
