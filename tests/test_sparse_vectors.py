@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from cardscope.learning.validation import Folds
 from cardscope.learning.vectors import as_vectors
 from cardscope.operators.matrix import FeatureBlock, FeatureMatrix
 from cardscope.sources.vector_store import followed_by, followed_by_sparse, sparse_vector
@@ -37,6 +38,12 @@ def test_some_of_the_cards_get_their_vectors_without_filling_gaps(features, caps
     assert dict(vectors.collect()) == {card: SparseVector(9, entries)}
 
 
+def test_folds_of_very_wide_vectors_take_the_partitions_that_their_entries_need(spark):
+    rows = [(card, SparseVector(5_000_000, {card: 1.0}), 1.0) for card in range(200)]
+    folds = Folds.of(spark.createDataFrame(rows, ["card_id", "features", "label"]), 2, seed=1)
+    assert (folds.sizes, folds.rows.rdd.getNumPartitions()) == ((100, 100), 1)
+
+
 def test_a_stored_vector_is_extended_by_a_sparse_one_as_by_its_dense_form(features):
     stored = sparse_vector(F.lit(6), F.array("card_id"), F.array(F.lit(7.0)))
     rows = as_vectors(features).select("*", stored, vector_to_array("features").alias("dense"))

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from cardscope.learning import cached_fits, layout
 from cardscope.learning.packed_rows import BinNumbers, PackedRows
+from cardscope.learning.trees import BoostedTrees
 from tests.support.plain_boosting import staged_margins
 from tests.test_boosting_levels import STAGES_TO_START, stages_of_exact_fits
 from tests.test_cached_fits import LABELS, LEARNER, TABLE, targets
@@ -62,6 +64,20 @@ def test_sampled_subtrees_equal_those_grown_level_by_level(data, spread, label):
         assert staged_margins(own.model, TABLE) == pytest.approx(staged_margins(other.model, TABLE))
 
 
+def test_leaving_out_slots_that_cannot_split_a_subtree_changes_no_tree(data, monkeypatch):
+    learner, widths, narrowed = replace(DEEP, feature_fraction=0.7), [], PackedRows.narrowed
+    target = F.expr("struct(label, card_id % 3 = 0 AS held_out)")
+    with cached_fits.CachedFits(data, {0: target}, [BoostedTrees(10.0, [])], learner._tree_settings) as fits:
+        block, roots = fits._blocks.first(), fits._roots([0])
+        [([expected], _)] = fits.grow([0], 1)
+    for name, value in {"_COLLECTED_SUMS": 0, "_BINS_AT_ONCE": 0, "_USABLE_SHARE": 1}.items():
+        monkeypatch.setattr(cached_fits, name, value)
+    monkeypatch.setattr(PackedRows, "narrowed", lambda *given: widths.append(given[1].sum()) or narrowed(*given))
+    _, [([tree], _)] = cached_fits._grown_within(roots, [roots.settings], block)
+    assert min(widths) < TABLE.shape[1] - 1
+    assert np.array(tree.tolist()) == pytest.approx(np.array(expected.tolist()))
+
+
 def test_rows_that_their_tasks_packed_differently_join_without_loss():
     draw, numbers = np.random.default_rng(1), BinNumbers.of(np.tile(np.arange(-1.5, 3), (4, 1)))
     shares = [1, 0.1, 0.1, 0.1], [0.1, 0.1, 1, 0.1], [0.1] * 4, [1, 0, 0, 0]
