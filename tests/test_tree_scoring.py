@@ -1,10 +1,11 @@
 """Scoring made-up rows with many made-up trees of uneven depth."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from cardscope.learning import trees
+from cardscope.learning import trees, vectors
 from cardscope.learning.trees import NODE, BoostedTrees
 from tests.support.plain_boosting import leaves_reached, staged_margins
 
@@ -28,3 +29,12 @@ def test_rows_reach_their_leaves_when_few_descend_at_a_time(spark, monkeypatch):
     _, predictions, leaves = zip(*sorted(scored.collect()))
     assert predictions == pytest.approx(staged_margins(model, TABLE)[-1])
     assert np.transpose(leaves).tolist() == [list(leaves_reached(tree, TABLE)) for tree in model.trees]
+
+
+def test_dense_vectors_give_their_slots_without_being_taken_apart(monkeypatch):
+    dense = [{"indices": None, "values": row} for row in TABLE]
+    mixed, slots = pa.array([{"indices": [4], "values": [9.0]}, *dense]), np.array([1, 4, 6])
+    assert vectors.slot_table(mixed, slots).tolist() == [[0, 9, 0], *TABLE[:, slots].tolist()]
+    assert vectors.slot_table(mixed[1:], np.array([0, 7])).tolist() == [[value, 0] for value in TABLE[:, 0]]
+    monkeypatch.setattr(vectors, "stored_cells", lambda *_: pytest.fail("every cell of every vector is visited"))
+    assert vectors.slot_table(mixed[1:], slots).tolist() == TABLE[:, slots].tolist()
